@@ -1,0 +1,246 @@
+"""Decision trees and forests on sparse vectors, grown a level at a time over all rows.
+
+Spark ML's trees store every row densely, which for report texts is about 150 times the data, and it
+has no extremely randomised trees. Here a split asks "is this term's weight above a threshold?". Rows
+that say no stay in their node and rows that say yes move to a new one, so both routing and counting
+touch only non-zero entries.
+
+Each level is one Spark job for all forests together: tasks count classes per node and candidate
+split, a shuffle adds the counts up, and only the winning splits come back.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from snagmill.operators.arrays import SparseRows, ranges, to_lists, to_matrix, to_numpy
+from snagmill.operators.blocks import Blocks
+
+# A node is split only while it holds this share of the rows, which bounds a model at any scale.
+MIN_NODE_SHARE = 1 / 500
+FIXED_THRESHOLDS = (0.0, 0.2)
+RANDOM_THRESHOLDS_BELOW = 0.25
+
+_CELLS_PER_PART = 1 << 20
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """Without ``all_terms``, each tree draws the square root of the terms anew at every level."""
+
+    trees: int
+    depth: int
+    min_leaf: int
+    entropy: bool = False
+    all_terms: bool = False
+    bootstrap: bool = False
+    random_thresholds: bool = False
+
+
+@dataclass
+class Forest:
+    """Trees as lists of splits. Nodes 0 to trees - 1 are the roots; each split adds the next node."""
+
+    settings: ForestSettings
+    width: int
+    seed: int
+    splits: list[np.ndarray] = field(default_factory=list)  # Per level, rows of (tree, node, candidate).
+
+    def candidates(self, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """The terms and thresholds that each tree may split on at a level."""
+        settings, random = self.settings, np.random.default_rng([self.seed, level])
+        count = self.width if settings.all_terms else math.isqrt(self.width)
+        offsets = random.integers(self.width, size=(settings.trees, 1))
+        terms = random.permutation(self.width)[(offsets + np.arange(count)) % self.width]
+        if settings.random_thresholds:
+            return terms, random.uniform(0, RANDOM_THRESHOLDS_BELOW, terms.shape)
+        return terms.repeat(len(FIXED_THRESHOLDS), axis=1), np.tile(FIXED_THRESHOLDS, terms.shape)
+
+    def route(self, columns: SparseRows, height: int) -> np.ndarray:
+        """The node of each row in each tree, flat and tree by tree; ``columns`` holds the rows per term."""
+        size = self.settings.trees
+        nodes = np.arange(size, dtype=np.int32).repeat(height)
+        for level, (trees, parents, choices) in enumerate(self.splits):
+            terms, thresholds = self.candidates(level)
+            questions, asked = np.unique(trees * terms.shape[1] + choices, return_inverse=True)
+            question_of, child_of = np.full(size, -1, np.int32), np.empty(size, np.int32)
+            question_of[parents], child_of[parents] = asked, size + np.arange(len(parents))
+            question, rows = _saying_yes(columns, terms.ravel()[questions], thresholds.ravel()[questions])
+            places = (questions // terms.shape[1] * height)[question] + rows
+            moving = places[question_of[nodes[places]] == question]
+            nodes[moving] = child_of[nodes[moving]]
+            size += len(parents)
+        return nodes
+
+
+@dataclass(frozen=True)
+class FittedForest:
+    forest: Forest
+    shares: np.ndarray
+
+    def scores(self, vectors: SparseRows) -> np.ndarray:
+        """The class shares of each row's leaves, summed over the trees."""
+        leaves = self.forest.route(vectors.transposed(self.forest.width), vectors.height)
+        return sum(self.shares[tree] for tree in leaves.reshape(-1, vectors.height))
+
+
+@dataclass(frozen=True)
+class _Frontier:
+    """The nodes of one forest that may still split, with their class counts."""
+
+    nodes: np.ndarray
+    counts: np.ndarray
+    candidates: int
+
+    @property
+    def part_nodes(self) -> int:
+        return max(1, _CELLS_PER_PART // (self.candidates * self.counts.shape[1]))
+
+    @property
+    def part_cells(self) -> int:
+        return self.part_nodes * self.candidates * self.counts.shape[1]
+
+
+Key = tuple[str, str]
+
+
+def grow(
+    examples: Blocks, models: Mapping[str, ForestSettings], widths: Mapping[str, int], classes: int, seed: int
+) -> dict[Key, FittedForest]:
+    """Fit every model in every scope, on blocks of (scope, draw, label, indices, weights) by scope."""
+
+    def root_counts(block: pa.Table) -> dict[Key, np.ndarray]:
+        indicator = np.eye(classes)[to_numpy(block["label"])]
+        return {(_scope(block), name): _row_weights(block, settings) @ indicator for name, settings in models.items()}
+
+    counts = dict(sorted(examples.sum(root_counts).items()))
+    forests = {(scope, name): Forest(models[name], max(1, widths[scope]), seed) for scope, name in counts}
+    trees = {key: np.arange(len(counts[key])) for key in forests}
+    for level in range(max(settings.depth for settings in models.values())):
+        frontiers = {}
+        for key, forest in forests.items():
+            sizes = counts[key].sum(axis=1)
+            least = max(2 * forest.settings.min_leaf, MIN_NODE_SHARE * sizes.sum() / forest.settings.trees)
+            nodes = np.flatnonzero((sizes >= least) & (counts[key].max(axis=1) < sizes))
+            if level < forest.settings.depth and len(nodes):
+                frontiers[key] = _Frontier(nodes, counts[key][nodes], forest.candidates(level)[0].shape[1])
+        if not frontiers:
+            break
+        winners = _best_splits(examples, forests, frontiers, level)
+        for number, key in enumerate(frontiers):
+            won = winners.filter(pc.equal(winners["forest"], number)).sort_by("node")
+            parents = to_numpy(won["node"])
+            forests[key].splits.append(np.array([trees[key][parents], parents, to_numpy(won["choice"])], np.int32))
+            if len(parents):
+                moved = to_matrix(won["moved"])
+                counts[key][parents] -= moved
+                counts[key], trees[key] = np.vstack([counts[key], moved]), np.append(trees[key], trees[key][parents])
+    shares = {key: found / found.sum(axis=1, keepdims=True).clip(1) for key, found in counts.items()}
+    return {key: FittedForest(forest, shares[key].astype(np.float32)) for key, forest in forests.items()}
+
+
+def _scope(block: pa.Table) -> str:
+    return block["scope"][0].as_py()
+
+
+def _row_weights(block: pa.Table, settings: ForestSettings) -> np.ndarray:
+    """How often each tree uses each row; a Poisson draw stands in for sampling with replacement."""
+    shape = settings.trees, block.num_rows
+    if not settings.bootstrap:
+        return np.ones(shape, np.uint8)
+    below = np.cumsum([256 / math.e / math.factorial(uses) for uses in range(5)]).round()
+    uses = np.searchsorted(below, np.arange(256), side="right").astype(np.uint8)
+    return uses[np.random.default_rng(abs(block["draw"][0].as_py())).integers(256, size=shape, dtype=np.uint8)]
+
+
+def _saying_yes(columns: SparseRows, terms: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs (question, row) in which the row's weight for the term exceeds the threshold."""
+    starts = columns.offsets[terms]
+    lengths = columns.offsets[terms + 1] - starts
+    entries = ranges(starts, lengths)
+    above = columns.values[entries] > thresholds.repeat(lengths)
+    return np.arange(len(terms)).repeat(lengths)[above], columns.indices[entries[above]]
+
+
+def _best_splits(examples: Blocks, forests: Mapping[Key, Forest], frontiers: Mapping[Key, _Frontier], level: int) -> pa.Table:
+    keys = list(frontiers)
+
+    def count(blocks: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for block in blocks:
+            numbers = [number for number, key in enumerate(keys) if key[0] == _scope(block)]
+            columns = SparseRows.of(block).transposed(forests[keys[numbers[0]]].width) if numbers else None
+            for number in numbers:
+                found = _count_cells(block, columns, forests[keys[number]], frontiers[keys[number]], level)
+                totals[number] = _add_cells(totals[number], found) if number in totals else found
+        for number, (cells, counts) in totals.items():
+            parts, cells = np.divmod(cells.astype(np.int64), frontiers[keys[number]].part_cells)
+            numbers, starts = np.unique(parts, return_index=True)
+            pieces = np.split(np.column_stack([cells, counts]).astype(np.int32), starts)[1:]
+            packed = pa.array([piece.tobytes() for piece in pieces], pa.binary())
+            yield pa.record_batch({"forest": np.full(len(numbers), number), "part": numbers, "cells": packed})
+
+    def choose(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, part = (value.as_py() for value in group)
+        frontier = frontiers[keys[number]]
+        span = slice(part * frontier.part_nodes, (part + 1) * frontier.part_nodes)
+        totals = frontier.counts[span]
+        moved = np.zeros((len(totals), frontier.candidates, totals.shape[1]))
+        for batch in batches:
+            for packed in batch["cells"]:
+                cells, counts = np.frombuffer(packed.as_buffer(), np.int32).reshape(-1, 2).T
+                moved.ravel()[cells] += counts
+        rows, choices = _winners(moved, totals, settings[number])
+        found = {"node": frontier.nodes[span][rows], "choice": choices, "moved": to_lists(moved[rows, choices])}
+        yield pa.record_batch({"forest": np.full(len(rows), number), **found})
+
+    settings = [forests[key].settings for key in keys]
+    counted = examples.map_tasks(count, "forest bigint, part bigint, cells binary")
+    grouped = counted.repartition(examples.tasks, "forest", "part").groupBy("forest", "part")
+    return grouped.applyInArrow(choose, "forest bigint, node bigint, choice bigint, moved array<double>").toArrow()
+
+
+def _count_cells(
+    block: pa.Table, columns: SparseRows, forest: Forest, frontier: _Frontier, level: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The occupied cells (frontier node, candidate, class) of rows that would move, and their counts."""
+    nodes = forest.route(columns, block.num_rows)
+    slot_of = np.full(max(nodes.max(), frontier.nodes[-1]) + 1, -1)
+    slot_of[frontier.nodes] = np.arange(len(frontier.nodes))
+    question, rows = _saying_yes(columns, *(part.ravel() for part in forest.candidates(level)))
+    tree, choice = np.divmod(question, frontier.candidates)
+    places = tree * block.num_rows + rows
+    slots = slot_of[nodes[places]]
+    cells = (slots * frontier.candidates + choice) * frontier.counts.shape[1] + to_numpy(block["label"])[rows]
+    uses = _row_weights(block, forest.settings).ravel()[places] * (slots >= 0)
+    return np.unique(cells.astype(np.int32).repeat(uses), return_counts=True)
+
+
+def _add_cells(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    cells, counts = (np.concatenate(parts) for parts in zip(*tallies))
+    order = np.argsort(cells, kind="stable")
+    starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+    return cells[order][starts], np.add.reduceat(counts[order], starts)
+
+
+def _winners(moved: np.ndarray, totals: np.ndarray, settings: ForestSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that gain from a split which leaves enough rows on both sides, and the best candidate."""
+
+    def impurity(counts: np.ndarray) -> np.ndarray:
+        shares = counts / counts.sum(axis=1, keepdims=True)
+        return (counts * (-np.log(shares.clip(1e-300)) if settings.entropy else 1 - shares)).sum(axis=1)
+
+    sizes = moved.sum(axis=2)
+    smaller = np.minimum(sizes, totals.sum(axis=1)[:, None] - sizes)
+    nodes, choices = np.nonzero(smaller >= settings.min_leaf)
+    going = moved[nodes, choices]
+    gains = np.zeros(sizes.shape)
+    gains[nodes, choices] = impurity(totals)[nodes] - impurity(going) - impurity(totals[nodes] - going)
+    rows = np.flatnonzero(gains.max(axis=1) > 1e-9)
+    return rows, gains[rows].argmax(axis=1)

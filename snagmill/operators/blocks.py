@@ -1,0 +1,94 @@
+"""Repeated numeric passes over a table: each task summarises its rows, and Spark adds the summaries up."""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from snagmill.runtime import checkpoint, task_count
+
+BLOCK_ROWS = 16_384
+BLOCKS_PER_TASK = 32
+# No more than this many partial sums are fetched; any further ones are first added by a shuffle.
+FAN_IN = 32
+
+Sums = dict[Hashable, Any]
+
+
+def add_up(parts: Iterable[Sums]) -> Sums:
+    total: Sums = {}
+    for part in parts:
+        for key, value in part.items():
+            total[key] = total[key] + value if key in total else value
+    return total
+
+
+def _blob(value: Any) -> pa.RecordBatch:
+    return pa.record_batch({"blob": pa.array([pickle.dumps(value)], pa.binary())})
+
+
+def _values(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    return (pickle.loads(blob.as_buffer()) for batch in batches for blob in batch["blob"])
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """A checkpointed table of Arrow blocks, which a pass reads without converting rows.
+
+    A row's block and its place in it follow from its key alone, so passes repeat exactly.
+    """
+
+    packed: DataFrame
+    tasks: int
+    rows: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, total: int | None = None, by: Sequence[str] = ()) -> Blocks:
+        """Pack a table of about ``total`` rows per value of ``by``; no block mixes such values."""
+        total = rows.count() if total is None else total
+        tasks = task_count(rows.sparkSession, total, BLOCK_ROWS * BLOCKS_PER_TASK)
+        blocks = tasks * max(1, math.ceil(total / BLOCK_ROWS / tasks))
+        columns = rows.columns
+
+        def pack(table: pa.Table) -> pa.Table:
+            return pa.table(_blob(table.select(columns).sort_by(key).combine_chunks()))
+
+        dealt = rows.withColumn("_block", F.expr(f"pmod(xxhash64({key}), {blocks})"))
+        dealt = dealt.withColumn("_task", F.expr(f"int(_block % {tasks})")).repartitionById(tasks, "_task")
+        return cls(checkpoint(dealt.groupBy("_task", "_block", *by).applyInArrow(pack, "blob binary")), tasks, total)
+
+    def map(self, transform: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """The rows that ``transform`` makes of each block."""
+
+        def run(blocks: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+            for block in blocks:
+                yield from transform(block).to_batches()
+
+        return self.map_tasks(run, schema)
+
+    def map_tasks(self, transform: Callable[[Iterator[pa.Table]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """The rows that ``transform`` makes of all the blocks of each task."""
+        return self.packed.mapInArrow(lambda batches: transform(_values(batches)), schema)
+
+    def sum(self, summarise: Callable[[pa.Table], Sums]) -> Sums:
+        """The key-wise sum of each block's summary, whose size must not grow with the table."""
+        return self.sum_tasks(lambda blocks: add_up(map(summarise, blocks)))
+
+    def sum_tasks(self, summarise: Callable[[Iterator[pa.Table]], Sums]) -> Sums:
+        """Like `sum`, for a summary of all the blocks of a task."""
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _blob(add_up(_values(batches)))
+
+        partial = self.map_tasks(lambda blocks: iter([_blob(summarise(blocks))]), "blob binary")
+        if self.tasks > FAN_IN:
+            gathered = partial.withColumn("task", F.spark_partition_id()).repartitionById(FAN_IN, "task")
+            partial = gathered.sortWithinPartitions("task").mapInArrow(merge, "blob binary")
+        return add_up(pickle.loads(row.blob) for row in partial.collect())
