@@ -31,8 +31,17 @@ def anchored_windows(events: DataFrame, length: int, slice_rows: int = 500_000)
         "key", "sequence", "time", "row", "row - weight AS origin", f"row div {ordered.slice_rows(slice_rows)} AS slice"
     )
 
-    def summarise(rows: pd.DataFrame) -> pd.DataFrame:
-        return _summarise(rows, length)
+    # A carried window can't have started later than the key's latest time in the slices before.
+    earlier = "PARTITION BY last.key ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    horizons = (
+        sliced.groupBy("slice")
+        .agg(F.expr("max(struct(key, time)) AS last"))
+        .selectExpr("slice AS number", f"max(last.time) OVER ({earlier}) + {length} AS latest_end")
+        .dropna()
+    )
+
+    def summarise(rows: pd.DataFrame, horizon: pd.DataFrame) -> pd.DataFrame:
+        return _summarise(rows, length, max(horizon["latest_end"], default=_NEVER))
 
     def chain(summaries: pd.DataFrame) -> pd.DataFrame:
         return _chain(summaries, length)
@@ -42,6 +51,7 @@ def anchored_windows(events: DataFrame, length: int, slice_rows: int = 500_000)
 
     carried = (
         sliced.groupBy("slice")
+        .cogroup(horizons.groupBy("number"))
         .applyInPandas(summarise, "key string, slice bigint, opens_before bigint, time bigint, origin bigint")
         .groupBy("key")
         .applyInPandas(chain, "key string, slice bigint, time bigint, origin bigint")
@@ -54,7 +64,7 @@ def anchored_windows(events: DataFrame, length: int, slice_rows: int = 500_000)
     )
 
 
-def _summarise(rows: pd.DataFrame, length: int) -> pd.DataFrame:
+def _summarise(rows: pd.DataFrame, length: int, latest_end: int) -> pd.DataFrame:
     """For the slice's last key: the window left open by each event that could be the first to open one."""
     rows = rows.sort_values("row")
     rows = rows[rows["key"] == rows["key"].iloc[-1]]
@@ -64,8 +74,9 @@ def _summarise(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     last = np.where(following < len(times), following, np.arange(len(times)))
     while (last[last] != last).any():
         last = last[last]
-    outcomes = openers.iloc[last].assign(opens_before=times).drop_duplicates("row", keep="last")
-    return outcomes[["key", "slice", "opens_before", "time", "origin"]]
+    outcomes = openers.iloc[last].assign(opens_before=times).head(np.searchsorted(times, latest_end, side="right") + 1)
+    ends_a_run = np.diff(outcomes["row"], append=-1) != 0
+    return outcomes.loc[ends_a_run, ["key", "slice", "opens_before", "time", "origin"]]
 
 
 def _chain(summaries: pd.DataFrame, length: int) -> pd.DataFrame:

@@ -80,8 +80,8 @@ def running_before(
 
 
 def exact_quantiles(rows: DataFrame, value: str, key: str, shares: Sequence[float]) -> list[float | None]:
-    """Linearly interpolated quantiles, None without rows. The unique ``key`` spreads equal values."""
-    ranked, total = number_rows(rows.select(value, key), [value, key])
+    """Linearly interpolated quantiles, None without values. The unique ``key`` spreads equal values."""
+    ranked, total = number_rows(rows.select(value, key).dropna(), [value, key])
     if total == 0:
         return [None] * len(shares)
     places = [share * (total - 1) for share in shares]

@@ -1,0 +1,5 @@
+SELECT complaint_id, arrival_no, impact_rating IS NULL AS malformed,
+    CASE WHEN impact_rating IS NOT NULL THEN COLUMNS([
+        'complaint_text', 'category', 'facility', 'latitude', 'observed_at', 'impact_rating', 'occupancy_pct',
+        'resolution_hours']) END
+FROM complaints_raw

@@ -6,8 +6,9 @@ import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -15,10 +16,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from snagmill.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUMMARY_ROWS = 100_000
 
 _scratch_lock = threading.Lock()
+_scratch_paths: list[str] = []
 
 
 class TooManyRows(RuntimeError):
@@ -42,7 +46,21 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, kind: str) -> str:
     """A path in the shared scratch folder that nothing uses yet."""
-    return f"{scratch_root(spark)}/{kind}-{uuid.uuid4().hex}"
+    path = f"{scratch_root(spark)}/{kind}-{uuid.uuid4().hex}"
+    _scratch_paths.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch folders made meanwhile. Results must be written or fetched by then."""
+    first = len(_scratch_paths)
+    try:
+        yield
+    finally:
+        while len(_scratch_paths) > first:
+            path = _scratch_paths.pop()
+            Files(spark, path).remove(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
