@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from snagmill.plans import sql
 from snagmill.sources.schemas import SCHEMAS
+from snagmill.sources.store import Store
 
 START = datetime(2026, 3, 30, tzinfo=timezone.utc)
 
@@ -50,6 +56,42 @@ def deliver(folder: Path, name: str, rows: list[dict[str, Any]]) -> None:
     pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir())):03d}.parquet")
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_before(output: str) -> Iterator[None]:
+    """Expect the enclosed job to fail, because it is stopped as it is about to commit ``output``."""
+    publishing = Store.publishing
+
+    @contextmanager
+    def interrupted(store: Store, name: str, part: str | None = None) -> Iterator[str]:
+        with publishing(store, name, part) as path:
+            yield path
+            if name == output:
+                raise OSError("stopped by the test")
+
+    with mock.patch.object(Store, "publishing", interrupted), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan after running the query, with adaptive changes."""
+    result.toArrow()
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 def by_sql(name: str, folder: str | Path) -> pa.Table:
     """What the plain SQL statement of that name gives on the tables in a folder."""
     with duckdb.connect() as connection:
