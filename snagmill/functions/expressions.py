@@ -7,31 +7,32 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Rules = Mapping[str, "str | Column"]
-
 
 def column(value: str | Column) -> Column:
     """A column from a name or any other SQL expression."""
     return F.expr(value) if isinstance(value, str) else value
 
 
+def sql_text(value: str) -> str:
+    """A string as an SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
 def sql_list(values: Iterable[str]) -> str:
     """Strings as a bracketed list of SQL literals, for ``IN`` or ``array``."""
-    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
-    return "(" + ", ".join(f"'{value}'" for value in escaped) + ")"
+    return f"({', '.join(map(sql_text, values))})"
 
 
-def first_match(rules: Rules, otherwise: str | Column | None = None) -> Column:
-    """The name of the first rule whose condition holds."""
-    chain = F
-    for name, condition in rules.items():
-        chain = chain.when(column(condition), name)
-    return chain.otherwise(otherwise)
+def first_match(rules: Mapping[str, str], otherwise: str | None = None) -> Column:
+    """The name of the first rule whose SQL condition holds."""
+    cases = " ".join(f"WHEN {condition} THEN {sql_text(name)}" for name, condition in rules.items())
+    return F.expr(f"CASE {cases} ELSE {'NULL' if otherwise is None else sql_text(otherwise)} END")
 
 
-def all_matches(rules: Rules) -> Column:
-    """The names of all rules whose condition holds, as an array."""
-    return F.array_compact(F.array(*[F.when(column(condition), name) for name, condition in rules.items()]))
+def all_matches(rules: Mapping[str, str]) -> Column:
+    """The names of all rules whose SQL condition holds, as an array."""
+    names = ", ".join(f"IF({condition}, {sql_text(name)}, NULL)" for name, condition in rules.items())
+    return F.expr(f"array_compact(array({names}))")
 
 
 def band(name: str, bands: Mapping[str, tuple[int, int]], otherwise: str | None = None) -> Column:

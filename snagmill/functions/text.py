@@ -1,4 +1,4 @@
-"""Normalising and tokenising report text."""
+"""Normalising and tokenising report text, which is given as a column name or an SQL expression."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snagmill.functions.expressions import column, sql_list
+from snagmill.functions.expressions import sql_list, sql_text
 
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -16,29 +16,31 @@ WHITE_SPACE = (
 )
 
 
-def trim_white_space(text: str | Column) -> Column:
-    return F.btrim(column(text), F.lit(WHITE_SPACE))
+def trim_white_space(text: str) -> Column:
+    return F.expr(f"btrim({text}, {sql_text(WHITE_SPACE)})")
 
 
-def utf16_length(text: str | Column) -> Column:
-    """The length that a browser sees, in which an emoji counts twice."""
-    return F.length(column(text)) + F.regexp_count(column(text), F.lit(r"[\x{10000}-\x{10FFFF}]"))
+def utf16_length(text: str) -> str:
+    """SQL for the length that a browser sees, in which an emoji counts twice."""
+    return rf"(length({text}) + regexp_count({text}, r'[\x{{10000}}-\x{{10FFFF}}]'))"
 
 
-def clean_text(text: str | Column, keep: str = ":/-") -> Column:
+def clean_text(text: str, keep: str = ":/-") -> Column:
     """Lower-case text with single spaces in place of all but a-z, 0-9 and the marks in ``keep``."""
     marks = "".join(f"\\{mark}" for mark in keep)
-    return F.trim(F.regexp_replace(F.lower(column(text)), f"[^a-z0-9{marks}]+", " "))
+    # A lone space, by far the commonest gap, needs no replacement and so is no match.
+    gap = f"[^a-z0-9{marks}](?:[^a-z0-9{marks}]+|(?<! ))"
+    return F.expr(f"trim(regexp_replace(lower({text}), {sql_text(gap)}, ' '))")
 
 
-def live_text(text: str | Column) -> Column:
+def live_text(text: str) -> Column:
     """The live service's normal form, which also drops colons."""
     return clean_text(text, keep="/-")
 
 
-def live_tokens(text: str | Column, min_length: int = 1) -> Column:
+def live_tokens(text: str, min_length: int = 1) -> Column:
     """The words of `live_text`, in order."""
-    return F.regexp_extract_all(F.lower(column(text)), F.lit(f"[a-z0-9/-]{{{min_length},}}"), 0)
+    return F.expr(f"regexp_extract_all(lower({text}), '[a-z0-9/-]{{{min_length},}}', 0)")
 
 
 def training_tokens(name: str, stop_words: Sequence[str]) -> Column:

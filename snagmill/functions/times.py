@@ -16,8 +16,7 @@ DAY = 86_400 * SECOND
 
 def parse_instant(name: str) -> Column:
     """ISO-8601 text with seconds and an offset as a timestamp; null for anything else."""
-    text = F.col(name)
-    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+    return F.expr(f"IF({name} RLIKE r'{ISO_INSTANT}', try_cast({name} AS timestamp), NULL)")
 
 
 def instant(moment: datetime | str) -> Column:
@@ -40,7 +39,7 @@ def minute_start(name: str) -> Column:
     return F.expr(f"timestamp_seconds(unix_seconds({name}) - pmod(unix_seconds({name}), 60))")
 
 
-def weekday_name(date: Column | str) -> Column:
+def weekday_name(name: str) -> Column:
     """The English weekday of a date, such as 'Monday'."""
-    names = "array('Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday')"
-    return F.get(F.expr(names), F.weekday(date))
+    days = "'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'"
+    return F.expr(f"get(array({days}), weekday({name}))")

@@ -97,8 +97,8 @@ def _field_flaw(policy: IntakePolicy) -> Column:
     return first_match(
         {
             "body": "post IS NULL",
-            "title": ~utf16_length("title").between(4, 100),
-            "text": ~utf16_length("text").between(12, 1200),
+            "title": f"{utf16_length('title')} NOT BETWEEN 4 AND 100",
+            "text": f"{utf16_length('text')} NOT BETWEEN 12 AND 1200",
             "facility": "facility = ''",
             "category": f"category IS NULL OR category NOT IN {sql_list(CATEGORIES)}",
             "rating": "rating IS NULL OR rating NOT IN (1, 2, 3, 4, 5)",

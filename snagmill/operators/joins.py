@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 100_000
@@ -27,7 +27,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     unlike = [name for name in on if fact_types[name] != dimension_types[name]]
     if unlike:
         raise TypeError(f"join columns differ in type: {', '.join(unlike)}")
-    key_hash = F.xxhash64(*on)
+    key_hash = F.expr(f"xxhash64({', '.join(on)})")
     left, right = facts.withColumn("_key_hash", key_hash), dimension.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
@@ -67,14 +67,14 @@ def tiled_join(
 
 
 def first_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], keep: int = 1, rank: str | None = None
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], keep: int = 1, rank: str | None = None
 ) -> DataFrame:
-    """The first ``keep`` rows of each key, optionally with their ``rank`` from 1.
+    """The first ``keep`` rows of each key in an SQL ``order``, optionally with their ``rank`` from 1.
 
     Spark applies the limit before the shuffle too, so a hot key sends only ``keep`` rows per task.
     """
-    name = rank or "_rank"
-    ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    name, window = rank or "_rank", f"PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)}"
+    ranked = rows.withColumn(name, F.expr(f"row_number() OVER ({window})"))
     return ranked.where(f"{name} <= {keep}").drop("_rank")
 
 

@@ -48,17 +48,17 @@ def derive(screened: DataFrame) -> DataFrame:
 
     Date and weekday are in UTC, while the time band follows the reporter's own clock.
     """
-    return screened.withColumns(
+    derived = screened.withColumns(
         {
-            "observed_at": F.col("instant"),
+            "observed_at": F.expr("instant"),
             "full_date": utc_date("instant"),
-            "day_name": weekday_name(utc_date("instant")),
-            "source_day_name": F.col("day_name"),
+            "source_day_name": F.expr("day_name"),
             "complaint_clean": clean_text("complaint_text"),
             "time_band": band("hour", TIME_BANDS, NO_BAND),
             "humidity_band": band("humidity_pct", HUMIDITY_BANDS),
         }
     )
+    return derived.withColumn("day_name", weekday_name("full_date"))
 
 
 def fill_occupancy(reports: DataFrame) -> DataFrame:

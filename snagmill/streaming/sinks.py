@@ -85,7 +85,7 @@ class MicroBatch:
 
 
 def _latest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    return first_per_key(versions, key, [F.desc(_VERSION)])
+    return first_per_key(versions, key, [f"{_VERSION} DESC"])
 
 
 def seed_upserted(store: Store, name: str, rows: DataFrame) -> None:

@@ -31,7 +31,7 @@ def test_integration_reads_csv_sources_and_replaces_its_outputs(spark, rough, tm
 
 def test_csv_keeps_any_text(spark, tmp_path):
     dice = random.Random(0)
-    pieces = ['"', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "#", "'", "a", "é", "🚰", "\0", "﻿"]
+    pieces = ['"', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "#", "'", "a", "é", "🚰", "\0", "\N{BYTE ORDER MARK}"]
     texts = [None, *("".join(dice.choices(pieces, k=dice.randrange(6))) for _ in range(3000))]
     schema = "first string, n int, last string"
     table = small_table(spark, zip(texts, range(len(texts)), reversed(texts)), schema)
