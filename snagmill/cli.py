@@ -53,7 +53,9 @@ def _parser(available: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("job", choices=available, metavar="JOB")
     parser.add_argument("--data", required=True, help="folder of the source tables")
     parser.add_argument("--output", help="folder for all outputs; without it the result is only shown")
-    parser.add_argument("--set", action="append", type=_setting, default=[], metavar="NAME=VALUE", help="a job parameter")
+    parser.add_argument(
+        "--set", action="append", type=_setting, default=[], metavar="NAME=VALUE", help="a parameter of the job"
+    )
     parser.add_argument("--origin", default=POLICY.origin, help="address of the site that form posts come from")
     parser.add_argument("--every", help="keep a stream running at this interval, such as '30 seconds'")
     parser.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch of a stream")

@@ -55,6 +55,11 @@ def equal_width_bin(value: str | Column, low: float, high: float, bins: int) ->
     return clamp(index, 0, bins - 1).cast("int")
 
 
+def uniform(key: str, seed: int = 0) -> str:
+    """SQL for a number from 0 up to 1 that looks random but depends only on the key and the seed."""
+    return f"(shiftrightunsigned(xxhash64({seed}, {key}), 11) / {1 << 53})"
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     return F.greatest(F.lit(low), F.least(F.lit(high), value))
 

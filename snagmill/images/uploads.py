@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from snagmill.functions import png
+from snagmill.functions.expressions import first_match
 from snagmill.live.submissions import IntakePolicy, parse_posts
 from snagmill.operators.joins import first_per_key
 
@@ -34,8 +35,10 @@ class UnsupportedFormat(png.BrokenImage):
 def sanitize_uploads(requests: DataFrame, policy: IntakePolicy) -> DataFrame:
     """One row per request with a picture: its clean PNG copy, or the verdict that refused it."""
     uploads = parse_posts(requests.select("request_id", "body")).where("image_url IS NOT NULL")
-    refusal = f"CASE WHEN image IS NULL THEN 'bad_data_url' WHEN length(image) > {policy.max_image_bytes} THEN 'too_large' END"
-    checked = uploads.selectExpr("request_id", f"{refusal} AS verdict", "IF(verdict IS NULL, image, NULL) AS image")
+    refusal = first_match({"bad_data_url": "image IS NULL", "too_large": f"length(image) > {policy.max_image_bytes}"})
+    checked = uploads.withColumn("verdict", refusal).selectExpr(
+        "request_id", "verdict", "IF(verdict IS NULL, image, NULL) AS image"
+    )
     schema = to_arrow_schema(StructType.fromDDL(SCHEMA))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,14 +44,44 @@ class ForestSettings:
     random_thresholds: bool = False
 
 
+class TermIndex:
+    """A block's rows by term and falling weight, so that those above a threshold form one run."""
+
+    def __init__(self, vectors: SparseRows):
+        keys = self._key(vectors.indices, vectors.values)
+        order = keys.argsort()
+        self.height, self._keys, self._rows = vectors.height, keys[order], vectors.rows[order]
+        self._starts = self._keys.searchsorted(np.arange(vectors.indices.max(initial=0) + 2))
+
+    @staticmethod
+    def _key(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return terms + 1 / (2 + weights)
+
+    def above(self, terms: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that say yes to each question, one run after another, and the lengths of the runs."""
+        starts = self._starts.take(terms, mode="clip")
+        lengths = self._keys.searchsorted(self._key(terms, thresholds)) - starts
+        return self._rows[ranges(starts, lengths)], lengths
+
+
+class Level(NamedTuple):
+    """The distinct questions (tree, term, threshold) of one level, and which one each parent ``asks``."""
+
+    trees: np.ndarray
+    terms: np.ndarray
+    thresholds: np.ndarray
+    parents: np.ndarray
+    asks: np.ndarray
+
+
 @dataclass
 class Forest:
-    """Trees as lists of splits. Nodes 0 to trees - 1 are the roots; each split adds the next node."""
+    """Trees as levels of splits. Nodes 0 to trees - 1 are the roots; each split adds the next node."""
 
     settings: ForestSettings
     width: int
     seed: int
-    splits: list[np.ndarray] = field(default_factory=list)  # Per level, rows of (tree, node, candidate).
+    levels: list[Level] = field(default_factory=list)
 
     def candidates(self, level: int) -> tuple[np.ndarray, np.ndarray]:
         """The terms and thresholds that each tree may split on at a level."""
@@ -59,23 +90,31 @@ class Forest:
         offsets = random.integers(self.width, size=(settings.trees, 1))
         terms = random.permutation(self.width)[(offsets + np.arange(count)) % self.width]
         if settings.random_thresholds:
-            return terms, random.uniform(0, RANDOM_THRESHOLDS_BELOW, terms.shape)
-        return terms.repeat(len(FIXED_THRESHOLDS), axis=1), np.tile(FIXED_THRESHOLDS, terms.shape)
-
-    def route(self, columns: SparseRows, height: int) -> np.ndarray:
-        """The node of each row in each tree, flat and tree by tree; ``columns`` holds the rows per term."""
+            return terms, RANDOM_THRESHOLDS_BELOW * random.random(terms.shape, np.float32)
+        return terms.repeat(len(FIXED_THRESHOLDS), axis=1), np.tile(np.float32(FIXED_THRESHOLDS), terms.shape)
+
+    def add_level(self, trees: np.ndarray, parents: np.ndarray, choices: np.ndarray) -> None:
+        """Split each parent by the chosen one of its tree's candidates."""
+        terms, thresholds = self.candidates(len(self.levels))
+        questions, asks = np.unique(trees * terms.shape[1] + choices, return_inverse=True)
+        chosen = np.unravel_index(questions, terms.shape)
+        self.levels.append(
+            Level(np.int16(chosen[0]), np.int32(terms[chosen]), thresholds[chosen], np.int32(parents), np.int32(asks))
+        )
+
+    def route(self, index: TermIndex) -> np.ndarray:
+        """The node of each row in each tree, flat and tree by tree."""
         size = self.settings.trees
-        nodes = np.arange(size, dtype=np.int32).repeat(height)
-        for level, (trees, parents, choices) in enumerate(self.splits):
-            terms, thresholds = self.candidates(level)
-            questions, asked = np.unique(trees * terms.shape[1] + choices, return_inverse=True)
+        nodes = np.arange(size, dtype=np.int32).repeat(index.height)
+        for level in self.levels:
             question_of, child_of = np.full(size, -1, np.int32), np.empty(size, np.int32)
-            question_of[parents], child_of[parents] = asked, size + np.arange(len(parents))
-            question, rows = _saying_yes(columns, terms.ravel()[questions], thresholds.ravel()[questions])
-            places = (questions // terms.shape[1] * height)[question] + rows
-            moving = places[question_of[nodes[places]] == question]
+            question_of[level.parents], child_of[level.parents] = level.asks, size + np.arange(len(level.parents))
+            rows, lengths = index.above(level.terms, level.thresholds)
+            places = (np.int64(level.trees) * index.height).repeat(lengths) + rows
+            answered = np.arange(len(lengths), dtype=np.int32).repeat(lengths)
+            moving = places[question_of[nodes[places]] == answered]
             nodes[moving] = child_of[nodes[moving]]
-            size += len(parents)
+            size += len(level.parents)
         return nodes
 
 
@@ -86,7 +125,7 @@ class FittedForest:
 
     def scores(self, vectors: SparseRows) -> np.ndarray:
         """The class shares of each row's leaves, summed over the trees."""
-        leaves = self.forest.route(vectors.transposed(self.forest.width), vectors.height)
+        leaves = self.forest.route(TermIndex(vectors))
         return sum(self.shares[tree] for tree in leaves.reshape(-1, vectors.height))
 
 
@@ -136,7 +175,7 @@ def grow(
         for number, key in enumerate(frontiers):
             won = winners.filter(pc.equal(winners["forest"], number)).sort_by("node")
             parents = to_numpy(won["node"])
-            forests[key].splits.append(np.array([trees[key][parents], parents, to_numpy(won["choice"])], np.int32))
+            forests[key].add_level(trees[key][parents], parents, to_numpy(won["choice"]))
             if len(parents):
                 moved = to_matrix(won["moved"])
                 counts[key][parents] -= moved
@@ -159,26 +198,21 @@ def _row_weights(block: pa.Table, settings: ForestSettings) -> np.ndarray:
     return uses[np.random.default_rng(abs(block["draw"][0].as_py())).integers(256, size=shape, dtype=np.uint8)]
 
 
-def _saying_yes(columns: SparseRows, terms: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs (question, row) in which the row's weight for the term exceeds the threshold."""
-    starts = columns.offsets[terms]
-    lengths = columns.offsets[terms + 1] - starts
-    entries = ranges(starts, lengths)
-    above = columns.values[entries] > thresholds.repeat(lengths)
-    return np.arange(len(terms)).repeat(lengths)[above], columns.indices[entries[above]]
-
-
-def _best_splits(examples: Blocks, forests: Mapping[Key, Forest], frontiers: Mapping[Key, _Frontier], level: int) -> pa.Table:
+def _best_splits(
+    examples: Blocks, forests: Mapping[Key, Forest], frontiers: Mapping[Key, _Frontier], level: int
+) -> pa.Table:
+    """Rows (forest, node, choice, moved) with the winning candidate and the class counts that it moves."""
     keys = list(frontiers)
+    settings = [forests[key].settings for key in keys]
 
     def count(blocks: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for block in blocks:
-            numbers = [number for number, key in enumerate(keys) if key[0] == _scope(block)]
-            columns = SparseRows.of(block).transposed(forests[keys[numbers[0]]].width) if numbers else None
-            for number in numbers:
-                found = _count_cells(block, columns, forests[keys[number]], frontiers[keys[number]], level)
-                totals[number] = _add_cells(totals[number], found) if number in totals else found
+            index = TermIndex(SparseRows.of(block))
+            for number, key in enumerate(keys):
+                if key[0] == _scope(block):
+                    found = _count_cells(block, index, forests[key], frontiers[key], level)
+                    totals[number] = _add_cells(totals[number], found) if number in totals else found
         for number, (cells, counts) in totals.items():
             parts, cells = np.divmod(cells.astype(np.int64), frontiers[keys[number]].part_cells)
             numbers, starts = np.unique(parts, return_index=True)
@@ -200,21 +234,21 @@ def _best_splits(examples: Blocks, forests: Mapping[Key, Forest], frontiers: Map
         found = {"node": frontier.nodes[span][rows], "choice": choices, "moved": to_lists(moved[rows, choices])}
         yield pa.record_batch({"forest": np.full(len(rows), number), **found})
 
-    settings = [forests[key].settings for key in keys]
     counted = examples.map_tasks(count, "forest bigint, part bigint, cells binary")
     grouped = counted.repartition(examples.tasks, "forest", "part").groupBy("forest", "part")
     return grouped.applyInArrow(choose, "forest bigint, node bigint, choice bigint, moved array<double>").toArrow()
 
 
 def _count_cells(
-    block: pa.Table, columns: SparseRows, forest: Forest, frontier: _Frontier, level: int
+    block: pa.Table, index: TermIndex, forest: Forest, frontier: _Frontier, level: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The occupied cells (frontier node, candidate, class) of rows that would move, and their counts."""
-    nodes = forest.route(columns, block.num_rows)
+    nodes = forest.route(index)
     slot_of = np.full(max(nodes.max(), frontier.nodes[-1]) + 1, -1)
     slot_of[frontier.nodes] = np.arange(len(frontier.nodes))
-    question, rows = _saying_yes(columns, *(part.ravel() for part in forest.candidates(level)))
-    tree, choice = np.divmod(question, frontier.candidates)
+    terms, thresholds = forest.candidates(level)
+    rows, lengths = index.above(terms.ravel(), thresholds.ravel())
+    tree, choice = (part.ravel().repeat(lengths) for part in np.indices(terms.shape))
     places = tree * block.num_rows + rows
     slots = slot_of[nodes[places]]
     cells = (slots * frontier.candidates + choice) * frontier.counts.shape[1] + to_numpy(block["label"])[rows]

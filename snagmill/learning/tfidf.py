@@ -61,7 +61,11 @@ class Vocabulary:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, size: int = VOCABULARY_SIZE, min_documents: int = MIN_DOCUMENTS, sublinear: bool = True
+        cls,
+        documents: DataFrame,
+        size: int = VOCABULARY_SIZE,
+        min_documents: int = MIN_DOCUMENTS,
+        sublinear: bool = True,
     ) -> Vocabulary:
         table = term_table(documents, size, min_documents).toArrow().sort_by("term_index")
         return cls(table["term"].combine_chunks(), to_numpy(table["idf"]), sublinear)
@@ -69,8 +73,11 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self.idf)
 
-    def vectors(self, terms: pa.Array) -> tuple[SparseRows, np.ndarray]:
-        """A batch of term lists as unit vectors, and how often each entry's term was used."""
+    def vectors(self, terms: pa.Array) -> SparseRows:
+        """A batch of term lists as unit vectors."""
+        return self._vectors_and_counts(terms)[0]
+
+    def _vectors_and_counts(self, terms: pa.Array) -> tuple[SparseRows, np.ndarray]:
         found = to_numpy(pc.index_in(pc.list_flatten(terms), self.terms).fill_null(-1))
         owners = np.repeat(np.arange(len(terms)), to_numpy(pc.list_value_length(terms)))
         cells, counts = np.unique((owners * len(self) + found)[found >= 0], return_counts=True)
@@ -84,7 +91,7 @@ class Vocabulary:
 
         @F.arrow_udf("indices array<int>, counts array<int>, weights array<double>")
         def vectorise(terms: pa.Array) -> pa.Array:
-            vectors, counts = self.vectors(terms)
+            vectors, counts = self._vectors_and_counts(terms)
             parts = vectors.indices.astype(np.int32), counts.astype(np.int32), vectors.values
             lists = [pa.ListArray.from_arrays(vectors.offsets.astype(np.int32), part) for part in parts]
             return pa.StructArray.from_arrays(lists, ["indices", "counts", "weights"])

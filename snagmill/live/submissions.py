@@ -140,14 +140,35 @@ def redact(posts: DataFrame, pepper: str) -> DataFrame:
     """Set `REDACTED_COLUMNS`: texts without contact data, and hashes in place of name and picture."""
     name = F.lower(trim_white_space(json_string("post.reporterName")))
     is_named = F.expr("to_json(post.anonymous) = 'false'") & (name != "")
-    return posts.withColumns(
+    hashed = posts.withColumns(
         {
-            "title": privacy.redact(F.col("title"), privacy.ANY_FIELD),
-            "complaint_text": privacy.redact(F.col("text"), privacy.DESCRIPTION),
+            "complaint_text": F.expr("text"),
             "reporter_alias_hash": F.when(is_named, privacy.private_hash(name, pepper)),
             "image_sha256": F.sha2("image", 256),
         }
     )
+    return privacy.redact(privacy.redact(hashed, "title", privacy.ANY_FIELD), "complaint_text", privacy.DESCRIPTION)
+
+
+def redaction_counts(posts: DataFrame, pepper: str) -> DataFrame:
+    """Per field and marker, the posts that needed it and how often. Markers that people typed don't count."""
+    markers = sql_list(dict.fromkeys(each.marker for each in privacy.DESCRIPTION))
+
+    def uses(text: str) -> str:
+        return f"(length({text}) - length(replace({text}, marker))) div length(marker)"
+
+    redacted = redact(posts.withColumn("sent_title", F.expr("title")), pepper)
+    return (
+        redacted.selectExpr("stack(2, 'title', sent_title, title, 'text', text, complaint_text) AS (field, sent, kept)")
+        .selectExpr("*", f"explode(array{markers}) AS marker")
+        .selectExpr("field", "marker", f"{uses('kept')} - {uses('sent')} AS added")
+        .groupBy("field", "marker")
+        .agg(
+            F.expr("count_if(added > 0) AS posts"),
+            F.expr("sum(added) AS replacements"),
+            F.expr("avg(int(added > 0)) AS post_share"),
+        )
+    )
 
 
 def triage(posts: DataFrame) -> DataFrame:

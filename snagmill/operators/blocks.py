@@ -16,7 +16,7 @@ from snagmill.runtime import checkpoint, task_count
 
 BLOCK_ROWS = 16_384
 BLOCKS_PER_TASK = 32
-# No more than this many partial sums are fetched; any further ones are first added by a shuffle.
+# Partial sums are added in a tree, in which no step takes in more than this many.
 FAN_IN = 32
 
 Sums = dict[Hashable, Any]
@@ -88,7 +88,9 @@ class Blocks:
             yield _blob(add_up(_values(batches)))
 
         partial = self.map_tasks(lambda blocks: iter([_blob(summarise(blocks))]), "blob binary")
-        if self.tasks > FAN_IN:
-            gathered = partial.withColumn("task", F.spark_partition_id()).repartitionById(FAN_IN, "task")
+        tasks = self.tasks
+        while tasks > FAN_IN:
+            tasks = math.ceil(tasks / FAN_IN)
+            gathered = partial.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task")
             partial = gathered.sortWithinPartitions("task").mapInArrow(merge, "blob binary")
         return add_up(pickle.loads(row.blob) for row in partial.collect())

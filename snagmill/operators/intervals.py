@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,55 +18,49 @@ _ORIGIN = 1 << (_LEVELS - 1)
 _END_OF_TIME = (1 << _LEVELS) - 1
 
 
+class Intervals(NamedTuple):
+    """Rows that give the key ``on`` a ``value`` from ``start`` through ``end``; a null end stays open."""
+
+    rows: DataFrame
+    on: Sequence[str]
+    start: str
+    end: str
+    value: str
+
+
 def best_covering(
-    events: DataFrame,
-    intervals: DataFrame,
-    on: Sequence[str],
-    event_id: str,
-    time: str,
-    span: tuple[str, str],
-    value: str,
-    short_history: int = SHORT_HISTORY,
+    events: DataFrame, event_id: str, time: str, intervals: Intervals, short_history: int = SHORT_HISTORY
 ) -> DataFrame:
-    """Add to each event the greatest ``value`` among its key's intervals that hold its time.
+    """Add to events that are cheap to read again the greatest value whose interval holds their time.
 
-    ``span`` names the first and the last instant of an interval; a null end leaves it open. A key's
-    intervals are normally carried along as one short array. Keys with more than ``short_history``
-    intervals go through a segment index instead, so events are never paired with a long history.
+    A key's intervals are normally carried along as one short array. Keys with more than
+    ``short_history`` intervals go through a segment index instead, so events are never paired with
+    a long history.
     """
-    sizes = intervals.groupBy(*on).count()
-    long_keys = sizes.where(f"count > {short_history}").drop("count")
+    long_keys = intervals.rows.groupBy(*intervals.on).count().where(f"count > {short_history}")
     if long_keys.isEmpty():
-        return _from_arrays(events, intervals, on, time, span, value)
-    long_events, long_intervals = (lookup(side, long_keys, on, "left_semi") for side in (events, intervals))
-    short_events, short_intervals = (lookup(side, long_keys, on, "left_anti") for side in (events, intervals))
-    return _from_arrays(short_events, short_intervals, on, time, span, value).unionByName(
-        _from_segments(long_events, long_intervals, on, event_id, time, span, value)
-    )
+        return _from_arrays(events, time, intervals, hot_in=events)
 
+    def part(how: str) -> tuple[DataFrame, str, Intervals]:
+        own_events, own_rows = (lookup(side, long_keys, intervals.on, how, side) for side in (events, intervals.rows))
+        return own_events, time, intervals._replace(rows=own_rows)
 
-def _from_arrays(
-    events: DataFrame, intervals: DataFrame, on: Sequence[str], time: str, span: tuple[str, str], value: str
-) -> DataFrame:
-    start, end = span
-    histories = intervals.groupBy(*on).agg(F.collect_list(F.struct(value, start, end)).alias("_history"))
+    return _from_arrays(*part("left_anti"), hot_in=events).unionByName(_from_segments(*part("left_semi"), event_id))
+
+
+def _from_arrays(events: DataFrame, time: str, intervals: Intervals, hot_in: DataFrame) -> DataFrame:
+    rows, on, start, end, value = intervals
+    histories = rows.groupBy(*on).agg(F.collect_list(F.struct(value, start, end)).alias("_history"))
     holding = f"filter(_history, each -> each.{start} <= {time} AND coalesce(each.{end} >= {time}, true))"
-    return lookup(events, histories, on).withColumn(value, F.expr(f"array_max({holding}).{value}")).drop("_history")
+    joined = lookup(events, histories, on, hot_in=hot_in)
+    return joined.withColumn(value, F.expr(f"array_max({holding}).{value}")).drop("_history")
 
 
-def _from_segments(
-    events: DataFrame,
-    intervals: DataFrame,
-    on: Sequence[str],
-    event_id: str,
-    time: str,
-    span: tuple[str, str],
-    value: str,
-) -> DataFrame:
+def _from_segments(events: DataFrame, time: str, intervals: Intervals, event_id: str) -> DataFrame:
     """Cut intervals into aligned power-of-two segments; an event probes one segment of each length."""
-    start, end = span
+    rows, on, start, end, value = intervals
     segments = (
-        intervals.selectExpr(
+        rows.selectExpr(
             *on,
             value,
             f"unix_micros({start}) + {_ORIGIN} AS _first",

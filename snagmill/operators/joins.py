@@ -2,36 +2,63 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snagmill.functions.expressions import uniform
+from snagmill.runtime import byte_setting, stored_within
+
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
 TILE_ROWS = 1_000
+_HOT_KEYS = 100
+_DRAWN_SHARE = 0.02
 _CROWDED_KEYS = 10_000
 _DRAWS_PER_TILE = 20
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", hot_in: DataFrame | None = None
+) -> DataFrame:
     """Equi-join facts, whose keys may be hot, to a dimension that grows with the data.
 
     Spark broadcasts the dimension while it is measurably small. Beyond that, adaptive execution
     splits hot partitions, but only if both sides come straight from a shuffle; a dimension that was
     just grouped by the same key doesn't. Joining on the key's hash as well gives each side a
     shuffle of its own.
+
+    ``hot_in`` is a stored table with the same keys as the facts. Keys that are hot there are salted,
+    which needs no help from adaptive execution.
     """
     fact_types, dimension_types = dict(facts.dtypes), dict(dimension.dtypes)
     unlike = [name for name in on if fact_types[name] != dimension_types[name]]
     if unlike:
         raise TypeError(f"join columns differ in type: {', '.join(unlike)}")
-    key_hash = F.expr(f"xxhash64({', '.join(on)})")
-    left, right = facts.withColumn("_key_hash", key_hash), dimension.withColumn("_key_hash", key_hash)
+    fact_hash = dimension_hash = key_hash = f"xxhash64({', '.join(on)})"
+    if hot_in is not None and (hot := _hot_keys(hot_in, key_hash)):
+        salts = f"nvl(map({', '.join(f'{key}L, {count}' for key, count in hot.items())})[{key_hash}], 1)"
+        fact_hash = f"{key_hash} ^ (spark_partition_id() % {salts})"
+        dimension_hash = f"explode(transform(sequence(0, {salts} - 1), salt -> {key_hash} ^ salt))"
+    left = facts.withColumn("_key_hash", F.expr(fact_hash))
+    right = dimension.withColumn("_key_hash", F.expr(dimension_hash))
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
+def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
+    """The number of salts for each key that would overfill a partition, judging by a random draw."""
+    spark = rows.sparkSession
+    if stored_within(rows, byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")):
+        return {}
+    counts = rows.sample(_DRAWN_SHARE, seed=0).selectExpr(f"{key_hash} AS key").rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count"), "key").take(_HOT_KEYS + 1))
+    partition_rows = largest.pop(None, 1) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {key: math.ceil(8 * count / partition_rows) for key, count in largest.items() if 2 * count > partition_rows}
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Measure ``rows`` now, and mark it for broadcast only if it is small.
 
@@ -54,9 +81,8 @@ def tiled_join(
     draw finds those keys; it affects the balance of the work, never the result.
     """
     share = min(1.0, _DRAWS_PER_TILE / tile_rows)
-    estimated = left.sample(share, seed=0).groupBy(key).agg(
-        F.expr(f"int(ceil(count(*) / {share * tile_rows})) AS _tiles")
-    )
+    drawn = left.where(f"{uniform(left_id)} < {share}")
+    estimated = drawn.groupBy(key).agg(F.expr(f"int(ceil(count(*) / {share * tile_rows})) AS _tiles"))
     found = estimated.where("_tiles > 1").orderBy(F.desc("_tiles")).limit(_CROWDED_KEYS).toArrow()
     if found.num_rows == 0:
         return left.hint("merge").join(right, key)

@@ -82,9 +82,9 @@ class Inputs:
             return self.stored_integrated
         return integration.integrate(self.clean(), self.table("service_events"))
 
-    def documents(self, *columns: str) -> DataFrame:
+    def documents(self, *columns: str, pairs: bool = True) -> DataFrame:
         """Columns of the clean reports with the ``terms`` of their text, cheap to read again."""
-        return materialize(with_terms(self.clean("complaint_clean", *columns), self.stop_words()))
+        return materialize(with_terms(self.clean("complaint_clean", *columns), self.stop_words(), pairs))
 
 
 Data = str | Inputs

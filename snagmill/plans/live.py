@@ -53,6 +53,11 @@ def redact_submissions(spark: SparkSession, data: Data, policy: IntakePolicy = P
     return redacted.select("request_id", *submissions.REDACTED_COLUMNS)
 
 
+def redaction_summary(spark: SparkSession, data: Data, policy: IntakePolicy = POLICY) -> DataFrame:
+    """How much personal data of each kind people send, without showing any of it."""
+    return submissions.redaction_counts(_accepted_posts(Inputs.of(spark, data), policy), policy.pepper)
+
+
 def triage_submissions(spark: SparkSession, data: Data, policy: IntakePolicy = POLICY) -> DataFrame:
     """The accepted posts with their defaults filled in, a risk level and an estimated repair time."""
     triaged = submissions.triage(_accepted_posts(Inputs.of(spark, data), policy))
@@ -69,7 +74,9 @@ def classify_submissions(
     return classified.select("request_id", "predicted_category", "confidence")
 
 
-def submission_incident_match(spark: SparkSession, data: Data, policy: IntakePolicy = POLICY, now: str = NOW) -> DataFrame:
+def submission_incident_match(
+    spark: SparkSession, data: Data, policy: IntakePolicy = POLICY, now: str = NOW
+) -> DataFrame:
     """Find the unexpired reports that each accepted post repeats, and the incident that it belongs to."""
     inputs = Inputs.of(spark, data)
     posts = submissions.redact(_accepted_posts(inputs, policy), policy.pepper)

@@ -48,7 +48,9 @@ def rule_holdout_tests(spark: SparkSession, data: Data) -> DataFrame:
     return tested.select(*rules.RULE, *rules.VALIDATION_MEASURES, "p_value", "q_value", "stable")
 
 
-def validated_rules(spark: SparkSession, data: Data, output: str | None = None, min_lift: float | None = None) -> DataFrame:
+def validated_rules(
+    spark: SparkSession, data: Data, output: str | None = None, min_lift: float | None = None
+) -> DataFrame:
     """Publish the best rules that survive the later reports and that no simpler rule explains."""
     baskets, store = _baskets(spark, data), Store(spark, output)
     frequent = itemsets.count_subsets(baskets)
@@ -57,9 +59,8 @@ def validated_rules(spark: SparkSession, data: Data, output: str | None = None,
     counts = ranked.selectExpr(
         "count(*) AS tested_rules", "count_if(stable) AS stable_rules", "count_if(rule_rank IS NULL) AS pruned_rules"
     )
-    tally, frequent_count, _ = concurrently(
-        spark, counts.first, frequent.count, partial(store.write_csv, RULES, published.sortWithinPartitions("rule_rank"))
-    )
+    write = partial(store.write_csv, RULES, published.sortWithinPartitions("rule_rank"))
+    tally, frequent_count, _ = concurrently(spark, counts.first, frequent.count, write)
     sizes = {"training_rows": baskets.training_rows, "validation_rows": baskets.validation_rows}
     store.write_document(RULE_SUMMARY, {**sizes, "frequent_itemsets": frequent_count, **tally.asDict()})
     return published

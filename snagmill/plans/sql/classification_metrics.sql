@@ -1,5 +1,6 @@
 WITH classes AS (
-    SELECT label, count(*) FILTER (category = label) AS support, count(*) FILTER (predicted_category = label) AS predicted,
+    SELECT label, count(*) FILTER (category = label) AS support,
+        count(*) FILTER (predicted_category = label) AS predicted,
         count(*) FILTER (category = predicted_category) AS correct,
         correct / greatest(1, predicted) AS p, correct / greatest(1, support) AS r,
         2 * correct / (support + predicted) AS f

@@ -5,7 +5,8 @@ WITH counts AS (
     FROM dashboard_analytics WHERE section = 'category'
 )
 SELECT *, batch_count + live_count AS total_count,
-    100 * total_count / nullif((SELECT count(*) FROM clean_reports) + (SELECT count(*) FROM live_facts), 0) AS share_pct,
+    100 * total_count / nullif((SELECT count(*) FROM clean_reports) + (SELECT count(*) FROM live_facts), 0)
+        AS share_pct,
     coalesce((SELECT round(value) FROM live_analytics WHERE section = 'total'),
              (SELECT value FROM dashboard_analytics WHERE section = 'summary' AND name = 'health_score'))::int
         AS health_score,

@@ -6,4 +6,5 @@ SELECT array_to_string(given.items, ' & ') AS antecedent, outcome.items[1] AS co
 FROM itemset_counts whole
 JOIN itemset_counts given ON given.items = list_filter(whole.items, lambda item: item NOT LIKE 'Category=%')
 JOIN itemset_counts outcome ON outcome.items = list_filter(whole.items, lambda item: item LIKE 'Category=%')
-WHERE j > 0 AND 1000 * j >= 12 * n AND 4 * j >= a AND NOT (len(given.items) = 1 AND given.items[1] LIKE 'FacilityType=%')
+WHERE j > 0 AND 1000 * j >= 12 * n AND 4 * j >= a
+  AND NOT (len(given.items) = 1 AND given.items[1] LIKE 'FacilityType=%')

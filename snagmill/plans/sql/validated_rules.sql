@@ -10,6 +10,7 @@ SELECT antecedent, consequent, row_number() OVER (ORDER BY place)::int AS rule_r
 FROM placed r
 WHERE NOT EXISTS (
     FROM placed s
-    WHERE len(s.items) = 1 AND s.place < r.place AND s.consequent = r.consequent AND list_contains(r.items, s.antecedent)
+    WHERE len(s.items) = 1 AND s.place < r.place AND s.consequent = r.consequent
+      AND list_contains(r.items, s.antecedent)
       AND 50 * s.later_j * r.later_a >= (50 * r.later_j - r.later_a) * s.later_a)
 ORDER BY place LIMIT 24

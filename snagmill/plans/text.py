@@ -7,16 +7,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snagmill.learning import comparison, evaluation, naive_bayes, tfidf
+from snagmill.learning import comparison, context_bayes, evaluation, naive_bayes, tfidf
 from snagmill.learning.classifiers import HOLDOUT, VALIDATION, Experiment
 from snagmill.learning.naive_bayes import TextModel
 from snagmill.plans.inputs import Data, Inputs
-from snagmill.runtime import checkpoint, concurrently, small_table
+from snagmill.runtime import checkpoint, collect_summary, concurrently, materialize, small_table
 from snagmill.sources.store import Store
 
 CALIBRATION = "models/temperature"
 CONFUSION = "reports/confusion_matrix"
 COMPARISON = "reports/classifiers"
+CROSS_CHECK = "reports/context_bayes"
 
 _LABELLED = ("complaint_id", "category", "evaluation_fold")
 
@@ -90,6 +91,15 @@ def learned_classifier_holdout(spark: SparkSession, data: Data) -> DataFrame:
     return experiment.predict(experiment.fit_learned()).drop("scope")
 
 
+def context_bayes_holdout(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Predictions for the same reports from words, place and conditions, as an independent cross-check."""
+    documents = Inputs.of(spark, data).documents(*context_bayes.INPUT_COLUMNS, "evaluation_fold", pairs=False)
+    predictions = materialize(context_bayes.predict(documents.where(HOLDOUT.train), documents.where(HOLDOUT.test)))
+    scores = evaluation.score_report(evaluation.confusion(predictions))
+    Store(spark, output).write_document(CROSS_CHECK, collect_summary(scores))
+    return predictions
+
+
 def classifier_comparison(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Compare seven classifiers with a baseline, report on the best and export the live model."""
     inputs, store = Inputs.of(spark, data), Store(spark, output)
@@ -130,7 +140,8 @@ def subgroup_performance(spark: SparkSession, data: Data) -> DataFrame:
 def bootstrap_macro_f1(spark: SparkSession, data: Data) -> DataFrame:
     """The macro-F1 of the stored predictions with a 95% interval."""
     interval = evaluation.bootstrap_macro_f1(evaluation.confusion(Inputs.of(spark, data).table("live_complaints")))
-    return small_table(spark, [interval], "reports bigint, macro_f1 double, resamples int, ci_low double, ci_high double")
+    schema = "reports bigint, macro_f1 double, resamples int, ci_low double, ci_high double"
+    return small_table(spark, [interval], schema)
 
 
 def mcnemar_test(spark: SparkSession, data: Data) -> DataFrame:

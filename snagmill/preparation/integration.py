@@ -27,7 +27,7 @@ def service_daily(events: DataFrame) -> DataFrame:
 
 def with_service_use(reports: DataFrame, events: DataFrame) -> DataFrame:
     """Add the service figures of each report's facility and day, 0 where there were no events."""
-    joined = lookup(reports, service_daily(events), ["facility", "full_date"])
+    joined = lookup(reports, service_daily(events), ["facility", "full_date"], hot_in=reports)
     return joined.selectExpr(*reports.columns, *[f"coalesce({name}, 0) AS {name}" for name in SERVICE_COLUMNS])
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snagmill.functions.text import location_label
 from snagmill.functions.times import DAY, shifted
+from snagmill.runtime import materialize
 from snagmill.sources.store import Store
 
 NAME = "public/explorer"
@@ -52,18 +53,20 @@ def search(
     ``days`` counts back from the newest report of the whole feed. ``text`` and ``place`` are plain
     substrings whose case doesn't matter.
     """
-    matches = feed
-    if days:
-        newest = feed.select(F.max("observed_at")).scalar()
-        matches = matches.where(F.col("observed_at") >= shifted(newest, -days * DAY))
+    wanted = F.lit(True)
     if category:
-        matches = matches.where(F.col("category") == category)
+        wanted &= F.col("category") == category
     if place:
-        matches = matches.where(F.lower("location").contains(F.lower(F.lit(place))))
+        wanted &= F.lower("location").contains(F.lower(F.lit(place)))
     if text:
-        searchable = F.concat_ws(" ", "id", "category", "location", "text")
-        matches = matches.where(F.lower(searchable).contains(F.lower(F.lit(text))))
-    return matches.select(*FEED_COLUMNS)
+        wanted &= F.lower(F.concat_ws(" ", "id", "category", "location", "text")).contains(F.lower(F.lit(text)))
+    # The feed is computed once; of a report that doesn't match, only the time is kept.
+    sifted = materialize(feed.select("observed_at", F.when(wanted, F.struct(*FEED_COLUMNS)).alias("match")))
+    matches = sifted.where("match IS NOT NULL")
+    if days:
+        newest = sifted.select(F.max("observed_at")).scalar()
+        matches = matches.where(F.col("observed_at") >= shifted(newest, -days * DAY))
+    return matches.select("match.*")
 
 
 def publish(store: Store, matches: DataFrame) -> str:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
+import re
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import accumulate
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,6 +25,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUMMARY_ROWS = 100_000
 
 _scratch_lock = threading.Lock()
+_scratch_roots: dict[tuple[SparkContext, str | None], str] = {}
 _scratch_paths: list[str] = []
 
 
@@ -34,14 +38,17 @@ def scratch_root(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, shared = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _scratch_lock:
-        if context.getCheckpointDir() is None:
-            shared = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not shared and context.master.split("[")[0] != "local":
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="snagmill-"))
-        return context.getCheckpointDir()
+        if (context, shared) not in _scratch_roots:
+            if shared:
+                context.setCheckpointDir(shared)
+            elif context.getCheckpointDir() is None:
+                if context.master.split("[")[0] not in ("local", "local-cluster"):
+                    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+                context.setCheckpointDir(tempfile.mkdtemp(prefix="snagmill-"))
+            _scratch_roots[context, shared] = context.getCheckpointDir()
+        return _scratch_roots[context, shared]
 
 
 def scratch_path(spark: SparkSession, kind: str) -> str:
@@ -84,6 +91,21 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
 
 
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A size setting such as '10MB' in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) << 10 * " kmgtp".index(unit or " ")
+
+
+def stored_within(rows: DataFrame, max_bytes: int) -> bool:
+    """Whether the files that ``rows`` is read from take no more than ``max_bytes``."""
+    paths = [unquote(uri) for uri in rows.inputFiles()]
+    if not paths:
+        return False
+    files = Files(rows.sparkSession, paths[0])
+    return all(total <= max_bytes for total in accumulate(map(files.size, paths)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a table of only a few files out to all cores, ahead of costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

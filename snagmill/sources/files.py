@@ -25,6 +25,9 @@ class Files:
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
+    def size(self, path: str) -> int:
+        return self._system.getFileStatus(self._path(path)).getLen()
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """Paths under ``folder`` that match ``pattern``."""
         found = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []

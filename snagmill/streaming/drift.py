@@ -94,7 +94,7 @@ def _extend_windows(reports: DataFrame, state: DataFrame | None, windows: drift.
     if state is not None:
         shifts = shifts.join(state, "campus", "left").selectExpr("campus", "shift + coalesce(seen, 0) AS shift")
     added = (
-        lookup(ordered, shifts, ["campus"])
+        lookup(ordered, shifts, ["campus"], hot_in=ordered)
         .withColumn("window_no", windows.holding("(position + shift)"))
         .groupBy("campus", "window_no")
         .agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snagmill.domain import PLACE, PLACE_ATTRIBUTES
 from snagmill.functions.times import instant
 from snagmill.operators.dimensions import merge_versions
-from snagmill.operators.intervals import best_covering
+from snagmill.operators.intervals import Intervals, best_covering
 from snagmill.operators.joins import lookup
 
 
@@ -30,10 +30,9 @@ def versions_as_of(reports: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy(*PLACE)
         .agg(F.expr("max(version).location_key AS current_location_key"))
     )
-    dated = best_covering(
-        reports, versions, PLACE, "complaint_id", "observed_at", ("valid_from", "valid_to"), "version"
-    )
-    return lookup(dated, current, PLACE).selectExpr(
+    validity = Intervals(versions, PLACE, "valid_from", "valid_to", "version")
+    dated = best_covering(reports, "complaint_id", "observed_at", validity)
+    return lookup(dated, current, PLACE, hot_in=reports).selectExpr(
         "complaint_id",
         "observed_at",
         "version.location_key",

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from snagmill.functions.exact_tests import fisher_greater, sign_test
 from snagmill.operators import blocks, graphs, joins, ordering, plane
 from snagmill.operators.anchored_windows import anchored_windows
-from snagmill.operators.intervals import best_covering
-from snagmill.operators.sections import aggregate_sections
+from snagmill.operators.intervals import Intervals, best_covering
+from snagmill.operators.sections import ROWS, aggregate_sections
 from snagmill.operators.set_similarity import Rule, similar_sets
 from snagmill.runtime import TooManyRows, collect_summary, materialize, small_table
 from tests import brute_force
@@ -32,7 +32,9 @@ def test_numbering_is_exact_over_many_partitions(spark):
 
 
 def test_prefix_ends_inside_a_large_run_of_equal_times(spark):
-    rows = spark.range(40_000).selectExpr("format_string('%05d', id) AS key", "timestamp_seconds(IF(id < 10, -1e6, 0)) AS time")
+    rows = spark.range(40_000).selectExpr(
+        "format_string('%05d', id) AS key", "timestamp_seconds(IF(id < 10, -1e6, 0)) AS time"
+    )
     for prefix, size in zip(ordering.earliest(rows, "time", "key", [0, 0.0001, 0.7, 1]), [0, 4, 28_000, 40_000]):
         held = rows.where(prefix.holds).selectExpr("count(*)", "nvl(int(max(key)), -1) + 1").first()
         assert (prefix.size, *held) == (size, size, size)
@@ -53,7 +55,9 @@ def test_running_totals_carry_across_slices(spark):
 
 
 def test_lookup_splits_a_hot_key_even_against_an_aggregated_dimension(spark):
-    facts = spark.range(0, 120_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id % 5000) AS key", "sha2(string(id), 256) AS text")
+    facts = spark.range(0, 120_000, 1, 8).selectExpr(
+        "IF(id % 3 = 0, 0, id % 5000) AS key", "sha2(string(id), 256) AS text"
+    )
     joined = joins.lookup(facts, facts.groupBy("key").count(), ["key"])
     small_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -65,6 +69,21 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregated_dimension(spark):
         assert "skew=true" in final_plan(joined)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, how):
+    facts = materialize(spark.range(0, 60_000, 1, 32).selectExpr("id", "IF(id % 3 = 0, 0, id % 500) AS key"))
+    dimension = spark.range(450).selectExpr("id AS key", "-id AS value")
+    plain = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "1MB",
+    }
+    with settings(spark, plain):
+        joined = joins.lookup(facts, dimension, ["key"], how, hot_in=facts)
+        assert tuples(joined, "*") == tuples(facts.join(dimension, "key", how), "*")
+        assert max(Counter(tuples(joined, "spark_partition_id()")).values()) < 15_000
+
+
 def test_lookup_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError):
         joins.lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
@@ -87,7 +106,7 @@ def test_tiled_join_loses_and_repeats_nothing(spark):
 
 def test_total_section_exists_without_rows(spark):
     empty = spark.range(5).where("id > 9").selectExpr("string(id) AS kind")
-    found = aggregate_sections(empty, {"kind": "kind"}, "total", ["count(*) AS n", "max(kind) AS last"])
+    found = aggregate_sections(empty, {"kind": "kind"}, "total", [f"{ROWS} AS n", "max(kind) AS last"])
     assert tuples(found, "*") == [("total", "ALL", 0, None)]
 
 
@@ -95,19 +114,24 @@ def test_total_section_exists_without_rows(spark):
 def test_covering_interval_with_overlaps_gaps_and_edges(spark, short_history):
     dice = random.Random(1)
     starts = [(dice.choice("aaaaab"), dice.randrange(100)) for _ in range(20)]
-    spans = [(key, n, start, None if n == 2 else start + dice.randrange(-1, 9)) for n, (key, start) in enumerate(starts)]
+    spans = [
+        (key, n, start, None if n == 2 else start + dice.randrange(-1, 9)) for n, (key, start) in enumerate(starts)
+    ]
     moments = [(f"{key}{t}", key, t) for key in "abc" for t in np.arange(-1, 112, 0.5).tolist()]
-    intervals = small_table(
+    versions = small_table(
         spark,
         [(key, n, at(start), None if end is None else at(end)) for key, n, start, end in spans],
         "key string, version int, first timestamp, last timestamp",
     )
-    events = small_table(spark, [(name, key, at(t)) for name, key, t in moments], "id string, key string, time timestamp")
-    found = best_covering(events, intervals, ["key"], "id", "time", ("first", "last"), "version", short_history)
-    assert dict(tuples(found, "id", "version")) == {
-        name: max((n for owner, n, start, end in spans if owner == key and start <= t and (end is None or t <= end)), default=None)
-        for name, key, t in moments
-    }
+    timed = [(name, key, at(t)) for name, key, t in moments]
+    events = small_table(spark, timed, "id string, key string, time timestamp")
+    found = best_covering(events, "id", "time", Intervals(versions, ["key"], "first", "last", "version"), short_history)
+
+    def covering(key, t):
+        return [n for owner, n, start, end in spans if owner == key and start <= t and (end is None or t <= end)]
+
+    expected = {name: max(covering(key, t), default=None) for name, key, t in moments}
+    assert dict(tuples(found, "id", "version")) == expected
 
 
 def test_roots_of_long_chains_and_stars(spark):
@@ -120,13 +144,15 @@ def test_roots_of_long_chains_and_stars(spark):
 def test_components_at_each_level(spark, small_graph):
     dice = random.Random(2)
     edges = [(n, n + 1, dice.choice([0, 0, 0, 1, 2])) for n in range(150)]
-    edges += [(dice.randrange(151, 300), dice.choice([200, dice.randrange(151, 300)]), dice.randrange(3)) for _ in range(120)]
+    for _ in range(120):
+        edges.append((dice.randrange(151, 300), dice.choice([200, dice.randrange(151, 300)]), dice.randrange(3)))
     table = small_table(spark, edges, "source bigint, target bigint, level bigint")
     found = dict(tuples(graphs.components_by_level(table, 3, small_graph), "node", "labels"))
     assert set(found) == {end for one, other, _ in edges if one != other for end in (one, other)}
     for level in range(3):
         expected = brute_force.components(300, [edge[:2] for edge in edges if edge[2] <= level])
-        assert brute_force.same_partition([labels[level] for labels in found.values()], [expected[node] for node in found])
+        names = [labels[level] for labels in found.values()]
+        assert brute_force.same_partition(names, [expected[node] for node in found])
 
 
 def test_nearest_points_with_ties_shared_spots_and_a_far_outlier(spark):
@@ -148,14 +174,13 @@ def test_nearest_points_with_ties_shared_spots_and_a_far_outlier(spark):
 def test_plane_dbscan_with_crowded_cells_and_a_long_chain(spark):
     generator = np.random.default_rng(4)
     chain = np.column_stack([np.arange(100) * 0.4, np.full(100, -9.0)])
-    spots = np.vstack([generator.normal(0, 0.5, (900, 2)), chain, generator.uniform(-8, 8, (150, 2)), np.full((300, 2), 5.0)])
+    crowd, scatter = generator.normal(0, 0.5, (900, 2)), generator.uniform(-8, 8, (150, 2))
+    spots = np.vstack([crowd, chain, scatter, np.full((300, 2), 5.0)])
     near = ((spots[:, None] - spots) ** 2).sum(axis=2) <= 1.0
     core = near.sum(axis=1) >= 5
     roots = np.array(brute_force.components(len(spots), np.argwhere(np.triu(near & core & core[:, None]))))
-    expected = [
-        (n, row.sum(), "core" if core[n] else "border" if (row & core).any() else "noise", min(roots[row & core], default=None))
-        for n, row in enumerate(near)
-    ]
+    roles = np.where(core, "core", np.where((near & core).any(axis=1), "border", "noise"))
+    expected = [(n, row.sum(), roles[n], min(roots[row & core], default=None)) for n, row in enumerate(near)]
     table = small_table(spark, [(n, *spot) for n, spot in enumerate(spots.tolist())], "id bigint, x double, y double")
     assert tuples(plane.dbscan(table, "id", 1.0, 5), "id", "neighbours", "role", "cluster_id") == expected
 
@@ -174,7 +199,8 @@ def test_similar_sets_of_all_sizes(spark, approximate):
         if 100 * shared >= {(1, 1): 24, (1, 0): 76, (0, 1): 72, (0, 0): 101}[a1 == a2, b1 == b2] * total:
             expected.add((one, other, shared, total))
     table = materialize(small_table(spark, sets, "profile int, a int, b int, words array<string>"))
-    found = Counter(tuples(similar_sets(table, rules, approximate=approximate), "left.profile", "right.profile", "shared", "total"))
+    pairs = similar_sets(table, rules, approximate=approximate)
+    found = Counter(tuples(pairs, "left.profile", "right.profile", "shared", "total"))
     assert set(found.values()) == {1} and set(found) <= expected
     assert len(found) >= (0.95 if approximate else 1) * len(expected)
 
@@ -182,7 +208,10 @@ def test_similar_sets_of_all_sizes(spark, approximate):
 @pytest.mark.parametrize("slice_rows", [7, 120])
 def test_anchored_windows_match_a_sequential_scan(spark, slice_rows):
     dice = random.Random(6)
-    events = [(dice.choice(["hot", "hot", "warm", f"k{n % 40}"]), n, 2 * n - dice.choice([0, 0, 3, 200, -90]), 1) for n in range(1500)]
+    events = [
+        (dice.choice(["hot", "hot", "warm", f"k{n % 40}"]), n, 2 * n - dice.choice([0, 0, 3, 200, -90]), 1)
+        for n in range(1500)
+    ]
     windows, expected = {}, []
     for key, sequence, time, _ in events:
         start, count = windows.get(key, (-math.inf, 0))
@@ -200,7 +229,9 @@ def test_block_sums_go_through_a_shuffle_when_there_are_many_tasks(spark, monkey
     assert packed.sum(lambda block: {"total": sum(block["id"].to_pylist())}) == {"total": 499_500}
 
 
-@pytest.mark.parametrize("counts", [(0, 5, 5, 10), (5, 5, 5, 10), (9, 9, 12, 12), (60, 200, 300, 1800), (400, 500, 600, 3000)])
+@pytest.mark.parametrize(
+    "counts", [(0, 5, 5, 10), (5, 5, 5, 10), (9, 9, 12, 12), (60, 200, 300, 1800), (400, 500, 600, 3000)]
+)
 def test_fisher_tail_equals_the_exact_fraction(counts):
     both, left, right, total = counts
     ways = sum(math.comb(left, k) * math.comb(total - left, right - k) for k in range(both, min(left, right) + 1))

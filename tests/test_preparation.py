@@ -65,14 +65,16 @@ def test_catalogue_counts_every_integrated_column(spark, rough, tmp_path):
     table = by_sql("integrated_reports", rough).to_pandas()
     assert entries.distinct_values.to_dict() == table.nunique().to_dict()
     assert not entries.has_nulls.any() and entries.definition.str.len().all()
-    assert tuple(entries.loc["service_sessions", ["data_type", "role", "source"]]) == ("bigint", "measure", "service_events")
+    sessions = entries.loc["service_sessions"]
+    assert (sessions.data_type, sessions.role, sessions.source) == ("bigint", "measure", "service_events")
     assert Store(spark, tmp_path).read_document(preparation.CATALOG)["rows"] == len(table)
 
 
 @pytest.mark.parametrize("folder", ["rough", "small"])
 def test_approximate_profile_stays_within_its_error(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    tables = {name: pd.DataFrame(read_rows(folder, name), dtype=object) for name in ("complaints_raw", "service_events")}
+    names = ("complaints_raw", "service_events")
+    tables = {name: pd.DataFrame(read_rows(folder, name), dtype=object) for name in names}
     profile = preparation.approximate_source_profile(spark, folder).collect()
     assert len(profile) == sum(table.shape[1] for table in tables.values())
     for row in profile:
@@ -83,7 +85,8 @@ def test_approximate_profile_stays_within_its_error(spark, request, folder):
         numbers = np.array([value for value in values if isinstance(value, int | float) and not math.isnan(value)])
         for share, estimate in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):
             if len(numbers):
-                assert estimate in numbers and (numbers < estimate).mean() - 0.01 <= share <= (numbers <= estimate).mean() + 0.01
+                assert estimate in numbers
+                assert (numbers < estimate).mean() - 0.01 <= share <= (numbers <= estimate).mean() + 0.01
             else:
                 assert estimate is None
 

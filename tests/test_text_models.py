@@ -82,8 +82,9 @@ def noisy_examples(spark):
     random = np.random.default_rng(3)
     dense = (random.random((600, 12)) < 0.3) * random.uniform(0.05, 0.6, (600, 12))
     labels = np.where(random.random(600) < 0.15, random.integers(3, size=600), (dense[:, :2] > 0).sum(axis=1))
-    rows = [("all", n, int(labels[n]), np.flatnonzero(row).tolist(), row[row > 0].tolist()) for n, row in enumerate(dense)]
-    table = small_table(spark, rows, "scope string, draw bigint, label bigint, indices array<int>, weights array<double>")
+    rows = [("all", n, labels[n], np.flatnonzero(row), row[row > 0]) for n, row in enumerate(dense)]
+    schema = "scope string, draw bigint, label bigint, indices array<int>, weights array<double>"
+    table = small_table(spark, rows, schema)
     return Blocks.of(table, "draw", by=["scope"]), SparseRows.of(table.toArrow()), dense, labels
 
 
@@ -135,7 +136,8 @@ def test_comparison_chooses_on_validation_and_reports_on_the_best(spark, prepare
 
     bayes = by_sql("naive_bayes_holdout", prepared.folder).to_pandas()
     assert set(scores.test_rows) == {len(bayes)}
-    assert scores.macro_f1["naive_bayes"] == pytest.approx(brute_force.macro_f1(bayes.category, bayes.predicted_category))
+    expected = brute_force.macro_f1(bayes.category, bayes.predicted_category)
+    assert scores.macro_f1["naive_bayes"] == pytest.approx(expected)
     reports = by_sql("clean_reports", prepared.folder).to_pandas()
     commonest = reports.query("evaluation_fold < 4").category.mode()[0]
     assert scores.accuracy["baseline"] == pytest.approx((bayes.category == commonest).mean())
