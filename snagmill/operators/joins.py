@@ -9,12 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snagmill.functions.expressions import uniform
+from snagmill.functions.expressions import sql_text, uniform
 from snagmill.runtime import byte_setting, stored_within
 
-BROADCAST_ROWS = 100_000
-BROADCAST_BYTES = 32 << 20
+INLINED_KEYS = 100
 TILE_ROWS = 1_000
+
 _HOT_KEYS = 100
 _DRAWN_SHARE = 0.02
 _CROWDED_KEYS = 10_000
@@ -59,16 +59,19 @@ def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
     return {key: math.ceil(8 * count / partition_rows) for key, count in largest.items() if 2 * count > partition_rows}
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Measure ``rows`` now, and mark it for broadcast only if it is small.
+def with_mapped_value(
+    rows: DataFrame, mapping: DataFrame, key: str, value: str, max_inlined: int = INLINED_KEYS
+) -> DataFrame:
+    """Add the integer ``value`` that an aggregate holds for each row's text ``key``.
 
-    For aggregates of a large table, which Spark would plan as large. Otherwise ``rows`` comes back
-    unchanged and is joined by shuffle.
+    Spark would plan an aggregate of a large table as large, and shuffle the rows to meet it. So it is
+    measured first: a few entries become a literal map, and only more than that are joined.
     """
-    fetched = rows.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows or fetched.nbytes > BROADCAST_BYTES:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
+    entries = mapping.select(key, value).dropna().take(max_inlined + 1)
+    if len(entries) > max_inlined:
+        return lookup(rows, mapping, [key], hot_in=rows)
+    literal = ", ".join(f"{sql_text(name)}, {number}" for name, number in entries)
+    return rows.withColumn(value, F.expr(f"CAST(map({literal}) AS map<string, {dict(mapping.dtypes)[value]}>)[{key}]"))
 
 
 def tiled_join(

@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snagmill.functions.times import utc_date
 from snagmill.learning.tfidf import with_terms
 from snagmill.live.submissions import IntakePolicy
 from snagmill.preparation import cleaning, integration, screening
@@ -69,13 +70,14 @@ class Inputs:
             return self.stored_integrated.selectExpr(*columns)
         return cleaning.clean(self.screened(), columns, reused, stored=self.stored_screened is not None)
 
-    def with_service_use(self, *columns: str, reused: bool = True) -> DataFrame:
-        """Columns of the clean reports and their service figures, by default cheap to read again."""
+    def with_service_use(self, *columns: str) -> DataFrame:
+        """Columns of the clean reports and their service figures, cheap to read again."""
         if self.stored_integrated is not None:
             return self.stored_integrated.selectExpr(*columns)
-        own = sorted({*columns, "facility", "full_date"}.difference(integration.SERVICE_COLUMNS))
-        joined = integration.with_service_use(self.clean(*own), self.table("service_events")).selectExpr(*columns)
-        return materialize(joined) if reused else joined
+        day = {"full_date": utc_date("instant")}
+        raw = screening.with_instant(self.table("complaints_raw")).withColumns(day)
+        joined = integration.with_service_use(self.screened().withColumns(day), self.table("service_events"), raw)
+        return cleaning.clean(joined, columns, reused=True)
 
     def integrated(self) -> DataFrame:
         if self.stored_integrated is not None:

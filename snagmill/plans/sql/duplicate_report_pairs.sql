@@ -5,6 +5,7 @@ WITH held AS (
     SELECT a.id AS left_id, b.id AS right_id, a.category = b.category AS same_category, a.place = b.place AS same_place,
         count(*) AS shared, any_value(a.size + b.size) - count(*) AS total
     FROM held a JOIN held b ON a.word = b.word AND a.id < b.id
+    WHERE a.category = b.category OR a.place = b.place
     GROUP BY 1, 2, 3, 4
 )
 SELECT left_id, right_id, same_category, same_place, shared / total AS jaccard,

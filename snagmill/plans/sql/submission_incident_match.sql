@@ -9,7 +9,7 @@ WITH posts AS (
         count(*) AS shared, any_value(p.size + r.size) - count(*) AS total
     FROM (SELECT *, len(words) AS size, unnest(words) AS word FROM posts) p
     JOIN (SELECT *, len(words) AS size, unnest(words) AS word FROM live_report_words) r USING (word)
-    WHERE expires_at > timestamptz '2026-04-01 00:00:00+00'
+    WHERE expires_at > timestamptz '2026-04-01 00:00:00+00' AND (p.category = r.category OR p.place = r.place)
     GROUP BY 1, 2, 3, 4, 5
 ), best AS (
     SELECT *, count(*) OVER (PARTITION BY request_id) AS matches

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snagmill.domain import DEFAULT_OCCUPANCY, HUMIDITY_BANDS, NO_BAND, OCCUPANCY_BANDS, TIME_BANDS
 from snagmill.functions.expressions import band
 from snagmill.functions.text import clean_text
 from snagmill.functions.times import utc_date, weekday_name
-from snagmill.operators.joins import broadcast_if_small, lookup
+from snagmill.operators.joins import with_mapped_value
 from snagmill.preparation.screening import accepted
 from snagmill.runtime import materialize
 from snagmill.sources.schemas import columns_of
@@ -62,26 +62,14 @@ def derive(screened: DataFrame) -> DataFrame:
 
 
 def fill_occupancy(reports: DataFrame) -> DataFrame:
-    """Replace a missing occupancy by the median of the facility type, and add its band."""
-    medians = broadcast_if_small(occupancy_medians(reports))
+    """Replace a missing occupancy by the facility type's truncated median, and add its band.
+
+    The exact median is cheap here, because its partial aggregate is a count per distinct percentage.
+    """
+    medians = reports.groupBy("facility_type").agg(F.expr("int(median(occupancy_pct)) AS median"))
     return (
-        lookup(reports, medians, ["facility_type"])
+        with_mapped_value(reports, medians, "facility_type", "median")
         .withColumn("occupancy_pct", F.expr(f"coalesce(occupancy_pct, median, {DEFAULT_OCCUPANCY})"))
         .withColumn("occupancy_band", band("occupancy_pct", OCCUPANCY_BANDS))
         .drop("median")
     )
-
-
-def occupancy_medians(reports: DataFrame) -> DataFrame:
-    """Each facility type's exact median occupancy, truncated, from its histogram of 101 values."""
-    per_type = Window.partitionBy("facility_type")
-    histogram = reports.where("occupancy_pct IS NOT NULL").groupBy("facility_type", "occupancy_pct").count()
-    running = histogram.withColumns(
-        {
-            "through": F.sum("count").over(per_type.orderBy("occupancy_pct")),
-            "total": F.sum("count").over(per_type),
-        }
-    )
-    lower = "min(occupancy_pct) FILTER (WHERE 2 * through >= total)"
-    upper = "min(occupancy_pct) FILTER (WHERE 2 * through > total)"
-    return running.groupBy("facility_type").agg(F.expr(f"CAST(({lower} + {upper}) div 2 AS int) AS median"))

@@ -25,10 +25,10 @@ def service_daily(events: DataFrame) -> DataFrame:
     )
 
 
-def with_service_use(reports: DataFrame, events: DataFrame) -> DataFrame:
+def with_service_use(reports: DataFrame, events: DataFrame, hot_in: DataFrame) -> DataFrame:
     """Add the service figures of each report's facility and day, 0 where there were no events."""
-    joined = lookup(reports, service_daily(events), ["facility", "full_date"], hot_in=reports)
-    return joined.selectExpr(*reports.columns, *[f"coalesce({name}, 0) AS {name}" for name in SERVICE_COLUMNS])
+    joined = lookup(reports, service_daily(events), ["facility", "full_date"], hot_in=hot_in)
+    return joined.withColumns({name: F.expr(f"coalesce({name}, 0)") for name in SERVICE_COLUMNS})
 
 
 def with_scaled_measures(reports: DataFrame) -> DataFrame:
@@ -43,5 +43,6 @@ def with_scaled_measures(reports: DataFrame) -> DataFrame:
 
 
 def integrate(reports: DataFrame, events: DataFrame) -> DataFrame:
-    """The analysis table: every clean report with its scaled measures and service figures."""
-    return with_service_use(with_scaled_measures(reports), events)
+    """The analysis table: stored clean reports with their scaled measures and service figures."""
+    joined = with_service_use(with_scaled_measures(reports), events, hot_in=reports)
+    return joined.selectExpr(*reports.columns, *SCALED_COLUMNS, *SERVICE_COLUMNS)

@@ -27,6 +27,7 @@ RANGES = {
 }
 
 _ROOM_ADDRESS = ("campus", "zone", "floor", "room")
+_QUARANTINED = (*columns_of("complaints_raw"), "verdict")
 
 
 def out_of_range(*names: str) -> str:
@@ -46,13 +47,17 @@ ROW_FLAWS = {
 }
 
 
+def with_instant(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("instant", parse_instant("observed_at"))
+
+
 def screen(raw: DataFrame, master: DataFrame) -> DataFrame:
     """Each complaint's first row, with its facility filled, its parsed ``instant`` and a ``verdict``.
 
     Rows are judged before the one shuffle by complaint, so it carries only the columns that the
     caller goes on to use.
     """
-    judged = raw.withColumn("instant", parse_instant("observed_at")).withColumn("_flaw", first_match(ROW_FLAWS))
+    judged = with_instant(raw).withColumn("_flaw", first_match(ROW_FLAWS))
     return (
         first_per_key(judged, ["complaint_id"], ["arrival_no"])
         .join(_implied_facilities(raw, master), "complaint_id", "left")
@@ -77,9 +82,12 @@ def _implied_facilities(raw: DataFrame, master: DataFrame) -> DataFrame:
     return lookup(unplaced, sole, _ROOM_ADDRESS, "inner").select("complaint_id", "_implied")
 
 
-def with_copies(screened: DataFrame, raw: DataFrame) -> DataFrame:
-    """Add ``copies``, the number of rows that each complaint arrived in."""
-    return screened.join(raw.groupBy("complaint_id").agg(F.count("*").alias("copies")), "complaint_id")
+def verdicts(screened: DataFrame, raw: DataFrame) -> DataFrame:
+    """Each complaint's verdict, the ``copies`` that it arrived in and, if rejected, its whole ``record``."""
+    copies = raw.groupBy("complaint_id").agg(F.count("*").alias("copies"))
+    record = f"IF(verdict = '{ACCEPTED}', NULL, struct({', '.join(_QUARANTINED)})) AS record"
+    counted = screened.join(copies, "complaint_id")
+    return counted.selectExpr("complaint_id", "arrival_no", "copies", "facility", "verdict", record)
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -88,4 +96,4 @@ def accepted(screened: DataFrame) -> DataFrame:
 
 def rejected(screened: DataFrame) -> DataFrame:
     """The rejected rows, whole, with their verdict."""
-    return screened.where(f"verdict != '{ACCEPTED}'").selectExpr(*columns_of("complaints_raw"), "verdict")
+    return screened.where(f"verdict != '{ACCEPTED}'").selectExpr(*_QUARANTINED)

@@ -89,12 +89,18 @@ def test_lookup_refuses_keys_of_different_types(spark):
         joins.lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
 
 
-def test_only_measured_small_tables_are_broadcast_or_fetched(spark):
-    table = spark.range(10)
-    assert joins.broadcast_if_small(table, 9) is table
-    assert joins.broadcast_if_small(table, 10).count() == 10
+@pytest.mark.parametrize("max_inlined", [1, 100])
+def test_mapped_values_are_the_same_inlined_or_joined(spark, max_inlined):
+    entries = [("", 0), ("${spark.master}", 1), ("back\\slash\n", 2), ("it's", 3), ("none", None)]
+    mapping = small_table(spark, entries, "key string, value int")
+    mapped = joins.with_mapped_value(mapping.select("key"), mapping, "key", "value", max_inlined)
+    assert tuples(mapped, "*") == entries
+
+
+def test_an_oversized_summary_is_refused_and_not_cut(spark):
+    assert len(collect_summary(spark.range(10), 10)) == 10
     with pytest.raises(TooManyRows):
-        collect_summary(table, 9)
+        collect_summary(spark.range(10), 9)
 
 
 def test_tiled_join_loses_and_repeats_nothing(spark):
