@@ -12,7 +12,7 @@ from snagmill.plans import clusters, forecasts, images, marts, mining, preparati
 from snagmill.plans.inputs import Data, Inputs
 from snagmill.preparation import catalog
 from snagmill.publishing import pages
-from snagmill.runtime import concurrently, small_table
+from snagmill.runtime import collect_summary, concurrently, small_table
 from snagmill.sources import csv_files
 from snagmill.sources.store import Store
 from snagmill.warehouse import loading, snowflake, star
@@ -92,7 +92,7 @@ def batch_run(spark: SparkSession, data: Data, output: str | None = None) -> Dat
     """
     inputs, store = Inputs.of(spark, data).prepared(), Store(spark, output)
     stages = [partial(stage, spark, inputs, store.root) for stage in STAGES]
-    views = [lambda view=view: [row.asDict() for row in view(spark, inputs).collect()] for view in VIEWS]
+    views = [lambda view=view: collect_summary(view(spark, inputs)) for view in VIEWS]
     viewed = concurrently(spark, *stages, *views, width=6)[len(stages) :]
     reports = dict(zip(REPORTS, concurrently(spark, *[partial(store.read_document, name) for name in REPORTS])))
     analytics = {name.split("/")[-1]: report for name, report in reports.items()}

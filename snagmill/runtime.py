@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote
@@ -26,7 +27,7 @@ SUMMARY_ROWS = 100_000
 
 _scratch_lock = threading.Lock()
 _scratch_roots: dict[tuple[SparkContext, str | None], str] = {}
-_scratch_paths: list[str] = []
+_scoped_paths: ContextVar[list[str]] = ContextVar("scoped_paths")
 
 
 class TooManyRows(RuntimeError):
@@ -54,19 +55,20 @@ def scratch_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, kind: str) -> str:
     """A path in the shared scratch folder that nothing uses yet."""
     path = f"{scratch_root(spark)}/{kind}-{uuid.uuid4().hex}"
-    _scratch_paths.append(path)
+    _scoped_paths.get([]).append(path)
     return path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the scratch folders made meanwhile. Results must be written or fetched by then."""
-    first = len(_scratch_paths)
+    """On leaving, remove the scratch folders that the enclosed code made. Write or fetch results first."""
+    made: list[str] = []
+    token = _scoped_paths.set(made)
     try:
         yield
     finally:
-        while len(_scratch_paths) > first:
-            path = _scratch_paths.pop()
+        _scoped_paths.reset(token)
+        for path in made:
             Files(spark, path).remove(path)
 
 
@@ -91,6 +93,15 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
 
 
+def laid_out_for_forest(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Rows in partitions and an order that follow from their key, so that a seed alone decides Spark ML's draws.
+
+    Every partition sends statistics for every tree node, so a small table gets only a few.
+    """
+    tasks = min(task_count(rows.sparkSession, count, 500_000), 1 + math.ceil(count / 6_000))
+    return checkpoint(rows.repartition(tasks, key).sortWithinPartitions(key))
+
+
 def byte_setting(spark: SparkSession, name: str) -> int:
     """A size setting such as '10MB' in bytes."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
@@ -132,7 +143,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], width: int = 8) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(width) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [future.result() for future in futures]
         finally:

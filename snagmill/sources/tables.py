@@ -53,7 +53,7 @@ def read_image_files(spark: SparkSession, folder: str) -> DataFrame:
     A file's subfolder is its label, and files at the top have none. A file named by a number keeps
     that number as its id; any other gets a hash of its path within the folder.
     """
-    top = Files(spark, folder).glob(folder, ".")[0]
+    top = Files(spark, folder).qualified(folder)
     pictures = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     within = F.substr("path", F.lit(len(top) + 2))
     number = F.regexp_extract(within, r"(?:^|/)(\d+)\.\w+$", 1).try_cast("bigint")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snagmill.operators.joins import first_per_key, lookup
+from snagmill.runtime import scratch_scope
 from snagmill.sources.store import Store
 
 COMPACT_AFTER_PARTS = 32
@@ -108,10 +109,15 @@ def run_stream(
     pace: Pace = Pace(),
 ) -> None:
     """Feed ``stream`` to ``handle``, resuming from the checkpoint that the store keeps under ``name``."""
+
+    def handle_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope(store.spark):
+            handle(rows, MicroBatch(store, number))
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, number: handle(rows, MicroBatch(store, number)))
+        .foreachBatch(handle_batch)
         .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
         .trigger(**trigger)
         .start()

@@ -50,10 +50,11 @@ def read_rows(folder: str, name: str) -> list[dict[str, Any]]:
 
 
 def deliver(folder: Path, name: str, rows: list[dict[str, Any]]) -> None:
-    """Add one file to a source table."""
+    """Add one file to a source table. It is hidden until complete, so a stream never sees half of it."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    pq.write_table(arrow_table(name, rows), table / "_incoming")
+    (table / "_incoming").rename(table / f"part-{len(list(table.iterdir())):03d}.parquet")
 
 
 @contextmanager
