@@ -95,11 +95,15 @@ def final_plan(result: DataFrame) -> str:
 
 def by_sql(name: str, folder: str | Path) -> pa.Table:
     """What the plain SQL statement of that name gives on the tables in a folder."""
+    return run_sql(sql.statement(name), folder)
+
+
+def run_sql(statement: str, folder: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return connection.sql(sql.statement(name)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def as_frame(result: DataFrame | pa.Table, index: str | list[str]) -> pd.DataFrame:

@@ -8,7 +8,7 @@ from snagmill.plans import batch, text
 from snagmill.sources.schemas import SCHEMAS
 from snagmill.sources.store import Store
 from snagmill.warehouse import star
-from tests.helpers import assert_same_rows, by_sql, deliver, stopping_before
+from tests.helpers import assert_same_rows, by_sql, deliver, read_rows, stopping_before
 
 
 def test_batch_recovers_from_a_stop_and_counts_what_it_wrote(spark, rough, tmp_path):
@@ -18,7 +18,7 @@ def test_batch_recovers_from_a_stop_and_counts_what_it_wrote(spark, rough, tmp_p
     clean, store = by_sql("clean_reports", rough).num_rows, Store(spark, tmp_path)
     assert summary.asDict() == {
         "status": "ok",
-        "raw_rows": by_sql("raw_csv_exchange", rough).num_rows,
+        "raw_rows": len(read_rows(rough, "complaints_raw")),
         "clean_rows": clean,
         "star_facts": clean,
         "snowflake_facts": clean,
