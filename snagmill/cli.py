@@ -7,6 +7,7 @@ import inspect
 import json
 import os
 import pkgutil
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from importlib import import_module
@@ -71,6 +72,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     unknown = [name for name, _ in options.set if name not in accepted]
     if unknown:
         parser.error(f"{options.job} has no parameter {unknown[0]}; it takes: {', '.join(accepted) or 'none'}")
+    if "policy" in accepted and PEPPER_VARIABLE not in os.environ:
+        warnings.warn(f"{PEPPER_VARIABLE} is not set, so hashes use the public example pepper", stacklevel=1)
     common = {
         "output": options.output,
         "policy": replace(POLICY, origin=options.origin, pepper=os.environ.get(PEPPER_VARIABLE, POLICY.pepper)),

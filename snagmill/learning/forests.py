@@ -83,9 +83,9 @@ class Forest:
     seed: int
     levels: list[Level] = field(default_factory=list)
 
-    def candidates(self, level: int) -> tuple[np.ndarray, np.ndarray]:
-        """The terms and thresholds that each tree may split on at a level."""
-        settings, random = self.settings, np.random.default_rng([self.seed, level])
+    def next_candidates(self) -> tuple[np.ndarray, np.ndarray]:
+        """The terms and thresholds that each tree may split on at the next level."""
+        settings, random = self.settings, np.random.default_rng([self.seed, len(self.levels)])
         count = self.width if settings.all_terms else math.isqrt(self.width)
         offsets = random.integers(self.width, size=(settings.trees, 1))
         terms = random.permutation(self.width)[(offsets + np.arange(count)) % self.width]
@@ -95,7 +95,7 @@ class Forest:
 
     def add_level(self, trees: np.ndarray, parents: np.ndarray, choices: np.ndarray) -> None:
         """Split each parent by the chosen one of its tree's candidates."""
-        terms, thresholds = self.candidates(len(self.levels))
+        terms, thresholds = self.next_candidates()
         questions, asks = np.unique(trees * terms.shape[1] + choices, return_inverse=True)
         chosen = np.unravel_index(questions, terms.shape)
         self.levels.append(
@@ -146,7 +146,34 @@ class _Frontier:
         return self.part_nodes * self.candidates * self.counts.shape[1]
 
 
-Key = tuple[str, str]
+class _Growth:
+    """A growing forest, with the tree and the class counts of each of its nodes."""
+
+    def __init__(self, forest: Forest, root_counts: np.ndarray):
+        self.forest, self.counts, self.trees = forest, root_counts, np.arange(len(root_counts))
+
+    def frontier(self) -> _Frontier | None:
+        """The mixed nodes that are large enough to split; None once the forest is finished."""
+        settings, level, sizes = self.forest.settings, len(self.forest.levels), self.counts.sum(axis=1)
+        least = max(2 * settings.min_leaf, MIN_NODE_SHARE * sizes.sum() / settings.trees)
+        nodes = np.flatnonzero((sizes >= least) & (self.counts.max(axis=1) < sizes))
+        if level == settings.depth or not len(nodes):
+            return None
+        return _Frontier(nodes, self.counts[nodes], self.forest.next_candidates()[0].shape[1])
+
+    def split(self, winners: pa.Table) -> None:
+        parents = to_numpy(winners["node"])
+        self.forest.add_level(self.trees[parents], parents, to_numpy(winners["choice"]))
+        if len(parents):
+            moved = to_matrix(winners["moved"])
+            self.counts[parents] -= moved
+            self.counts, self.trees = np.vstack([self.counts, moved]), np.append(self.trees, self.trees[parents])
+
+    def fitted(self) -> FittedForest:
+        return FittedForest(self.forest, np.float32(self.counts / self.counts.sum(axis=1, keepdims=True).clip(1)))
+
+
+Key = tuple[str, str]  # A scope and a model name.
 
 
 def grow(
@@ -158,30 +185,15 @@ def grow(
         indicator = np.eye(classes)[to_numpy(block["label"])]
         return {(_scope(block), name): _row_weights(block, settings) @ indicator for name, settings in models.items()}
 
-    counts = dict(sorted(examples.sum(root_counts).items()))
-    forests = {(scope, name): Forest(models[name], max(1, widths[scope]), seed) for scope, name in counts}
-    trees = {key: np.arange(len(counts[key])) for key in forests}
-    for level in range(max(settings.depth for settings in models.values())):
-        frontiers = {}
-        for key, forest in forests.items():
-            sizes = counts[key].sum(axis=1)
-            least = max(2 * forest.settings.min_leaf, MIN_NODE_SHARE * sizes.sum() / forest.settings.trees)
-            nodes = np.flatnonzero((sizes >= least) & (counts[key].max(axis=1) < sizes))
-            if level < forest.settings.depth and len(nodes):
-                frontiers[key] = _Frontier(nodes, counts[key][nodes], forest.candidates(level)[0].shape[1])
-        if not frontiers:
-            break
-        winners = _best_splits(examples, forests, frontiers, level)
+    growths = {
+        (scope, name): _Growth(Forest(models[name], max(1, widths[scope]), seed), counts)
+        for (scope, name), counts in sorted(examples.sum(root_counts).items())
+    }
+    while frontiers := {key: frontier for key, growth in growths.items() if (frontier := growth.frontier())}:
+        winners = _best_splits(examples, {key: growths[key].forest for key in frontiers}, frontiers)
         for number, key in enumerate(frontiers):
-            won = winners.filter(pc.equal(winners["forest"], number)).sort_by("node")
-            parents = to_numpy(won["node"])
-            forests[key].add_level(trees[key][parents], parents, to_numpy(won["choice"]))
-            if len(parents):
-                moved = to_matrix(won["moved"])
-                counts[key][parents] -= moved
-                counts[key], trees[key] = np.vstack([counts[key], moved]), np.append(trees[key], trees[key][parents])
-    shares = {key: found / found.sum(axis=1, keepdims=True).clip(1) for key, found in counts.items()}
-    return {key: FittedForest(forest, shares[key].astype(np.float32)) for key, forest in forests.items()}
+            growths[key].split(winners.filter(pc.field("forest") == number).sort_by("node"))
+    return {key: growth.fitted() for key, growth in growths.items()}
 
 
 def _scope(block: pa.Table) -> str:
@@ -198,9 +210,7 @@ def _row_weights(block: pa.Table, settings: ForestSettings) -> np.ndarray:
     return uses[np.random.default_rng(abs(block["draw"][0].as_py())).integers(256, size=shape, dtype=np.uint8)]
 
 
-def _best_splits(
-    examples: Blocks, forests: Mapping[Key, Forest], frontiers: Mapping[Key, _Frontier], level: int
-) -> pa.Table:
+def _best_splits(examples: Blocks, forests: Mapping[Key, Forest], frontiers: Mapping[Key, _Frontier]) -> pa.Table:
     """Rows (forest, node, choice, moved) with the winning candidate and the class counts that it moves."""
     keys = list(frontiers)
     settings = [forests[key].settings for key in keys]
@@ -211,7 +221,7 @@ def _best_splits(
             index = TermIndex(SparseRows.of(block))
             for number, key in enumerate(keys):
                 if key[0] == _scope(block):
-                    found = _count_cells(block, index, forests[key], frontiers[key], level)
+                    found = _count_cells(block, index, forests[key], frontiers[key])
                     totals[number] = _add_cells(totals[number], found) if number in totals else found
         for number, (cells, counts) in totals.items():
             parts, cells = np.divmod(cells.astype(np.int64), frontiers[keys[number]].part_cells)
@@ -240,13 +250,13 @@ def _best_splits(
 
 
 def _count_cells(
-    block: pa.Table, index: TermIndex, forest: Forest, frontier: _Frontier, level: int
+    block: pa.Table, index: TermIndex, forest: Forest, frontier: _Frontier
 ) -> tuple[np.ndarray, np.ndarray]:
     """The occupied cells (frontier node, candidate, class) of rows that would move, and their counts."""
     nodes = forest.route(index)
     slot_of = np.full(max(nodes.max(), frontier.nodes[-1]) + 1, -1)
     slot_of[frontier.nodes] = np.arange(len(frontier.nodes))
-    terms, thresholds = forest.candidates(level)
+    terms, thresholds = forest.next_candidates()
     rows, lengths = index.above(terms.ravel(), thresholds.ravel())
     tree, choice = (part.ravel().repeat(lengths) for part in np.indices(terms.shape))
     places = tree * block.num_rows + rows

@@ -42,7 +42,7 @@ def _values(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
 class Blocks:
     """A checkpointed table of Arrow blocks, which a pass reads without converting rows.
 
-    A row's block and its place in it follow from its key alone, so passes repeat exactly.
+    A row's block and its place in it follow from its key, so runs on the same cores repeat exactly.
     """
 
     packed: DataFrame

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from snagmill.functions.expressions import uniform
 from snagmill.functions.times import DAY
 from snagmill.runtime import collect_summary, concurrently, materialize, task_count
 
@@ -60,6 +61,15 @@ def top(rows: DataFrame, order: Order, size: int, rank: str) -> DataFrame:
     return rows.orderBy(*order).limit(size).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
+def draw(rows: DataFrame, key: str, size: int, total: int, seed: int = 0) -> DataFrame:
+    """A repeatable uniform draw of up to ``size`` out of ``total`` rows, numbered from 1 as ``ticket``.
+
+    Nearly all rows are ruled out by their hash alone, so few reach the final ranking.
+    """
+    chance = uniform(key, seed)
+    return top(rows.where(f"{chance} * {total} < {2 * size + 100}"), [F.expr(chance), key], size, "ticket")
+
+
 def running_before(
     rows: DataFrame, key: str, position: str, slice_rows: int, totals: Mapping[str, Callable[[str], Column]]
 ) -> DataFrame:
@@ -120,7 +130,7 @@ def _prefixes(
             if skip < count:
                 break
             skip -= count
-        last = _row_at(keyed.where(f"bucket = {bucket}"), ["measure", "key"], skip)
+        last = _row_at(keyed.where(f"bucket = {bucket}"), ["measure", "key"], skip, count)
         value = F.expr(measure)
         holds = (value < last.measure) | ((value == last.measure) & (F.col(key) <= last.key))
         return Prefix(holds, size, total)
@@ -128,7 +138,7 @@ def _prefixes(
     return concurrently(rows.sparkSession, *[partial(prefix, size(total)) for size in sizes])
 
 
-def _row_at(rows: DataFrame, order: Order, position: int) -> Row:
-    if position < _TOP_K_ROWS:
+def _row_at(rows: DataFrame, order: Order, position: int, count: int) -> Row:
+    if count <= _TOP_K_ROWS:
         return rows.orderBy(*order).offset(position).first()
     return number_rows(rows, order).rows.where(f"position = {position}").first()

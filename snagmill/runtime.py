@@ -108,19 +108,22 @@ def byte_setting(spark: SparkSession, name: str) -> int:
     return int(number) << 10 * " kmgtp".index(unit or " ")
 
 
+def _input_files(rows: DataFrame) -> Sequence[str]:
+    """``rows.inputFiles()`` without copying what may be a million names out of the JVM one by one."""
+    return rows._jdf.inputFiles()
+
+
 def stored_within(rows: DataFrame, max_bytes: int) -> bool:
-    """Whether the files that ``rows`` is read from take no more than ``max_bytes``."""
-    paths = [unquote(uri) for uri in rows.inputFiles()]
-    if not paths:
-        return False
-    files = Files(rows.sparkSession, paths[0])
-    return all(total <= max_bytes for total in accumulate(map(files.size, paths)))
+    """Whether ``rows`` is read from files that take no more than ``max_bytes``."""
+    uris = _input_files(rows)
+    sizes = (Files(rows.sparkSession, path).size(path) for path in map(unquote, uris))
+    return len(uris) > 0 and all(total <= max_bytes for total in accumulate(sizes))
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a table of only a few files out to all cores, ahead of costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores / 2 else rows
+    return rows.repartition(cores) if 0 < len(_input_files(rows)) < cores / 2 else rows
 
 
 def collect_summary(rows: DataFrame, limit: int = SUMMARY_ROWS) -> list[dict[str, Any]]:

@@ -59,7 +59,7 @@ def _roughen_reports(rows: Rows, dice: random.Random) -> None:
     _blank_some(rows, ("complaint_id", "arrival_no"), 1, dice)
     oddities = {
         "complaint_text": [*AWKWARD_TEXTS, *["the same words again and again"] * 40],
-        "latitude": [math.nan, math.inf],
+        "latitude": [math.nan, math.inf, -0.0, 0.0, 4000.0],
         "resolution_hours": [-math.inf, 0.0],
         "hour": [-1, 0, 6, 7, 10, 11, 19, 20, 24],
         "facility": [None] * 30 + ["", "ALL", "Ünicode Hall"],
@@ -73,6 +73,8 @@ def _roughen_reports(rows: Rows, dice: random.Random) -> None:
             "2026-01-01T10:00:00",
             "2026-01-01 10:00:00Z",
             "2026-01-01T10:00:00Z\n",
+            "1969-12-31T23:59:59Z",
+            "1582-10-10T00:00:00+14:00",
             *["2026-01-15T23:59:59-00:30"] * 60,
         ],
     }
