@@ -3,17 +3,18 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from snagmill.functions.exact_tests import fisher_greater, sign_test
-from snagmill.operators import blocks, graphs, joins, ordering, plane
+from snagmill.operators import blocks, graphs, joins, ordering, plane, set_similarity
 from snagmill.operators.anchored_windows import anchored_windows
 from snagmill.operators.intervals import Intervals, best_covering
 from snagmill.operators.sections import ROWS, aggregate_sections
-from snagmill.operators.set_similarity import Rule, similar_sets
+from snagmill.operators.set_similarity import Rule
 from snagmill.runtime import TooManyRows, collect_summary, materialize, small_table
 from tests import brute_force
 from tests.helpers import at, final_plan, settings
@@ -191,26 +192,41 @@ def test_plane_dbscan_with_crowded_cells_and_a_long_chain(spark):
     assert tuples(plane.dbscan(table, "id", 1.0, 5), "id", "neighbours", "role", "cluster_id") == expected
 
 
+def similar_and_expected(spark, sets, approximate=False):
+    """The pairs that the join finds among (profile, a, b, words) rows, and those that it should."""
+    rules, expected = [Rule(["a", "b"], 24), Rule(["a"], 76), Rule(["b"], 72)], []
+    for (one, a1, b1, words1), (other, a2, b2, words2) in itertools.combinations(sets, 2):
+        shared, total = len({*words1} & {*words2}), len({*words1, *words2})
+        if 100 * shared >= {(1, 1): 24, (1, 0): 76, (0, 1): 72, (0, 0): 101}[a1 == a2, b1 == b2] * total:
+            expected.append((one, other, shared, total))
+    table = materialize(small_table(spark, sets, "profile int, a int, b int, words array<string>"))
+    pairs = set_similarity.similar_sets(table, rules, approximate=approximate)
+    return tuples(pairs, "left.profile", "right.profile", "shared", "total"), expected
+
+
 @pytest.mark.parametrize("approximate", [False, True])
 def test_similar_sets_of_all_sizes(spark, approximate):
-    dice, rules, sets = random.Random(5), [Rule(["a", "b"], 24), Rule(["a"], 76), Rule(["b"], 72)], []
+    dice, sets = random.Random(5), []
     for size in [1, 2, 3, 4, 8, 19, 25, 30, 33, 42, 46, 200] * 2:
         words = dice.sample(range(600), size)
         for _ in range(10):
             changed = {word for word in words if dice.random() > 0.1} | set(dice.sample(range(600), dice.randrange(2)))
             sets.append((len(sets), dice.randrange(2), dice.randrange(2), sorted(map(str, changed or words))))
-    expected = set()
-    for (one, a1, b1, words1), (other, a2, b2, words2) in itertools.combinations(sets, 2):
-        shared, total = len({*words1} & {*words2}), len({*words1, *words2})
-        if 100 * shared >= {(1, 1): 24, (1, 0): 76, (0, 1): 72, (0, 0): 101}[a1 == a2, b1 == b2] * total:
-            expected.add((one, other, shared, total))
-    table = materialize(small_table(spark, sets, "profile int, a int, b int, words array<string>"))
-    pairs = similar_sets(table, rules, approximate=approximate)
-    found = Counter(tuples(pairs, "left.profile", "right.profile", "shared", "total"))
-    assert set(found.values()) == {1} and set(found) <= expected
+    found, expected = similar_and_expected(spark, sets, approximate)
+    assert len(set(found)) == len(found) and set(found) <= set(expected)
     assert len(found) >= (0.95 if approximate else 1) * len(expected)
 
 
+def test_similar_sets_stay_exact_when_a_small_vocabulary_forces_long_signatures(spark, monkeypatch):
+    monkeypatch.setattr(set_similarity, "SIGNATURE_COST", 1)
+    monkeypatch.setattr(set_similarity, "PLANNING_SHARE", 0.5)
+    dice = random.Random(8)
+    sets = [(n, 0, dice.randrange(30), dice.sample("abcdefghijklmnop", dice.randrange(1, 10))) for n in range(900)]
+    with mock.patch.object(set_similarity, "_worth_lengthening", wraps=set_similarity._worth_lengthening) as planning:
+        found, expected = similar_and_expected(spark, sets)
+    assert found == expected and planning.call_count > 2
+
+
 @pytest.mark.parametrize("slice_rows", [7, 120])
 def test_anchored_windows_match_a_sequential_scan(spark, slice_rows):
     dice = random.Random(6)
