@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,29 @@ def to_lists(values: np.ndarray | pa.Array, width: int | None = None) -> pa.List
     return pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, width), pa.int32()), values)
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Batches gathered into non-empty tables, each closed once it has ``rows`` rows."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count >= rows:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.Table.from_batches(held)
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where runs of these lengths start when laid end to end, followed by their total."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def owners(offsets: np.ndarray) -> np.ndarray:
+    """For runs that lie between ``offsets``, the run of each element."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start .. start + length - 1`` one after another."""
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
@@ -67,7 +91,7 @@ class SparseRows(NamedTuple):
         """From the list columns ``indices`` and ``weights``."""
         lengths = to_numpy(pc.list_value_length(table["indices"]))
         indices, values = (to_numpy(pc.list_flatten(table[name])) for name in ("indices", "weights"))
-        return cls(np.concatenate([[0], np.cumsum(lengths)]), indices, values)
+        return cls(offsets_of(lengths), indices, values)
 
     @property
     def height(self) -> int:
@@ -76,12 +100,12 @@ class SparseRows(NamedTuple):
     @property
     def rows(self) -> np.ndarray:
         """The row of each entry."""
-        return np.repeat(np.arange(self.height), np.diff(self.offsets))
+        return owners(self.offsets)
 
     def take(self, rows: np.ndarray) -> SparseRows:
         lengths = self.offsets[rows + 1] - self.offsets[rows]
         entries = ranges(self.offsets[rows], lengths)
-        return SparseRows(np.concatenate([[0], np.cumsum(lengths)]), self.indices[entries], self.values[entries])
+        return SparseRows(offsets_of(lengths), self.indices[entries], self.values[entries])
 
     def transposed(self, width: int) -> SparseRows:
         order = np.argsort(self.indices, kind="stable")

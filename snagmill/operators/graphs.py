@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snagmill.operators.arrays import to_lists
+from snagmill.operators.arrays import regrouped, to_numpy
 from snagmill.operators.joins import lookup
-from snagmill.runtime import checkpoint
+from snagmill.runtime import checkpoint, materialize
 
-SMALL_GRAPH_EDGES = 500_000
+_EDGES_IN_MEMORY = 500_000
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -32,68 +34,92 @@ def find_roots(links: DataFrame) -> DataFrame:
     return state.drop("done")
 
 
-def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """For (source, target) edges, each linked ``node`` and a ``component`` name."""
-    labelled = components_by_level(edges.withColumn("level", F.lit(0)), 1, small_graph)
-    return labelled.selectExpr("node", "labels[0] AS component")
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For (source, target) edges, each linked ``node`` and a ``component``, named by one of its nodes."""
+    return _components(edges.selectExpr("0 AS graph", "source", "target")).drop("graph")
 
 
-def components_by_level(edges: DataFrame, levels: int, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def components_by_level(edges: DataFrame, levels: int) -> DataFrame:
     """For (source, target, level) edges, each linked ``node`` with one component name per level.
 
-    ``labels[i]`` takes in the edges up to level ``i``. The graph is contracted along its lowest
-    edges, every node moving to its neighbour with the smallest hash (Boegeholz et al. 2020), which
-    removes a constant share of nodes per pass. One task finishes once at most ``small_graph`` edges
-    are left.
+    ``labels[i]`` takes in the edges up to level ``i``. Each task first reduces its edges to one
+    forest per level; the levels are then contracted side by side as separate graphs.
+    """
+
+    def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in regrouped(batches, _EDGES_IN_MEMORY):
+            names, pairs = _coded_ends(table)
+            roots, edge_levels = np.arange(len(names)), to_numpy(table["level"])
+            for level in range(levels):
+                roots = unite(roots, pairs[:, edge_levels == level])
+                moved = np.flatnonzero(roots != np.arange(len(names)))
+                columns = [np.full(len(moved), level, np.int32), names.take(moved), names.take(roots[moved])]
+                yield pa.record_batch(columns, ["graph", "source", "target"])
+
+    kind = dict(edges.dtypes)["source"]
+    graphs = edges.select("source", "target", "level").mapInArrow(forests, f"graph int, source {kind}, target {kind}")
+    by_level = "map_from_entries(collect_list(struct(graph, component))) AS found"
+    labels = f"transform(sequence(0, {levels - 1}), level -> nvl(found[level], node)) AS labels"
+    return _components(graphs).groupBy("node").agg(F.expr(by_level)).selectExpr("node", labels)
+
+
+def unite(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Union-find inside a task: each element's smallest connected element once ``pairs`` (2 x n) are joined."""
+    roots, apart = roots.copy(), roots[pairs]
+    while (apart := apart[:, apart[0] != apart[1]]).size:
+        np.minimum.at(roots, apart.max(axis=0), apart.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        apart = roots[apart]
+    return roots
+
+
+def _components(edges: DataFrame) -> DataFrame:
+    """(graph, node, component) for the edges of several graphs, contracted until no edge is left.
+
+    In each pass every node moves to the node with the smallest hash that any task finds it connected
+    to. That removes a constant share of the nodes at least (Boegeholz et al. 2020).
     """
     contractions = []
     while True:
-        ends = (F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
-        edges = checkpoint(edges.where("source != target").groupBy(*ends).agg(F.min("level").alias("level")))
-        count, lowest = edges.selectExpr("count(*)", "min(level)").first()
-        if count <= small_graph:
+        ends = ("least(source, target) AS source", "greatest(source, target) AS target")
+        edges = checkpoint(edges.where("source != target").selectExpr("graph", *ends).hint("rebalance", "graph"))
+        if contractions and edges.isEmpty():
             break
-        leaders = checkpoint(_leaders(edges, lowest, seed=len(contractions)))
-        contractions.append((leaders, lowest))
+        contractions.append(materialize(_leaders(edges, seed=len(contractions))))
         for end in ("source", "target"):
-            moved = lookup(edges, leaders.withColumnRenamed("node", end), [end], "inner")
-            edges = moved.drop(end).withColumnRenamed("leader", end)
-
-    labelled = _label_small_graph(edges, levels)
-    for leaders, lowest in reversed(contractions):
-        inherited = f"coalesce(labels, array_repeat(leader, {levels}))"
-        labelled = checkpoint(
-            lookup(leaders, labelled.withColumnRenamed("node", "leader"), ["leader"]).selectExpr(
-                "node", f"concat(array_repeat(node, {lowest}), slice({inherited}, {lowest + 1}, {levels})) AS labels"
-            )
-        )
+            moved = lookup(edges, contractions[-1].withColumnRenamed("node", end), ["graph", end], "inner")
+            edges = moved.drop(end).withColumnRenamed("component", end)
+
+    labelled = contractions.pop()
+    for leaders in reversed(contractions):
+        later = labelled.selectExpr("graph", "node AS component", "component AS final")
+        followed = lookup(leaders, later, ["graph", "component"])
+        labelled = followed.selectExpr("graph", "node", "nvl(final, component) AS component")
     return labelled
 
 
-def _leaders(edges: DataFrame, level: int, seed: int) -> DataFrame:
-    choices = f"""stack(4,
-        source, source, source, IF(level = {level}, target, source),
-        target, target, target, IF(level = {level}, source, target)) AS (node, choice)"""
-    best = f"min_by(choice, struct(xxhash64(choice, {seed}), choice)) AS leader"
-    return edges.selectExpr(choices).groupBy("node").agg(F.expr(best))
-
-
-def _label_small_graph(edges: DataFrame, levels: int) -> DataFrame:
-    def label(table: pa.Table) -> pa.Table:
-        ends = pa.chunked_array(table["source"].chunks + table["target"].chunks).combine_chunks()
-        coded = ends.dictionary_encode()
-        pairs, edge_levels = coded.indices.to_numpy().reshape(2, -1), table["level"].to_numpy()
-        root, found = np.arange(len(coded.dictionary)), []
-        for level in range(levels):
-            apart = root[pairs[:, edge_levels == level]]
-            while (apart := apart[:, apart[0] != apart[1]]).size:
-                np.minimum.at(root, apart.max(axis=0), apart.min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-                apart = root[apart]
-            found.append(root.copy())
-        names = coded.dictionary.take(np.column_stack(found).ravel())
-        return pa.table({"node": coded.dictionary, "labels": to_lists(names, levels)})
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in regrouped(batches, _EDGES_IN_MEMORY):
+            names, pairs = _coded_ends(table)
+            ranks = np.empty(len(names), np.int64)
+            ranks[pairs] = [to_numpy(table["source_rank"]), to_numpy(table["target_rank"])]
+            by_rank = np.argsort(ranks)
+            keys = to_numpy(table["graph"]).astype(np.int64) * len(names) + np.argsort(by_rank)[pairs]
+            present, pairs = np.unique(keys, return_inverse=True)
+            graphs, nodes = (present // len(names)).astype(np.int32), by_rank[present % len(names)]
+            leaders = nodes[unite(np.arange(len(present)), pairs)]
+            columns = [graphs, names.take(nodes), names.take(leaders), ranks[leaders]]
+            yield pa.record_batch(columns, ["graph", "node", "leader", "rank"])
 
     kind = dict(edges.dtypes)["source"]
-    return edges.groupBy().applyInArrow(label, f"node {kind}, labels array<{kind}>")
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")})
+    proposed = ranked.mapInArrow(propose, f"graph int, node {kind}, leader {kind}, rank bigint")
+    return proposed.groupBy("graph", "node").agg(F.min_by("leader", "rank").alias("component"))
+
+
+def _coded_ends(table: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """The distinct nodes, and the edges as a 2 x n matrix of positions among them."""
+    coded = pa.chunked_array(table["source"].chunks + table["target"].chunks).combine_chunks().dictionary_encode()
+    return coded.dictionary, to_numpy(coded.indices).reshape(2, -1)

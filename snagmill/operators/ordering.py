@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -48,12 +47,12 @@ def number_rows(rows: DataFrame, order: Order, name: str = "position", start: in
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     stored = materialize(ranged.withColumn("_serial", F.monotonically_increasing_id()))
-    partition = f"CAST(shiftright(_serial, {_ROW_BITS}) AS int)"
-    sizes = dict(stored.groupBy(F.expr(partition)).count().collect())
-    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    offset = f"array({', '.join(f'{each}L' for each in offsets)})[{partition}]"
-    numbered = stored.withColumn(name, F.expr(f"{offset} + (_serial & {(1 << _ROW_BITS) - 1})"))
-    return Numbered(numbered.drop("_serial"), sum(sizes.values()))
+    placed = stored.withColumn("_partition", F.shiftright("_serial", _ROW_BITS))
+    earlier = "sum(count) OVER (ORDER BY _partition) - count AS _offset"
+    offsets = materialize(placed.groupBy("_partition").count().selectExpr("_partition", earlier))
+    number = F.expr(f"{start} + _offset + (_serial & {(1 << _ROW_BITS) - 1})")
+    numbered = placed.join(offsets, "_partition").withColumn(name, number)
+    return Numbered(numbered.drop("_serial", "_partition", "_offset"), stored.count())
 
 
 def top(rows: DataFrame, order: Order, size: int, rank: str) -> DataFrame:

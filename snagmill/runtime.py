@@ -35,7 +35,7 @@ class TooManyRows(RuntimeError):
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """This application's own folder under ``spark.checkpoint.dir``.
+    """This application's own folder under ``spark.checkpoint.dir``, which goes when the application ends.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
@@ -48,7 +48,9 @@ def scratch_root(spark: SparkSession) -> str:
                 if context.master.split("[")[0] not in ("local", "local-cluster"):
                     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
                 context.setCheckpointDir(tempfile.mkdtemp(prefix="snagmill-"))
-            _scratch_roots[context, shared] = context.getCheckpointDir()
+            root = f"{context.getCheckpointDir()}/scratch-{uuid.uuid4().hex}"
+            Files(spark, root).make_temporary_folder(root)
+            _scratch_roots[context, shared] = root
         return _scratch_roots[context, shared]
 
 
@@ -77,7 +79,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Later reads prune columns, know the true size and survive the loss of any executor.
     """
-    path = scratch_path(rows.sparkSession, "table")
+    return _stored(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _stored(build(), path)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -28,7 +28,7 @@ def test_numbering_is_exact_over_many_partitions(spark):
     rows = spark.range(5000).selectExpr("id", "IF(id % 3 = 0, 7, id * 7919 % 1000) AS value")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = ordering.number_rows(rows, [F.desc("value"), "id"], start=1)
-    assert len(numbered.rows.inputFiles()) == 8
+    assert sorted(Counter(file.rpartition("/")[0] for file in numbered.rows.inputFiles()).values()) == [1, 8]
     assert [position for *_, position in tuples(numbered.rows, "-value", "id", "position")] == list(range(1, 5001))
 
 
@@ -147,14 +147,16 @@ def test_roots_of_long_chains_and_stars(spark):
     assert tuples(found, "*") == [(n, 0, n) for n in range(1, 150)] + [(n, 1000, 1) for n in range(1001, 1100)]
 
 
-@pytest.mark.parametrize("small_graph", [10_000, 60])
-def test_components_at_each_level(spark, small_graph):
+@pytest.mark.parametrize("edges_in_memory", [10_000, 60])
+def test_components_at_each_level(spark, edges_in_memory, monkeypatch):
+    monkeypatch.setattr(graphs, "_EDGES_IN_MEMORY", edges_in_memory)
     dice = random.Random(2)
     edges = [(n, n + 1, dice.choice([0, 0, 0, 1, 2])) for n in range(150)]
     for _ in range(120):
         edges.append((dice.randrange(151, 300), dice.choice([200, dice.randrange(151, 300)]), dice.randrange(3)))
     table = small_table(spark, edges, "source bigint, target bigint, level bigint")
-    found = dict(tuples(graphs.components_by_level(table, 3, small_graph), "node", "labels"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_in_memory)}):
+        found = dict(tuples(graphs.components_by_level(table, 3), "node", "labels"))
     assert set(found) == {end for one, other, _ in edges if one != other for end in (one, other)}
     for level in range(3):
         expected = brute_force.components(300, [edge[:2] for edge in edges if edge[2] <= level])
