@@ -25,7 +25,7 @@ from snagmill.llm.shingles import Sets, Similarity
 from snagmill.llm.texts import KeySet, PerWorker, scramble, text_batches, text_function
 from snagmill.operators.arrays import offsets_of, owners, to_numpy
 from snagmill.operators.graphs import connected_components, unite
-from snagmill.operators.joins import lookup
+from snagmill.operators.joins import first_per_key, lookup
 from snagmill.runtime import distil, materialize
 
 _COMMON_IN_BATCH = 3
@@ -77,8 +77,8 @@ class JaccardJoin:
 
     def links(self, docs: DataFrame) -> Links:
         """Every link between different sets. Among m near copies there are up to m(m - 1) / 2 of them."""
-        profiles, members, sets = self._prepare(docs)
-        found = self._across_tiles(members, members, sets, spanning=False).where("source < target")
+        profiles, members = self._prepare(docs)
+        found = self._across_tiles(members, members, spanning=False).where("source < target")
         pairs = found.selectExpr("hex(source) AS left", "hex(target) AS right", "jaccard").distinct()
         columns = (F.col("key.id").alias(self.id_column), F.col("size").alias("n_shingles"), F.hex("digest").alias("set_id"))
         return Links(profiles.select(*columns), pairs)
@@ -96,12 +96,13 @@ class JaccardJoin:
         """
 
         def build() -> DataFrame:
-            profiles, members, sets = self._prepare(docs)
-            inside = materialize(self._inside_tiles(members, sets))
+            profiles, members = self._prepare(docs)
+            inside = materialize(self._inside_tiles(members))
             edges = inside.selectExpr("digest AS source", "root AS target")
             if not (loose := inside.where("loose")).isEmpty():
-                across = self._across_tiles(members.join(loose, ["block", "digest"], "left_semi"), members, sets, spanning=True)
-                edges = edges.unionByName(across.drop("jaccard"))
+                members = members.where("tiles > 1")
+                probes = members.join(loose, ["block", "digest"], "left_semi")
+                edges = edges.unionByName(self._across_tiles(probes, members, spanning=True).drop("jaccard"))
             joined = connected_components(edges).withColumnRenamed("node", "digest")
 
             earliest = F.expr("min(struct(key.id IS NULL AS nameless, key)).key AS key")
@@ -113,15 +114,14 @@ class JaccardJoin:
 
         return distil(docs.sparkSession, build)
 
-    def _prepare(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Each row's profile, the members of all blocks, and the shingles of just those members."""
+    def _prepare(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each row's profile, and the members of all blocks with their texts, which are smaller than their sets."""
         texts = docs.select(row_key(self.id_column, self.text_column), F.col(self.text_column).alias("text"))
         profile = text_function(partial(_profile, self.shingle_words, self._similarity, self._common(texts)), _PROFILE)
         profiles = materialize(texts.select("key", profile("text").alias("profile")).select("key", "profile.*"))
         members = distil(docs.sparkSession, lambda: self._members(profiles))
-        shingles = text_function(partial(_shingle_lists, self.shingle_words), "array<bigint>")
-        needed = texts.join(members, "key", "left_semi").dropDuplicates(["key"])
-        return profiles, members, materialize(needed.select("key", shingles("text").alias("shingles")))
+        with_texts = members.join(first_per_key(texts, ["key"], ["key"]).hint("merge"), "key")
+        return profiles, materialize(with_texts.drop("key"))
 
     def _common(self, texts: DataFrame) -> PerWorker:
         """The shingles that recur most within batches, each labelled after one of the sets that have it."""
@@ -150,16 +150,18 @@ class JaccardJoin:
     def _tiles_needed(self, name: str) -> Column:
         return F.expr(f"int(ceil(greatest(count(*) / {self.tile_sets}, sum(size) / {self.tile_shingles}))) AS {name}")
 
-    def _inside_tiles(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+    def _inside_tiles(self, members: DataFrame) -> DataFrame:
         """Per member: the ``root`` that its tile connects it to, and whether it is ``loose`` and must look further."""
-        similarity, schema = self._similarity, "block bigint, digest binary, root binary, loose boolean"
+        connect = partial(_connect, self.shingle_words, self._similarity)
+        schema = "block bigint, digest binary, root binary, loose boolean"
         tile = F.expr("explode(IF(digest = pivot, sequence(0, tiles - 1), array(pmod(hash(digest), tiles))))")
-        tiles = members.withColumn("tile", tile).join(sets, "key").drop("key", "size", "pivot")
-        return tiles.groupBy("block", "tile").applyInArrow(lambda rows: _connect(similarity, rows), schema)
+        tiles = members.withColumn("tile", tile).drop("size", "pivot")
+        return tiles.groupBy("block", "tile").applyInArrow(lambda rows: connect(rows), schema)
 
-    def _across_tiles(self, probes: DataFrame, members: DataFrame, sets: DataFrame, spanning: bool) -> DataFrame:
+    def _across_tiles(self, probes: DataFrame, members: DataFrame, spanning: bool) -> DataFrame:
         """Links from some members to all of their block, on a grid of tiles."""
-        similarity, schema = self._similarity, "source binary, target binary, jaccard double"
+        compare = partial(_compare, self.shingle_words, self._similarity, spanning)
+        schema = "source binary, target binary, jaccard double"
         heights = materialize(probes.groupBy("block").agg(self._tiles_needed("height")))
         across = lookup(probes, heights, ["block"], "inner").selectExpr(
             "*", "true AS is_probe", "pmod(hash(digest), height) AS y", "explode(sequence(0, tiles - 1)) AS x"
@@ -167,8 +169,8 @@ class JaccardJoin:
         down = lookup(members, heights, ["block"], "inner").selectExpr(
             "*", "false AS is_probe", "explode(sequence(0, height - 1)) AS y", "pmod(hash(digest), tiles) AS x"
         )
-        tiles = across.unionByName(down).join(sets, "key").select("block", "x", "y", "is_probe", "digest", "shingles")
-        return tiles.groupBy("block", "x", "y").applyInArrow(lambda rows: _compare(similarity, spanning, rows), schema)
+        tiles = across.unionByName(down).select("block", "x", "y", "is_probe", "digest", "text")
+        return tiles.groupBy("block", "x", "y").applyInArrow(lambda rows: compare(rows), schema)
 
 
 def _recurring(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,20 +198,17 @@ def _profile(width: int, similarity: Similarity, common: PerWorker, texts: pa.Ar
     return pa.StructArray.from_arrays([named, sets.sizes, bands], ["digest", "size", "bands"])
 
 
-def _shingle_lists(width: int, texts: pa.Array) -> pa.Array:
-    return Sets.of_texts(texts, width).to_lists()
-
-
-def _connect(similarity: Similarity, tile: pa.Table) -> pa.Table:
+def _connect(width: int, similarity: Similarity, tile: pa.Table) -> pa.Table:
     """Sorting puts the pivot first."""
     tile, everyone = tile.sort_by("digest"), np.arange(tile.num_rows)
-    roots = unite(everyone, similarity.links(Sets.of_lists(tile["shingles"]), everyone, everyone, spanning=True)[:2])
-    loose = (roots > 0) & (to_numpy(tile["tiles"]) > 1)
-    return pa.table([tile["block"], tile["digest"], tile["digest"].take(roots), loose], ["block", "digest", "root", "loose"])
+    sets = Sets.of_texts(tile["text"].combine_chunks(), width)
+    roots = unite(everyone, similarity.links(sets, everyone, everyone, spanning=True)[:2])
+    found = {"root": tile["digest"].take(roots), "loose": (roots > 0) & (to_numpy(tile["tiles"]) > 1)}
+    return pa.table({"block": tile["block"], "digest": tile["digest"], **found})
 
 
-def _compare(similarity: Similarity, spanning: bool, tile: pa.Table) -> pa.Table:
-    sets, is_probe = Sets.of_lists(tile["shingles"]), to_numpy(tile["is_probe"])
+def _compare(width: int, similarity: Similarity, spanning: bool, tile: pa.Table) -> pa.Table:
+    sets, is_probe = Sets.of_texts(tile["text"].combine_chunks(), width), to_numpy(tile["is_probe"])
     left, right, overlaps = similarity.links(sets, np.flatnonzero(is_probe), np.flatnonzero(~is_probe), spanning)
     jaccard = overlaps / (sets.sizes[left] + sets.sizes[right] - overlaps)
     return pa.table({"source": tile["digest"].take(left), "target": tile["digest"].take(right), "jaccard": jaccard})
