@@ -83,10 +83,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``build`` returns, and remove the scratch tables that it made on the way."""
+    """Materialize what ``build`` returns, and free the scratch tables and shuffle files that it made on the way."""
     path = scratch_path(spark, "table")
     with scratch_scope(spark):
-        return _stored(build(), path)
+        stored = _stored(build(), path)
+    # Spark deletes shuffle files only once their plans have been garbage-collected.
+    spark._jvm.System.gc()
+    return stored
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
