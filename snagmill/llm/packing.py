@@ -7,6 +7,7 @@ pieces share a sequence, and `assemble_sequences` joins their token ids.
 from __future__ import annotations
 
 import math
+import os
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from pathlib import Path
@@ -30,6 +31,8 @@ class _Encoder:
     """Token ids for batches of texts. If the tokenizer drops blanks, it sees each distinct word only once."""
 
     def __init__(self, definition: str):
+        # A task has one core, and each further thread would keep a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

@@ -16,6 +16,7 @@ from snagmill.llm import lm_scoring, mixing, packing, pii, toxicity, warc
 from snagmill.llm.exact_dedup import DigestIndex
 from snagmill.llm.jaccard_join import JaccardJoin
 from snagmill.llm.pii_examples import starter_examples
+from snagmill.llm.texts import limit_arrow_batches
 from snagmill.llm.token_counts import count_tokens
 from snagmill.runtime import materialize, scratch_path, spread
 
@@ -124,6 +125,7 @@ def language_model_scores(spark: SparkSession, data: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of these documents goes, with a checksum in place of its ids."""
+    limit_arrow_batches(docs.sparkSession)
     pieces = packing.cut_into_pieces(docs, _tokenizer(PACKING_TOKENIZER, tokenizers), SEQUENCE_TOKENS, END_ID)
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
@@ -156,6 +158,7 @@ def exact_duplicates(spark: SparkSession, data: str, index: str | None = None) -
 
 
 def _table(spark: SparkSession, data: str, name: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return spark.read.parquet(f"{data}/{name}.parquet")
 
 

@@ -19,9 +19,19 @@ WORD = f"[^{BLANKS}]+"
 
 BATCH_BYTES = 4 << 20
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand texts to Python a few megabytes at a time, not 10,000 rows."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, 7 * BATCH_BYTES // 4)
+
 
 def text_batches(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, null as empty, of at most ``max_bytes``. A longer text comes alone."""
+    # With one allocator for both, NumPy can reuse what Arrow has freed.
+    pa.set_memory_pool(pa.system_memory_pool())
     ends, start = offsets_of(to_numpy(pc.binary_length(texts).fill_null(0))), 0
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1)
