@@ -72,9 +72,11 @@ class Maxent(NamedTuple):
         counts = np.zeros((2, self.weights.size), np.float32)
         for rows, options, chances, _ in self._choices(texts):
             every_option = np.tile(np.arange(BRANCHES), len(options))
+            # An unpickled dtype is a copy of NumPy's own, and with a copy ``add.at`` is several times slower.
+            chances = chances.ravel().view(np.float32)
             for cells in rows * BRANCHES:
                 np.add.at(counts[0], cells + options, np.float32(1))
-                np.add.at(counts[1], cells.repeat(BRANCHES) + every_option, chances.ravel())
+                np.add.at(counts[1], cells.repeat(BRANCHES) + every_option, chances)
         return counts
 
     def updated(self, counts: np.ndarray, rate: float, damping: float) -> Maxent:
