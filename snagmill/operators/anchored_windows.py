@@ -93,11 +93,15 @@ def _chain(summaries: pd.DataFrame, length: int) -> pd.DataFrame:
 
 def _scan(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     rows = rows.sort_values("row")
-    openers, opener, end = [], 0, _NEVER
-    for index, (new_key, time) in enumerate(zip(rows["key"] != rows["key"].shift(), rows["time"])):
-        if new_key or time > end:
-            opener, end = index, time + length
-        openers.append(opener)
+    keys = (rows["key"] != rows["key"].shift()).cumsum().to_numpy()
+    latest = rows["time"].groupby(keys).cummax().to_numpy()
+    # Key and rank of time make one ascending number, so one search finds the opener after every row.
+    times = np.unique(latest)
+    order, ends = (keys << 32 | np.searchsorted(times, latest + span, side="right") for span in (0, length))
+    jumps, found = np.append(np.searchsorted(order, ends, side="right"), len(rows)), np.zeros(1, np.int64)
+    while found[-1] < len(rows):
+        found, jumps = np.append(found, jumps[found]), jumps[jumps]
+    openers = found[np.searchsorted(found, np.arange(len(rows)), side="right") - 1]
     starts, origins = rows["time"].to_numpy()[openers], rows["origin"].to_numpy()[openers]
     decided = rows.assign(start=starts, position=rows["row"] - origins)
     return decided.loc[decided["row"] >= 0, ["key", "sequence", "start", "position"]]

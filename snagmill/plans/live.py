@@ -11,9 +11,11 @@ from snagmill.images import uploads
 from snagmill.learning.naive_bayes import TextModel
 from snagmill.live import duplicates, submissions, upkeep, views
 from snagmill.live.submissions import IntakePolicy
+from snagmill.operators.joins import union_all
 from snagmill.plans.inputs import NOW, POLICY, Data, Inputs
+from snagmill.plans.streams import rate_counter_stream, submission_ingest_stream
 from snagmill.plans.text import export_text_model
-from snagmill.runtime import concurrently, materialize
+from snagmill.runtime import concurrently, materialize, small_table
 from snagmill.sources.store import Store
 
 REFUSED_REQUESTS = "quarantine/requests"
@@ -28,11 +30,18 @@ def _accepted_posts(inputs: Inputs, policy: IntakePolicy) -> DataFrame:
 def _live_store(inputs: Inputs, output: str | None, *tables: str) -> Store:
     """The store with working copies of the given tables; those that it holds already stay as they are."""
     store = Store(inputs.spark, output)
-    absent = [table for table in tables if not store.paths(upkeep.stored_name(table))]
-    concurrently(inputs.spark, *[partial(store.write, upkeep.stored_name(each), inputs.table(each)) for each in absent])
+    concurrently(inputs.spark, *[partial(upkeep.seed, store, table, inputs.table(table)) for table in tables])
     return store
 
 
+def _served(spark: SparkSession, data: Data, output: str | None, *tables: str) -> list[DataFrame]:
+    """Live tables as the store in ``output`` has them, or the source's if no job has written any there."""
+    store = Store(spark, output) if output else None
+    if store and store.paths(upkeep.stored_name(upkeep.REPORTS)):
+        return [upkeep.stored(store, table) for table in tables]
+    return [Inputs.of(spark, data).table(table) for table in tables]
+
+
 def screen_submissions(
     spark: SparkSession, data: Data, output: str | None = None, policy: IntakePolicy = POLICY
 ) -> DataFrame:
@@ -100,27 +109,61 @@ def live_fact_refresh(spark: SparkSession, data: Data, output: str | None = None
 
 def retention_purge(spark: SparkSession, data: Data, output: str | None = None, now: str = NOW) -> DataFrame:
     """Remove expired reports, what refers to them and old rate counters from the store; count each."""
-    store = _live_store(Inputs.of(spark, data), output, upkeep.REPORTS, upkeep.FACTS, upkeep.QUEUE, upkeep.COUNTERS)
+    store = _live_store(Inputs.of(spark, data), output, *upkeep.TABLES)
     return upkeep.purge(store, now)
 
 
-def live_store_integrity(spark: SparkSession, data: Data) -> DataFrame:
+def live_store_integrity(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Broken links and unfinished loads among the live reports, facts, locations and queue."""
     tables = (upkeep.REPORTS, upkeep.FACTS, upkeep.LOCATIONS, upkeep.QUEUE)
-    return upkeep.integrity_problems(*map(Inputs.of(spark, data).table, tables))
+    return upkeep.integrity_problems(*_served(spark, data, output, *tables))
 
 
-def live_analytics(spark: SparkSession, data: Data) -> DataFrame:
+def live_analytics(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The live dashboard: total, health score, categories and the busiest facilities."""
-    inputs = Inputs.of(spark, data)
-    return views.dashboard(inputs.table("live_facts"), inputs.table("live_locations"))
+    return views.dashboard(*_served(spark, data, output, upkeep.FACTS, upkeep.LOCATIONS))
 
 
 def live_feed_page(
-    spark: SparkSession, data: Data, limit: int = 50, offset: int = 0, scope: str = "public", now: str = NOW
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    limit: int = 50,
+    offset: int = 0,
+    scope: str = "public",
+    now: str = NOW,
 ) -> DataFrame:
     """A page of the newest unexpired live reports; the 'admin' scope adds the private hashes."""
-    return views.feed_page(Inputs.of(spark, data).table("live_complaints"), now, limit, offset, scope)
+    return views.feed_page(*_served(spark, data, output, upkeep.REPORTS), now, limit, offset, scope)
+
+
+def live_store_cycle(
+    spark: SparkSession, data: Data, output: str | None = None, policy: IntakePolicy = POLICY, now: str = NOW
+) -> DataFrame:
+    """Take in new posts, finish pending loads and purge, all on one store; return what it then serves."""
+    inputs = Inputs.of(spark, data)
+    store = _live_store(inputs, output, *upkeep.TABLES)
+    intakes = (submission_ingest_stream, rate_counter_stream)
+    concurrently(spark, *[partial(stream, spark, inputs, store.root, policy) for stream in intakes])
+    upkeep.refresh_facts(store, now)
+    upkeep.purge(store, now)
+
+    sizes = upkeep.row_counts({table: upkeep.stored(store, table) for table in upkeep.TABLES})
+    problems = live_store_integrity(spark, inputs, store.root).groupBy("problem").count()
+    feed = live_feed_page(spark, inputs, store.root, now=now)
+    return union_all(
+        [
+            live_analytics(spark, inputs, store.root).selectExpr("section", "name", "reports AS row_count", "value"),
+            small_table(spark, sizes.items(), "name string, row_count bigint").withColumn("section", F.lit("table")),
+            problems.selectExpr("'problem' AS section", "problem AS name", "count AS row_count"),
+            feed.selectExpr("'feed' AS section", "string(position) AS name", "1L AS row_count", "observed_at"),
+        ]
+    )
+
+
+def duplicate_report_groups(spark: SparkSession, data: Data) -> DataFrame:
+    """One row per group of copies among the live reports, with its span and its closest similar group."""
+    return duplicates.copy_groups(Inputs.of(spark, data).table("live_complaints"))
 
 
 def duplicate_report_pairs(spark: SparkSession, data: Data) -> DataFrame:

@@ -4,9 +4,9 @@ Spark's overwrite mode deletes the old files before it writes the new ones, so a
 loses both. Here each write goes to a folder of its own, ``NAME/GENERATION-PART-ATTEMPT``, and counts
 only once a ``_COMMITTED`` marker is in it. An output is the committed parts of its newest
 generation: replacing starts a generation, appending adds a part, and a part that was written twice
-(a replayed micro-batch) is read once. One writer per output is assumed.
+(a replayed micro-batch) is read once. Jobs that write the same output must take turns.
 
-A store removes only folders that it wrote itself. `Store.superseded` lists what earlier runs left,
+Only folders that this run wrote are ever removed. `Store.superseded` lists what earlier runs left,
 for the storage's own clean-up rules.
 """
 
@@ -28,6 +28,8 @@ MARKER = "_COMMITTED"
 DOCUMENT = "document.json"
 JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": csv_files.TIMESTAMP_FORMAT, "ignoreNullFields": "false"}
 
+_written_in_this_run: set[str] = set()
+
 
 class _Commit(NamedTuple):
     generation: int
@@ -47,7 +49,6 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "output")
         self.files = Files(spark, self.root)
-        self._written: set[str] = set()
 
     def paths(self, name: str, without: str | None = None) -> list[str]:
         """The folders that make up an output now, leaving out the part ``without``."""
@@ -68,10 +69,10 @@ class Store:
         return [each.path for each in self._commits(name) if each.path not in current]
 
     def drop_superseded(self, name: str) -> None:
-        """Remove the superseded folders that this store wrote itself."""
-        for path in self._written.intersection(self.superseded(name)):
+        """Remove the superseded folders that this run wrote."""
+        for path in _written_in_this_run.intersection(self.superseded(name)):
             self.files.remove(path)
-            self._written.discard(path)
+            _written_in_this_run.discard(path)
 
     @contextmanager
     def publishing(self, name: str, part: str | None = None) -> Iterator[str]:
@@ -85,7 +86,7 @@ class Store:
             self.files.remove(path)
             raise
         self.files.write_text(f"{path}/{MARKER}", "")
-        self._written.add(path)
+        _written_in_this_run.add(path)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table and return it as stored. ``rows`` may read the table it replaces."""

@@ -1,7 +1,8 @@
 """Exactly-once effects for ``foreachBatch`` on plain Parquet.
 
 A micro-batch adds one named part to each table and reads tables as they were before it. If it is
-replayed after a stop, it sees the same state, writes the same parts, and they count once.
+replayed after a stop, it sees the same state, writes the same parts, and they count once. That also
+holds if a refresh or purge has meanwhile folded its parts into a rewritten table.
 """
 
 from __future__ import annotations
@@ -51,6 +52,14 @@ class MicroBatch:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         return self.store.append(name, rows, self.part)
 
+    def has_written(self, name: str) -> bool:
+        return self.store.paths(name) != self.store.paths(name, without=self.part)
+
+    def append_missing(self, name: str, rows: DataFrame, key: str) -> None:
+        """Append to a table that other jobs write too: the rows whose key it lacks, unless that is done."""
+        if not self.has_written(name):
+            self.append(name, self.unseen(rows, key, name))
+
     def unseen(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """The rows whose key no earlier batch appended to ``name``.
 
@@ -67,7 +76,8 @@ class MicroBatch:
         versions = self.earlier(name)
         if versions is None:
             return None
-        return _latest(versions.join(touched, touched.columns, "left_semi"), key).drop(_VERSION)
+        before = versions.where(F.col(_VERSION) < self.number)
+        return _latest(before.join(touched, touched.columns, "left_semi"), key).drop(_VERSION)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Store new values for some keys. Only they are written; now and then the table is compacted."""
@@ -97,8 +107,7 @@ def seed_upserted(store: Store, name: str, rows: DataFrame) -> None:
 
 def read_upserted(store: Store, name: str, schema: str, key: Sequence[str]) -> DataFrame:
     """The newest row of each key."""
-    versions = store.read(name, f"{schema}, {_VERSION} bigint")
-    return (_latest(versions, key) if len(store.paths(name)) > 1 else versions).drop(_VERSION)
+    return _latest(store.read(name, f"{schema}, {_VERSION} bigint"), key).drop(_VERSION)
 
 
 def run_stream(

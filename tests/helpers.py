@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from typing import Any
@@ -85,6 +85,11 @@ def stopping_before(output: str) -> Iterator[None]:
         yield
 
 
+def another_run() -> AbstractContextManager:
+    """What the enclosed code stores counts afterwards as the work of an earlier run."""
+    return mock.patch("snagmill.sources.store._written_in_this_run", set())
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan after running the query, with adaptive changes."""
     result.toArrow()

@@ -10,7 +10,7 @@ from snagmill.live import duplicates, submissions, upkeep, views
 from snagmill.plans import live
 from snagmill.plans.inputs import POLICY
 from snagmill.sources.store import Store
-from tests.helpers import arrow_table, as_frame, assert_same_rows, at, by_sql, stopping_before
+from tests.helpers import another_run, arrow_table, as_frame, assert_same_rows, at, by_sql, stopping_before
 from tests.rough_tables import POST
 
 GOOD = json.dumps(POST)
@@ -93,6 +93,38 @@ def test_purge_removes_reports_last_and_only_once(spark, rough, tmp_path):
     assert not as_frame(live.retention_purge(spark, rough, tmp_path), "table_name").rows_deleted.any()
 
 
+def test_purge_lists_the_folders_of_earlier_runs_for_erasure(spark, tiny, tmp_path):
+    store, name = Store(spark, tmp_path), upkeep.stored_name(upkeep.REPORTS)
+    with another_run():
+        store.write(name, spark.read.parquet(f"{tiny}/{upkeep.REPORTS}.parquet"))
+    inherited = store.path(name)
+    with pytest.warns(UserWarning, match="purged rows remain"):
+        live.retention_purge(spark, tiny, tmp_path)
+    assert store.read_document(upkeep.AWAITING_ERASURE) == [inherited]
+
+
+def test_groups_of_copies_with_tied_neighbours_and_wordless_reports(spark):
+    reports = [
+        ("B", "Water", "HALL", "Leaks tap the tap"),
+        ("A", "Water", "Hall", "the tap leaks"),
+        ("D", "Water", "Hall", "the tap drips"),
+        ("C", "Water", "Hall", "the roof leaks"),
+        ("E", "Other", "Gym", "the tap leaks"),
+        ("F", "Water", "Hall", "?"),
+        ("G", "Water", "Hall", "?"),
+    ]
+    rows = [(*report, at(n)) for n, report in enumerate(reports)]
+    table = spark.createDataFrame(rows, ["id", "category", "facility", "complaint_text", "observed_at"])
+    assert [tuple(row.values()) for row in duplicates.copy_groups(table).toArrow().sort_by("group_id").to_pylist()] == [
+        ("A", "Water", "Hall", 2, at(0), at(1), 2, 2, "C", 0.75),
+        ("C", "Water", "Hall", 1, at(3), at(3), 1, 2, "A", 0.75),
+        ("D", "Water", "Hall", 1, at(2), at(2), 1, 2, "A", 0.75),
+        ("E", "Other", "Gym", 1, at(4), at(4), 0, 0, None, None),
+        ("F", "Water", "Hall", 1, at(5), at(5), 0, 0, None, None),
+        ("G", "Water", "Hall", 1, at(6), at(6), 0, 0, None, None),
+    ]
+
+
 def test_approximate_pairs_are_nearly_all_the_exact_ones(spark, small):
     exact = as_frame(by_sql("duplicate_report_pairs", small), ["left_id", "right_id"])
     found = as_frame(live.duplicate_pairs_approximate(spark, small), ["left_id", "right_id"])
