@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snagmill.domain import PLACE, PLACE_ATTRIBUTES
 from snagmill.functions.times import instant
-from snagmill.operators.dimensions import merge_versions
+from snagmill.operators.dimensions import assign_keys, merge_versions, next_key
 from snagmill.operators.intervals import Intervals, best_covering
-from snagmill.operators.joins import lookup
+from snagmill.operators.joins import lookup, union_all
+from snagmill.warehouse import star
+from snagmill.warehouse.loading import BrokenKeys
 
 
 def merge_master(history: DataFrame, master: DataFrame, now: datetime | str) -> DataFrame:
@@ -19,6 +21,47 @@ def merge_master(history: DataFrame, master: DataFrame, now: datetime | str) ->
     return merge_versions(history, master, PLACE, PLACE_ATTRIBUTES, "location_key", instant(now))
 
 
+def add_reported_rooms(
+    history: DataFrame, reports: DataFrame, opened: datetime | str, now: datetime | str
+) -> DataFrame:
+    """Give each reported room without a current version one, as its last delivered report describes it.
+
+    A room's first version counts from ``opened``, and a later one from ``now``.
+    """
+    known = history.groupBy(*PLACE).agg(
+        F.max("version_number").alias("last"), F.expr("bool_or(is_current = 1) AS open")
+    )
+    reported = reports.groupBy(*PLACE).agg(star.latest_attributes())
+    lacking = reported.join(known, list(PLACE), "left").where("open IS NOT TRUE").selectExpr(
+        *PLACE, "latest.*", "nvl(last, 0) + 1 AS version_number", "1 AS is_current"
+    )
+    start = F.when(F.col("version_number") == 1, instant(opened)).otherwise(instant(now))
+    added = assign_keys(lacking, PLACE, "location_key", next_key(history, "location_key"))
+    return union_all([history, added.withColumn("valid_from", start)]).select(*history.columns)
+
+
+def verify_versions(history: DataFrame) -> int:
+    """Fail unless there is one row per room and version; return the number of closed versions."""
+    counted = history.groupBy(*PLACE, "version_number").agg(F.count("*").alias("rows"), _closed_versions())
+    repeated, closed = counted.selectExpr("count_if(rows > 1)", "nvl(sum(closed_versions), 0)").first()
+    if repeated:
+        raise BrokenKeys(f"{repeated} versions of rooms have several rows")
+    return closed
+
+
+def facts_with_versions(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """Star facts with the location version that they point to, and how many of that room's versions are closed."""
+    rooms = history.join(history.groupBy(*PLACE).agg(_closed_versions()), list(PLACE))
+    measures = ("impact_rating", "resolution_hours", "service_sessions", "observed_at")
+    version = ("version_number", *PLACE_ATTRIBUTES, "valid_from", "closed_versions")
+    located = lookup(facts, rooms, ["location_key"], hot_in=facts)
+    return located.select("complaint_id", "complaint_key", *star.FOREIGN_KEYS, *measures, *version)
+
+
+def _closed_versions() -> Column:
+    return F.expr("count_if(is_current = 0 AND valid_to IS NOT NULL) AS closed_versions")
+
+
 def versions_as_of(reports: DataFrame, history: DataFrame) -> DataFrame:
     """For each report, the location version valid at its time and the one that is current now.
 
