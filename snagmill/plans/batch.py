@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snagmill.domain import TEST_FOLD, VALIDATION_FOLD
+from snagmill.learning.evaluation import CV_FOLDS
 from snagmill.mining import drift
 from snagmill.plans import clusters, forecasts, images, marts, mining, preparation, publishing, text, warehouse
 from snagmill.plans.inputs import Data, Inputs
@@ -14,7 +17,7 @@ from snagmill.preparation import catalog
 from snagmill.publishing import pages
 from snagmill.runtime import collect_summary, concurrently, small_table
 from snagmill.sources import csv_files
-from snagmill.sources.store import Store
+from snagmill.sources.store import DOCUMENT, JSON_OPTIONS, Store, as_json
 from snagmill.warehouse import loading, snowflake, star
 
 REGISTRY = "reports/model_registry"
@@ -22,6 +25,12 @@ ANALYTICS = "reports/analytics"
 
 # What the registry says about every model until a person has approved it.
 MODEL_STATUS = {"version": "2.0.0", "stage": "academic-benchmark", "approval": "human review required"}
+EVALUATION = {"selection_fold": VALIDATION_FOLD, "test_fold": TEST_FOLD, "cv_folds": CV_FOLDS}
+MONITORING = {
+    "drift_metric": "Jensen-Shannon divergence",
+    "drift_threshold": drift.THRESHOLD,
+    "retraining_trigger": "a window of new reports reaches the drift threshold",
+}
 TRAINING_COLUMNS = ("complaint_id", "category", "evaluation_fold", "complaint_clean")
 
 # Each stage needs only the prepared inputs and writes outputs of its own. The slowest come first.
@@ -42,7 +51,6 @@ STAGES = (
     marts.dashboard_analytics,
     publishing.arff_export,
     publishing.public_page_export,
-    preparation.metadata_catalog,
 )
 # Small results that are written only as part of the analytics document.
 VIEWS = (marts.hotspot_heatmap, mining.spatial_grid, mining.route_transitions, mining.field_correlations)
@@ -57,8 +65,14 @@ REPORTS = (
     mining.DRIFT_SUMMARY,
     clusters.COMPARISON,
     images.CLASSIFIER_REPORT,
+    warehouse.RECONCILIATION,
 )
 
+# Search terms grow with the data, so their figures lie beside the analytics document as JSON lines.
+_WEB_USAGE = "web_usage"
+_WEB_SCHEMA = """section string, name string, events bigint, conversions bigint, conversion_rate double,
+    mean_dwell_seconds double"""
+
 
 def model_registry_record(
     spark: SparkSession, data: Data, output: str | None = None, model_name: str = "naive_bayes"
@@ -78,25 +92,32 @@ def model_registry_record(
         "flagged_windows": flagged,
         "recorded_at": datetime.now(timezone.utc),
     }
-    Store(spark, output).write_document(REGISTRY, record)
+    Store(spark, output).write_document(REGISTRY, record | {"evaluation": EVALUATION, "monitoring": MONITORING})
     schema = """model_name string, version string, stage string, approval string, dataset_rows bigint,
         dataset_checksum bigint, flagged_windows bigint, recorded_at timestamp"""
     return small_table(spark, [record.values()], schema)
 
 
-def batch_run(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def batch_run(spark: SparkSession, data: Data, output: str | None = None, governance: dict | None = None) -> DataFrame:
     """Run everything from the sources to the warehouse, models and exports; return counts of what was written.
 
     The sources are cleaned once. Every output is replaced atomically, so after a stop the run can
-    simply be started again.
+    simply be started again. ``governance`` holds further parameters of `metadata_catalog`.
     """
     inputs, store = Inputs.of(spark, data).prepared(), Store(spark, output)
     stages = [partial(stage, spark, inputs, store.root) for stage in STAGES]
+    stages.append(partial(preparation.metadata_catalog, spark, inputs, store.root, **(governance or {})))
     views = [lambda view=view: collect_summary(view(spark, inputs)) for view in VIEWS]
     viewed = concurrently(spark, *stages, *views, width=6)[len(stages) :]
     reports = dict(zip(REPORTS, concurrently(spark, *[partial(store.read_document, name) for name in REPORTS])))
     analytics = {name.split("/")[-1]: report for name, report in reports.items()}
-    store.write_document(ANALYTICS, analytics | {view.__name__: rows for view, rows in zip(VIEWS, viewed)})
+    analytics |= {view.__name__: rows for view, rows in zip(VIEWS, viewed)}
+    rules = spark.read.options(**csv_files.READ_OPTIONS).csv(store.path(mining.RULES))
+    with store.publishing(ANALYTICS) as folder:
+        web_usage = spark.read.schema(_WEB_SCHEMA).json(store.path(mining.WEB_USAGE))
+        web_usage.write.options(**JSON_OPTIONS).json(f"{folder}/{_WEB_USAGE}")
+        document = analytics | {"published_rules": collect_summary(rules), "web_usage_folder": _WEB_USAGE}
+        store.files.write_text(f"{folder}/{DOCUMENT}", as_json(document))
 
     best_model = reports[text.COMPARISON].get("best_model", {}).get("name")
     written = {
@@ -104,8 +125,8 @@ def batch_run(spark: SparkSession, data: Data, output: str | None = None) -> Dat
         "star_facts": loading.read(store, star.NAME, star.FACT),
         "snowflake_facts": loading.read(store, snowflake.NAME, snowflake.FACT),
         "rollup_rows": store.read(marts.LOCATION_ROLLUP),
-        "rule_count": spark.read.options(**csv_files.READ_OPTIONS).csv(store.path(mining.RULES)),
-        "export_pages": pages.read_index(store),
+        "rule_count": rules,
+        "export_pages": pages.read_manifest(store),
     }
     _, *counts = concurrently(
         spark,
@@ -119,3 +140,44 @@ def batch_run(spark: SparkSession, data: Data, output: str | None = None) -> Dat
     }
     schema = ", ".join(["status string", *[f"{name} bigint" for name in totals], "best_model string"])
     return small_table(spark, [("ok", *totals.values(), best_model)], schema)
+
+
+def analytics_publication(
+    spark: SparkSession, data: Data, output: str | None = None, governance: dict | None = None
+) -> DataFrame:
+    """Run the batch, and return the main entries of the analytics, registry and catalogue that it published."""
+    store = Store(spark, output)
+    batch_run(spark, data, store.root, governance)
+    return published_entries(store)
+
+
+def published_entries(store: Store) -> DataFrame:
+    """Rows (document, entry, number, text), read back from the published files."""
+    analytics, registry, catalogue = map(store.read_document, (ANALYTICS, REGISTRY, preparation.CATALOG))
+    documents: dict[str, dict[str, Any]] = {
+        "analytics": {
+            "health_score": analytics["dashboard"]["summary"]["health_score"]["value"],
+            "rules": len(analytics["published_rules"]),
+            **{f"quality:{metric}": value for metric, value in analytics["data_quality"].items()},
+            **{f"warehouse:{measure}": value for measure, value in analytics["warehouse"].items()},
+            **{f"transition:{row['transition_rank']}": row["transitions"] for row in analytics["route_transitions"]},
+        },
+        "registry": {
+            "approval": registry["approval"],
+            "flagged_windows": registry["flagged_windows"],
+            "drift_metric": registry["monitoring"]["drift_metric"],
+            **registry["evaluation"],
+        },
+        "catalogue": {"rows": catalogue["rows"], **catalogue["governance"]},
+    }
+    rows = [
+        (document, entry, None, value) if isinstance(value, str | None) else (document, entry, float(value), None)
+        for document, entries in documents.items()
+        for entry, value in entries.items()
+    ]
+    web_usage = store.spark.read.schema(_WEB_SCHEMA).json(f"{store.path(ANALYTICS)}/{_WEB_USAGE}")
+    web_entries = web_usage.where("section IN ('route', 'search') AND name IS NOT NULL").selectExpr(
+        "'analytics'", "section || ':' || name", "IF(section = 'route', events, conversion_rate)", "string(NULL)"
+    )
+    entries = small_table(store.spark, rows, "document string, entry string, number double, text string")
+    return entries.union(web_entries)

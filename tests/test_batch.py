@@ -8,7 +8,7 @@ from snagmill.plans import batch, text
 from snagmill.sources.schemas import SCHEMAS
 from snagmill.sources.store import Store
 from snagmill.warehouse import star
-from tests.helpers import assert_same_rows, by_sql, deliver, read_rows, stopping_before
+from tests.helpers import as_frame, assert_same_rows, by_sql, deliver, read_rows, stopping_before
 
 
 def test_batch_recovers_from_a_stop_and_counts_what_it_wrote(spark, rough, tmp_path):
@@ -31,6 +31,13 @@ def test_batch_recovers_from_a_stop_and_counts_what_it_wrote(spark, rough, tmp_p
     assert store.read_document(batch.REGISTRY)["model_name"] == summary.best_model
     assert {"dashboard", "clustering", "hotspot_heatmap"} < set(store.read_document(batch.ANALYTICS))
 
+    entries, usage = as_frame(batch.published_entries(store), "entry"), by_sql("web_usage_summary", rough).to_pylist()
+    expected = {f"route:{row['name']}": row["events"] for row in usage if row["section"] == "route"}
+    expected |= {f"search:{row['name']}": row["conversion_rate"] for row in usage if row["section"] == "search"}
+    expected |= {"rows": clean, "warehouse:star_facts": clean, "rules": summary.rule_count, "retention_days": 180}
+    assert entries.number[list(expected)].to_dict() == pytest.approx(expected)
+    assert (entries.text["owner"], entries.number["test_fold"]) == ("data team", 4)
+
 
 def test_registry_checksum_adds_up_row_digests(spark, rough):
     rows = by_sql("clean_reports", rough).select(batch.TRAINING_COLUMNS).to_pylist()
