@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import io
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -20,7 +20,8 @@ from snagmill.live.submissions import IntakePolicy, parse_posts
 from snagmill.operators.joins import first_per_key
 
 MAX_SIDE = 1280
-BACKGROUND = (0x17, 0x15, 0x1F)  # The site's page colour, which shows through transparent pixels.
+MAX_PIXELS = 20_000_000
+BACKGROUND = (255, 255, 255)
 SANITIZED = "sanitized"
 SCHEMA = """request_id bigint, verdict string, original_width int, original_height int, width int, height int,
     mime string, sha256 string, content binary"""
@@ -28,12 +29,12 @@ SCHEMA = """request_id bigint, verdict string, original_width int, original_heig
 _ORIENTATION_TAG = 0x0112
 
 
-class UnsupportedFormat(png.BrokenImage):
-    """A JPEG or WebP picture on an executor without Pillow."""
+def sanitize_uploads(requests: DataFrame, policy: IntakePolicy, background: Sequence[int] = BACKGROUND) -> DataFrame:
+    """One row per request with a picture: its clean PNG copy, or the verdict that refused it.
 
-
-def sanitize_uploads(requests: DataFrame, policy: IntakePolicy) -> DataFrame:
-    """One row per request with a picture: its clean PNG copy, or the verdict that refused it."""
+    The ``background`` colour shows through transparent pixels. A JPEG or WebP upload fails the job if
+    the executors lack Pillow, since a sound picture must not be refused for that.
+    """
     uploads = parse_posts(requests.select("request_id", "body")).where("image_url IS NOT NULL")
     refusal = first_match({"bad_data_url": "image IS NULL", "too_large": f"length(image) > {policy.max_image_bytes}"})
     checked = uploads.withColumn("verdict", refusal).selectExpr(
@@ -43,22 +44,20 @@ def sanitize_uploads(requests: DataFrame, policy: IntakePolicy) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [row if row["verdict"] else row | sanitize(row["image"]) for row in batch.to_pylist()]
+            rows = [row if row["verdict"] else row | sanitize(row["image"], background) for row in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     return first_per_key(checked, ["request_id"], ["verdict"]).mapInArrow(run, SCHEMA)
 
 
-def sanitize(data: bytes) -> dict[str, Any]:
+def sanitize(data: bytes, background: Sequence[int] = BACKGROUND) -> dict[str, Any]:
     try:
         picture = _decode(data)
     except png.TooManyPixels:
         return {"verdict": "too_many_pixels"}
-    except UnsupportedFormat:
-        return {"verdict": "unsupported_format"}
     except png.BrokenImage:
         return {"verdict": "broken"}
-    pixels = _shrink(_upright(_opaque(picture), _orientation(picture.exif)))
+    pixels = _shrink(_upright(_opaque(picture, background), _orientation(picture.exif)))
     content = png.encode(pixels)
     return {
         "verdict": SANITIZED,
@@ -75,14 +74,14 @@ def sanitize(data: bytes) -> dict[str, Any]:
 def _decode(data: bytes) -> png.Picture:
     """Decode by what the bytes are, whatever type the upload claims."""
     if not (data.startswith(b"\xff\xd8\xff") or data[:4] + data[8:12] == b"RIFFWEBP"):
-        return png.decode(data)
+        return png.decode(data, MAX_PIXELS)
     try:
         from PIL import Image
     except ImportError as error:
-        raise UnsupportedFormat("JPEG and WebP need Pillow") from error
+        raise RuntimeError("install Pillow on the executors to take JPEG and WebP uploads") from error
     try:
         with Image.open(io.BytesIO(data)) as image:
-            if image.width * image.height > png.MAX_PIXELS:
+            if image.width * image.height > MAX_PIXELS:
                 raise png.TooManyPixels(f"{image.width} x {image.height} pixels")
             rgba = np.asarray(image.convert("RGBA"))
             return png.Picture(rgba[..., :3], rgba[..., 3], image.info.get("exif", b"").removeprefix(b"Exif\0\0"))
@@ -90,11 +89,11 @@ def _decode(data: bytes) -> png.Picture:
         raise png.BrokenImage(str(error)) from error
 
 
-def _opaque(picture: png.Picture) -> np.ndarray:
+def _opaque(picture: png.Picture, background: Sequence[int]) -> np.ndarray:
     if picture.alpha is None:
         return picture.pixels
     alpha = picture.alpha[..., None].astype(np.uint16)
-    return ((picture.pixels * alpha + np.uint16(BACKGROUND) * (255 - alpha) + 127) // 255).astype(np.uint8)
+    return ((picture.pixels * alpha + np.uint16(background) * (255 - alpha) + 127) // 255).astype(np.uint8)
 
 
 def _orientation(exif: bytes) -> int:
