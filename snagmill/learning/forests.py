@@ -23,8 +23,6 @@ import pyarrow.compute as pc
 from snagmill.operators.arrays import SparseRows, ranges, to_lists, to_matrix, to_numpy
 from snagmill.operators.blocks import Blocks
 
-# A node is split only while it holds this share of the rows, which bounds a model at any scale.
-MIN_NODE_SHARE = 1 / 500
 FIXED_THRESHOLDS = (0.0, 0.2)
 RANDOM_THRESHOLDS_BELOW = 0.25
 
@@ -155,8 +153,7 @@ class _Growth:
     def frontier(self) -> _Frontier | None:
         """The mixed nodes that are large enough to split; None once the forest is finished."""
         settings, level, sizes = self.forest.settings, len(self.forest.levels), self.counts.sum(axis=1)
-        least = max(2 * settings.min_leaf, MIN_NODE_SHARE * sizes.sum() / settings.trees)
-        nodes = np.flatnonzero((sizes >= least) & (self.counts.max(axis=1) < sizes))
+        nodes = np.flatnonzero((sizes >= 2 * settings.min_leaf) & (self.counts.max(axis=1) < sizes))
         if level == settings.depth or not len(nodes):
             return None
         return _Frontier(nodes, self.counts[nodes], self.forest.next_candidates()[0].shape[1])

@@ -8,14 +8,16 @@ from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snagmill.runtime import checkpoint, task_count
+from snagmill.runtime import checkpoint
 
 BLOCK_ROWS = 16_384
 BLOCKS_PER_TASK = 32
+MIN_TASKS = 8
 # Partial sums are added in a tree, in which no step takes in more than this many.
 FAN_IN = 32
 
@@ -30,6 +32,21 @@ def add_up(parts: Iterable[Sums]) -> Sums:
     return total
 
 
+def summed_matrix(
+    rows: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
+    """The sum of a matrix per batch, in one pass over the table as it lies. Only the tasks' sums are shuffled."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(summarise, batches), np.zeros(shape)).ravel()
+        yield pa.record_batch({"cell": np.flatnonzero(total), "value": total[total != 0]})
+
+    cells = rows.mapInArrow(add, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
+    matrix = np.zeros(shape)
+    matrix.ravel()[cells[0].to_numpy()] = cells[1].to_numpy()
+    return matrix
+
+
 def _blob(value: Any) -> pa.RecordBatch:
     return pa.record_batch({"blob": pa.array([pickle.dumps(value)], pa.binary())})
 
@@ -42,7 +59,7 @@ def _values(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
 class Blocks:
     """A checkpointed table of Arrow blocks, which a pass reads without converting rows.
 
-    A row's block and its place in it follow from its key, so runs on the same cores repeat exactly.
+    A row's block and its place in it follow from its key and the row count, so runs repeat on any cluster.
     """
 
     packed: DataFrame
@@ -53,7 +70,7 @@ class Blocks:
     def of(cls, rows: DataFrame, key: str, total: int | None = None, by: Sequence[str] = ()) -> Blocks:
         """Pack a table of about ``total`` rows per value of ``by``; no block mixes such values."""
         total = rows.count() if total is None else total
-        tasks = task_count(rows.sparkSession, total, BLOCK_ROWS * BLOCKS_PER_TASK)
+        tasks = max(MIN_TASKS, math.ceil(total / BLOCK_ROWS / BLOCKS_PER_TASK))
         blocks = tasks * max(1, math.ceil(total / BLOCK_ROWS / tasks))
         columns = rows.columns
 

@@ -113,7 +113,7 @@ def laid_out_for_forest(rows: DataFrame, key: str, count: int) -> DataFrame:
 
     Every partition sends statistics for every tree node, so a small table gets only a few.
     """
-    tasks = min(task_count(rows.sparkSession, count, 500_000), 1 + math.ceil(count / 6_000))
+    tasks = max(math.ceil(count / 500_000), min(8, 1 + math.ceil(count / 2_000)))
     return checkpoint(rows.repartition(tasks, key).sortWithinPartitions(key))
 
 
