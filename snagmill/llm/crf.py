@@ -55,7 +55,9 @@ class Crf(NamedTuple):
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, chain: Chain, word_labels: np.ndarray, labels: int, penalty: float = 0.05, tolerance: float = 1e-3) -> Crf:
+    def fit(
+        cls, chain: Chain, word_labels: np.ndarray, labels: int, penalty: float = 0.05, tolerance: float = 1e-3
+    ) -> Crf:
         """Maximise the likelihood of the labels less a squared ``penalty``, by L-BFGS until it stops improving."""
         features = {name: index for index, name in enumerate(sorted({name for form in chain.forms for name in form}))}
         rows, truth = chain.feature_rows(features), np.zeros(len(chain.codes), np.int64)
@@ -69,9 +71,11 @@ class Crf(NamedTuple):
             weights, transitions = unpacked(vector)
             scores = chain.scores(_tables(rows, weights), everywhere)
             loss, by_token, by_transition = _forward_backward(scores, transitions, truth, chain.offsets)
-            by_form = [sum_by(chain.codes.take(everywhere + shift, mode="clip"), by_token, rows.height) for shift in WINDOW]
+            by_form = [
+                sum_by(chain.codes.take(everywhere + shift, mode="clip"), by_token, rows.height) for shift in WINDOW
+            ]
             gradient = np.concatenate([by_transition.ravel(), columns.times(np.hstack(by_form)).ravel()])
-            return loss + penalty / 2 * vector @ vector, gradient + penalty * vector
+            return loss + penalty / 2 * _dot(vector, vector), gradient + penalty * vector
 
         vector = np.zeros(labels**2 + len(features) * len(WINDOW) * labels)
         return cls(features, *unpacked(_minimise(loss_and_gradient, vector, tolerance) if len(word_labels) else vector))
@@ -100,6 +104,11 @@ class Crf(NamedTuple):
         return path[::-1, 0][chain.word_places]
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left @ right`` without BLAS, whose threads stall many small products on a busy machine."""
+    return np.einsum("j,j" if left.ndim == 1 else "ij,jk", left, right)
+
+
 def _tables(forms: SparseRows, weights: np.ndarray) -> np.ndarray:
     tables = forms.times(weights).reshape(forms.height, len(WINDOW), -1).transpose(1, 0, 2).copy()
     tables[WINDOW.index(0), 0, 1:] = _IMPOSSIBLE
@@ -129,33 +138,35 @@ def _forward_backward(
     columns = [offsets[:-1][lengths > place] + place for place in range(1, lengths.max())]
     forward, backward, scale = local.copy(), np.ones_like(local), np.ones((len(local), 1))
     for at in columns:
-        reached = forward[at - 1] @ moves * local[at]
+        reached = _dot(forward[at - 1], moves) * local[at]
         scale[at] = reached.sum(axis=1, keepdims=True)
         forward[at] = reached / scale[at]
     for at in reversed(columns):
-        backward[at - 1] = backward[at] * local[at] / scale[at] @ moves.T
+        backward[at - 1] = _dot(backward[at] * local[at] / scale[at], moves.T)
 
     inner, tokens = np.concatenate(columns), np.arange(len(truth))
-    by_token, by_transition = forward * backward, moves * (forward[inner - 1].T @ (backward * local / scale)[inner])
+    by_token, by_transition = forward * backward, moves * _dot(forward[inner - 1].T, (backward * local / scale)[inner])
     by_token[tokens, truth] -= 1
     np.subtract.at(by_transition, (truth[inner - 1], truth[inner]), 1)
     true_score = scores[tokens, truth].sum() + transitions[truth[inner - 1], truth[inner]].sum()
     return np.log(scale).sum() - true_score, by_token, by_transition
 
 
-def _minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float) -> np.ndarray:
+def _minimise(
+    function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float
+) -> np.ndarray:
     """L-BFGS for a strictly convex function, until a step gains less than ``tolerance`` of its value."""
     (value, gradient), history = function(point), []
     while True:
         direction, shares = -gradient, []
         for move, change in reversed(history):
-            shares.append(move @ direction / (move @ change))
+            shares.append(_dot(move, direction) / _dot(move, change))
             direction = direction - shares[-1] * change
         move, change = history[-1] if history else (gradient / np.abs(gradient).max(), gradient)
-        direction = direction * (move @ change) / (change @ change)
+        direction = direction * _dot(move, change) / _dot(change, change)
         for move, change in history:
-            direction = direction + (shares.pop() - change @ direction / (move @ change)) * move
-        while not (trial := function(point + direction))[0] <= value + 1e-4 * direction @ gradient:
+            direction = direction + (shares.pop() - _dot(change, direction) / _dot(move, change)) * move
+        while not (trial := function(point + direction))[0] <= value + 1e-4 * _dot(direction, gradient):
             direction = direction / 2
         if value - trial[0] <= tolerance * value:
             return point + direction

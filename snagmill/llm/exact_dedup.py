@@ -57,7 +57,9 @@ class DigestIndex:
         decided = self._decide(docs, load, id_column, text_column)
         return decided.select(F.col("key.id").alias(id_column), "keep_id", "group_size", "kept", "digest")
 
-    def deduplicate(self, docs: DataFrame, load: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    def deduplicate(
+        self, docs: DataFrame, load: str, id_column: str = "doc_id", text_column: str = "text"
+    ) -> DataFrame:
         """`admit` the documents and return the rows that are kept, with all their columns."""
         return keep_rows(docs, self._decide(docs, load, id_column, text_column).where("kept"), id_column, text_column)
 

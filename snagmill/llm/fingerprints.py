@@ -47,7 +47,9 @@ class OnePermutationMinHash:
 
     def likeness(self, left: str | Column, right: str | Column) -> Column:
         """The share of equal values, corrected for those that agree by chance; from 0 to 1."""
-        lowest_bits = F.lit(sum(1 << shift for shift in range(0, 64, self.bits)) if self.bits > 1 else -1).cast("bigint")
+        lowest_bits = F.lit(
+            sum(1 << shift for shift in range(0, 64, self.bits)) if self.bits > 1 else -1
+        ).cast("bigint")
 
         def unequal_values(difference: Column) -> Column:
             shifted = (F.shiftrightunsigned(difference, shift) for shift in range(self.bits))
@@ -93,7 +95,9 @@ class OnePermutationMinHash:
             return F.shiftleft(word, self.bits).bitwiseOR(F.xxhash64(value).bitwiseAND((1 << self.bits) - 1))
 
         starts = F.sequence(F.lit(1), F.lit(self.bins), F.lit(per_word))
-        return F.transform(starts, lambda at: F.aggregate(F.slice(values, at, per_word), F.lit(0).cast("bigint"), append))
+        return F.transform(
+            starts, lambda at: F.aggregate(F.slice(values, at, per_word), F.lit(0).cast("bigint"), append)
+        )
 
 
 def fingerprint_documents(

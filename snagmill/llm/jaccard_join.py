@@ -67,7 +67,9 @@ class JaccardJoin:
     def components(self, docs: DataFrame) -> DataFrame:
         """Per row: its id, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
         return self._grouped(docs).select(
-            F.col("key.id").alias(self.id_column), F.col("size").alias("n_shingles"), F.col("first.id").alias("component_id")
+            F.col("key.id").alias(self.id_column),
+            F.col("size").alias("n_shingles"),
+            F.col("first.id").alias("component_id"),
         )
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
@@ -80,7 +82,9 @@ class JaccardJoin:
         profiles, members = self._prepare(docs)
         found = self._across_tiles(members, members, spanning=False).where("source < target")
         pairs = found.selectExpr("hex(source) AS left", "hex(target) AS right", "jaccard").distinct()
-        columns = (F.col("key.id").alias(self.id_column), F.col("size").alias("n_shingles"), F.hex("digest").alias("set_id"))
+        columns = (
+            F.col("key.id").alias(self.id_column), F.col("size").alias("n_shingles"), F.hex("digest").alias("set_id")
+        )
         return Links(profiles.select(*columns), pairs)
 
     @property
@@ -110,7 +114,9 @@ class JaccardJoin:
             classes = materialize(classes.withColumn("component", F.coalesce("component", "digest")))
             firsts = classes.groupBy("component").agg(earliest).withColumnRenamed("key", "first")
             named = lookup(classes, firsts, ["component"]).select("digest", "first")
-            return lookup(profiles, named, ["digest"], hot_in=profiles).selectExpr("key", "size", "nvl(first, key) AS first")
+            return lookup(
+                profiles, named, ["digest"], hot_in=profiles
+            ).selectExpr("key", "size", "nvl(first, key) AS first")
 
         return distil(docs.sparkSession, build)
 
@@ -144,7 +150,9 @@ class JaccardJoin:
         tagged = profiles.select("key", "digest", "size", F.explode("bands.tag").alias("tag"))
         classes = tagged.groupBy("tag", "digest", "size").agg(F.min("key").alias("key"))
         members = materialize(placed.join(classes, "tag").drop("tag"))
-        blocks = members.groupBy("block").agg(self._tiles_needed("tiles"), F.min("digest").alias("pivot"), F.count("*").alias("n"))
+        blocks = members.groupBy("block").agg(
+            self._tiles_needed("tiles"), F.min("digest").alias("pivot"), F.count("*").alias("n")
+        )
         return lookup(members, blocks.where("n > 1").drop("n"), ["block"], "inner")
 
     def _tiles_needed(self, name: str) -> Column:

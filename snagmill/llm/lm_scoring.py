@@ -100,7 +100,9 @@ def train_language_model(
     return LanguageModel(maxent, counts, frequent, ends, words, distinct)
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Per row: its id, n_tokens, n_known (tokens seen in training), and two log10 probabilities of its whole text.
 
     ``score`` is the model's, and ``base_score`` that of add-one smoothed word counts. A null or empty
@@ -130,7 +132,9 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id"
 
     kind = "struct<n_words: bigint, count_logs: double, model_logs: double, rare: array<string>>"
     found = docs.select(F.col(id_column).alias("id"), text_function(score, kind)(text_column).alias("found"))
-    scored = materialize(found.selectExpr("id", "found.*", "size(found.rare) AS n_rare", "monotonically_increasing_id() AS serial"))
+    scored = materialize(
+        found.selectExpr("id", "found.*", "size(found.rare) AS n_rare", "monotonically_increasing_id() AS serial")
+    )
     rare = lookup(scored.select("serial", F.explode("rare").alias("word")), model.counts, ["word"], "inner")
     by_text = rare.groupBy("serial").agg(F.count("*").alias("rare_known"), F.expr("sum(log10(count + 1)) AS rare_logs"))
     has_end, tokens = int(model.texts > 0), F.col("n_words") + 1
@@ -154,7 +158,9 @@ def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for words in _word_batches(batches):
-        yield pa.record_batch([words.distinct, np.bincount(words.codes, minlength=len(words.distinct))], ["word", "count"])
+        yield pa.record_batch(
+            [words.distinct, np.bincount(words.codes, minlength=len(words.distinct))], ["word", "count"]
+        )
 
 
 def _feature_counts(texts: DataFrame, maxent: Maxent) -> np.ndarray:
@@ -163,7 +169,9 @@ def _feature_counts(texts: DataFrame, maxent: Maxent) -> np.ndarray:
 
     def as_rows(blocks: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for starts in itertools.batched(blocks, _BLOCKS_PER_BATCH):
-            yield pa.record_batch({"start": starts, "counts": [blocks[at].astype(np.float32).tobytes() for at in starts]})
+            yield pa.record_batch(
+                {"start": starts, "counts": [blocks[at].astype(np.float32).tobytes() for at in starts]}
+            )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Maxent(*shared.value)

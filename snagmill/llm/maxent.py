@@ -108,7 +108,9 @@ class Maxent(NamedTuple):
         end, other = len(self.words), len(self.words) + 1
         outcomes = to_numpy(pc.index_in(texts.distinct, self.words).fill_null(other)).astype(np.int64)
         data, offsets = utf8_bytes(texts.distinct)
-        endings = sum(data[np.maximum(offsets[1:] - back, offsets[:-1])].astype(np.int64) << 8 * back for back in (1, 2, 3))
+        endings = sum(
+            data[np.maximum(offsets[1:] - back, offsets[:-1])].astype(np.int64) << 8 * back for back in (1, 2, 3)
+        )
         names = scramble(np.where(outcomes == other, other + endings, outcomes))
         names = np.insert(names[texts.codes], texts.offsets[1:], 0)
 
@@ -116,7 +118,8 @@ class Maxent(NamedTuple):
         places = np.arange(len(names)) - firsts[owners(firsts)]
         earlier = {back: np.roll(names, back) * (places >= back) for back in set().union(*FEATURES)}
         starts = np.empty((len(FEATURES), len(names)), np.int64)
+        rows = np.uint64(len(self.weights) - len(self.log_priors))
         for number, feature in enumerate(FEATURES):
             context = scramble(sum(earlier[back] * np.uint64(2 * back + 1) for back in feature) + np.uint64(number))
-            starts[number] = (context >> np.uint64(32)) * np.uint64(len(self.weights) - len(self.log_priors)) >> np.uint64(32)
+            starts[number] = (context >> np.uint64(32)) * rows >> np.uint64(32)
         return np.insert(outcomes[texts.codes], texts.offsets[1:], end), starts

@@ -54,7 +54,12 @@ class _Encoder:
 
 
 def cut_into_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int,
+    end_id: int,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Per piece: the document's id, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian uint32).
 
@@ -74,7 +79,9 @@ def cut_into_pieces(
         lengths = np.minimum(capacity, sizes[documents] - pieces * capacity)
         buffers = [None, pa.py_buffer((4 * offsets_of(lengths)).astype(np.int32)), pa.py_buffer(ids)]
         packed = pa.Array.from_buffers(pa.binary(), len(pieces), buffers)
-        return pa.record_batch([doc_ids.take(documents), pieces.astype(np.int32), pieces * capacity, lengths, packed], names)
+        return pa.record_batch(
+            [doc_ids.take(documents), pieces.astype(np.int32), pieces * capacity, lengths, packed], names
+        )
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,7 +91,9 @@ def cut_into_pieces(
                 done += len(texts)
 
     rows = docs.select(id_column, text_column)
-    return rows.mapInArrow(cut_all, f"`{id_column}` {rows.dtypes[0][1]}, piece int, start bigint, length bigint, ids binary")
+    return rows.mapInArrow(
+        cut_all, f"`{id_column}` {rows.dtypes[0][1]}, piece int, start bigint, length bigint, ids binary"
+    )
 
 
 def place_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000) -> DataFrame:
@@ -97,7 +106,9 @@ def place_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000) -
     """
     row = F.struct("*").alias("row")
     bare = pieces.drop("sequence_id", "offset")
-    stored = materialize(bare.select(row, F.xxhash64("*").alias("ticket"), F.monotonically_increasing_id().alias("serial")))
+    stored = materialize(
+        bare.select(row, F.xxhash64("*").alias("ticket"), F.monotonically_increasing_id().alias("serial"))
+    )
     total = stored.count()
     shards = max(1, math.ceil(total / shard_pieces))
 
@@ -119,7 +130,10 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         placed.groupBy("sequence_id")
         .agg(F.sum("length").alias("length"), parts)
         .selectExpr(
-            "sequence_id", "length", "aggregate(parts.ids, X'', (a, b) -> concat(a, b)) AS ids", "parts.offset AS boundaries"
+            "sequence_id",
+            "length",
+            "aggregate(parts.ids, X'', (a, b) -> concat(a, b)) AS ids",
+            "parts.offset AS boundaries",
         )
     )
 

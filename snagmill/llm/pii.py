@@ -101,7 +101,9 @@ def find_personal_data(docs: DataFrame, tagger: Crf, id_column: str = "doc_id",
     and other columns are ignored.
     """
     find = text_function(lambda texts: pa.array(find_spans(texts, tagger), _SPANS), SPANS_TYPE)
-    found = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), find(text_column).alias("spans"))
+    found = docs.select(
+        F.col(id_column).alias("id"), F.col(text_column).alias("text"), find(text_column).alias("spans")
+    )
     return found.select(F.col("id").alias(id_column), "spans", _masked(F.col("text"), F.col("spans")).alias("masked"))
 
 
@@ -124,7 +126,9 @@ def find_spans(texts: pa.Array, tagger: Crf) -> list[list[Span]]:
     for kind, pattern in _PATTERNS.items():
         for row in np.flatnonzero(to_numpy(pc.match_substring_regex(texts, _TRACES[kind]))):
             matches = pattern.finditer(texts[row].as_py())
-            found[row] += [Span(kind, *match.span(), True) for match in matches if match[1] and _is_valid(kind, match[0])]
+            found[row] += [
+                Span(kind, *match.span(), True) for match in matches if match[1] and _is_valid(kind, match[0])
+            ]
 
     chain, offsets = _chain(texts)
     labels = tagger.decode(chain)
@@ -204,7 +208,9 @@ def _word_labels(text: str, spans: list[dict]) -> Iterator[int]:
 def _tagged_spans(text: str, labels: np.ndarray) -> Iterator[Span]:
     places, kinds = [word.span() for word in re.finditer(WORD, text)], (labels - 1) // 2
     continues = np.append((labels % 2 == 0) & (kinds == np.append(-1, kinds[:-1])), False)
-    for first, last in zip(np.flatnonzero((labels > 0) & ~continues[:-1]), np.flatnonzero((labels > 0) & ~continues[1:])):
+    for first, last in zip(
+        np.flatnonzero((labels > 0) & ~continues[:-1]), np.flatnonzero((labels > 0) & ~continues[1:])
+    ):
         kind, (start, end) = KINDS[kinds[first]], _core(text, places[first][0], places[last][1])
         if kind == "secret" and (assignment := _ASSIGNMENT.match(text, start, end)):
             start = assignment.end()

@@ -36,15 +36,20 @@ PERSONAL_FORMS = {
 }
 HARMLESS_FORMS = (
     "#", "##", "###", "#{4}", "#{5}", "#{7}", "#.#", "#.##", "##,###", "#,###,###", "$##.##", "##:##", "##:##:##",
-    "(#{4})", "[##]", "#{4}-##-##", "##/##/#{4}", "##.##.#{4}", "#{4}-#{4}", "##-##", "### ### ###", "#{4} #{4}", "# + # = #",
-    "(version|Version) (#|#.#|#.##.#)", "v#.#.#", "^^ ^^-^^ #.#", "^^^", "^{6}", "^{12}", "^#", "^^-###", "~#", "^~ ^~ ^~",
+    "(#{4})", "[##]", "#{4}-##-##", "##/##/#{4}", "##.##.#{4}", "#{4}-#{4}",
+    "##-##", "### ### ###", "#{4} #{4}", "# + # = #",
+    "(version|Version) (#|#.#|#.##.#)", "v#.#.#", "^^ ^^-^^ #.#", "^^^", "^{6}", "^{12}",
+    "^#", "^^-###", "~#", "^~ ^~ ^~",
     "(order|Invoice|total|page) (#{6}|#{10}|###-###)", "ISBN ###-#-##-#{6}-#", "(commit|checksum) (%{7}|%{40}|%{32})",
-    "~ = ##", '~ = "~"', "~=~", "~=#", "~: ~", "~_~", "~-~", "~'~", "~/~", "~.~", "@~", "https://~.~/~", "https://~.~/~/#{5}",
+    "~ = ##", '~ = "~"', "~=~", "~=#", "~: ~", "~_~", "~-~",
+    "~'~", "~/~", "~.~", "@~", "https://~.~/~", "https://~.~/~/#{5}",
     "~(***|$$$|&&&|---|+++)", "^~(.|,)(***|$$$|&&&)", "~ at ~", "At ~", "at ~ at ~", "~ dot ~", "at ##:##",
     "(password|token|secret|phone|call|passport|fax|tel|mobile) ~", "## (ms|ms.|dr.) (~|^~)", "(dr|ms|mme)(.|) ^~",
 )
 
-_MARKS = {"#": string.digits, "^": string.ascii_uppercase, "%": "0123456789abcdef", "?": string.ascii_uppercase + "234567"}
+_MARKS = {
+    "#": string.digits, "^": string.ascii_uppercase, "%": "0123456789abcdef", "?": string.ascii_uppercase + "234567"
+}
 
 
 def starter_examples(spark: SparkSession, count: int = 2_000, seed: int = 0) -> DataFrame:

@@ -36,10 +36,12 @@ ARCHIVE_ROUND_TRIP_SQL = """
         SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
         FROM pages
     ), firsts AS (
-        SELECT *, IF(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS refers_to
+        SELECT *, IF(payload_bytes >= 100, nullif(min(page_id) OVER equal, page_id), NULL) AS refers_to
         FROM payloads
+        WINDOW equal AS (PARTITION BY payload_digest)
     )
-    SELECT page_id, payload_bytes, payload_digest, IF(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+    SELECT page_id, payload_bytes, payload_digest,
+        IF(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
     FROM firsts
 """
 
@@ -105,7 +107,9 @@ def personal_data_report(spark: SparkSession, data: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data: str) -> toxicity.ToxicityModel:
     """The model that four fifths of the labelled documents give; the other fifth is held out to test it."""
-    return toxicity.train_toxicity(_table(spark, data, "documents"), _table(spark, data, "labels").where(~_in_fold(5, 0)))
+    return toxicity.train_toxicity(
+        _table(spark, data, "documents"), _table(spark, data, "labels").where(~_in_fold(5, 0))
+    )
 
 
 def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
@@ -120,7 +124,9 @@ def language_model_scores(spark: SparkSession, data: str) -> DataFrame:
     model = lm_scoring.train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
     scores = lm_scoring.score_texts(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
 
 
 def packing_plan(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:

@@ -55,7 +55,9 @@ def _pick_worst(word_scores: WordScores, count: int, texts: pa.Array) -> pa.Arra
     chosen = np.lexsort((-totals, owners(firsts)))[ranges(firsts[:-1], taken)]
     lengths = np.diff(offsets)[chosen]
     listed = pa.ListArray.from_arrays(offsets_of(lengths), words.take(codes[ranges(offsets[chosen], lengths)]))
-    found = pa.StructArray.from_arrays([totals[chosen], pc.ascii_trim(pc.binary_join(listed, " "), " ")], ["total", "sentence"])
+    found = pa.StructArray.from_arrays(
+        [totals[chosen], pc.ascii_trim(pc.binary_join(listed, " "), " ")], ["total", "sentence"]
+    )
     return pa.ListArray.from_arrays(offsets_of(taken), found)
 
 

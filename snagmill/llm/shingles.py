@@ -101,7 +101,9 @@ class Similarity:
         blocks = scramble(scramble(part_labels[chosen[is_hot]]) + bands[entries[is_hot]].view(np.uint64))
 
         def listed(values: np.ndarray, owning: np.ndarray) -> pa.Array:
-            return pa.ListArray.from_arrays(offsets_of(np.bincount(owning, minlength=len(bands))), values.view(np.int64))
+            return pa.ListArray.from_arrays(
+                offsets_of(np.bincount(owning, minlength=len(bands))), values.view(np.int64)
+            )
 
         return Signed(members, bands, listed(signatures[~is_hot], entries[~is_hot]), listed(blocks, entries[is_hot]))
 
@@ -131,7 +133,9 @@ class Similarity:
 
             own, theirs = sets.hashes[sets.offsets[probe] : sets.offsets[probe + 1]], sizes[others]
             sought = sets.hashes[ranges(sets.offsets[others], theirs)]
-            overlaps = np.diff(offsets_of(own.take(np.searchsorted(own, sought), mode="clip") == sought)[offsets_of(theirs)])
+            overlaps = np.diff(
+                offsets_of(own.take(np.searchsorted(own, sought), mode="clip") == sought)[offsets_of(theirs)]
+            )
             linked = overlaps * (top + bottom) >= (theirs + sizes[probe]) * top
             others, overlaps = others[linked], overlaps[linked]
             if spanning:

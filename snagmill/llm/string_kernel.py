@@ -50,7 +50,9 @@ class SubsequenceKernel:
     def _picks(self, size: int) -> np.ndarray:
         """The positions of every subsequence in a word of ``size``, one per column."""
         strides = np.array(list(itertools.product(range(1, self.max_gap + 2), repeat=self.length - 1)))
-        picks = (np.arange(size)[:, None, None] + np.pad(strides.cumsum(axis=1), ((0, 0), (1, 0)))).reshape(-1, self.length)
+        picks = (
+            np.arange(size)[:, None, None] + np.pad(strides.cumsum(axis=1), ((0, 0), (1, 0)))
+        ).reshape(-1, self.length)
         return picks[picks[:, -1] < size].T
 
     def _inverse_norms(self, spelt: np.ndarray) -> np.ndarray:

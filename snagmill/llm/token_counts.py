@@ -25,7 +25,9 @@ CHUNK_SYMBOLS = 128
 _LOOK_BACK = 12
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Per row: its id, ``n_bytes`` (UTF-8) and ``n_tokens``.
 
     Null and empty texts count 0. Texts of any length are counted whole. Rows are independent, so null

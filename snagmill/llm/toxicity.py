@@ -176,7 +176,9 @@ def _fit(toxic: Sequence[str], clean: Sequence[str], suspicion: WordScores, trai
     return ToxicityModel(training.kernel, words.to_pylist(), whitening @ plane[:-1], float(plane[-1]))
 
 
-def _choose_landmarks(toxic: Sequence[str], clean: Sequence[str], suspicion: WordScores, training: Training) -> pa.Array:
+def _choose_landmarks(
+    toxic: Sequence[str], clean: Sequence[str], suspicion: WordScores, training: Training
+) -> pa.Array:
     """The most suspect words of the toxic sentences, and a third as many clean words that resemble them."""
     candidates = pa.array(sorted({word for sentence in toxic for word in sentence.split()}))
     scores = suspicion(candidates)

@@ -79,7 +79,9 @@ def write_archives(
     suffix = ".warc" if compression is None else ".warc.gz"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch.slice(at, 256).to_pylist())
+        rows = (
+            row for batch in batches for at in range(0, len(batch), 256) for row in batch.slice(at, 256).to_pylist()
+        )
         records = (_page_record(row, date, compression) for row in rows)
         for number, first in enumerate(records):
             file = f"{folder}/pages-{TaskContext.get().partitionId():06d}-{number:03d}{suffix}"
@@ -104,9 +106,8 @@ def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     groups = rows.where(f"size >= {min_revisit_bytes}").groupBy("digest").agg(F.expr(first), F.count("*").alias("n"))
     repeated = materialize(groups.where("n > 1").drop("n"))
     is_revisit = F.expr("original.record_id != record_id")
-    return lookup(rows, repeated, ["digest"]).withColumns(
-        {"original": F.when(is_revisit, F.col("original")), "payload": F.when(is_revisit, b"").otherwise(F.col("payload"))}
-    )
+    original, stored = F.when(is_revisit, F.col("original")), F.when(is_revisit, b"").otherwise(F.col("payload"))
+    return lookup(rows, repeated, ["digest"]).withColumns({"original": original, "payload": stored})
 
 
 def _page_record(row: dict[str, Any], date: str, compression: int | None) -> bytes:
@@ -198,7 +199,9 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     It is null for a revisit whose response was lost.
     """
     own = F.struct(*columns)
-    responses = records.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), own.alias("original"))
+    responses = records.where("record_type = 'response'").select(
+        F.col("record_id").alias("refers_to"), own.alias("original")
+    )
     originals = first_per_key(responses, ["refers_to"], ["refers_to"])
     revisits = lookup(records.where("record_type = 'revisit'"), originals, ["refers_to"])
     return records.where("record_type != 'revisit'").withColumn("original", own).unionByName(revisits)

@@ -49,7 +49,9 @@ class _Damage(Exception):
 
 def encode_record(fields: Mapping[str, str], block: bytes, compression: int | None) -> bytes:
     """A record with its length and block digest, as a gzip member of that level unless ``compression`` is None."""
-    stated = {**fields, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    stated = {
+        **fields, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)
+    }
     header = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in stated.items())])
     record = b"".join([header.encode(), BLANK_LINE, block, BLANK_LINE])
     return record if compression is None else zlib.compress(record, compression, _GZIP_WINDOW)
@@ -64,8 +66,10 @@ def salvage(file: BinaryIO, size: int, max_record_bytes: int, members: bool = Tr
     source, offset, gap = _Source(file, size), 0, None
     while offset < size:
         try:
-            is_member = members and source.read(offset, len(GZIP_MAGIC)) == GZIP_MAGIC
-            found = _member(source, offset, max_record_bytes) if is_member else [_plain(source, offset, max_record_bytes)]
+            if members and source.read(offset, len(GZIP_MAGIC)) == GZIP_MAGIC:
+                found = _member(source, offset, max_record_bytes)
+            else:
+                found = [_plain(source, offset, max_record_bytes)]
         except _Damage as damage:
             gap = gap or Gap(offset, 0, str(damage))
             offset = source.next_start(offset + 1)

@@ -34,7 +34,9 @@ def lower_ascii(text: str | None) -> str:
 
 
 def prose(dice: random.Random, count: int) -> list[str]:
-    return ["".join(dice.choices(SYLLABLES, k=dice.randint(1, 3))) + dice.choice([""] * 9 + ["."]) for _ in range(count)]
+    return [
+        "".join(dice.choices(SYLLABLES, k=dice.randint(1, 3))) + dice.choice([""] * 9 + ["."]) for _ in range(count)
+    ]
 
 
 def documents(spark: SparkSession, rows: list[tuple], schema: str = "doc_id bigint, text string") -> DataFrame:

@@ -16,7 +16,9 @@ def test_likeness_is_an_unbiased_estimate_for_sparse_and_full_bins(spark, bits):
     for shingles, shared in ((4, 2), (30, 24), (1_000, 750)):
         for _ in range(80):
             words = [f"w{dice.getrandbits(40)}" for _ in range(2 * shingles - shared + 4)]
-            rows.append((shared / (2 * shingles - shared), " ".join(words[: shingles + 4]), " ".join(words[-shingles - 4 :])))
+            rows.append(
+                (shared / (2 * shingles - shared), " ".join(words[: shingles + 4]), " ".join(words[-shingles - 4 :]))
+            )
     pairs = small_table(spark, rows, "jaccard double, left string, right string")
     found = np.array(pairs.select("jaccard", scheme.likeness(*map(scheme.fingerprint, ("left", "right")))).collect())
     for jaccard in np.unique(found[:, 0]):
@@ -34,7 +36,9 @@ def test_unrelated_short_texts_are_not_alike(spark):
 
 def test_odd_rows_without_python_or_shuffle(spark):
     long = " ".join(map(str, range(300_000)))
-    texts = [None, "", " \n", "One two", "one\t TWO", "two one", long, long + " x" * 5 + " ".join(map(hex, range(99_999)))]
+    texts = [
+        None, "", " \n", "One two", "one\t TWO", "two one", long, long + " x" * 5 + " ".join(map(hex, range(99_999)))
+    ]
     result = fingerprint_documents(documents(spark, [(None, text) for text in texts]))
     found = [row[0] for row in result.select(to_hex("fingerprint")).collect()]
     assert [found.index(each) for each in found] == [0, 0, 0, 3, 3, 5, 6, 7] and set(map(len, found)) == {128}

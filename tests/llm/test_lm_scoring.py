@@ -39,19 +39,27 @@ def test_feature_counts_give_the_gradient(maxent):
 
 def test_counts_on_odd_rows_whatever_is_broadcast_or_partitioned(spark):
     dice = random.Random(0)
-    known = [(n, " ".join(prose(dice, 30))) for n in range(60)] + [(None, None), (7, ""), (7, ""), (8, "Äb ÄB " + "x" * 99)]
+    known = [(n, " ".join(prose(dice, 30))) for n in range(60)] + [
+        (None, None), (7, ""), (7, ""), (8, "Äb ÄB " + "x" * 99)
+    ]
     rows = known + [(100, "never seen Ba " + "x" * 99), (101, " ".join(prose(dice, 200_000)))]
     counts = Counter(token for _, text in known for token in [*words_of(lower_ascii(text)), None])
     scores = []
     for broadcast, partitions in ((20, 1), (10_000, 3)):
         training = Training(predicted_words=10, broadcast_words=broadcast, steps=2)
         model = train_language_model(documents(spark, known).coalesce(partitions), training)
-        found = sorted(score_texts(documents(spark, rows), model).collect(), key=lambda row: (row.doc_id or -1, row.n_tokens))
+        found = sorted(
+            score_texts(documents(spark, rows), model).collect(), key=lambda row: (row.doc_id or -1, row.n_tokens)
+        )
         assert model.tokens == counts.total()
-        for row, (_, text) in zip(found, sorted(rows, key=lambda row: (row[0] or -1, len(words_of(row[1])))), strict=True):
+        for row, (_, text) in zip(
+            found, sorted(rows, key=lambda row: (row[0] or -1, len(words_of(row[1])))), strict=True
+        ):
             seen = [counts[token] for token in [*words_of(lower_ascii(text)), None]]
             base = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in seen)
-            assert (row.n_tokens, row.n_known, row.base_score) == (len(seen), np.count_nonzero(seen), pytest.approx(base))
+            assert (row.n_tokens, row.n_known, row.base_score) == (
+                len(seen), np.count_nonzero(seen), pytest.approx(base)
+            )
         scores.append([row.score for row in found])
     assert scores[0] == pytest.approx(scores[1], rel=1e-5)
 

@@ -26,8 +26,12 @@ def check_draws(rows: list, target: float) -> None:
 
 def test_odd_rows_caps_and_reruns(spark):
     dice = random.Random(0)
-    rows = [(1, "same two", "hot")] * 1_000 + [(None, "a\tb\x0bc\xa0d e", None)] * 25 + [(2, None, None), (3, " ", "blank")]
-    rows += [(n, "w " * size, "wide") for n, size in enumerate(dice.sample(range(1, 100), 99))] + [(4, "w " * 50, "wide")]
+    rows = [(1, "same two", "hot")] * 1_000 + [(None, "a\tb\x0bc\xa0d e", None)] * 25 + [
+        (2, None, None), (3, " ", "blank")
+    ]
+    rows += [
+        (n, "w " * size, "wide") for n, size in enumerate(dice.sample(range(1, 100), 99))
+    ] + [(4, "w " * 50, "wide")]
     rows += [(5, "w " * 100_000, "unlisted")]
     weights = [("hot", 1), ("wide", 1), ("wide", 2), (None, 6), ("blank", 9), ("absent", 9), ("unlisted", None)]
     docs, weights = documents(spark, rows, SCHEMA), small_table(spark, weights, "source string, weight int")

@@ -79,7 +79,7 @@ def test_masking_and_odd_rows(spark, tagger):
         "mail ada [at] example [dot] org from 192.0.2.7.": "mail [email] from [ip].",
         "set password=0f3a9c77be41d2 now": "set password=[secret] now",
         "to 4111111111111111@example.org!": "to [email]!",
-        "LOOK AT THIS!! Version 2.0 came on 2024-05-17 at 10:30.": "LOOK AT THIS!! Version 2.0 came on 2024-05-17 at 10:30.",
+        "LOOK AT THIS!! Version 2.0, 2024-05-17 at 10:30.": "LOOK AT THIS!! Version 2.0, 2024-05-17 at 10:30.",
         "x" * 400_000 + " " + "1" * 9_000 + ".1.1.1 a@b.c": "x" * 400_000 + " " + "1" * 9_000 + ".1.1.1 [email]",
         "word " * 300_000 + "202-555-0199": "word " * 300_000 + "[phone]",
     }
