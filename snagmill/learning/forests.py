@@ -23,9 +23,6 @@ import pyarrow.compute as pc
 from snagmill.operators.arrays import SparseRows, ranges, to_lists, to_matrix, to_numpy
 from snagmill.operators.blocks import Blocks
 
-FIXED_THRESHOLDS = (0.0, 0.2)
-RANDOM_THRESHOLDS_BELOW = 0.25
-
 _CELLS_PER_PART = 1 << 20
 
 
@@ -77,19 +74,24 @@ class Forest:
     """Trees as levels of splits. Nodes 0 to trees - 1 are the roots; each split adds the next node."""
 
     settings: ForestSettings
-    width: int
+    mean_weights: np.ndarray
     seed: int
     levels: list[Level] = field(default_factory=list)
 
     def next_candidates(self) -> tuple[np.ndarray, np.ndarray]:
-        """The terms and thresholds that each tree may split on at the next level."""
-        settings, random = self.settings, np.random.default_rng([self.seed, len(self.levels)])
-        count = self.width if settings.all_terms else math.isqrt(self.width)
-        offsets = random.integers(self.width, size=(settings.trees, 1))
-        terms = random.permutation(self.width)[(offsets + np.arange(count)) % self.width]
+        """The terms and thresholds that each tree may split on at the next level.
+
+        A term's thresholds are 0 and its mean weight in the rows that have it, or a random one in between.
+        """
+        settings, width = self.settings, len(self.mean_weights)
+        random = np.random.default_rng([self.seed, len(self.levels)])
+        count = width if settings.all_terms else math.isqrt(width)
+        offsets = random.integers(width, size=(settings.trees, 1))
+        terms = random.permutation(width)[(offsets + np.arange(count)) % width]
         if settings.random_thresholds:
-            return terms, RANDOM_THRESHOLDS_BELOW * random.random(terms.shape, np.float32)
-        return terms.repeat(len(FIXED_THRESHOLDS), axis=1), np.tile(np.float32(FIXED_THRESHOLDS), terms.shape)
+            return terms, self.mean_weights[terms] * random.random(terms.shape, np.float32)
+        terms = terms.repeat(2, axis=1)
+        return terms, self.mean_weights[terms] * np.tile(np.float32([0, 1]), count)
 
     def add_level(self, trees: np.ndarray, parents: np.ndarray, choices: np.ndarray) -> None:
         """Split each parent by the chosen one of its tree's candidates."""
@@ -182,8 +184,13 @@ def grow(
         indicator = np.eye(classes)[to_numpy(block["label"])]
         return {(_scope(block), name): _row_weights(block, settings) @ indicator for name, settings in models.items()}
 
+    def term_totals(block: pa.Table) -> dict[str, np.ndarray]:
+        vectors, width = SparseRows.of(block), max(1, widths[_scope(block)])
+        return {_scope(block): np.array([np.bincount(vectors.indices, each, width) for each in (vectors.values, None)])}
+
+    means = {scope: np.float32(total / uses.clip(1)) for scope, (total, uses) in examples.sum(term_totals).items()}
     growths = {
-        (scope, name): _Growth(Forest(models[name], max(1, widths[scope]), seed), counts)
+        (scope, name): _Growth(Forest(models[name], means[scope], seed), counts)
         for (scope, name), counts in sorted(examples.sum(root_counts).items())
     }
     while frontiers := {key: frontier for key, growth in growths.items() if (frontier := growth.frontier())}:

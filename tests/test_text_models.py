@@ -90,7 +90,7 @@ def noisy_examples(spark):
 
 def test_tree_equals_a_direct_greedy_tree(noisy_examples):
     blocks, vectors, dense, labels = noisy_examples
-    questions = [dense[:, term] > threshold for term in range(12) for threshold in forests.FIXED_THRESHOLDS]
+    questions = [weights > threshold for weights in dense.T for threshold in (0, weights[weights > 0].mean())]
     expected = np.zeros((600, 3))
 
     def entropy(members):
@@ -112,6 +112,15 @@ def test_tree_equals_a_direct_greedy_tree(noisy_examples):
     assert tree.scores(vectors) == pytest.approx(expected, abs=1e-6)
 
 
+def test_a_tree_tells_apart_classes_that_hold_a_thousandth_of_the_rows(spark):
+    rows = spark.range(6_000).selectExpr("'all' AS scope", "id AS draw", "int(least(id div 3, 2)) AS label")
+    terms = rows.selectExpr("*", "array(array(0, 1), array(0), array(1))[label] AS indices")
+    table = terms.selectExpr("*", "transform(indices, term -> 0.5D) AS weights")
+    (tree,) = forests.grow(Blocks.of(table, "draw"), {"tree": FORESTS["decision_tree"]}, {"all": 2}, 3, 1).values()
+    first = table.where("draw < 9").toArrow()
+    assert tree.scores(SparseRows.of(first)).argmax(axis=1).tolist() == first["label"].to_pylist()
+
+
 def test_svm_comes_close_to_the_optimum_of_its_objective(noisy_examples):
     blocks, _, dense, labels = noisy_examples
     signs, design = 2 * np.eye(3)[labels] - 1, np.column_stack([dense, np.ones(600)])
