@@ -4,7 +4,8 @@ Spark's overwrite mode deletes the old files before it writes the new ones, so a
 loses both. Here each write goes to a folder of its own, ``NAME/GENERATION-PART-ATTEMPT``, and counts
 only once a ``_COMMITTED`` marker is in it. An output is the committed parts of its newest
 generation: replacing starts a generation, appending adds a part, and a part that was written twice
-(a replayed micro-batch) is read once. Jobs that write the same output must take turns.
+(a replayed micro-batch) is read once. A part ``batch16to31`` is read in place of the micro-batches
+that it spans. Jobs that write the same output must take turns.
 
 Only folders that this run wrote are ever removed. `Store.superseded` lists what earlier runs left,
 for the storage's own clean-up rules.
@@ -13,8 +14,9 @@ for the storage's own clean-up rules.
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
@@ -36,6 +38,16 @@ class _Commit(NamedTuple):
     part: str
     path: str
 
+    @property
+    def batches(self) -> range:
+        """The micro-batches whose rows this part holds."""
+        named = re.fullmatch(r"batch(\d+)(?:to(\d+))?", self.part)
+        return range(int(named[1]), int(named[2] or named[1]) + 1) if named else range(0)
+
+    def lies_in(self, span: range) -> bool:
+        own = self.batches
+        return bool(own) and own[0] in span and own[-1] in span
+
 
 def as_json(document: Any) -> str:
     """Readable JSON text; times and other non-JSON values are written as strings."""
@@ -52,9 +64,7 @@ class Store:
 
     def paths(self, name: str, without: str | None = None) -> list[str]:
         """The folders that make up an output now, leaving out the part ``without``."""
-        commits = self._commits(name)
-        current = {each.part: each.path for each in commits if each.generation == commits[-1].generation}
-        return [path for part, path in current.items() if part != without]
+        return [each.path for each in self._current(name) if each.part != without]
 
     def path(self, name: str) -> str:
         """The folder of an output that is always replaced as a whole."""
@@ -96,6 +106,13 @@ class Store:
         """Add rows to a Parquet table and return them as stored. A named part counts only once."""
         return self._write_parquet(name, rows, part or uuid.uuid4().hex)
 
+    def merge_batches(self, name: str, span: range, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the parts of some finished micro-batches by one, with the rows as ``arrange`` gives them."""
+        paths = [each.path for each in self._current(name) if each.lies_in(span)]
+        if len(paths) > 1:
+            self.append(name, arrange(self.spark.read.parquet(*paths)), f"batch{span[0]}to{span[-1]}")
+            self.drop_superseded(name)
+
     def find(self, name: str, without: str | None = None) -> DataFrame | None:
         """A Parquet table, or None if nothing of it is committed."""
         paths = self.paths(name, without)
@@ -135,6 +152,12 @@ class Store:
             rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def _current(self, name: str) -> list[_Commit]:
+        commits = self._commits(name)
+        parts = {each.part: each for each in commits if each.generation == commits[-1].generation}.values()
+        merged = [each.batches for each in parts if len(each.batches) > 1]
+        return [each for each in parts if not any(each.lies_in(span) and each.batches != span for span in merged)]
+
     def _commits(self, name: str) -> list[_Commit]:
         commits = []
         for marker in self.files.glob(f"{self.root}/{name}", f"[0-9]*-*-*/{MARKER}"):

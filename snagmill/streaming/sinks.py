@@ -3,21 +3,25 @@
 A micro-batch adds one named part to each table and reads tables as they were before it. If it is
 replayed after a stop, it sees the same state, writes the same parts, and they count once. That also
 holds if a refresh or purge has meanwhile folded its parts into a rewritten table.
+
+Finished parts are merged in tiers: 8 batches into one part, 8 of those into one, and so on. After n
+batches a table has about 7 log8(n) folders at most, and a row has been rewritten log8(n) times.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snagmill.operators.joins import first_per_key, lookup
-from snagmill.runtime import scratch_scope
+from snagmill.runtime import concurrently, scratch_scope
 from snagmill.sources.store import Store
 
-COMPACT_AFTER_PARTS = 32
+PARTS_PER_MERGE = 8
 
 _VERSION = "_batch"
 
@@ -36,10 +40,11 @@ class Pace:
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """One micro-batch's view of the store."""
+    """One micro-batch's view of the store. It notes the tables that it writes, with the key of upserted ones."""
 
     store: Store
     number: int
+    tables: dict[str, Sequence[str]] = field(default_factory=dict)
 
     @property
     def part(self) -> str:
@@ -50,6 +55,7 @@ class MicroBatch:
         return self.store.find(name, without=self.part)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
+        self.tables.setdefault(name, ())
         return self.store.append(name, rows, self.part)
 
     def has_written(self, name: str) -> bool:
@@ -72,21 +78,23 @@ class MicroBatch:
         return lookup(rows, seen.where(F.col(key).between(low, high)), [key], "left_anti")
 
     def state(self, name: str, key: Sequence[str], touched: DataFrame) -> DataFrame | None:
-        """The rows of an upserted table, before this batch, that agree with a row of ``touched``."""
+        """The rows of an upserted table, before this batch, that agree with a row of ``touched``.
+
+        If the key holds a time, files that end before the earliest touched one are skipped by their statistics.
+        """
         versions = self.earlier(name)
         if versions is None:
             return None
         before = versions.where(F.col(_VERSION) < self.number)
+        for column, kind in touched.dtypes:
+            if kind in ("date", "timestamp"):
+                before = before.where(F.col(column) >= touched.select(F.min(column)).toArrow()[0][0].as_py())
         return _latest(before.join(touched, touched.columns, "left_semi"), key).drop(_VERSION)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store new values for some keys. Only they are written; now and then the table is compacted."""
-        compact = len(self.store.paths(name)) > COMPACT_AFTER_PARTS
-        if compact:
-            self.store.write(name, _latest(self.earlier(name), key))
+        """Store new values for some keys. Only they are written."""
+        self.tables[name] = key
         self.append(name, rows.withColumn(_VERSION, F.lit(self.number).cast("bigint")))
-        if compact:
-            self.store.drop_superseded(name)
 
     def accumulate(self, name: str, delta: DataFrame, key: Sequence[str], totals: Sequence[str]) -> None:
         """Add partial totals to an upserted table; ``totals`` are the SQL aggregates that merge them."""
@@ -94,6 +102,21 @@ class MicroBatch:
         both = delta if stored is None else stored.unionByName(delta, allowMissingColumns=True)
         self.upsert(name, both.groupBy(*key).agg(*map(F.expr, totals)), key)
 
+    def merge_earlier(self) -> None:
+        """Merge the tier that ends just before this batch, if one does. Its own part stays apart for a replay."""
+        length = 1
+        while self.number and self.number % (length * PARTS_PER_MERGE) == 0:
+            length *= PARTS_PER_MERGE
+        if length > 1:
+            merge = partial(self.store.merge_batches, span=range(self.number - length, self.number))
+            merges = [partial(merge, name, arrange=partial(_merged, key)) for name, key in self.tables.items()]
+            concurrently(self.store.spark, *merges)
+
+
+def _merged(key: Sequence[str], rows: DataFrame) -> DataFrame:
+    """An upserted table keeps its newest rows; an appended one only gets files of a good size."""
+    return _latest(rows, key) if key else rows.hint("rebalance")
+
 
 def _latest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     return first_per_key(versions, key, [f"{_VERSION} DESC"])
@@ -121,7 +144,9 @@ def run_stream(
 
     def handle_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope(store.spark):
-            handle(rows, MicroBatch(store, number))
+            batch = MicroBatch(store, number)
+            handle(rows, batch)
+            batch.merge_earlier()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
