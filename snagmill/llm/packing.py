@@ -7,7 +7,6 @@ pieces share a sequence, and `assemble_sequences` joins their token ids.
 from __future__ import annotations
 
 import math
-import os
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from pathlib import Path
@@ -16,42 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from snagmill.llm.texts import BATCH_BYTES, PerWorker, split_words, text_batches
-from snagmill.llm.word_cache import WordCache
+from snagmill.llm.texts import BATCH_BYTES, PerWorker, text_batches
+from snagmill.llm.token_ids import Encoder
 from snagmill.operators.arrays import offsets_of, owners, to_numpy
 from snagmill.runtime import materialize
 
-_IDS = pa.list_(pa.uint32())
-_BLANKS_PROBE = " One  word,\ttwo's\n\n3 4\x0b?!\x0c\r\ńfive "
-
-
-class _Encoder:
-    """Token ids for batches of texts. If the tokenizer drops blanks, it sees each distinct word only once."""
-
-    def __init__(self, definition: str):
-        # A task has one core, and each further thread would keep a cache of its own.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        whole, by_word = (self._encode(pa.array(each)) for each in ([_BLANKS_PROBE], _BLANKS_PROBE.split()))
-        self._cache = WordCache(self._encode, _IDS) if whole.values == by_word.values else None
-
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return pa.array([each.ids for each in encoded], _IDS)
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids end to end, and the offsets between the texts."""
-        if self._cache is None:
-            encoded = self._encode(texts)
-            return to_numpy(encoded.values), to_numpy(encoded.offsets)
-        words = split_words(texts)
-        encoded = self._cache(words.distinct).take(words.codes)
-        return to_numpy(encoded.values), to_numpy(encoded.offsets)[words.offsets]
-
 
 def cut_into_pieces(
     docs: DataFrame,
@@ -67,7 +36,7 @@ def cut_into_pieces(
     that one id. Only documents above ``capacity`` are cut, into full pieces and a rest. Every row
     counts as a document, also if it is repeated or has a null id. Other columns are ignored.
     """
-    encoder = PerWorker(docs.sparkSession, _Encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = PerWorker(docs.sparkSession, Encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
     names = [id_column, "piece", "start", "length", "ids"]
 
     def cut(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
