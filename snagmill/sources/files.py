@@ -37,6 +37,10 @@ class Files:
         found = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
         return [status.getPath().toString() for status in found]
 
+    def has_match(self, folder: str, pattern: str) -> bool:
+        """Whether `glob` would find anything, without fetching the names."""
+        return bool(self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")))
+
     def write_text(self, path: str, text: str) -> None:
         """Create a new small UTF-8 file."""
         stream = self._system.create(self._path(path), False)
