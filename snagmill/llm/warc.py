@@ -19,15 +19,15 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from snagmill.llm.texts import BATCH_BYTES
-from snagmill.llm.warc_records import BLANK_LINE, Gap, Record, encode_record, salvage
+from snagmill.llm.warc_records import BLANK_LINE, Gap, Record, encode_record, salvage, sound_extent
 from snagmill.operators.joins import first_per_key, lookup
-from snagmill.runtime import distil, materialize
+from snagmill.runtime import distil, materialize, task_count
 from snagmill.sources.files import Files, escape_glob
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
@@ -152,33 +152,81 @@ def _resolve(hadoop_path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
 
 
-def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 256 << 20) -> Archives:
+def read_archives(
+    spark: SparkSession, folder: str, max_record_bytes: int = 256 << 20, split_bytes: int = 1 << 30
+) -> Archives:
     """Read every ``.warc`` and ``.warc.gz`` file under ``folder``, keeping all that is sound.
 
     A record must have an intact gzip member (if compressed), a version line, the mandatory fields,
     its stated length and its stated digest. Where a check fails, the reader searches for the next
     member or version line that passes them all, and logs the bytes in between as a gap. A record that
     unpacks to more than ``max_record_bytes`` is logged too, not read. Empty files and folders give
-    no rows. Files are read side by side, each by one task.
+    no rows.
+
+    Files are read side by side. One of more than twice ``split_bytes`` is shared among tasks, at the
+    price of a pass that finds where to cut it. Records and gaps are the same either way.
     """
     schema = StructType.fromDDL(ENTRY_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch["path"].to_pylist()):
-            system, path = _resolve(file)
-            with system.open_input_file(path) as source:
-                rows, held = [], 0
-                for entry in salvage(source, source.size(), max_record_bytes):
-                    rows.append(_entry_row(file, entry))
-                    held += entry.length + len(rows[-1].get("payload", b""))
-                    if held >= BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                        rows, held = [], 0
-                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        for part, source in _opened(batches):
+            rows, held = [], 0
+            for entry in salvage(source, part["size"], max_record_bytes, range(part["start"], part["stop"])):
+                rows.append(_entry_row(part["path"], entry))
+                held += entry.length + len(rows[-1].get("payload", b""))
+                if held >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                    rows, held = [], 0
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    return Archives(reader.load(escape_glob(folder)).select("path").mapInArrow(read, schema))
+    files = reader.load(escape_glob(folder)).selectExpr("path", "length AS size", "0L AS start", "length AS stop")
+    is_large = F.col("size") > 2 * split_bytes
+    parts, large = files.where(~is_large), files.where(is_large)
+    if splits := large.selectExpr(f"sum(ceil(size / {split_bytes}))").first()[0]:
+        parts = parts.unionByName(_cut_at_records(large, split_bytes, max_record_bytes, task_count(spark, splits, 1)))
+    return Archives(parts.mapInArrow(read, schema))
+
+
+def _cut_at_records(files: DataFrame, split_bytes: int, max_record_bytes: int, tasks: int) -> DataFrame:
+    """Cut files into parts (path, size, start, stop), each of which starts where a sound record ends.
+
+    Every split is first surveyed from its own first byte. That misleads if the byte lies in a record whose
+    payload is itself an archive, so a split whose first find overlaps an earlier one is surveyed again behind it.
+    """
+    schema = "path string, size bigint, split bigint, start bigint, first bigint, end bigint"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, source in _opened(batches):
+            span = range(part["entry"], min(part["size"], part["split"] + split_bytes))
+            first, end = sound_extent(source, part["size"], max_record_bytes, span)
+            yield pa.RecordBatch.from_pylist([part | {"start": span.start, "first": first, "end": end}], arrow_schema)
+
+    in_order = Window.partitionBy("path").orderBy("split")
+    taken = F.coalesce(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    is_sure = F.expr("start <= entry AND nvl(first >= entry, true)")
+    splits = files.selectExpr("path", "size", f"explode(sequence(0L, size - 1, {split_bytes}L)) AS split")
+    surveyed = splits.withColumn("entry", F.col("split")).repartition(tasks).mapInArrow(survey, schema)
+    while True:
+        placed = materialize(surveyed.withColumn("taken", taken).withColumn("entry", F.greatest("split", "taken")))
+        if (doubtful := placed.where(~is_sure)).isEmpty():
+            break
+        again = doubtful.repartition(tasks).mapInArrow(survey, schema)
+        surveyed = placed.where(is_sure).select(again.columns).union(again)
+
+    starts = placed.where("end IS NOT NULL OR split = 0").selectExpr("path", "size", "split", "taken AS start")
+    stop = F.coalesce(F.lead("start").over(in_order), F.col("size"))
+    return starts.withColumn("stop", stop).drop("split").repartition(tasks)
+
+
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, Any], pa.NativeFile]]:
+    """Each row with the file of its ``path``, which stays open until the next row is taken."""
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        system, path = _resolve(part["path"])
+        with system.open_input_file(path) as source:
+            yield part, source
 
 
 def _entry_row(file: str, entry: Record | Gap) -> dict[str, Any]:

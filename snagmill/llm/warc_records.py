@@ -57,29 +57,49 @@ def encode_record(fields: Mapping[str, str], block: bytes, compression: int | No
     return record if compression is None else zlib.compress(record, compression, _GZIP_WINDOW)
 
 
-def salvage(file: BinaryIO, size: int, max_record_bytes: int, members: bool = True) -> Iterator[Record | Gap]:
+def salvage(file: BinaryIO, size: int, max_record_bytes: int, span: range | None = None) -> Iterator[Record | Gap]:
     """The sound records of a file and the gaps between them, in order; together they cover every byte.
 
     After a failed check, the search goes on from the next byte for a gzip header or a version line
     at which all checks pass. A wrong length can therefore never swallow the records behind it.
+    With ``span``, reading begins at its first byte and takes only what starts within it.
     """
-    source, offset, gap = _Source(file, size), 0, None
-    while offset < size:
+    for found in _walk(_Source(file, size), range(size) if span is None else span, max_record_bytes):
+        yield from _entries(found)
+
+
+def sound_extent(file: BinaryIO, size: int, max_record_bytes: int, span: range) -> tuple[int | None, int | None]:
+    """Where the first record or intact member that `salvage` finds in ``span`` starts, and where the last one ends."""
+    first = end = None
+    for found in _walk(_Source(file, size), span, max_record_bytes):
+        if not isinstance(found, Gap):
+            first, end = found[0].offset if first is None else first, found[0].offset + found[0].length
+    return first, end
+
+
+def _walk(source: _Source, span: range, limit: int, members: bool = True) -> Iterator[list[Record | Gap] | Gap]:
+    """The contents of each record or intact member as a list, and the bytes between them as gaps."""
+    offset, gap = span.start, None
+    while offset < span.stop:
         try:
             if members and source.read(offset, len(GZIP_MAGIC)) == GZIP_MAGIC:
-                found = _member(source, offset, max_record_bytes)
+                found = _member(source, offset, limit)
             else:
-                found = [_plain(source, offset, max_record_bytes)]
+                found = [_plain(source, offset, limit)]
         except _Damage as damage:
             gap = gap or Gap(offset, 0, str(damage))
-            offset = source.next_start(offset + 1)
+            offset = source.next_start(offset + 1, span.stop)
             continue
         if gap:
             yield gap._replace(length=offset - gap.offset)
-        yield from found
+        yield found
         offset, gap = offset + found[0].length, None
     if gap:
-        yield gap._replace(length=size - gap.offset)
+        yield gap._replace(length=span.stop - gap.offset)
+
+
+def _entries(found: list[Record | Gap] | Gap) -> list[Record | Gap]:
+    return [found] if isinstance(found, Gap) else found
 
 
 class _Source:
@@ -95,12 +115,12 @@ class _Source:
             self._start, self._buffer = offset, self._file.read(max(length, _BUFFER_BYTES))
         return self._buffer[offset - self._start : end - self._start]
 
-    def next_start(self, offset: int) -> int:
-        """Where the next gzip header or version line begins, or the size of the file."""
-        for start in range(offset, self.size, _STEP_BYTES):
+    def next_start(self, offset: int, stop: int) -> int:
+        """Where the next gzip header or version line begins, or ``stop`` if that comes first."""
+        for start in range(offset, stop, _STEP_BYTES):
             if match := _RECORD_START.search(self.read(start, _STEP_BYTES + _LONGEST_START)):
-                return start + match.start()
-        return self.size
+                return min(stop, start + match.start())
+        return stop
 
 
 def _member(source: _Source, offset: int, limit: int) -> list[Record | Gap]:
@@ -117,8 +137,8 @@ def _member(source: _Source, offset: int, limit: int) -> list[Record | Gap]:
         end += len(step) - len(inflater.unused_data)
     if content.tell() == 0:
         raise _Damage("no_version_line")
-    inside = salvage(content, content.tell(), limit, members=False)
-    return [each._replace(offset=offset, length=end - offset) for each in inside]
+    inside = _walk(_Source(content, content.tell()), range(content.tell()), limit, members=False)
+    return [each._replace(offset=offset, length=end - offset) for found in inside for each in _entries(found)]
 
 
 def _plain(source: _Source, offset: int, limit: int) -> Record:

@@ -104,6 +104,28 @@ def test_the_quarantine_log_names_file_and_bytes(spark, tmp_path):
     ]
 
 
+def test_large_files_are_shared_among_tasks_with_the_same_result(spark, tmp_path):
+    expected = Counter()
+    for seed in range(3):
+        dice, parts = random.Random(seed), []
+        for number in range(14):
+            nested = b"".join(record(100 + inner, dice.choice([None, 6])) for inner in range(dice.randrange(9)))
+            data = record(number, dice.choice([None, 0, 6]), nested)
+            parts.append(dice.choice([data, data, data, data[:-9], gzip.compress(b"no record"), dice.randbytes(3_500)]))
+        data = b"".join(parts) + bytes(4_000 * seed)
+        (tmp_path / f"{seed}.warc").write_bytes(data)
+        for entry in salvage(io.BytesIO(data), len(data), 1 << 22):
+            name = entry.reason if isinstance(entry, Gap) else entry.fields["warc-record-id"]
+            expected[f"file:{tmp_path}/{seed}.warc", entry.offset, entry.length, name] += 1
+    (tmp_path / "junk.warc").write_bytes(bytes(7_000))
+    expected[f"file:{tmp_path}/junk.warc", 0, 7_000, "no_version_line"] += 1
+
+    entries = warc.read_archives(spark, str(tmp_path), split_bytes=3_000).entries
+    found = entries.selectExpr("file", "offset", "length", "nvl(damage, record_id)", "spark_partition_id()").collect()
+    assert Counter(row[:4] for row in found) == expected
+    assert len({row[4] for row in found if row.file.endswith("0.warc")}) > 1
+
+
 def test_no_pages(spark, tmp_path):
     assert warc.write_archives(documents(spark, [], PAGES), str(tmp_path / "none")).isEmpty()
     assert warc.read_archives(spark, str(tmp_path / "none")).entries.isEmpty()
