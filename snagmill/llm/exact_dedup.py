@@ -14,7 +14,7 @@ from snagmill.llm.documents import keep_rows, row_key
 from snagmill.llm.texts import BLANKS
 from snagmill.operators.joins import lookup
 from snagmill.runtime import distil, materialize, scratch_path
-from snagmill.sources.files import Files
+from snagmill.sources.files import Files, escape_glob
 
 _FOLDER_PREFIX = "buckets-"
 
@@ -29,8 +29,8 @@ class DigestIndex:
 
     The files are bucketed and sorted by digest, so a load is checked by a sort-merge anti-join that
     never shuffles the index. ``buckets`` (by default the session's shuffle partitions) is fixed by the
-    first load; aim for some ten million digests in each. Without a ``folder`` the index lasts for
-    this application only. Loads must run one at a time.
+    first load; aim for some ten million digests in each, and move to a `compacted` copy once it has
+    outgrown them. Without a ``folder`` the index lasts for this application only. Loads must run one at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, buckets: int | None = None):
@@ -63,9 +63,25 @@ class DigestIndex:
         """`admit` the documents and return the rows that are kept, with all their columns."""
         return keep_rows(docs, self._decide(docs, load, id_column, text_column).where("kept"), id_column, text_column)
 
+    def compacted(self, folder: str | None = None, buckets: int | None = None) -> DigestIndex:
+        """A copy in ``folder`` with one sorted file per bucket, where this index has one per bucket and load.
+
+        It may have more ``buckets`` and gives the same decisions. This index stays as it is, and
+        after a failure the call can be repeated.
+        """
+        copy = DigestIndex(self.spark, folder, buckets or self.buckets)
+        with self.table() as old, copy.table(dict(self.spark.table(old).dtypes)["keep_id"]) as new:
+            copy.against(new, self.spark.table(old), "left_anti").write.insertInto(new)
+        return copy
+
     @contextmanager
     def table(self, id_type: str = "bigint") -> Iterator[str]:
-        """The name of an external table on the index files, through which Spark knows their buckets."""
+        """The name of an external table on the index files, through which Spark knows their buckets.
+
+        Ids keep the type that the first load gave them; ``id_type`` is that of a new index.
+        """
+        if Files(self.spark, self.path).has_match(self.path, "*.parquet"):
+            id_type = dict(self.spark.read.parquet(escape_glob(self.path)).dtypes)["keep_id"]
         name = f"digest_index_{uuid.uuid4().hex}"
         self.spark.sql(
             f"""CREATE TABLE {name} (digest binary, keep_id {id_type}, load string) USING parquet

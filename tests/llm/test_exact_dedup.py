@@ -1,6 +1,7 @@
 import hashlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from snagmill.llm import queries
@@ -45,5 +46,22 @@ def test_later_loads_meet_the_stored_index_without_shuffling_it(spark, tmp_path)
         DigestIndex(spark, folder, buckets=4)
 
 
+def test_a_compacted_index_has_a_sorted_file_per_bucket_and_decides_alike(spark, tmp_path):
+    index, schema = DigestIndex(spark, str(tmp_path / "old"), buckets=2), "doc_id string, text string"
+    for load in range(2):
+        rows = [(f"{load}-{n}", f"text {20 * load + n}") for n in range(30)]
+        index.admit(documents(spark, rows, schema), f"load {load}")
+    before = set((tmp_path / "old").rglob("*.parquet"))
+    for _ in range(2):
+        copy = index.compacted(str(tmp_path / "new"), buckets=3)
+    stored = [pq.read_table(file)["digest"].to_pylist() for file in (tmp_path / "new").rglob("*.parquet")]
+    assert len(stored) == 3 and sum(map(len, stored)) == 50 and all(each == sorted(each) for each in stored)
+    assert len(before) == 4 and set((tmp_path / "old").rglob("*.parquet")) == before
+    later = documents(spark, [("a", "text 25"), ("b", "text 49"), ("c", "text 50")], schema)
+    assert bag(copy.admit(later, "load 2"), *DECISION) == Counter(
+        [("a", "0-25", 1, False), ("b", "1-29", 1, False), ("c", "c", 1, True)]
+    )
+
+
 def test_the_report_agrees_with_sql(spark, small):
     assert_same_rows(queries.exact_duplicates(spark, small), run_sql(queries.EXACT_DUPLICATES_SQL, small))
