@@ -13,7 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snagmill.llm.texts import BATCH_BYTES, PerWorker, text_batches
@@ -21,6 +21,8 @@ from snagmill.llm.token_ids import Encoder
 from snagmill.operators.arrays import offsets_of, owners, to_numpy
 from snagmill.runtime import materialize
 
+_RUN_BITS = 16
+
 
 def cut_into_pieces(
     docs: DataFrame,
@@ -71,7 +73,7 @@ def place_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000) -
     A hash of each row deals the pieces into shards of about ``shard_pieces``, which are packed side by
     side. Every shard sees the corpus's mix of lengths, so sharding costs about half a sequence each.
     Pieces of equal length are taken in the order of that hash, which makes reruns agree. Repeated
-    rows are placed separately, and no rows give no rows.
+    rows are dealt out like different ones, however many there are, and no rows give no rows.
     """
     row = F.struct("*").alias("row")
     bare = pieces.drop("sequence_id", "offset")
@@ -87,11 +89,21 @@ def place_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000) -
         numbered = sequences * shards + shard["shard"][0].as_py()
         return pa.table({"serial": shard["serial"], "sequence_id": numbered, "offset": offsets})
 
-    dealt = stored.selectExpr("serial", "ticket", "row.length", f"pmod(ticket, {shards}) AS shard")
+    drawn = _with_own_tickets(stored.select("serial", "ticket", "row.length"))
+    dealt = drawn.withColumn("shard", F.pmod("ticket", F.lit(shards)))
     places = dealt.groupBy("shard").applyInArrow(pack, "serial bigint, sequence_id bigint, offset bigint")
     return stored.join(places, "serial").select("row.*", "sequence_id", "offset")
 
 
+def _with_own_tickets(rows: DataFrame) -> DataFrame:
+    """Rehash each ticket with the row's number among its repeats, which are counted in short runs of serials."""
+    runs, run = rows.withColumn("run", F.shiftright("serial", _RUN_BITS)), ["ticket", "run"]
+    before = F.sum("count").over(Window.partitionBy("ticket").orderBy("run")) - F.col("count")
+    starts = runs.groupBy(*run).count().withColumn("before", before)
+    number = F.col("before") + F.row_number().over(Window.partitionBy(*run).orderBy("serial"))
+    return runs.join(starts.hint("merge"), run).select("serial", "length", F.xxhash64("ticket", number).alias("ticket"))
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """Per ``sequence_id``: its ``length``, its ``ids`` and the ``boundaries`` at which its pieces start."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")

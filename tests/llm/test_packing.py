@@ -98,6 +98,17 @@ def test_plain_words_skip_the_splitter_only_where_that_changes_nothing(added, sp
     ]
 
 
+def test_a_row_repeated_many_times_is_spread_over_all_shards(spark):
+    def plan(partitions):
+        pieces = spark.range(0, 2_000, numPartitions=partitions).selectExpr("7 AS doc_id", "5L AS length")
+        return bag(packing.place_pieces(pieces, 10, shard_pieces=200), "sequence_id", "offset")
+
+    placed = plan(1)
+    shards = Counter(sequence % 10 for sequence, _ in placed)
+    assert len(placed) == 2_000 and len(shards) == 10 and max(shards.values()) < 260
+    assert placed == plan(7)
+
+
 def test_no_rows(spark):
     assert queries.packing_plan(documents(spark, [])).isEmpty()
 
