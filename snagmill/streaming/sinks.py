@@ -77,15 +77,16 @@ class MicroBatch:
         low, high = rows.agg(F.min(key), F.max(key)).first()
         return lookup(rows, seen.where(F.col(key).between(low, high)), [key], "left_anti")
 
-    def state(self, name: str, key: Sequence[str], touched: DataFrame) -> DataFrame | None:
+    def state(self, name: str, key: Sequence[str], touched: DataFrame, recent: str = "true") -> DataFrame | None:
         """The rows of an upserted table, before this batch, that agree with a row of ``touched``.
 
         If the key holds a time, files that end before the earliest touched one are skipped by their statistics.
+        So are those without a ``recent`` row; that SQL condition must also hold for every later version of the row.
         """
         versions = self.earlier(name)
         if versions is None:
             return None
-        before = versions.where(F.col(_VERSION) < self.number)
+        before = versions.where(F.col(_VERSION) < self.number).where(recent)
         for column, kind in touched.dtypes:
             if kind in ("date", "timestamp"):
                 before = before.where(F.col(column) >= touched.select(F.min(column)).toArrow()[0][0].as_py())
