@@ -1,0 +1,170 @@
+"""Extremely randomised trees (Geurts, Ernst and Wehenkel 2006), each grown on all rows down to its leaf size.
+
+Such trees are about as large as their training data, so they are never gathered. The rows to be
+predicted travel with the training rows instead (after Gieseke and Igel 2018):
+
+1. Equal vectors collapse into one point with a count per class.
+2. The first splits, which all trees share, cut the points into *branches* that fit a task.
+3. Each task grows some trees on one branch and lets them vote on that branch's unseen points.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from snagmill.learning.forests import Level, TermIndex, route
+from snagmill.operators.arrays import SparseRows, sum_by, to_lists, to_matrix
+from snagmill.operators.joins import first_per_key, lookup, union_all
+from snagmill.runtime import materialize, task_count
+
+# A tree's vote is a whole number of these parts, so that sums don't depend on their order.
+VOTE_PARTS = 1 << 20
+
+_BRANCH = ["scope", "branch"]
+
+
+@dataclass(frozen=True)
+class ExtraTrees:
+    """``branch_points`` and ``trees_per_task`` bound a task's memory. Neither stops a tree or leaves out a row."""
+
+    trees: int
+    min_leaf: int
+    branch_points: int = 50_000
+    trees_per_task: int = 24
+
+    def votes(self, rows: DataFrame, classes: int, seed: int) -> DataFrame:
+        """The rows that are not ``training``, with their ``votes`` per class: null if their scope has no training row.
+
+        Rows are (scope, training, label, indices, weights, ...) and should be cheap to read again.
+        """
+        keyed = rows.withColumn("point", F.expr("unhex(md5(to_json(struct(indices, weights))))"))
+        counts = F.array(*[F.count_if(F.col("label") == label) for label in range(classes)]).alias("counts")
+        points = materialize(keyed.groupBy("scope", "training", "point", "indices", "weights").agg(counts))
+        placed, branches = self.branches(points)
+        trees, min_leaf, groves = self.trees, self.min_leaf, math.ceil(self.trees / self.trees_per_task)
+
+        def vote(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            *_, branch, number = (value.as_py() for value in key)
+            known, grove = [], None
+            for batch in batches:
+                unseen = batch.filter(pc.invert(batch["training"]))
+                if grove is None:
+                    known.append(batch.filter(batch["training"]))
+                if unseen.num_rows and known[0].num_rows:
+                    own_trees, own_seed = len(range(number, trees, groves)), [seed, abs(branch), number]
+                    grove = grove or _Grove(pa.Table.from_batches(known), own_trees, min_leaf, own_seed)
+                    found = to_lists(grove.votes(SparseRows.of(unseen)))
+                    yield unseen.select(["scope", "point"]).append_column("votes", found)
+
+        work = [*_BRANCH, "grove"]
+        dealt = placed.withColumn("grove", F.expr(f"explode(sequence(0, {groves - 1}))"))
+        tasks = task_count(rows.sparkSession, branches * groves, 1)
+        dealt = dealt.withColumn("task", F.expr(f"int((pmod(xxhash64(scope, branch), {tasks}) + grove) % {tasks})"))
+        ordered = dealt.repartitionById(tasks, "task").sortWithinPartitions("task", *work, F.desc("training"), "point")
+        cast = ordered.groupBy("task", *work).applyInArrow(vote, "scope string, point binary, votes array<bigint>")
+        totals = F.array(*[F.sum(F.col("votes")[label]) for label in range(classes)]).alias("votes")
+        summed = cast.groupBy("scope", "point").agg(totals)
+        return lookup(keyed.where("NOT training"), summed, ["scope", "point"]).drop("point")
+
+    def branches(self, points: DataFrame) -> tuple[DataFrame, int]:
+        """The points with a ``branch`` of at most ``branch_points`` training points, and the number of branches."""
+        settled, branches = [], points.select("scope").distinct().count()
+        moving = points.withColumn("branch", F.lit(0).cast("bigint"))
+        while True:
+            sizes = moving.where("training").groupBy(*_BRANCH).agg(F.count("*").alias("size"))
+            crowded = materialize(sizes.where(F.col("size") > self.branch_points))
+            questions = crowded if crowded.isEmpty() else self._evenest_questions(moving, crowded)
+            if not (cuts := questions.count()):
+                return union_all([*settled, moving]), branches
+            settled.append(lookup(moving, questions, _BRANCH, "left_anti"))
+            says_yes = "nvl(get(weights, int(array_position(indices, term)) - 1) > threshold, false)"
+            asked = lookup(moving, questions, _BRANCH, "inner")
+            moving = materialize(asked.selectExpr(*points.columns, f"xxhash64(branch, {says_yes}) AS branch"))
+            branches += cuts
+
+    def _evenest_questions(self, points: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Per crowded branch, the term and threshold (0, or the middle of its weights) that halve it best."""
+        members = lookup(points.where("training"), crowded, _BRANCH, "inner")
+        entries = members.selectExpr(*_BRANCH, "size", "inline(arrays_zip(indices, weights)) AS (term, weight)")
+        middles = entries.groupBy(*_BRANCH, "term").agg(F.expr("(min(weight) + max(weight)) / 2 AS middle"))
+        tried = lookup(entries, middles, [*_BRANCH, "term"]).selectExpr("*", "explode(array(0, middle)) AS threshold")
+        tallies = tried.where("weight > threshold").groupBy(*_BRANCH, "size", "term", "threshold").count()
+        allowed = tallies.where(f"least(count, size - count) >= {self.min_leaf}")
+        evenest = first_per_key(allowed, _BRANCH, ["abs(size - 2 * count)", "term", "threshold"])
+        return materialize(evenest.select(*_BRANCH, "term", "threshold"))
+
+
+class _Grove:
+    """Some trees on one branch. Nodes 0 to trees - 1 are the roots, and points that say yes move to a new node.
+
+    Each level offers a tree the next square root of the terms in a random order, with random thresholds,
+    and each of its nodes takes the best. A node is a leaf once it has turned down all terms in a row.
+    """
+
+    def __init__(self, points: pa.Table, trees: int, min_leaf: int, seed: list[int]):
+        vectors, random = SparseRows.of(points), np.random.default_rng(seed)
+        self._trees, self._min_leaf, self._levels = trees, min_leaf, []
+        self._index, self._counts = TermIndex(vectors), to_matrix(points["counts"]).astype(float)
+        self._nodes, self._size = np.arange(trees, dtype=np.int32).repeat(vectors.height), trees
+        self._totals = np.zeros((len(self._nodes), self._counts.shape[1]))
+        self._totals[:trees] = self._counts.sum(axis=0)
+
+        uses = np.bincount(vectors.indices)
+        present, means = np.flatnonzero(uses), np.bincount(vectors.indices, vectors.values) / uses.clip(1)
+        is_open = np.zeros(len(self._nodes), bool)
+        is_open[:trees] = self._can_split(np.arange(trees)) & (len(present) > 0)
+        while is_open.any():
+            changed = np.zeros_like(is_open)
+            order = random.permuted(np.tile(present, (trees, 1)), axis=1)
+            for terms in np.array_split(order, math.isqrt(len(present)), axis=1):
+                nodes = self._split(is_open, terms, means[terms] * random.random(terms.shape))
+                changed[nodes], is_open[nodes] = True, self._can_split(nodes)
+            is_open &= changed
+
+    def votes(self, vectors: SparseRows) -> np.ndarray:
+        """The class shares of each row's leaves in `VOTE_PARTS`, summed over the trees."""
+        leaves = self._totals[route(self._levels, self._trees, TermIndex(vectors))]
+        shares = np.rint(VOTE_PARTS * leaves / leaves.sum(axis=1, keepdims=True)).astype(np.int64)
+        return shares.reshape(self._trees, vectors.height, -1).sum(axis=0)
+
+    def _can_split(self, nodes: np.ndarray) -> np.ndarray:
+        sizes = self._totals[nodes].sum(axis=1)
+        return (sizes >= 2 * self._min_leaf) & (self._totals[nodes].max(axis=1) < sizes)
+
+    def _split(self, is_open: np.ndarray, terms: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+        """Split each open node by the one of its tree's questions that leaves it purest; returns both halves."""
+        rows, lengths = self._index.above(terms.ravel(), thresholds.ravel())
+        questions = np.arange(terms.size).repeat(lengths)
+        places = (np.arange(terms.size) // terms.shape[1] * self._index.height).repeat(lengths) + rows
+        asked = np.flatnonzero(is_open[self._nodes[places]])
+        rows, questions, places = rows[asked], questions[asked], places[asked]
+        cells, cell_of = np.unique(np.int64(self._nodes[places]) * terms.size + questions, return_inverse=True)
+        nodes, questions = np.divmod(cells, terms.size)
+
+        moved = sum_by(cell_of, self._counts[rows], len(cells))
+        halves = np.stack([moved, self._totals[nodes] - moved])
+        sizes = np.einsum("hnc->hn", halves)
+        allowed = np.flatnonzero(sizes.min(axis=0) >= self._min_leaf)
+        purity = (np.einsum("hnc,hnc->hn", halves, halves)[:, allowed] / sizes[:, allowed]).sum(axis=0)
+        ranked = allowed[np.lexsort((-purity, nodes[allowed]))]
+        best = ranked[np.diff(nodes[ranked], prepend=-1) > 0]
+
+        parents, children = nodes[best], self._size + np.arange(len(best))
+        if len(best):
+            self._totals[children], self._totals[parents] = halves[:, best]
+            nodes[best] = children
+            going = np.flatnonzero(nodes[cell_of] >= self._size)
+            self._nodes[places[going]] = nodes[cell_of[going]]
+            chosen, asks = np.unique(questions[best], return_inverse=True)
+            trees = chosen // terms.shape[1]
+            self._levels.append(Level(trees, terms.ravel()[chosen], thresholds.ravel()[chosen], parents, asks))
+            self._size += len(best)
+        return np.concatenate([parents, children])

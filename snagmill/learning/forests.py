@@ -1,9 +1,8 @@
 """Decision trees and forests on sparse vectors, grown a level at a time over all rows.
 
-Spark ML's trees store every row densely, which for report texts is about 150 times the data, and it
-has no extremely randomised trees. Here a split asks "is this term's weight above a threshold?". Rows
-that say no stay in their node and rows that say yes move to a new one, so both routing and counting
-touch only non-zero entries.
+Spark ML's trees store every row densely, which for report texts is about 150 times the data. Here a
+split asks "is this term's weight above a threshold?". Rows that say no stay in their node and rows
+that say yes move to a new one, so both routing and counting touch only non-zero entries.
 
 Each level is one Spark job for all forests together: tasks count classes per node and candidate
 split, a shuffle adds the counts up, and only the winning splits come back.
@@ -12,7 +11,7 @@ split, a shuffle adds the counts up, and only the winning splits come back.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -36,7 +35,6 @@ class ForestSettings:
     entropy: bool = False
     all_terms: bool = False
     bootstrap: bool = False
-    random_thresholds: bool = False
 
 
 class TermIndex:
@@ -69,6 +67,23 @@ class Level(NamedTuple):
     asks: np.ndarray
 
 
+def route(levels: Sequence[Level], trees: int, index: TermIndex) -> np.ndarray:
+    """The node of each row in each tree, flat and tree by tree."""
+    nodes, size = np.arange(trees, dtype=np.int32).repeat(index.height), trees
+    question_of = np.full(trees + sum(len(level.parents) for level in levels), -1, np.int32)
+    child_of = np.empty_like(question_of)
+    for level in levels:
+        question_of[level.parents], child_of[level.parents] = level.asks, size + np.arange(len(level.parents))
+        rows, lengths = index.above(level.terms, level.thresholds)
+        places = (np.int64(level.trees) * index.height).repeat(lengths) + rows
+        answered = np.arange(len(lengths), dtype=np.int32).repeat(lengths)
+        moving = places[question_of[nodes[places]] == answered]
+        nodes[moving] = child_of[nodes[moving]]
+        question_of[level.parents] = -1
+        size += len(level.parents)
+    return nodes
+
+
 @dataclass
 class Forest:
     """Trees as levels of splits. Nodes 0 to trees - 1 are the roots; each split adds the next node."""
@@ -81,15 +96,13 @@ class Forest:
     def next_candidates(self) -> tuple[np.ndarray, np.ndarray]:
         """The terms and thresholds that each tree may split on at the next level.
 
-        A term's thresholds are 0 and its mean weight in the rows that have it, or a random one in between.
+        A term's thresholds are 0 and its mean weight in the rows that have it.
         """
         settings, width = self.settings, len(self.mean_weights)
         random = np.random.default_rng([self.seed, len(self.levels)])
         count = width if settings.all_terms else math.isqrt(width)
         offsets = random.integers(width, size=(settings.trees, 1))
         terms = random.permutation(width)[(offsets + np.arange(count)) % width]
-        if settings.random_thresholds:
-            return terms, self.mean_weights[terms] * random.random(terms.shape, np.float32)
         terms = terms.repeat(2, axis=1)
         return terms, self.mean_weights[terms] * np.tile(np.float32([0, 1]), count)
 
@@ -102,21 +115,6 @@ class Forest:
             Level(np.int16(chosen[0]), np.int32(terms[chosen]), thresholds[chosen], np.int32(parents), np.int32(asks))
         )
 
-    def route(self, index: TermIndex) -> np.ndarray:
-        """The node of each row in each tree, flat and tree by tree."""
-        size = self.settings.trees
-        nodes = np.arange(size, dtype=np.int32).repeat(index.height)
-        for level in self.levels:
-            question_of, child_of = np.full(size, -1, np.int32), np.empty(size, np.int32)
-            question_of[level.parents], child_of[level.parents] = level.asks, size + np.arange(len(level.parents))
-            rows, lengths = index.above(level.terms, level.thresholds)
-            places = (np.int64(level.trees) * index.height).repeat(lengths) + rows
-            answered = np.arange(len(lengths), dtype=np.int32).repeat(lengths)
-            moving = places[question_of[nodes[places]] == answered]
-            nodes[moving] = child_of[nodes[moving]]
-            size += len(level.parents)
-        return nodes
-
 
 @dataclass(frozen=True)
 class FittedForest:
@@ -125,7 +123,7 @@ class FittedForest:
 
     def scores(self, vectors: SparseRows) -> np.ndarray:
         """The class shares of each row's leaves, summed over the trees."""
-        leaves = self.forest.route(TermIndex(vectors))
+        leaves = route(self.forest.levels, self.forest.settings.trees, TermIndex(vectors))
         return sum(self.shares[tree] for tree in leaves.reshape(-1, vectors.height))
 
 
@@ -257,7 +255,7 @@ def _count_cells(
     block: pa.Table, index: TermIndex, forest: Forest, frontier: _Frontier
 ) -> tuple[np.ndarray, np.ndarray]:
     """The occupied cells (frontier node, candidate, class) of rows that would move, and their counts."""
-    nodes = forest.route(index)
+    nodes = route(forest.levels, forest.settings.trees, index)
     slot_of = np.full(max(nodes.max(), frontier.nodes[-1]) + 1, -1)
     slot_of[frontier.nodes] = np.arange(len(frontier.nodes))
     terms, thresholds = forest.next_candidates()

@@ -88,7 +88,9 @@ def knn_holdout(spark: SparkSession, data: Data) -> DataFrame:
 def learned_classifier_holdout(spark: SparkSession, data: Data, max_training_rows: int | None = None) -> DataFrame:
     """Predictions for the same reports by a tree, two forests, a support-vector machine and a network."""
     experiment = Experiment.of(Inputs.of(spark, data).documents(*_LABELLED), {"test": HOLDOUT})
-    return experiment.predict(experiment.fit_learned(max_training_rows)).drop("scope")
+    learners = (experiment.fit_learned, experiment.predict_by_extra_trees)
+    fitted, voted = concurrently(spark, *[partial(learn, max_training_rows) for learn in learners])
+    return experiment.predict(fitted).unionByName(voted).drop("scope")
 
 
 def context_bayes_holdout(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

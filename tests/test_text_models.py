@@ -7,6 +7,7 @@ import pytest
 from snagmill.domain import CATEGORIES
 from snagmill.learning import evaluation, forests, naive_bayes, networks
 from snagmill.learning.classifiers import FORESTS, HOLDOUT, NETWORKS, Experiment
+from snagmill.learning.extra_trees import VOTE_PARTS, ExtraTrees
 from snagmill.learning.naive_bayes import TextModel
 from snagmill.learning.tfidf import with_terms
 from snagmill.operators.arrays import SparseRows
@@ -61,7 +62,7 @@ def test_knn_exact_copies_vote_alone_and_unknown_texts_take_the_smallest_ids(spa
 def test_learned_models_work_on_unseen_wording(spark, prepared):
     predictions = as_frame(text.learned_classifier_holdout(spark, prepared), ["model", "complaint_id"])
     held_out = as_frame(by_sql("naive_bayes_holdout", prepared.folder), "complaint_id")
-    for model in [*FORESTS, *NETWORKS]:
+    for model in [*FORESTS, "extra_trees", *NETWORKS]:
         rows = predictions.loc[model]
         assert rows.category.equals(held_out.category)
         assert (rows.category == rows.predicted_category).mean() >= 0.5, model
@@ -71,7 +72,8 @@ def test_learned_models_name_only_training_categories(spark):
     rows = [(0, "Water", "tap leaks"), (1, "Network", "wifi down")] * 8 + [(0, "Water", "")]
     tested = [(4, "Canteen", "cold soup"), (4, "Canteen", ""), (4, "Other", "wifi down")]
     experiment = Experiment.of(documents_of(spark, rows + tested), {"test": HOLDOUT})
-    predicted = as_frame(experiment.predict(experiment.fit_learned()), ["complaint_id", "model"]).predicted_category
+    predictions = experiment.predict(experiment.fit_learned()).unionByName(experiment.predict_by_extra_trees())
+    predicted = as_frame(predictions, ["complaint_id", "model"]).predicted_category
     assert set(predicted) <= {"Water", "Network"}
     assert predicted["R017"].equals(predicted["R018"])
     assert set(predicted["R019"]) == {"Network"}
@@ -121,6 +123,40 @@ def test_a_tree_tells_apart_classes_that_hold_a_thousandth_of_the_rows(spark):
     assert tree.scores(SparseRows.of(first)).argmax(axis=1).tolist() == first["label"].to_pylist()
 
 
+POINTS = "scope string, training boolean, label int, indices array<int>, weights array<double>"
+
+
+def test_extra_trees_grow_until_only_the_leaf_size_stops_them(spark):
+    # Each term marks one pair of rows, so a tree needs some 200 splits on one path.
+    rows = [("deep", training, term % 3, [term], [1.0]) for term in range(300) for training in (True, True, False)]
+    rows += [("lone", True, 0, [0], [1.0])] * 3 + [("lone", True, 1, [1], [1.0]), ("lone", False, 1, [1], [1.0])]
+    rows += [("wordless", True, 2, [], []), ("wordless", False, 0, [], []), ("untaught", False, 0, [0], [1.0])]
+    voted = ExtraTrees(trees=4, min_leaf=2, trees_per_task=3).votes(small_table(spark, rows, POINTS), 3, seed=1)
+    found = Counter(
+        (row.scope, row.label, row.votes and tuple(each / VOTE_PARTS for each in row.votes)) for row in voted.collect()
+    )
+    assert found == {
+        ("deep", 0, (4, 0, 0)): 100,
+        ("deep", 1, (0, 4, 0)): 100,
+        ("deep", 2, (0, 0, 4)): 100,
+        ("lone", 1, (3, 1, 0)): 1,
+        ("wordless", 0, (0, 0, 4)): 1,
+        ("untaught", 0, None): 1,
+    }
+
+
+def test_extra_trees_cut_crowded_data_into_branches_and_ignore_its_layout(spark, noisy_examples):
+    _, _, dense, labels = noisy_examples
+    rows = [("all", n < 500, int(labels[n]), np.flatnonzero(row), row[row > 0]) for n, row in enumerate(dense)]
+    table, forest = small_table(spark, rows, POINTS), ExtraTrees(trees=20, min_leaf=2, branch_points=200)
+    placed, branches = forest.branches(table)
+    sizes = Counter(row.branch for row in placed.collect() if row.training)
+    assert len(sizes) == branches == 4 and max(sizes.values()) <= 200 and sizes.total() == 500
+    first, second = (sorted(forest.votes(each, 3, seed=1).collect()) for each in (table, table.repartition(3)))
+    assert first == second and len(first) == 100
+    assert np.mean([np.argmax(row.votes) == row.label for row in first]) >= 0.8
+
+
 def test_svm_comes_close_to_the_optimum_of_its_objective(noisy_examples):
     blocks, _, dense, labels = noisy_examples
     signs, design = 2 * np.eye(3)[labels] - 1, np.column_stack([dense, np.ones(600)])
@@ -137,7 +173,7 @@ def test_svm_comes_close_to_the_optimum_of_its_objective(noisy_examples):
 
 def test_comparison_chooses_on_validation_and_reports_on_the_best(spark, prepared, tmp_path):
     scores = as_frame(text.classifier_comparison(spark, prepared, tmp_path), "model")
-    assert set(scores.index) == {"naive_bayes", "knn", "baseline", *FORESTS, *NETWORKS}
+    assert set(scores.index) == {"naive_bayes", "knn", "baseline", "extra_trees", *FORESTS, *NETWORKS}
     (best,) = scores.index[scores.best]
     assert best == scores.validation_macro_f1.idxmax()
     assert scores.macro_f1[best] >= scores.macro_f1["baseline"] + 0.25
