@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from snagmill.functions.expressions import uniform
 from snagmill.llm.texts import WORD
-from snagmill.operators.joins import lookup
+from snagmill.operators.joins import lookup, union_all
 from snagmill.operators.ordering import number_rows
 from snagmill.runtime import distil, materialize
 
 # Prefix sums are exact decimals, so they don't depend on the order in which tasks add them up.
 _COPIES = "decimal(20, 14)"
 _POSITION = "decimal(32, 14)"
+_CELL = ["source", "size", "salt"]
 
 
 class Mix(NamedTuple):
@@ -46,6 +47,7 @@ def mix_sources(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    cell_rows: int = 100_000,
 ) -> Mix:
     """Draw ``scale`` times the corpus's words, shared among the sources by (source, weight) rows.
 
@@ -56,7 +58,8 @@ def mix_sources(
     no rows give no rows, and all columns are carried along whatever their names.
 
     The result depends only on the rows, ``seed`` and ``salts``: the number of parts into which the
-    documents of one source and size are split, so that no task has to order all of them.
+    documents of one source and size are split, so that no task has to order all of them. A part that
+    still exceeds ``cell_rows``, such as one row repeated very often, is ordered by many tasks.
     """
     rows = docs.select(
         F.struct("*").alias("row"),
@@ -65,20 +68,22 @@ def mix_sources(
         F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
         F.xxhash64(F.lit(seed), id_column, text_column).alias("ticket"),
     ).withColumn("salt", F.pmod("ticket", F.lit(salts)))
-    cell = ["source", "size", "salt"]
 
     def cell_starts() -> DataFrame:
-        cells = materialize(rows.groupBy(*cell).count())
+        cells = materialize(rows.groupBy(*_CELL).count())
         sources = _targets(cells, weights, scale, max_repeats)
         rated = sources.withColumn("expected", F.expr(f"CAST(nvl(try_divide(target, source_size), 0) AS {_COPIES})"))
-        stretch = f"CAST(CAST(count AS decimal(14, 0)) * expected AS {_POSITION})"
-        return _laid_out(lookup(cells, rated, ["source"]).withColumn("stretch", F.expr(stretch)), seed)
-
-    placed = rows.join(distil(docs.sparkSession, cell_starts), cell, "left")
-    so_far = Window.partitionBy(*cell).orderBy("ticket").rowsBetween(Window.unboundedPreceding, 0)
-    ends = placed.withColumn("end", F.col("start") + F.sum("expected").over(so_far))
+        return _laid_out(lookup(cells, rated, ["source"]).withColumn("stretch", _stretch("count")), seed)
+
+    starts, ends = distil(docs.sparkSession, cell_starts), []
+    if not (crowded := starts.where(F.col("count") > cell_rows)).isEmpty():
+        crowded = materialize(crowded)
+        ends.append(_ends_by_range_sort(lookup(rows, crowded, _CELL, "inner")))
+        rows = lookup(rows, crowded, _CELL, "left_anti")
+    so_far = Window.partitionBy(*_CELL).orderBy("ticket").rowsBetween(Window.unboundedPreceding, 0)
+    ends.append(rows.join(starts, _CELL, "left").withColumn("end", F.col("start") + F.sum("expected").over(so_far)))
     crossed = "int(floor(end) - floor(end - expected)) AS copies"
-    return Mix(ends.selectExpr("row", "id", "size", "source_size", "target", crossed))
+    return Mix(union_all(part.selectExpr("row", "id", "size", "source_size", "target", crossed) for part in ends))
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source_column: str = "source") -> DataFrame:
@@ -88,6 +93,19 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source_column: str =
     return ranked.select("source", F.lit(list(cycle))[(F.col("position") % len(cycle)).cast("int")].alias("weight"))
 
 
+def _stretch(rows: str) -> Column:
+    """The expected copies of this many rows of a cell."""
+    return F.expr(f"CAST(CAST({rows} AS decimal(14, 0)) * expected AS {_POSITION})")
+
+
+def _ends_by_range_sort(placed: DataFrame) -> DataFrame:
+    """Where each row's stretch ends, for cells too large for a window. Serials let the sort part equal rows."""
+    stored = materialize(placed.withColumn("serial", F.monotonically_increasing_id()))
+    numbered = number_rows(stored, [*_CELL, "ticket", "serial"]).rows
+    firsts = materialize(numbered.groupBy(*_CELL).agg(F.min("position").alias("first")))
+    return lookup(numbered, firsts, _CELL).withColumn("end", F.col("start") + _stretch("position - first + 1"))
+
+
 def _nullable_key(source_column: str) -> Column:
     """Inside a struct, a null source joins like any other value."""
     return F.struct(F.col(source_column).cast("string").alias("name")).cast("struct<name: string>").alias("source")
@@ -128,5 +146,5 @@ def _laid_out(cells: DataFrame, seed: int) -> DataFrame:
     offset = F.expr(f"CAST({uniform('source', seed)} AS {_COPIES})")
     start = offset + F.col("smaller") + before(["source", "size"], "salt")
     return cells.join(smaller, ["source", "size"]).select(
-        "source", "size", "salt", "source_size", "target", "expected", start.alias("start")
+        *_CELL, "count", "source_size", "target", "expected", start.alias("start")
     )

@@ -46,6 +46,15 @@ def test_odd_rows_caps_and_reruns(spark):
     assert bag(again.documents, "*") == Counter(tuple(row.row) for row in plan for _ in range(row.copies))
 
 
+def test_crowded_cells_are_sorted_by_range_and_drawn_alike(spark):
+    rows = [(None, "same two", None)] * 301 + [(n, "w " * (n % 7 // 5), None if n % 2 else "b") for n in range(400)]
+    docs = documents(spark, rows, SCHEMA)
+    weights = small_table(spark, [(None, 4), ("b", 1)], "source string, weight int")
+    windowed, ranged = (mixing.mix_sources(docs, weights, 0.77, salts=2, cell_rows=limit) for limit in (1_000, 50))
+    assert "Union" in final_plan(ranged.plan) and "Python" not in final_plan(ranged.plan)
+    assert bag(ranged.plan, "*") == bag(windowed.plan, "*")
+
+
 def test_no_rows(spark):
     assert queries.weighted_mix(documents(spark, [], SCHEMA)).documents.isEmpty()
 
