@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snagmill.llm.crf import Chain, Crf
@@ -104,20 +104,24 @@ def find_personal_data(docs: DataFrame, tagger: Crf, id_column: str = "doc_id",
     found = docs.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), find(text_column).alias("spans")
     )
-    return found.select(F.col("id").alias(id_column), "spans", _masked(F.col("text"), F.col("spans")).alias("masked"))
+    mask = F.arrow_udf(_mask_texts, "string")
+    return found.select(F.col("id").alias(id_column), "spans", mask("text", "spans").alias("masked"))
 
 
-def _masked(text: Column, spans: Column) -> Column:
-    """The text with ``[kind]`` in place of each span; overlapping spans share one marker."""
+def _mask_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    touched = pc.greater(pc.list_value_length(spans), 0)
+    masked = [_masked(text.as_py(), own.as_py()) for text, own in zip(texts.filter(touched), spans.filter(touched))]
+    return pc.replace_with_mask(texts, touched, pa.array(masked, texts.type))
 
-    def cover(done: Column, span: Column) -> Column:
-        marked = F.concat(F.substr(text, done.end + 1, span.start - done.end), F.lit("["), span.kind, F.lit("]"))
-        longer = F.when(span.start >= done.end, F.concat(done.text, marked)).otherwise(done.text)
-        return F.struct(longer.alias("text"), F.greatest(done.end, span.end).alias("end"))
 
-    in_order = F.array_sort(spans, lambda left, right: F.signum(left.start - right.start).cast("int"))
-    nothing = F.expr("struct('' AS text, 0L AS end)")
-    return F.aggregate(in_order, nothing, cover, lambda done: F.concat(done.text, F.substr(text, done.end + 1)))
+def _masked(text: str, spans: list[dict]) -> str:
+    """The text with ``[kind]`` in place of each span; overlapping spans share one marker."""
+    parts, done = [], 0
+    for span in sorted(spans, key=lambda span: span["start"]):
+        if span["start"] >= done:
+            parts += [text[done : span["start"]], f"[{span['kind']}]"]
+        done = max(done, span["end"])
+    return "".join(parts) + text[done:]
 
 
 def find_spans(texts: pa.Array, tagger: Crf) -> list[list[Span]]:

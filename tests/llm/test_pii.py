@@ -10,7 +10,7 @@ import pytest
 
 from snagmill.llm import crf, pii, queries
 from snagmill.llm.pii_examples import starter_examples
-from tests.helpers import read_rows
+from tests.helpers import final_plan, read_rows
 from tests.llm.corpus import documents
 
 
@@ -89,6 +89,12 @@ def test_masking_and_odd_rows(spark, tagger):
     assert pii.find_personal_data(documents(spark, []), tagger).isEmpty()
 
 
+def test_a_long_list_of_addresses_is_searched_once_and_masked_whole(spark, tagger):
+    found = pii.find_personal_data(documents(spark, [(1, "é ada@example.org " * 60_000)]), tagger)
+    assert found.first().masked == "é [email] " * 60_000
+    assert final_plan(found).count("apply(") == 1 and "_mask_texts" not in final_plan(found.drop("masked"))
+
+
 def test_without_examples_only_the_patterns_apply(spark):
     blank = pii.train_tagger(starter_examples(spark, 0))
     assert pii.find_spans(pa.array(["a@b.c (202) 555-0143"]), blank) == [[("email", 0, 5, True)]]
