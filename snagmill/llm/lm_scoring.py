@@ -1,7 +1,8 @@
 """Scoring documents with a language model that is trained on the corpus itself.
 
-Tokens are words with A-Z lower-cased, and one end per text. `Maxent` predicts the frequent words from
-their context and lumps the others together; within that lump, a word's share is its count plus one.
+Tokens are words with A-Z lower-cased, and one end per text. `Maxent` predicts every word from its
+context: the frequent ones by name, and the others by their hash, among as many leaves as there are such
+words. Words that meet in one leaf share it by their counts plus one. All unseen words are one unknown word.
 Counts cover every word of the training texts: the commonest are broadcast, and the rest are joined.
 """
 
@@ -9,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snagmill.llm.documents import commonest
-from snagmill.llm.maxent import Maxent
-from snagmill.llm.texts import Words, split_words, text_batches, text_function
-from snagmill.operators.arrays import offsets_of, owners, to_numpy
+from snagmill.llm.maxent import Maxent, hashed_leaf
+from snagmill.llm.texts import Words, hash_strings, split_words, text_batches, text_function
+from snagmill.operators.arrays import offsets_of, owners, regrouped, to_numpy
 from snagmill.operators.joins import lookup
-from snagmill.runtime import materialize, task_count
+from snagmill.runtime import distil, materialize, scratch_scope, task_count
 
 _BROADCAST_WORD_BYTES = 64
 _MIN_ROWS = 1 << 16
@@ -32,26 +33,28 @@ _TOKENS_PER_ROW = 384
 _TOKENS_PER_TASK = 50_000_000
 _COUNTS_PER_BLOCK = 1 << 13
 _BLOCKS_PER_BATCH = 64
+_WORDS_PER_BATCH = 50_000
 
 
 @dataclass(frozen=True)
 class Training:
     """Bounds on what is broadcast, and the schedule of the gradient steps.
 
-    The weight table grows with the corpus up to ``max_rows`` rows of 32 bytes. Each of the ``steps``
+    The ``predicted_words`` commonest words get classes by frequency, and all others by hash. The weight
+    table, at 32 bytes a row, grows with the corpus unless ``max_rows`` is given. Each of the ``steps``
     uses fresh documents, twice as many as the step before, and together they use every document once.
     """
 
     predicted_words: int = 16_000
     broadcast_words: int = 400_000
-    max_rows: int = 1 << 20
+    max_rows: int | None = None
     steps: int = 5
     rate: float = 0.5
     damping: float = 6.0
 
 
 class LanguageModel(NamedTuple):
-    """``counts`` has every training (word, count); ``frequent`` is its top, starting with the predicted words."""
+    """``counts`` has every training (word, count); ``frequent`` is its top, starting with the listed words."""
 
     maxent: Maxent
     counts: DataFrame
@@ -66,7 +69,7 @@ class LanguageModel(NamedTuple):
 
     @property
     def other_words_mass(self) -> int:
-        """The add-one total of all words that are not predicted, with one more for the unknown word."""
+        """The add-one total of all words in hashed leaves, with one more for the unknown word."""
         predicted = to_numpy(self.frequent["count"])[: len(self.maxent.words)]
         return self.words + self.distinct_words + 1 - int((predicted + 1).sum())
 
@@ -89,8 +92,9 @@ def train_language_model(
 
     predicted, ends = frequent.take(np.arange(min(len(frequent), training.predicted_words))), docs.count()
     outcomes = np.append(to_numpy(predicted["count"]), [ends, words - to_numpy(predicted["count"]).sum()]) + 1
-    rows = min(training.max_rows, _MIN_ROWS + words // _TOKENS_PER_ROW)
-    maxent = Maxent.untrained(predicted["word"].combine_chunks(), outcomes, rows)
+    rows = min(training.max_rows or math.inf, _MIN_ROWS + words // _TOKENS_PER_ROW)
+    listed = predicted["word"].combine_chunks()
+    maxent = Maxent.untrained(listed, outcomes, rows, _leaf_counts(counts, listed, distinct - len(listed)))
     slots = 1 << training.steps - 1
     for step in range(training.steps):
         low, high = (1 << step) // 2, 1 << step
@@ -116,35 +120,47 @@ def score_texts(
         maxent, frequent, words = Maxent(*shared.value[0]), shared.value[1], _words(texts)
         ranks = to_numpy(pc.index_in(words.distinct, frequent["word"]).fill_null(len(frequent)))
         logs = np.log10(np.append(to_numpy(frequent["count"]), 0)[ranks] + 1)
+        text_of = owners(words.offsets)
 
         def per_text(by_word: np.ndarray) -> np.ndarray:
-            return np.bincount(owners(words.offsets), by_word[words.codes], len(texts)).astype(float)
+            return np.bincount(text_of, by_word[words.codes], len(texts)).astype(float)
 
         is_rare, is_other = ranks == len(frequent), ranks >= len(maxent.words)
-        rare = words.distinct.take(words.codes[is_rare[words.codes]])
+        leaf_logs = maxent.log10_leaf_shares(words.distinct) + log_other_mass
+        # A rare word is scored as unknown. If the join finds it, its gain and its count put that right.
+        rare_at = np.flatnonzero(is_rare[words.codes])
+        rare_codes, rare_tokens = words.codes[rare_at], rare_at + text_of[rare_at]
+        by_token, if_unknown = np.split(maxent.log10_probabilities(words, rare_tokens), [len(text_of) + len(texts)])
+        gains = (by_token[rare_tokens] - leaf_logs[rare_codes] - if_unknown).astype(np.float32)
+        by_token[rare_tokens] = if_unknown
+        by_text = np.add.reduceat(by_token, words.offsets[:-1] + np.arange(len(texts)))
+        rare = pa.StructArray.from_arrays([words.distinct.take(rare_codes), gains], ["word", "gain"])
         columns = {
             "n_words": np.diff(words.offsets),
             "count_logs": per_text(logs),
-            "model_logs": maxent.log10_probabilities(words) + per_text((logs - log_other_mass) * is_other),
+            "model_logs": by_text + per_text((logs - leaf_logs) * (is_other & ~is_rare)),
             "rare": pa.ListArray.from_arrays(offsets_of(per_text(is_rare)), rare),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    kind = "struct<n_words: bigint, count_logs: double, model_logs: double, rare: array<string>>"
+    rare_kind = "array<struct<word: string, gain: float>>"
+    kind = f"struct<n_words: bigint, count_logs: double, model_logs: double, rare: {rare_kind}>"
     found = docs.select(F.col(id_column).alias("id"), text_function(score, kind)(text_column).alias("found"))
     scored = materialize(
         found.selectExpr("id", "found.*", "size(found.rare) AS n_rare", "monotonically_increasing_id() AS serial")
     )
-    rare = lookup(scored.select("serial", F.explode("rare").alias("word")), model.counts, ["word"], "inner")
-    by_text = rare.groupBy("serial").agg(F.count("*").alias("rare_known"), F.expr("sum(log10(count + 1)) AS rare_logs"))
+    rare = lookup(scored.select("serial", F.inline("rare")), model.counts, ["word"], "inner")
+    by_text = rare.groupBy("serial").agg(
+        F.count("*").alias("rare_known"), F.expr("sum(log10(count + 1)) AS rare_logs"), F.sum("gain").alias("gains")
+    )
     has_end, tokens = int(model.texts > 0), F.col("n_words") + 1
     log_total = math.log10(model.tokens + model.distinct_words + has_end + 1)
-    return scored.join(by_text, "serial", "left").fillna(0, ["rare_known", "rare_logs"]).select(
+    return scored.join(by_text, "serial", "left").fillna(0, ["rare_known", "rare_logs", "gains"]).select(
         F.col("id").alias(id_column),
         tokens.alias("n_tokens"),
         F.expr(f"n_words - n_rare + rare_known + {has_end} AS n_known"),
         (F.expr("count_logs + rare_logs") + math.log10(model.texts + 1) - tokens * log_total).alias("base_score"),
-        F.expr("model_logs + rare_logs AS score"),
+        F.expr("model_logs + rare_logs + gains AS score"),
     )
 
 
@@ -163,9 +179,41 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _leaf_counts(counts: DataFrame, listed: pa.Array, leaves: int) -> np.ndarray:
+    """One for the unknown word, then per hashed leaf the add-one counts of its words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(leaves + 1, np.float32)
+        for table in regrouped(batches, _WORDS_PER_BATCH):
+            others = table.filter(pc.invert(pc.is_in(table["word"], listed)))
+            found = hashed_leaf(hash_strings(others["word"].combine_chunks().cast(pa.string())), leaves)
+            np.add.at(total, found, (to_numpy(others["count"]) + 1).astype(np.float32))
+        return total
+
+    total = _summed(counts.coalesce(task_count(counts.sparkSession, leaves, _TOKENS_PER_TASK)), count, leaves + 1)
+    total[0] = 1
+    return total
+
+
 def _feature_counts(texts: DataFrame, maxent: Maxent) -> np.ndarray:
-    """`Maxent.feature_counts` over all texts. Tasks cut theirs into blocks, and each block is summed elsewhere."""
-    shared, schema = texts.sparkSession.sparkContext.broadcast(tuple(maxent)), "start bigint, counts binary"
+    """`Maxent.feature_counts` over all texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(maxent))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        model = Maxent(*shared.value)
+        total = np.zeros(2 * model.weights.size)
+        for words in _word_batches(batches):
+            total += model.feature_counts(words).ravel()
+        return total
+
+    total = _summed(texts, count, 2 * maxent.weights.size)
+    shared.destroy()
+    return total
+
+
+def _summed(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+    """The sum of every task's ``count``. Tasks cut theirs into blocks, and each block is summed elsewhere."""
+    schema = "start bigint, counts binary"
 
     def as_rows(blocks: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for starts in itertools.batched(blocks, _BLOCKS_PER_BATCH):
@@ -173,11 +221,8 @@ def _feature_counts(texts: DataFrame, maxent: Maxent) -> np.ndarray:
                 {"start": starts, "counts": [blocks[at].astype(np.float32).tobytes() for at in starts]}
             )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Maxent(*shared.value)
-        total = np.zeros(2 * model.weights.size)
-        for words in _word_batches(batches):
-            total += model.feature_counts(words).ravel()
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = count(batches)
         blocks = {at: total[at : at + _COUNTS_PER_BLOCK] for at in range(0, len(total), _COUNTS_PER_BLOCK)}
         yield from as_rows({at: block for at, block in blocks.items() if block.any()})
 
@@ -188,8 +233,10 @@ def _feature_counts(texts: DataFrame, maxent: Maxent) -> np.ndarray:
                 blocks[start] = blocks.get(start, np.float64(0)) + np.frombuffer(counts.as_buffer(), np.float32)
         yield from as_rows(blocks)
 
-    total = np.zeros(2 * maxent.weights.size, np.float32)
-    for start, counts in texts.mapInArrow(count, schema).repartition("start").mapInArrow(add, schema).collect():
-        total[start : start + _COUNTS_PER_BLOCK] = np.frombuffer(counts, np.float32)
-    shared.destroy()
+    spark, total = rows.sparkSession, np.zeros(size, np.float32)
+    with scratch_scope(spark):
+        # Stored sums can be fetched a part at a time, so that they are never held twice.
+        sums = distil(spark, lambda: rows.mapInArrow(cut, schema).repartition("start").mapInArrow(add, schema))
+        for start, counts in sums.toLocalIterator():
+            total[start : start + _COUNTS_PER_BLOCK] = np.frombuffer(counts, np.float32)
     return total

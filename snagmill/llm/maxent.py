@@ -3,6 +3,9 @@
 A word is predicted by choosing its class, then its class within that, and so on down to the word.
 Each choice is a softmax over `BRANCHES` options. Its logits are the options' log frequencies plus one
 row of weights per feature, found by hashing the feature's context words together with the class.
+
+The classes of listed words follow a Huffman code. All other words are reached through further classes that
+follow from their hash, so the same features predict them without a list of their spellings.
 """
 
 from __future__ import annotations
@@ -15,23 +18,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from snagmill.llm.texts import Words, scramble, utf8_bytes
+from snagmill.llm.texts import Words, hash_strings, scramble, utf8_bytes
 from snagmill.operators.arrays import offsets_of, owners, ranges, to_numpy
 
 BRANCHES = 8
-# How far back the words of each feature lie: a bigram, a trigram and a bigram that skips one word.
-FEATURES = ((1,), (1, 2), (2,))
+# What each feature sees of which earlier words: a bigram, a trigram, a bigram that skips one word, and the
+# last three bytes of the word before, which say something even about a word that was never seen.
+FEATURES = (("word", (1,)), ("word", (1, 2)), ("word", (2,)), ("ending", (1,)))
 
 _UNUSED_OPTION = -60.0
 _MAX_WEIGHT = 6.0
 _TOKENS_PER_STEP = 2_048
+_ROWS_PER_UPDATE = 1 << 14
+_NONE = np.empty(0, np.int64)
 
 
 class Maxent(NamedTuple):
     """The outcomes are ``words``, the end of a text, and "any other word".
 
     Outcome ``i`` is reached by the choices ``paths[path_offsets[i]:path_offsets[i + 1]]``, each given as
-    ``class * BRANCHES + option``.
+    ``class * BRANCHES + option``. Below "any other word" the choices go on to a leaf: 0 for the unknown word,
+    or one of ``hashed_leaves`` more. The classes ``n`` levels above those leaves start at ``levels[n]``.
+    They use the second half of ``weights``, where the strong weights of frequent words can't disturb them.
     """
 
     words: pa.Array
@@ -39,10 +47,12 @@ class Maxent(NamedTuple):
     paths: np.ndarray
     path_offsets: np.ndarray
     weights: np.ndarray
+    hashed_leaves: int
+    levels: np.ndarray
 
     @classmethod
-    def untrained(cls, words: pa.Array, counts: np.ndarray, rows: int) -> Maxent:
-        """The unigram model for positive ``counts`` of all outcomes. Classes follow a Huffman code."""
+    def untrained(cls, words: pa.Array, counts: np.ndarray, rows: int, leaf_counts: np.ndarray = _NONE) -> Maxent:
+        """The unigram model for positive ``counts`` of all outcomes, and ``leaf_counts`` by `hashed_leaf`."""
         padding = [(0, -1)] * (-(len(counts) - 1) % (BRANCHES - 1))
         heap, classes, parents = sorted([*padding, *zip(counts.tolist(), range(len(counts)))]), [], {}
         while len(heap) > 1:
@@ -54,45 +64,73 @@ class Maxent(NamedTuple):
         def path(member: int) -> list[int]:
             return [*path(len(counts) + parents[member] // BRANCHES), parents[member]] if member in parents else []
 
-        shares, paths = np.array(classes), [path(outcome) for outcome in range(len(counts))]
-        log_priors = np.log(shares, np.full(shares.shape, _UNUSED_OPTION), where=shares > 0).astype(np.float32)
-        weights = np.zeros((rows + len(classes), BRANCHES), np.float32)
-        return cls(words, log_priors, np.concatenate(paths), offsets_of(list(map(len, paths))), weights)
+        paths = [path(outcome) for outcome in range(len(counts))]
+        log_priors, sizes = [_log_shares(np.array(classes))], leaf_counts
+        while len(sizes) > 1:
+            options = np.pad(sizes, (0, -len(sizes) % BRANCHES)).reshape(-1, BRANCHES)
+            sizes = options.sum(axis=1)
+            log_priors.append(_log_shares(options / np.maximum(sizes, 1)[:, None]))
+        return cls(
+            words,
+            np.concatenate(log_priors),
+            np.concatenate(paths),
+            offsets_of(list(map(len, paths))),
+            np.zeros((2 * (rows + len(classes)), BRANCHES), np.float32),
+            len(leaf_counts[1:]),
+            offsets_of(list(map(len, log_priors)))[1:-1],
+        )
 
-    def log10_probabilities(self, texts: Words) -> np.ndarray:
-        """Per text, the log10 probability of its outcomes, including the end."""
+    def log10_probabilities(self, texts: Words, unknown_at: np.ndarray = _NONE) -> np.ndarray:
+        """That of each token's outcome or leaf, ends included; then the unknown word's at the tokens ``unknown_at``."""
         per_token = [
             np.add.reduceat(np.log10(chances[np.arange(len(options)), options], dtype=float), firsts)
-            for _, options, chances, firsts in self._choices(texts)
+            for _, options, chances, firsts in self._choices(texts, unknown_at)
         ]
-        return np.add.reduceat(np.concatenate(per_token), texts.offsets[:-1] + np.arange(len(texts.offsets) - 1))
+        return np.concatenate(per_token)
+
+    def log10_leaf_shares(self, words: pa.Array) -> np.ndarray:
+        """For words that are not listed, their leaf's share of all leaf counts."""
+        choices = self._leaf_paths(hashed_leaf(hash_strings(words), self.hashed_leaves))
+        return self.log_priors.take(choices).sum(axis=1, dtype=float) / np.log(10)
 
     def feature_counts(self, texts: Words) -> np.ndarray:
         """The observed and the expected count of every weight; their difference is the likelihood's gradient."""
-        counts = np.zeros((2, self.weights.size), np.float32)
+        counts, width = np.zeros((2, self.weights.size), np.float32), BRANCHES // 2
+        # Seen as complex numbers, two options are added at a time.
+        expected = counts[1].view(np.complex64)
         for rows, options, chances, _ in self._choices(texts):
-            every_option = np.tile(np.arange(BRANCHES), len(options))
-            # An unpickled dtype is a copy of NumPy's own, and with a copy ``add.at`` is several times slower.
-            chances = chances.ravel().view(np.float32)
-            for cells in rows * BRANCHES:
-                np.add.at(counts[0], cells + options, np.float32(1))
-                np.add.at(counts[1], cells.repeat(BRANCHES) + every_option, chances)
+            every_pair, chances = np.tile(np.arange(width), len(options)), chances.ravel().view(np.complex64)
+            for feature_rows in rows:
+                np.add.at(counts[0], feature_rows * BRANCHES + options, np.float32(1))
+                np.add.at(expected, (feature_rows * width).repeat(width) + every_pair, chances)
         return counts
 
     def updated(self, counts: np.ndarray, rate: float, damping: float) -> Maxent:
         """One gradient step, scaled per weight by its curvature. ``damping`` holds back rarely seen weights."""
-        observed, expected = counts.reshape(2, *self.weights.shape)
-        step = rate * (observed - expected) / ((observed + expected) / 2 + damping)
-        return self._replace(weights=np.clip(self.weights + step, -_MAX_WEIGHT, _MAX_WEIGHT).astype(np.float32))
+        counts, weights = counts.reshape(2, *self.weights.shape), self.weights.copy()
+        for at in range(0, len(weights), _ROWS_PER_UPDATE):
+            observed, expected = counts[:, at : at + _ROWS_PER_UPDATE]
+            weights[at : at + _ROWS_PER_UPDATE] += rate * (observed - expected) / ((observed + expected) / 2 + damping)
+        return self._replace(weights=np.clip(weights, -_MAX_WEIGHT, _MAX_WEIGHT, out=weights))
 
-    def _choices(self, texts: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    def _choices(self, texts: Words, unknown_at: np.ndarray = _NONE) -> Iterator[tuple[np.ndarray, ...]]:
         """For runs of tokens: each choice's weight rows, true option and softmax, and each token's first choice."""
-        outcomes, starts = self._tokens(texts)
-        depths, ones = np.diff(self.path_offsets), np.ones((BRANCHES, 1), np.float32)
+        hashes = hash_strings(texts.distinct)
+        by_word, paths, path_offsets = self._outcomes(texts.distinct, hashes)
+        end, unknown = len(self.words), len(self.words) + 2
+        outcomes = np.append(np.insert(by_word[texts.codes], texts.offsets[1:], end), np.full(len(unknown_at), unknown))
+        starts = self._starts(texts, hashes)
+        starts = np.hstack([starts, starts[:, unknown_at]])
+        depths, ones = np.diff(path_offsets), np.ones((BRANCHES, 1), np.float32)
+        half, first_hashed = len(self.weights) // 2, self.levels.min(initial=len(self.log_priors))
         for at in range(0, len(outcomes), _TOKENS_PER_STEP):
             some = outcomes[at : at + _TOKENS_PER_STEP]
-            classes, options = np.divmod(self.paths[ranges(self.path_offsets[some], depths[some])], BRANCHES)
+            choices = paths[ranges(path_offsets[some], depths[some])]
+            classes = choices // BRANCHES
+            options = choices - classes * BRANCHES
             rows = starts[:, at : at + _TOKENS_PER_STEP].repeat(depths[some], axis=1) + classes
+            # NumPy divides by a constant much faster than it takes the remainder.
+            rows -= (rows // half - (classes >= first_hashed)) * half
             chances = self.log_priors.take(classes, axis=0)
             for feature_rows in rows:
                 chances += self.weights.take(feature_rows, axis=0)
@@ -100,26 +138,50 @@ class Maxent(NamedTuple):
             chances *= 1 / (chances @ ones)
             yield rows, options, chances, offsets_of(depths[some])[:-1]
 
-    def _tokens(self, texts: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's outcome, and per feature the row at which its context's weights start.
-
-        In a context, a word outside the vocabulary is known by its last three bytes.
-        """
-        end, other = len(self.words), len(self.words) + 1
-        outcomes = to_numpy(pc.index_in(texts.distinct, self.words).fill_null(other)).astype(np.int64)
+    def _outcomes(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's outcome, and the paths and offsets, extended by the unknown word and those not listed."""
+        outcomes = to_numpy(pc.index_in(words, self.words).fill_null(-1)).astype(np.int64)
+        others = np.flatnonzero(outcomes < 0)
+        outcomes[others] = len(self.words) + 3 + np.arange(len(others))
+        below = self._leaf_paths(np.append(0, hashed_leaf(hashes[others], self.hashed_leaves)))
+        added = np.hstack([np.tile(self.paths[self.path_offsets[-2] :], (len(below), 1)), below])
+        ends = len(self.paths) + added.shape[1] * np.arange(1, len(added) + 1)
+        return outcomes, np.append(self.paths, added), np.append(self.path_offsets, ends)
+
+    def _leaf_paths(self, leaves: np.ndarray) -> np.ndarray:
+        """Per leaf, the choices between it and "any other word"."""
+        choices = np.empty((len(self.levels), len(leaves)), np.int64)
+        for level, first in enumerate(self.levels):
+            choices[level] = first * BRANCHES + leaves // BRANCHES**level
+        return choices.T
+
+    def _starts(self, texts: Words, hashes: np.ndarray) -> np.ndarray:
+        """Per feature and token, the row at which its context's weights start."""
         data, offsets = utf8_bytes(texts.distinct)
         endings = sum(
             data[np.maximum(offsets[1:] - back, offsets[:-1])].astype(np.int64) << 8 * back for back in (1, 2, 3)
         )
-        names = scramble(np.where(outcomes == other, other + endings, outcomes))
-        names = np.insert(names[texts.codes], texts.offsets[1:], 0)
+        names = {
+            part: np.insert(by_word[texts.codes], texts.offsets[1:], 0)
+            for part, by_word in (("word", hashes), ("ending", scramble(endings)))
+        }
 
         firsts = texts.offsets + np.arange(len(texts.offsets))
-        places = np.arange(len(names)) - firsts[owners(firsts)]
-        earlier = {back: np.roll(names, back) * (places >= back) for back in set().union(*FEATURES)}
-        starts = np.empty((len(FEATURES), len(names)), np.int64)
-        rows = np.uint64(len(self.weights) - len(self.log_priors))
-        for number, feature in enumerate(FEATURES):
-            context = scramble(sum(earlier[back] * np.uint64(2 * back + 1) for back in feature) + np.uint64(number))
+        places = np.arange(firsts[-1]) - firsts[owners(firsts)]
+        used = {(part, back) for part, backs in FEATURES for back in backs}
+        earlier = {(part, back): np.roll(names[part], back) * (places >= back) for part, back in used}
+        starts = np.empty((len(FEATURES), len(places)), np.int64)
+        rows = np.uint64(len(self.weights) // 2)
+        for number, (part, backs) in enumerate(FEATURES):
+            context = scramble(sum(earlier[part, back] * np.uint64(2 * back + 1) for back in backs) + np.uint64(number))
             starts[number] = (context >> np.uint64(32)) * rows >> np.uint64(32)
-        return np.insert(outcomes[texts.codes], texts.offsets[1:], end), starts
+        return starts
+
+
+def hashed_leaf(hashes: np.ndarray, leaves: int) -> np.ndarray:
+    """The leaf, from 1 to ``leaves``, of words with these hashes. Without leaves, every word is the unknown one."""
+    return (hashes % np.uint64(leaves)).astype(np.int64) + 1 if leaves else np.zeros(len(hashes), np.int64)
+
+
+def _log_shares(shares: np.ndarray) -> np.ndarray:
+    return np.log(shares, np.full(shares.shape, _UNUSED_OPTION, np.float32), where=shares > 0)

@@ -76,6 +76,27 @@ def test_word_order_is_learnt_also_across_a_gap(spark):
     assert fitting.score - fitting.base_score > jumbled.score - jumbled.base_score + 25
 
 
+@pytest.fixture(scope="module")
+def phrases(spark):
+    """A model in which only "the" is listed or broadcast, and whose other words all end alike."""
+    rows = [(n, f"the the open{n % 20}ing close{n % 20}ing") for n in range(4_000)]
+    return train_language_model(documents(spark, rows), Training(predicted_words=1, broadcast_words=1))
+
+
+def test_words_beyond_the_list_predict_and_are_predicted(spark, phrases):
+    rows = [(20 * shift + n, f"the the open{n}ing close{(n + shift) % 20}ing") for shift in (0, 1) for n in range(20)]
+    scores = [row.score for row in score_texts(documents(spark, rows), phrases).orderBy("doc_id").collect()]
+    assert np.mean(scores[:20]) > np.mean(scores[20:]) + 1
+    assert phrases.maxent.hashed_leaves == 40
+
+
+def test_all_words_the_unknown_word_and_the_end_add_up_to_one(spark, phrases):
+    words = [row.word for row in phrases.counts.collect()] + ["unseen"]
+    found = score_texts(documents(spark, list(enumerate([*words, ""]))), phrases).orderBy("doc_id").collect()
+    ends = phrases.maxent.log10_probabilities(split_words(pa.array(words)))[1::2]
+    assert sum(10 ** (row.score - end) for row, end in zip(found, [*ends, 0], strict=True)) == pytest.approx(1, 1e-5)
+
+
 def test_no_rows(spark):
     model = train_language_model(documents(spark, []), Training(steps=1))
     row = score_texts(documents(spark, [(1, "two words")]), model).first()
