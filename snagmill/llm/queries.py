@@ -8,6 +8,7 @@ another is given.
 from __future__ import annotations
 
 import os
+import sys
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,10 +65,14 @@ def read_documents(spark: SparkSession, data: str) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Archive all pages, read the files back and report each record with the size and digest of its payload."""
+    """Archive all pages, read the files back and report each record with the size and digest of its payload.
+
+    Pages of any size are read back. The job fails with `warc.DamagedArchive` if its files have a gap.
+    """
     folder = output or scratch_path(spark, "archives")
     warc.write_archives(_table(spark, data, "pages"), folder)
-    records = warc.read_archives(spark, folder).records.select(
+    entries = warc.read_archives(spark, folder, max_record_bytes=sys.maxsize).entries.select(
+        F.expr("IF(damage IS NULL, NULL, struct(file, offset, length, damage)) AS gap"),
         "record_type",
         "record_id",
         "refers_to",
@@ -75,7 +80,10 @@ def archive_round_trip(spark: SparkSession, data: str, output: str | None = None
         F.length("payload").cast("bigint").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
     )
-    return warc.resolve_revisits(materialize(records), ["page_id", "payload_bytes", "payload_digest"]).selectExpr(
+    stored = materialize(entries)
+    if damaged := stored.where("gap IS NOT NULL").select("gap.*").first():
+        raise warc.DamagedArchive(f"{damaged.file}: {damaged.damage} in {damaged.length} bytes from {damaged.offset}")
+    return warc.resolve_revisits(stored.drop("gap"), ["page_id", "payload_bytes", "payload_digest"]).selectExpr(
         "page_id",
         "original.payload_bytes",
         "original.payload_digest",

@@ -38,6 +38,10 @@ ENTRY_SCHEMA = """file string, offset bigint, length bigint, damage string, reco
     refers_to string, url string, fields map<string, string>, http_head binary, payload binary"""
 
 
+class DamagedArchive(RuntimeError):
+    """An archive that must be complete has a gap."""
+
+
 class Archives(NamedTuple):
     """``entries`` has a row for every record and every gap; store it first if you need both."""
 
@@ -160,8 +164,8 @@ def read_archives(
     A record must have an intact gzip member (if compressed), a version line, the mandatory fields,
     its stated length and its stated digest. Where a check fails, the reader searches for the next
     member or version line that passes them all, and logs the bytes in between as a gap. A record that
-    unpacks to more than ``max_record_bytes`` is logged too, not read. Empty files and folders give
-    no rows.
+    unpacks to more than ``max_record_bytes`` is logged too, not read; a gzip member of many records may
+    have any size. Empty files and folders give no rows.
 
     Files are read side by side. One of more than twice ``split_bytes`` is shared among tasks, at the
     price of a pass that finds where to cut it. Records and gaps are the same either way.
@@ -174,7 +178,7 @@ def read_archives(
             rows, held = [], 0
             for entry in salvage(source, part["size"], max_record_bytes, range(part["start"], part["stop"])):
                 rows.append(_entry_row(part["path"], entry))
-                held += entry.length + len(rows[-1].get("payload", b""))
+                held += _row_bytes(part["path"], entry)
                 if held >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                     rows, held = [], 0
@@ -241,6 +245,12 @@ def _entry_row(file: str, entry: Record | Gap) -> dict[str, Any]:
     }
 
 
+def _row_bytes(file: str, entry: Record | Gap) -> int:
+    """About the size of an entry's row. Its ``length`` won't do, since that may be a whole archive's."""
+    parts = [entry.reason] if isinstance(entry, Gap) else [entry.http_head, entry.payload, *entry.fields.values()]
+    return len(file) + sum(map(len, parts))
+
+
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
     """Add ``original``: these columns of the response that a revisit refers to, or else of the record itself.
 

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -43,6 +42,14 @@ class Gap(NamedTuple):
     reason: str
 
 
+class _Intact(NamedTuple):
+    """A plain record or an intact gzip member, whose ``entries`` are unpacked only as they are taken."""
+
+    offset: int
+    length: int
+    entries: Iterable[Record | Gap]
+
+
 class _Damage(Exception):
     pass
 
@@ -73,19 +80,20 @@ def sound_extent(file: BinaryIO, size: int, max_record_bytes: int, span: range)
     first = end = None
     for found in _walk(_Source(file, size), span, max_record_bytes):
         if not isinstance(found, Gap):
-            first, end = found[0].offset if first is None else first, found[0].offset + found[0].length
+            first, end = found.offset if first is None else first, found.offset + found.length
     return first, end
 
 
-def _walk(source: _Source, span: range, limit: int, members: bool = True) -> Iterator[list[Record | Gap] | Gap]:
-    """The contents of each record or intact member as a list, and the bytes between them as gaps."""
+def _walk(source: _Source, span: range, limit: int, members: bool = True) -> Iterator[_Intact | Gap]:
+    """Each record or intact member, and the bytes between them as gaps."""
     offset, gap = span.start, None
     while offset < span.stop:
         try:
             if members and source.read(offset, len(GZIP_MAGIC)) == GZIP_MAGIC:
                 found = _member(source, offset, limit)
             else:
-                found = [_plain(source, offset, limit)]
+                record = _plain(source, offset, limit)
+                found = _Intact(offset, record.length, [record])
         except _Damage as damage:
             gap = gap or Gap(offset, 0, str(damage))
             offset = source.next_start(offset + 1, span.stop)
@@ -93,13 +101,13 @@ def _walk(source: _Source, span: range, limit: int, members: bool = True) -> Ite
         if gap:
             yield gap._replace(length=offset - gap.offset)
         yield found
-        offset, gap = offset + found[0].length, None
+        offset, gap = offset + found.length, None
     if gap:
         yield gap._replace(length=span.stop - gap.offset)
 
 
-def _entries(found: list[Record | Gap] | Gap) -> list[Record | Gap]:
-    return [found] if isinstance(found, Gap) else found
+def _entries(found: _Intact | Gap) -> Iterable[Record | Gap]:
+    return [found] if isinstance(found, Gap) else found.entries
 
 
 class _Source:
@@ -123,22 +131,54 @@ class _Source:
         return stop
 
 
-def _member(source: _Source, offset: int, limit: int) -> list[Record | Gap]:
-    inflater, content, end = zlib.decompressobj(_GZIP_WINDOW), io.BytesIO(), offset
+class _Stream(_Source):
+    """Reads on through ``pieces``. The search never steps back further than a header, so older bytes are let go."""
+
+    def __init__(self, pieces: Iterator[bytes], size: int):
+        self._pieces, self.size, self._start, self._buffer = pieces, size, 0, bytearray()
+
+    def read(self, offset: int, length: int) -> bytes:
+        end = min(offset + length, self.size)
+        while self._start + len(self._buffer) < end:
+            self._buffer += next(self._pieces)
+        if (passed := offset - _MAX_HEADER_BYTES - self._start) > 0:
+            del self._buffer[:passed]
+            self._start += passed
+        return bytes(memoryview(self._buffer)[offset - self._start : end - self._start])
+
+
+def _member(source: _Source, offset: int, limit: int) -> _Intact:
+    """The checksum at a member's end must hold before any record counts, so a large member is unpacked twice."""
+    held, size = [], 0
+    for piece, end in _inflate(source, offset):
+        if (size := size + len(piece)) <= _BUFFER_BYTES:
+            held.append(piece)
+    if size == 0:
+        raise _Damage("no_version_line")
+    pieces = iter(held) if size <= _BUFFER_BYTES else (piece for piece, _ in _inflate(source, offset))
+
+    def entries() -> Iterator[Record | Gap]:
+        for found in _walk(_Stream(pieces, size), range(size), limit, members=False):
+            if isinstance(found, Gap) and found.length > limit:
+                found = found._replace(reason="too_large")
+            for entry in _entries(found):
+                yield entry._replace(offset=offset, length=end - offset)
+
+    return _Intact(offset, end - offset, entries())
+
+
+def _inflate(source: _Source, offset: int) -> Iterator[tuple[bytes, int]]:
+    """The content of a gzip member in pieces, each with the offset up to which the file has been used."""
+    inflater = zlib.decompressobj(_GZIP_WINDOW)
     while not inflater.eof:
-        if not (step := source.read(end, _STEP_BYTES)):
+        if not (step := source.read(offset, _STEP_BYTES)):
             raise _Damage("truncated")
         try:
-            content.write(inflater.decompress(step))
+            piece = inflater.decompress(step)
         except zlib.error as error:
             raise _Damage("bad_gzip_member") from error
-        if content.tell() > limit:
-            raise _Damage("too_large")
-        end += len(step) - len(inflater.unused_data)
-    if content.tell() == 0:
-        raise _Damage("no_version_line")
-    inside = _walk(_Source(content, content.tell()), range(content.tell()), limit, members=False)
-    return [each._replace(offset=offset, length=end - offset) for found in inside for each in _entries(found)]
+        offset += len(step) - len(inflater.unused_data)
+        yield piece, offset
 
 
 def _plain(source: _Source, offset: int, limit: int) -> Record:
