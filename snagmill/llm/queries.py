@@ -1,8 +1,8 @@
 """The operators with production settings, each as a job on a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text, source, ...), ``labels`` (doc_id, toxic) and ``pages``
-(page_id, url, html). Tokenizer files are looked for in the folder that TOKENIZER_DIR names, unless
-another is given.
+The tables are ``documents`` (doc_id, text, source, ...), ``labels`` (doc_id, toxic), ``pages``
+(page_id, url, html) and ``conversations`` (conv_id, turn, role, text). Tokenizer files are looked
+for in the folder that TOKENIZER_DIR names, unless another is given.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from snagmill.llm import lm_scoring, mixing, packing, pii, toxicity, warc
 from snagmill.llm.exact_dedup import DigestIndex
 from snagmill.llm.jaccard_join import JaccardJoin
 from snagmill.llm.pii_examples import starter_examples
+from snagmill.llm.secret_scan import SecretScanner
 from snagmill.llm.texts import limit_arrow_batches
 from snagmill.llm.token_counts import count_tokens
 from snagmill.runtime import materialize, scratch_path, spread
@@ -64,6 +65,11 @@ def read_documents(spark: SparkSession, data: str) -> DataFrame:
     return spread(_table(spark, data, "documents"))
 
 
+def read_conversations(spark: SparkSession, data: str) -> DataFrame:
+    """The ``conversations`` table, one row per turn."""
+    return _table(spark, data, "conversations")
+
+
 def archive_round_trip(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Archive all pages, read the files back and report each record with the size and digest of its payload.
 
@@ -100,16 +106,25 @@ def document_token_counts(spark: SparkSession, data: str, tokenizers: str | None
 
 def personal_data_report(spark: SparkSession, data: str) -> DataFrame:
     """Per document: the patterns' matches by kind, a digest of their places, and all spans as kind:start:end."""
-
-    def listed(spans: str) -> str:
-        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
-
     found = pii.find_personal_data(read_documents(spark, data), pii.train_tagger(starter_examples(spark)))
     return found.withColumn("base", F.filter("spans", lambda span: span.by_pattern)).selectExpr(
         "doc_id",
         *[f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in pii.PATTERN_KINDS],
-        f"sha2({listed('base')}, 256) AS base_sha256",
-        f"{listed('spans')} AS spans",
+        f"sha2({_listed('base')}, 256) AS base_sha256",
+        f"{_listed('spans')} AS spans",
+    )
+
+
+def secret_report(spark: SparkSession, data: str) -> DataFrame:
+    """Per document: the patterns' secrets by kind, a digest of their places, and all spans as kind:start:end."""
+    scanner = SecretScanner()
+    found = scanner.scan(read_documents(spark, data))
+    kinds = [pattern.kind for pattern in scanner.patterns]
+    return found.withColumn("base", F.filter("spans", lambda span: span.entropy.isNull())).selectExpr(
+        "doc_id",
+        *[f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds],
+        f"sha2({_listed('base')}, 256) AS base_sha256",
+        f"{_listed('spans')} AS spans",
     )
 
 
@@ -176,6 +191,10 @@ def _table(spark: SparkSession, data: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data}/{name}.parquet")
 
 
+def _listed(spans: str) -> str:
+    return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+
 def _tokenizer(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
