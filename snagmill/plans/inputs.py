@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,7 @@ class Inputs:
     folder: str
     stored_screened: DataFrame | None = None
     stored_integrated: DataFrame | None = None
+    tally: screening.Tally | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, data: Data) -> Inputs:
@@ -37,7 +39,10 @@ class Inputs:
 
     def with_screening(self) -> Inputs:
         """The same inputs with the screened reports computed once and stored."""
-        return self if self.stored_screened is not None else replace(self, stored_screened=materialize(self.screened()))
+        if self.stored_screened is not None:
+            return self
+        stored, tally = screening.tallied(self.screened(), materialize)
+        return replace(self, stored_screened=stored, tally=tally)
 
     def prepared(self) -> Inputs:
         """The same inputs with the integrated table, too, computed once and stored."""
@@ -74,10 +79,19 @@ class Inputs:
         """Columns of the clean reports and their service figures, cheap to read again."""
         if self.stored_integrated is not None:
             return self.stored_integrated.selectExpr(*columns)
+        return cleaning.clean(self._screened_with_service_use(), columns, reused=True)
+
+    def tallied_service_use(self, *columns: str) -> tuple[DataFrame, screening.Tally]:
+        """The same, and what screening made of the delivered complaints, counted on the way."""
+        if self.tally is not None:
+            return self.with_service_use(*columns), self.tally
+        clean = partial(cleaning.clean, columns=columns, reused=True)
+        return screening.tallied(self._screened_with_service_use(), clean)
+
+    def _screened_with_service_use(self) -> DataFrame:
         day = {"full_date": utc_date("instant")}
         raw = screening.with_instant(self.table("complaints_raw")).withColumns(day)
-        joined = integration.with_service_use(self.screened().withColumns(day), self.table("service_events"), raw)
-        return cleaning.clean(joined, columns, reused=True)
+        return integration.with_service_use(self.screened().withColumns(day), self.table("service_events"), raw)
 
     def integrated(self) -> DataFrame:
         if self.stored_integrated is not None:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from snagmill.domain import CATEGORIES, SEVERITIES
@@ -82,6 +85,25 @@ def _implied_facilities(raw: DataFrame, master: DataFrame) -> DataFrame:
     return lookup(unplaced, sole, _ROOM_ADDRESS, "inner").select("complaint_id", "_implied")
 
 
+class Tally(NamedTuple):
+    """The distinct complaints that were delivered, and how many of them were accepted."""
+
+    delivered: int = 0
+    accepted: int = 0
+
+
+def tallied(screened: DataFrame, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, Tally]:
+    """What ``store`` makes of the screened reports, and their tally, observed during its first action.
+
+    That action should write them without a further shuffle. Spark counts a task of the last stage
+    once, but one of an earlier stage again if a lost executor makes it rerun.
+    """
+    observation = Observation()
+    counts = F.expr("count(*) AS delivered"), F.expr(f"count_if(verdict = '{ACCEPTED}') AS accepted")
+    stored = store(screened.observe(observation, *counts))
+    return stored, Tally(**observation.get)
+
+
 def verdicts(screened: DataFrame, raw: DataFrame) -> DataFrame:
     """Each complaint's verdict, the ``copies`` that it arrived in and, if rejected, its whole ``record``."""
     copies = raw.groupBy("complaint_id").agg(F.count("*").alias("copies"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import json
 import math
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
@@ -49,6 +50,23 @@ def read_rows(folder: str, name: str) -> list[dict[str, Any]]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def stored_text(folder: Path) -> str:
+    """Everything that the Parquet files under a folder hold."""
+    return "".join(str(pq.read_table(file).to_pylist()) for file in folder.rglob("part-*.parquet"))
+
+
+def form_post(request_id: int, seconds: float, client: str | None = None, **fields: Any) -> dict[str, Any]:
+    """A made-up request that passes screening, by default from a client of its own."""
+    body = {"title": "Leaking tap", "text": "The tap leaks all day", "facility": "Hall", "category": "Water"}
+    return {
+        "request_id": request_id,
+        "received_at": at(seconds),
+        "real_ip": client or f"client-{request_id}",
+        "content_type": "application/json",
+        "body": json.dumps({**body, "rating": 3, **fields}),
+    }
+
+
 def deliver(folder: Path, name: str, rows: list[dict[str, Any]]) -> None:
     """Add one file to a source table. It is hidden until complete, so a stream never sees half of it."""
     table = folder / f"{name}.parquet"

@@ -1,11 +1,14 @@
+import uuid
+
 import pytest
 
 from snagmill.domain import PLACE
 from snagmill.plans import warehouse
+from snagmill.plans.inputs import Inputs
 from snagmill.sources.store import Store
 from snagmill.warehouse import loading, olap, snowflake, star
 from snagmill.warehouse.loading import Table
-from tests.helpers import as_frame, assert_same_rows, by_sql, stopping_before
+from tests.helpers import as_frame, assert_same_rows, by_sql, deliver, read_rows, settings, stopping_before
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +61,27 @@ def test_merging_the_same_master_again_changes_nothing(spark, rough, tmp_path):
     with stopping_before(warehouse.LOCATION_HISTORY):
         warehouse.location_history_merge(spark, rough, tmp_path)
     assert_same_rows(warehouse.location_history_merge(spark, rough, tmp_path, now="2026-05-01"), merged)
+
+
+def test_the_audit_s_counts_cost_no_job_of_their_own(spark, rough):
+    def jobs_of(read):
+        group = uuid.uuid4().hex
+        spark.sparkContext.setJobGroup(group, "counting jobs")
+        try:
+            result = read(Inputs(spark, rough), *star.INPUT_COLUMNS)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)), result
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        (plain, _), (observed, (_, tally)) = jobs_of(Inputs.with_service_use), jobs_of(Inputs.tallied_service_use)
+    assert observed == plain > 0
+    assert tally == (by_sql("screen_reports", rough).num_rows, by_sql("clean_reports", rough).num_rows)
+
+
+def test_nothing_delivered_is_tallied_as_zero(spark, tiny, tmp_path):
+    deliver(tmp_path, "complaints_raw", [])
+    for name in ("facility_master", "service_events"):
+        deliver(tmp_path, name, read_rows(tiny, name))
+    inputs = Inputs.of(spark, tmp_path)
+    assert inputs.tallied_service_use("complaint_id")[1] == inputs.with_screening().tally == (0, 0)
