@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snagmill.domain import PLACE
 from snagmill.live import views
 from snagmill.plans.inputs import Data, Inputs
-from snagmill.runtime import collect_summary, small_table
+from snagmill.runtime import collect_summary, concurrently, small_table
 from snagmill.sources.csv_files import read_csv
 from snagmill.sources.store import Store
-from snagmill.warehouse import dashboards, olap
+from snagmill.warehouse import dashboards, named_marts, olap
 
 HEALTH_MART = "marts/health"
 LOCATION_SUMMARY = "marts/location_summary"
 LOCATION_ROLLUP = "marts/location_rollup"
+OLAP_ANSWERS = "reports/olap"
 DASHBOARD = "reports/dashboard"
 BI_EXTRACT = "exchange/clean_reports"
 
@@ -49,6 +53,30 @@ def location_rollup(spark: SparkSession, data: Data, output: str | None = None)
     return Store(spark, output).write(LOCATION_ROLLUP, olap.roll_up(Inputs.of(spark, data).clean(*PLACE)))
 
 
+def incremental_mart_refresh(
+    spark: SparkSession, data: Data, output: str | None = None, database: str | None = None, since: str = "2026-03-25"
+) -> DataFrame:
+    """Publish the marts as SQL tables, take in a second delivery, and show what it did to each day.
+
+    That delivery starts with the first report dated ``since`` or later, and has all that arrived after
+    it. The example roll-up, slice, dice and pivot are then answered from the tables.
+    """
+    reports, store = Inputs.of(spark, data).clean(*named_marts.INPUT_COLUMNS, reused=True), Store(spark, output)
+    (start,) = reports.where(F.col("full_date") >= date.fromisoformat(since)).agg(F.min("arrival_no")).first()
+    is_recent = F.lit(False) if start is None else F.col("arrival_no") >= start
+    marts = named_marts.NamedMarts(store, database)
+    marts.take_in("backlog", reports.where(~is_recent))
+    marts.take_in(f"since {since}", reports.where(is_recent))
+    answers = {
+        "roll_up": marts.roll_up("zone"),
+        "slice": marts.dice({"category": ["Network"]}),
+        "dice": marts.dice(EXAMPLE_DICE),
+        "pivot": marts.pivot("facility", "time_band", TEACHING_BANDS),
+    }
+    concurrently(spark, *[partial(store.write, f"{OLAP_ANSWERS}/{name}", rows) for name, rows in answers.items()])
+    return marts.days_since("backlog")
+
+
 def olap_drilldown(spark: SparkSession, data: Data, facility: str = EXAMPLE_FACILITY) -> DataFrame:
     """One facility's reports by floor, room and category."""
     detail = (*PLACE[1:], "category")

@@ -49,11 +49,14 @@ class Files:
         finally:
             stream.close()
 
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that is removed, with its contents, when the application ends."""
         if self.exists(path):
             raise FileExistsError(path)
-        self._system.mkdirs(self._path(path))
+        self.make_folder(path)
         self._system.deleteOnExit(self._path(path))
 
     def remove(self, path: str) -> None:
