@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snagmill.mining import correlations, drift, itemsets, rules, spatial, web
+from snagmill.mining.apriori import Apriori
 from snagmill.plans.inputs import Data, Inputs
 from snagmill.runtime import collect_summary, concurrently, materialize, small_table
 from snagmill.sources.store import Store
@@ -31,7 +33,16 @@ def _baskets(spark: SparkSession, data: Data) -> itemsets.Baskets:
 def frequent_itemsets(spark: SparkSession, data: Data) -> DataFrame:
     """Combinations of up to three conditions that are frequent among the earlier 70% of the reports."""
     baskets = _baskets(spark, data)
-    return itemsets.describe(itemsets.count_subsets(baskets), baskets)
+    return itemsets.describe(itemsets.count_subsets(baskets), baskets.training_rows)
+
+
+def recurring_report_patterns(
+    spark: SparkSession, data: Data, min_support: Fraction | float = itemsets.MIN_SUPPORT
+) -> DataFrame:
+    """Words and conditions that recur together, in sets of any size that no larger set matches in reports."""
+    documents = Inputs.of(spark, data).documents(*itemsets.ITEM_FIELDS.values(), pairs=False)
+    miner = Apriori.of(itemsets.baskets_with_words(documents), Fraction(str(min_support)))
+    return itemsets.describe(miner.closed_sets(), miner.total)
 
 
 def candidate_rules(spark: SparkSession, data: Data) -> DataFrame:
