@@ -42,11 +42,4 @@ def maintain_facility_mart(facts: DataFrame, locations: DataFrame, store: Store,
     run_stream(facts, store, FACILITY_MART, add, pace)
     schema = """facility string, category string, reports bigint, urgent_reports bigint,
         rating_total bigint, refreshed_at timestamp"""
-    return read_upserted(store, FACILITY_MART, schema, key).selectExpr(
-        *key,
-        "reports",
-        "urgent_reports",
-        "rating_total / reports AS mean_rating",
-        f"({views.HEALTH_POINTS}) / reports AS health_score",
-        "refreshed_at",
-    )
+    return read_upserted(store, FACILITY_MART, schema, key).selectExpr(*key, "reports", *views.MART_MEASURES)

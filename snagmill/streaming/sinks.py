@@ -16,6 +16,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from snagmill.operators.joins import first_per_key, lookup
 from snagmill.runtime import concurrently, scratch_scope
@@ -24,6 +26,7 @@ from snagmill.sources.store import Store
 PARTS_PER_MERGE = 8
 
 _VERSION = "_batch"
+_WATCH_SECONDS = 10
 
 
 @dataclass(frozen=True)
@@ -140,8 +143,12 @@ def run_stream(
     name: str,
     handle: Callable[[DataFrame, MicroBatch], None],
     pace: Pace = Pace(),
+    watch: Callable[[StreamingQueryProgress], None] | None = None,
 ) -> None:
-    """Feed ``stream`` to ``handle``, resuming from the checkpoint that the store keeps under ``name``."""
+    """Feed ``stream`` to ``handle``, resuming from the checkpoint that the store keeps under ``name``.
+
+    ``watch`` is shown Spark's report on the latest finished batch every few seconds, and at the end.
+    """
 
     def handle_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope(store.spark):
@@ -158,6 +165,17 @@ def run_stream(
         .start()
     )
     try:
+        if watch:
+            _watch(query, watch)
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _watch(query: StreamingQuery, watch: Callable[[StreamingQueryProgress], None]) -> None:
+    shown, stopped = None, False
+    while not stopped:
+        stopped = query.awaitTermination(_WATCH_SECONDS)
+        if (progress := query.lastProgress) and progress.timestamp != shown:
+            watch(progress)
+            shown = progress.timestamp
