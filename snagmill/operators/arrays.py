@@ -121,6 +121,12 @@ class SparseRows(NamedTuple):
         matrix[self.rows, self.indices] = self.values
         return matrix
 
+    def dense_on(self, wanted: np.ndarray) -> np.ndarray:
+        """A dense matrix of the columns for which ``wanted`` is true."""
+        kept, matrix = wanted[self.indices], np.zeros((self.height, wanted.sum()))
+        matrix[self.rows[kept], (np.cumsum(wanted) - 1)[self.indices[kept]]] = self.values[kept]
+        return matrix
+
     def compact(self) -> tuple[np.ndarray, np.ndarray]:
         """The columns in use, and a dense single-precision matrix of just those."""
         columns, slots = np.unique(self.indices, return_inverse=True)
