@@ -83,7 +83,8 @@ def _components(edges: DataFrame) -> DataFrame:
     contractions = []
     while True:
         ends = ("least(source, target) AS source", "greatest(source, target) AS target")
-        edges = checkpoint(edges.where("source != target").selectExpr("graph", *ends).hint("rebalance", "graph"))
+        edges = edges.where("source != target").selectExpr("graph", *ends)
+        edges = checkpoint(edges.hint("rebalance", "graph", "source"))
         if contractions and edges.isEmpty():
             break
         contractions.append(materialize(_leaders(edges, seed=len(contractions))))
