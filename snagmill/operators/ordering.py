@@ -107,9 +107,11 @@ def earliest(rows: DataFrame, time: str, key: str, shares: Sequence[float]) -> l
     return _prefixes(rows, f"unix_micros({time})", DAY, key, sizes)
 
 
-def random_share(rows: DataFrame, key: str, share: float, seed: int) -> Prefix:
+def random_share(
+    rows: DataFrame, key: str, share: float, seed: int, rounding: Callable[[float], int] = round
+) -> Prefix:
     """A uniform draw of ``n * share`` rows that depends only on the unique keys and the seed."""
-    return _prefixes(rows, f"xxhash64({seed}, {key})", 1 << 52, key, [lambda total: round(total * share)])[0]
+    return _prefixes(rows, f"xxhash64({seed}, {key})", 1 << 52, key, [lambda total: rounding(total * share)])[0]
 
 
 def _prefixes(

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+Scales = Mapping[str, Sequence[float | None]]
 
-def z_scores(fitted_on: DataFrame, names: Sequence[str]) -> list[str]:
-    """SQL for each column's z-score under the mean and population deviation of ``fitted_on``.
 
-    A column that is constant there scores 0.
-    """
+def scales_of(rows: DataFrame, names: Sequence[str]) -> Scales:
+    """Each column's mean and population deviation; the latter is exactly 0 for a constant column."""
     moments = [f"array(avg({name}), IF(min({name}) < max({name}), stddev_pop({name}), 0))" for name in names]
+    return dict(zip(names, rows.selectExpr(*moments).first()))
+
+
+def standardised(scales: Scales) -> list[str]:
+    """SQL for each column's z-score. A column without deviation scores 0."""
     return [
-        f"(({name} - {mean!r}D) / {deviation!r}D)" if deviation else "0D"
-        for name, (mean, deviation) in zip(names, fitted_on.selectExpr(*moments).first())
+        f"(({name} - {mean!r}D) / {deviation!r}D)" if deviation else "0D" for name, (mean, deviation) in scales.items()
     ]
+
+
+def z_scores(fitted_on: DataFrame, names: Sequence[str]) -> list[str]:
+    """SQL for each column's z-score under the mean and population deviation of ``fitted_on``."""
+    return standardised(scales_of(fitted_on, names))

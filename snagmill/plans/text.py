@@ -7,9 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snagmill.learning import comparison, context_bayes, evaluation, naive_bayes, tfidf
+from snagmill.learning import comparison, context_bayes, evaluation, naive_bayes, tfidf, topics
 from snagmill.learning.classifiers import HOLDOUT, VALIDATION, Experiment
 from snagmill.learning.naive_bayes import TextModel
+from snagmill.operators.term_search import exact_neighbours
 from snagmill.plans.inputs import Data, Inputs
 from snagmill.runtime import checkpoint, collect_summary, concurrently, materialize, small_table
 from snagmill.sources.store import Store
@@ -53,6 +54,11 @@ def tfidf_weights(spark: SparkSession, data: Data) -> DataFrame:
     return tfidf.term_weights(documents, tfidf.Vocabulary.fit(documents))
 
 
+def latent_text_topics(spark: SparkSession, data: Data, count: int = topics.TOPICS) -> DataFrame:
+    """The leading latent topics of the report texts, with each topic's strength and every term's loading."""
+    return topics.latent_topics(Inputs.of(spark, data).documents("complaint_id"), count)
+
+
 def naive_bayes_model(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Train the category model on all clean reports, and save it with the stored temperature, if any."""
     model, store = TextModel.fit(Inputs.of(spark, data).documents("category")), Store(spark, output)
@@ -85,12 +91,24 @@ def knn_holdout(spark: SparkSession, data: Data) -> DataFrame:
     return experiment.predict_by_neighbours().drop("scope", "model")
 
 
+def nearest_training_reports(spark: SparkSession, data: Data, k: int = 9) -> DataFrame:
+    """Exactly the most similar training reports of each held-out one, as the evidence for such a vote."""
+    experiment = Experiment.of(Inputs.of(spark, data).documents(*_LABELLED), {"test": HOLDOUT})
+    vectors = experiment.vectors.selectExpr("training", "complaint_id AS id", "category", "indices", "weights")
+    found = exact_neighbours(vectors.where("NOT training"), vectors.where("training"), experiment.widths["test"], k)
+    return found.selectExpr(
+        "id AS complaint_id",
+        "rank AS neighbour_rank",
+        "item.id AS neighbour_id",
+        "item.category AS neighbour_category",
+        "similarity",
+    )
+
+
 def learned_classifier_holdout(spark: SparkSession, data: Data, max_training_rows: int | None = None) -> DataFrame:
     """Predictions for the same reports by a tree, two forests, a support-vector machine and a network."""
     experiment = Experiment.of(Inputs.of(spark, data).documents(*_LABELLED), {"test": HOLDOUT})
-    learners = (experiment.fit_learned, experiment.predict_by_extra_trees)
-    fitted, voted = concurrently(spark, *[partial(learn, max_training_rows) for learn in learners])
-    return experiment.predict(fitted).unionByName(voted).drop("scope")
+    return experiment.predict_by_learners(max_training_rows).drop("scope")
 
 
 def context_bayes_holdout(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

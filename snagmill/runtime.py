@@ -108,13 +108,14 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
 
 
-def laid_out_for_forest(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Rows in partitions and an order that follow from their key, so that a seed alone decides Spark ML's draws.
+def laid_out(rows: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Rows in partitions and an order that follow from their key, so that a seed alone decides a learner's draws."""
+    return checkpoint(rows.repartition(max(1, tasks), key).sortWithinPartitions(key))
 
-    Every partition sends statistics for every tree node, so a small table gets only a few.
-    """
-    tasks = max(math.ceil(count / 500_000), min(8, 1 + math.ceil(count / 2_000)))
-    return checkpoint(rows.repartition(tasks, key).sortWithinPartitions(key))
+
+def laid_out_for_fitting(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """`laid_out` for ``count`` narrow rows. Every partition sends statistics in every pass, so few rows get few."""
+    return laid_out(rows, key, max(math.ceil(count / 500_000), min(8, 1 + math.ceil(count / 2_000))))
 
 
 def byte_setting(spark: SparkSession, name: str) -> int:

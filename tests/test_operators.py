@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snagmill.functions.exact_tests import fisher_greater, sign_test
-from snagmill.operators import blocks, graphs, joins, ordering, plane, set_similarity
+from snagmill.operators import graphs, joins, ordering, plane, set_similarity, sums
 from snagmill.operators.anchored_windows import anchored_windows
 from snagmill.operators.intervals import Intervals, best_covering
 from snagmill.operators.sections import ROWS, aggregate_sections
@@ -245,12 +245,19 @@ def test_anchored_windows_match_a_sequential_scan(spark, slice_rows):
     assert tuples(anchored_windows(table, 60, slice_rows), "sequence", "start", "position") == expected
 
 
-def test_block_sums_go_through_a_shuffle_when_there_are_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 4)
-    monkeypatch.setattr(blocks, "FAN_IN", 2)
-    packed = blocks.Blocks.of(spark.range(1000), "id")
-    assert packed.tasks > 2
-    assert packed.sum(lambda block: {"total": sum(block["id"].to_pylist())}) == {"total": 499_500}
+def test_sums_of_many_tasks_of_which_some_are_empty(spark):
+    rows = spark.range(0, 2_000, 1, 20).where("id < 1000")
+    summed = sums.summed_matrix(rows, lambda batch: np.array([[len(batch), 0, batch["id"].to_numpy().sum()]]), (1, 3))
+    assert summed.tolist() == [[1_000, 0, 499_500]]
+
+
+def test_the_edges_of_one_graph_are_shared_among_tasks(spark):
+    edges = spark.range(4_000).selectExpr("id AS source", "id + 4000 AS target")
+    uncoalesced = settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    with uncoalesced, mock.patch.object(graphs, "_leaders", wraps=graphs._leaders) as leaders:
+        assert graphs.connected_components(edges).select("component").distinct().count() == 4_000
+    per_task = leaders.call_args_list[0].args[0].selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(count for _, count in per_task.collect()) < 1_000
 
 
 @pytest.mark.parametrize(
