@@ -1,13 +1,16 @@
 """Texts as sentences of normalised words, and the sentences whose words score highest.
 
-Words are lower-cased and keep only their letters, so "I.d.i.o.t!" is "idiot". A sentence ends with a
-full stop, question or exclamation mark, and a text without words has one empty sentence.
+Words are lower-cased runs of letters. Runs that only signs separate also count closed up, so "I.d.i.o.t!"
+has "idiot", and so do pieces that spell a known word across blanks, as in "id iot". A sentence ends with a
+full stop, question or exclamation mark that no letter follows. A text without words has one empty sentence.
 """
 
 from __future__ import annotations
 
+import itertools
+import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -15,29 +18,57 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from snagmill.llm.texts import BLANKS, from_utf8_bytes, split_words, text_function, utf8_bytes
+from snagmill.llm.texts import Words, from_utf8_bytes, split_words, text_function, utf8_bytes
 from snagmill.operators.arrays import offsets_of, owners, ranges, to_numpy
 
-# Longer sentences and words are cut into several, which bounds the work on each and drops nothing.
+# Longer sentences and words are read in windows of this size that overlap by half.
 SENTENCE_WORDS = 32
-WORD_CHARACTERS = 32
+WORD_CHARACTERS = 20
 
-_NOT_A_LETTER = r"[^\p{L}\p{M}]"
+_LETTERS = r"\p{L}\p{M}"
+_END = "."
 
 WordScores = Callable[[pa.Array], np.ndarray]
 
 
-def worst_sentences(word_scores: WordScores, count: int) -> Callable[[str | Column], Column]:
+class Mender:
+    """Finds known words that were written in two or more pieces."""
+
+    def __init__(self, known: Sequence[str] = ()):
+        cuts = [(word, *ends) for word in known for ends in itertools.combinations(range(len(word) + 1), 2)]
+        pieces = sorted({word[start:end] for word, start, end in cuts})
+        number = {piece: at for at, piece in enumerate(pieces)}
+        grown = {number[word[:at]] << 32 | number[word[at:end]]: number[word[:end]] for word, at, end in cuts if at}
+        self._pieces, self._whole = pa.array(pieces, pa.string()), np.isin(pieces, known)
+        self._pairs, self._grown = pa.array(list(grown), pa.int64()), np.array(list(grown.values()), np.int64)
+
+    def find(self, words: pa.Array, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Where such words begin among ``codes``, and the words. None reaches over the ``starts`` of sentences."""
+        pieces = to_numpy(pc.index_in(words, self._pieces).fill_null(-1)).astype(np.int64)[codes]
+        continuing = np.where(starts, -1, np.append(pieces, -1))
+        places = np.flatnonzero((pieces >= 0) & (continuing[1:] >= 0))
+        spelt, found = pieces[places], [(places[:0], places[:0])]
+        for length in itertools.takewhile(lambda _: len(places), itertools.count(1)):
+            slots = to_numpy(pc.index_in(spelt << 32 | continuing[places + length], self._pairs).fill_null(-1))
+            places, spelt = places[slots >= 0], self._grown[slots[slots >= 0]]
+            found.append((places[self._whole[spelt]], spelt[self._whole[spelt]]))
+        places, spelt = map(np.concatenate, zip(*found))
+        return places, self._pieces.take(spelt)
+
+
+def worst_sentences(word_scores: WordScores, count: int, known: Sequence[str] = ()) -> Callable[[str | Column], Column]:
     """A column function: a text's ``count`` sentences with the highest ``total`` over their distinct words.
 
     The highest comes first, the earlier one on a tie. A ``sentence`` is given as its sorted words.
+    The ``known`` words count even where they are written in pieces.
     """
-    return text_function(partial(_pick_worst, word_scores, count), "array<struct<total: double, sentence: string>>")
+    pick = partial(_pick_worst, word_scores, count, Mender(known))
+    return text_function(pick, "array<struct<total: double, sentence: string>>")
 
 
 def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The words of a batch, and every text's number paired with the position of each word that it has."""
-    words, codes, offsets, firsts = _sentences(texts)
+    words, codes, offsets, firsts = _sentences(texts, Mender())
     return words, *distinct_pairs(owners(offsets[firsts]), codes)
 
 
@@ -48,37 +79,79 @@ def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return keys >> 32, keys & 0xFFFFFFFF
 
 
-def _pick_worst(word_scores: WordScores, count: int, texts: pa.Array) -> pa.Array:
-    words, codes, offsets, firsts = _sentences(texts)
+def _pick_worst(word_scores: WordScores, count: int, mender: Mender, texts: pa.Array) -> pa.Array:
+    words, codes, offsets, firsts = _sentences(texts, mender)
     totals = np.bincount(owners(offsets), word_scores(words)[codes], len(offsets) - 1).astype(float)
     taken = np.minimum(np.diff(firsts), count)
     chosen = np.lexsort((-totals, owners(firsts)))[ranges(firsts[:-1], taken)]
     lengths = np.diff(offsets)[chosen]
     listed = pa.ListArray.from_arrays(offsets_of(lengths), words.take(codes[ranges(offsets[chosen], lengths)]))
-    found = pa.StructArray.from_arrays(
-        [totals[chosen], pc.ascii_trim(pc.binary_join(listed, " "), " ")], ["total", "sentence"]
-    )
+    found = pa.StructArray.from_arrays([totals[chosen], pc.binary_join(listed, " ")], ["total", "sentence"])
     return pa.ListArray.from_arrays(offsets_of(taken), found)
 
 
-def _sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+def _sentences(texts: pa.Array, mender: Mender) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The sorted words, the sentences as distinct codes among them and offsets, and each text's first sentence."""
-    shortened = pc.replace_substring_regex(_close_up_letters(texts), f"[^{BLANKS}]{{{WORD_CHARACTERS}}}", r"\0 ")
-    raw = split_words(shortened)
-    trimmed = pc.ascii_trim(pc.utf8_lower(raw.distinct), string.punctuation)
-    normal = pc.replace_substring_regex(trimmed, _NOT_A_LETTER, "").dictionary_encode()
-    order = to_numpy(pc.sort_indices(normal.dictionary))
-    codes = np.argsort(order)[to_numpy(normal.indices)][raw.codes]
-
-    data, ends = utf8_bytes(raw.distinct)
-    starts = np.append(True, np.isin(data[ends[1:] - 1], list(b".!?"))[raw.codes])
-    starts[raw.offsets] = True
-    places = np.arange(len(starts))
-    starts = (places - np.maximum.accumulate(places * starts)) % SENTENCE_WORDS == 0
-    numbers, wordless = np.cumsum(starts) - 1, offsets_of(np.diff(raw.offsets) == 0)
-    firsts = numbers[raw.offsets] + wordless
-    numbers, codes = distinct_pairs(numbers[:-1] + wordless[owners(raw.offsets)], codes)
-    return normal.dictionary.take(order), codes, offsets_of(np.bincount(numbers, minlength=firsts[-1])), firsts
+    (words, codes, offsets), starts = _words(texts)
+    bounds, stride = np.flatnonzero(starts), SENTENCE_WORDS // 2
+    windows = np.maximum(1, (np.diff(bounds) - 1) // stride)
+    sentences, before, wordless = owners(bounds), offsets_of(windows), offsets_of(np.diff(offsets) == 0)
+    halves = (np.arange(len(codes)) - bounds[sentences]) // stride
+    lowest = before[sentences] + wordless[owners(offsets)]
+    earlier, later = lowest + np.maximum(halves - 1, 0), lowest + np.minimum(halves, windows[sentences] - 1)
+
+    mended_at, mended = mender.find(words, codes, starts)
+    coded = pa.concat_arrays([words, mended]).dictionary_encode()
+    order = to_numpy(pc.sort_indices(coded.dictionary))
+    codes = np.argsort(order)[to_numpy(coded.indices)][np.append(codes, len(words) + np.arange(len(mended)))]
+    earlier, later = np.append(earlier, earlier[mended_at]), np.append(later, later[mended_at])
+    twice = np.flatnonzero(earlier != later)
+    numbers, codes = distinct_pairs(np.append(earlier, later[twice]), np.append(codes, codes[twice]))
+    firsts = before[np.searchsorted(bounds, offsets)] + wordless
+    return coded.dictionary.take(order), codes, offsets_of(np.bincount(numbers, minlength=firsts[-1])), firsts
+
+
+def _words(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The texts' words in order, and whether a sentence starts at each of them and at the very end."""
+    tokens = split_words(_close_up_letters(texts))
+    parts = split_words(_spelt_out(pc.utf8_lower(tokens.distinct)))
+    counts = np.diff(parts.offsets)[tokens.codes]
+    codes = parts.codes[ranges(parts.offsets[tokens.codes], counts)]
+    ends = np.flatnonzero(codes == pc.index(parts.distinct, _END).as_py())
+    offsets = offsets_of(counts)[tokens.offsets]
+    offsets -= np.searchsorted(ends, offsets)
+    starts = np.zeros(len(codes) - len(ends) + 1, bool)
+    starts[offsets] = starts[ends - np.arange(len(ends))] = True
+    return Words(parts.distinct, np.delete(codes, ends), offsets), starts
+
+
+def _spelt_out(tokens: pa.Array) -> pa.Array:
+    """Each blank-free token as its words and sentence ends, with spaces between them."""
+    # Most tokens are one word with at most some ASCII signs around it, and need no regular expression.
+    bare = pc.ascii_trim(tokens, string.punctuation)
+    marked = pc.ascii_trim(tokens, re.sub("[.!?]", "", string.punctuation))
+    ends_only_behind = pc.equal(pc.ascii_ltrim(marked, ".!?"), marked)
+    simple = pc.and_(pc.and_(pc.utf8_is_alpha(bare), _fits(bare)), ends_only_behind)
+    plain = pc.binary_join_element_wise(bare, pc.if_else(pc.equal(bare, marked), "", _END), " ")
+
+    others = tokens.filter(pc.invert(simple))
+    broken = pc.replace_substring_regex(others, f"[.!?](?:[^{_LETTERS}]+|$)", "\n")
+    spaced = pc.replace_substring_regex(broken, f"[^{_LETTERS}\n]+", " ")
+    closed = pc.replace_substring(pc.replace_substring(spaced, " ", ""), "\n", "")
+    extra = pc.if_else(pc.and_(_fits(closed), pc.not_equal(closed, pc.ascii_trim_whitespace(spaced))), closed, "")
+    spelt = pc.binary_join_element_wise(extra, pc.replace_substring(spaced, "\n", f" {_END} "), " ")
+    long = pc.invert(_fits(closed))
+    cut = [re.sub(f"[^ ]{{{WORD_CHARACTERS + 1},}}", _in_windows, each) for each in spelt.filter(long).to_pylist()]
+    return pc.replace_with_mask(plain, pc.invert(simple), pc.replace_with_mask(spelt, long, pa.array(cut, pa.string())))
+
+
+def _fits(words: pa.Array) -> pa.Array:
+    return pc.less_equal(pc.utf8_length(words), WORD_CHARACTERS)
+
+
+def _in_windows(run: re.Match) -> str:
+    word, stride = run[0], WORD_CHARACTERS // 2
+    return " ".join(word[at : at + WORD_CHARACTERS] for at in range(0, len(word) - stride, stride))
 
 
 def _close_up_letters(texts: pa.Array) -> pa.Array:

@@ -2,94 +2,131 @@
 
 from __future__ import annotations
 
-import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from snagmill.llm.texts import KeySet, code_points, scramble
-from snagmill.operators.arrays import SparseRows
+from snagmill.llm.texts import code_points
+from snagmill.operators.arrays import SparseRows, ranges
 
 _WORD_START, _WORD_END = 1, 2
 _SUBSEQUENCES_PER_BLOCK = 1 << 16
 _WORDS_PER_BLOCK = 512
 
 
+class _Picks(NamedTuple):
+    """All ways to pick positions of a word in order. Each step extends earlier picks by one later position."""
+
+    steps: list[tuple[np.ndarray, np.ndarray]]
+    skipped: np.ndarray
+
+
+@cache
+def _picks(size: int, length: int) -> _Picks:
+    firsts = lasts = np.arange(size - length + 1)
+    steps = [(np.zeros_like(lasts), lasts)]
+    for picked in range(1, length):
+        choices = size - length + picked - lasts
+        earlier, lasts = np.arange(len(lasts)).repeat(choices), ranges(lasts + 1, choices)
+        firsts = firsts[earlier]
+        steps.append((earlier, lasts))
+    return _Picks(steps, lasts - firsts + 1 - length)
+
+
 @dataclass(frozen=True)
 class SubsequenceKernel:
     """Two words are alike if they share subsequences of ``length`` letters, counting their start and end.
 
-    Up to ``max_gap`` characters may stand between two letters of a subsequence, and each scales it by
-    ``decay``; so "stuxpid" is close to "stupid". The kernel is the cosine of these features to the
+    Any number of characters may stand between two letters of a subsequence, and each scales it by
+    ``decay``; so "stuxxpid" is close to "stupid". The kernel is the cosine of these features to the
     power ``degree``, which silences chance resemblance.
     """
 
     length: int = 4
-    decay: float = 0.9
-    max_gap: int = 1
+    decay: float = 0.95
     degree: int = 2
 
-    def expand(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Blocks of equally long words: their positions, and the hash and normalised weight of each subsequence."""
+    def spell(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks of equally long words that have a subsequence: their positions, and their letters as columns."""
         letters, offsets = code_points(words)
         sizes = np.diff(offsets)
         for size in np.unique(sizes[sizes + 2 >= self.length]).tolist():
-            picks, same_size = self._picks(size + 2), np.flatnonzero(sizes == size)
-            weights = (self.decay ** (picks[-1] - picks[0] + 1 - self.length)).astype(np.float32)
-            step = min(_WORDS_PER_BLOCK, _SUBSEQUENCES_PER_BLOCK // len(weights) + 1)
-            for rows in np.split(same_size, range(step, len(same_size), step)):
-                inner = letters[offsets[rows] + np.arange(size)[:, None]].astype(np.uint64)
-                spelt = np.pad(inner, ((1, 1), (0, 0)), constant_values=(_WORD_START, _WORD_END))
-                hashes = np.zeros((len(weights), len(rows)), np.uint64)
-                for place, positions in enumerate(picks):
-                    hashes ^= scramble(spelt + np.uint64(place << 32))[positions]
-                yield rows, hashes, np.outer(weights, self._inverse_norms(spelt))
-
-    def _picks(self, size: int) -> np.ndarray:
-        """The positions of every subsequence in a word of ``size``, one per column."""
-        strides = np.array(list(itertools.product(range(1, self.max_gap + 2), repeat=self.length - 1)))
-        picks = (
-            np.arange(size)[:, None, None] + np.pad(strides.cumsum(axis=1), ((0, 0), (1, 0)))
-        ).reshape(-1, self.length)
-        return picks[picks[:, -1] < size].T
-
-    def _inverse_norms(self, spelt: np.ndarray) -> np.ndarray:
+            same_size = np.flatnonzero(sizes == size)
+            inner = letters[offsets[same_size] + np.arange(size)[:, None]]
+            spelt = np.pad(inner, ((1, 1), (0, 0)), constant_values=(_WORD_START, _WORD_END))
+            step = min(_WORDS_PER_BLOCK, _SUBSEQUENCES_PER_BLOCK // math.comb(size + 2, self.length) + 1)
+            for start in range(0, len(same_size), step):
+                yield same_size[start : start + step], spelt[:, start : start + step]
+
+    def gap_weights(self, size: int) -> np.ndarray:
+        return self.decay ** _picks(size, self.length).skipped
+
+    def inverse_norms(self, spelt: np.ndarray) -> np.ndarray:
         """By the kernel's dynamic programme of each column against itself."""
         size = len(spelt)
         gaps = np.subtract.outer(np.arange(size), np.arange(size)) - 1
-        follows = np.where((gaps >= 0) & (gaps <= self.max_gap), self.decay ** np.abs(gaps), 0).astype(np.float32)
+        follows = np.where(gaps >= 0, self.decay ** np.abs(gaps), 0).astype(np.float32)
         ending = equal = (spelt[:, None] == spelt).astype(np.float32)
         for _ in range(self.length - 1):
             ending = equal * (follows @ (follows @ ending.reshape(size, -1)).reshape(equal.shape))
-        return ending.sum(axis=(0, 1)) ** -0.5
+        return ending.sum(axis=(0, 1), dtype=float) ** -0.5
 
 
 class Landmarks:
-    """Landmark words, indexed by their subsequences."""
+    """Landmark words behind a trie of their subsequences, which a word walks once for all of them."""
 
     def __init__(self, kernel: SubsequenceKernel, words: pa.Array):
         self.kernel, self.count = kernel, len(words)
-        entries = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.float32))]
-        for rows, hashes, weights in kernel.expand(words):
-            entries.append((hashes.ravel(), np.tile(rows, len(hashes)), weights.ravel()))
-        hashes, owners, weights = map(np.concatenate, zip(*entries))
-        keys, slots = np.unique(hashes, return_inverse=True)
-        cells, merged = np.unique(slots << 32 | owners, return_inverse=True)
-        self._keys = KeySet(keys)
-        starts = np.searchsorted(cells >> 32, np.arange(len(keys) + 1))
+        alphabet = np.union1d(code_points(words)[0], [_WORD_START, _WORD_END]).astype(np.int64)
+        # Code 0 stands for every other character, and node 0 of each level for every other subsequence.
+        self._codes, self._base = np.zeros(alphabet[-1] + 2, np.intp), len(alphabet) + 1
+        self._codes[alphabet] = np.arange(1, self._base)
+        self._levels: list[np.ndarray] = []
+        blocks, nodes = list(kernel.spell(words)), 1
+        for _ in range(kernel.length):
+            used = np.zeros(nodes * self._base, bool)
+            for _, spelt in blocks:
+                used[self._walk(spelt)] = True
+            self._levels.append(np.int32(np.cumsum(used) * used))
+            nodes = used.sum() + 1
+
+        entries = [(np.empty(0, np.int64), np.empty(0))]
+        for rows, spelt in blocks:
+            weights = np.outer(kernel.gap_weights(len(spelt)), kernel.inverse_norms(spelt))
+            entries.append(((np.int64(self._walk(spelt)) << 32 | rows).ravel(), weights.ravel()))
+        keys, weights = map(np.concatenate, zip(*entries))
+        cells, merged = np.unique(keys, return_inverse=True)
+        starts = np.searchsorted(cells >> 32, np.arange(nodes + 1))
         self._holders = SparseRows(starts, cells & 0xFFFFFFFF, np.bincount(merged, weights))
 
+    def _walk(self, spelt: np.ndarray) -> np.ndarray:
+        """The node that each subsequence of each word leads to; in an unfinished trie, the edge that it needs next."""
+        codes, nodes = self._codes.take(spelt, mode="clip"), np.zeros((1, spelt.shape[1]), np.intp)
+        for depth, (earlier, positions) in enumerate(_picks(len(spelt), self.kernel.length).steps):
+            edges = codes[positions]
+            edges += (nodes * self._base)[earlier]
+            if depth == len(self._levels):
+                return edges
+            nodes = self._levels[depth].take(edges)
+        return nodes
+
     def blocks(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions of words and their kernel values with every landmark. Words left out have only zeros."""
-        for rows, hashes, weights in self.kernel.expand(words):
-            found, slots = self._keys.find(hashes.ravel())
-            holders = self._holders.take(slots)
-            found = found[holders.rows]
-            cells, products = found % len(rows) * self.count + holders.indices, weights.ravel()[found] * holders.values
-            cosines = np.bincount(cells, products, len(rows) * self.count).astype(np.float32)
-            yield rows, cosines.reshape(len(rows), self.count) ** self.kernel.degree
+        for rows, spelt in self.kernel.spell(words):
+            nodes = self._walk(spelt)
+            picks, columns = np.divmod(found := np.flatnonzero(nodes != 0), len(rows))
+            holders = self._holders.take(nodes.ravel()[found])
+            counts = np.diff(holders.offsets)
+            cells = (columns * self.count).repeat(counts) + holders.indices
+            products = self.kernel.gap_weights(len(spelt))[picks].repeat(counts) * holders.values
+            sums = np.bincount(cells, products, len(rows) * self.count).reshape(len(rows), self.count)
+            cosines = np.float32(sums) * np.float32(self.kernel.inverse_norms(spelt))[:, None]
+            yield rows, math.prod([cosines] * (self.kernel.degree - 1), start=cosines)
 
     def matrix(self, words: pa.Array) -> np.ndarray:
         """The kernel of every word with every landmark."""
@@ -99,7 +136,7 @@ class Landmarks:
         return values
 
     def weighted_sums(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
-        """``matrix(words) @ coefficients`` in bounded memory, and bit for bit the same in any batch."""
+        """``matrix(words) @ coefficients`` in bounded memory."""
         sums = np.zeros(len(words))
         for rows, block in self.blocks(words):
             sums[rows] = (block * coefficients.astype(np.float32)).sum(axis=1)

@@ -27,14 +27,11 @@ from snagmill.operators.joins import union_all
 from snagmill.runtime import materialize, scratch_scope
 
 _STEM_LENGTHS = (3, 4, 5, 7, WORD_CHARACTERS)
-_SUSPECT_STEMS = 4_000
 # Squared log-likelihood ratios: from which a word may be a landmark, and a sentence is first taken as toxic.
 _LANDMARK_SUSPICION = 3.0**2
 _TOXIC_SUSPICION = 7.0**2
 
-_SENTENCES_PER_DOCUMENT = 4
 _NEAR_THE_BORDER = -0.5
-_DISGUISED_WEIGHT = 0.2
 _STRAY_LETTER = "ǂ"
 _LOGIT_PER_MARGIN = 4.0
 _SENTENCES_PER_BLOCK = 1_000
@@ -42,12 +39,21 @@ _SENTENCES_PER_BLOCK = 1_000
 
 @dataclass(frozen=True)
 class Training:
-    """``max_documents`` bounds the labelled documents that are learnt from: half of each class, chosen by hash."""
+    """What is learnt from, and how. None of the bounds applies to scoring.
+
+    ``max_documents`` bounds the labelled documents: half of each class, chosen by hash. In each of the
+    ``rounds``, a document offers up to ``sentences_per_document`` of its worst sentences. The ``stems``
+    that point most to the toxic class guide the first round and the choice of the ``landmarks``.
+    ``disguises`` weighs the copies of each toxic sentence with one, two, ... stray letters in every word.
+    """
 
     max_documents: int = 12_000
+    sentences_per_document: int = 4
+    stems: int = 4_000
     landmarks: int = 512
     rounds: int = 3
     cost: float = 6.0
+    disguises: Sequence[float] = (0.2, 0.2)
     kernel: SubsequenceKernel = SubsequenceKernel()
 
 
@@ -70,7 +76,7 @@ class ToxicityModel(NamedTuple):
             score = (1 + F.tanh((worst.total + self.bias) * _LOGIT_PER_MARGIN / 2)) / 2
             return F.struct(score.alias("score"), worst.sentence.alias("sentence"))
 
-        return F.transform(worst_sentences(self.word_scores(spark), 1)(text), judged)[0]
+        return F.transform(worst_sentences(self.word_scores(spark), 1, self.landmarks)(text), judged)[0]
 
 
 def score_toxicity(
@@ -108,16 +114,17 @@ def train_toxicity(
     """
     with scratch_scope(docs.sparkSession):
         sample = _labelled_sample(docs, labels, training.max_documents, id_column, text_column)
-        suspicion, clean = _suspicion(sample), set()
-        word_scores, looks_toxic = suspicion, _TOXIC_SUSPICION
+        suspicion, clean = _suspicion(sample, training.stems), set()
+        word_scores, looks_toxic, known = suspicion, _TOXIC_SUSPICION, []
         for _ in range(training.rounds):
-            worst = F.posexplode(worst_sentences(word_scores, _SENTENCES_PER_DOCUMENT)("text"))
+            worst = F.posexplode(worst_sentences(word_scores, training.sentences_per_document, known)("text"))
             picked = sample.select("toxic", worst).where((F.col("pos") == 0) | (F.col("col.total") > looks_toxic))
             found = picked.select("col.sentence", "toxic").collect()
             clean |= {sentence for sentence, is_toxic in found if not is_toxic}
             toxic = {sentence for sentence, is_toxic in found if is_toxic and sentence}
             model = _fit(sorted(toxic), sorted(clean), suspicion, training)
-            word_scores, looks_toxic = model.word_scores(docs.sparkSession), _NEAR_THE_BORDER - model.bias
+            word_scores, known = model.word_scores(docs.sparkSession), model.landmarks
+            looks_toxic = _NEAR_THE_BORDER - model.bias
     return model
 
 
@@ -131,14 +138,14 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int, id_column: s
     return materialize(one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
 
-def _suspicion(sample: DataFrame) -> WordScores:
+def _suspicion(sample: DataFrame, max_stems: int) -> WordScores:
     """A first score of words: the mean squared log-likelihood ratio by which their stems point to toxic texts."""
     share = sample.agg(F.expr("(count_if(toxic) + 1) / (count(*) + 2)")).first()[0]
     stems = sample.select("toxic", F.explode(text_function(_distinct_stems, "array<string>")("text")).alias("stem"))
     toxic, total = F.count_if("toxic"), F.count("*")
     parts = [n * F.ln(F.greatest(n, F.lit(1)) / (total * p)) for n, p in ((toxic, share), (total - toxic, 1 - share))]
     rated = stems.groupBy("stem").agg(F.when(toxic > total * share, parts[0] + parts[1]).alias("ratio")).dropna()
-    top = rated.orderBy(F.desc("ratio"), "stem").limit(_SUSPECT_STEMS).toArrow()
+    top = rated.orderBy(F.desc("ratio"), "stem").limit(max_stems).toArrow()
     known, squares = top["stem"].combine_chunks(), np.append(to_numpy(top["ratio"]) ** 2, 0)
     return lambda words: np.mean([squares[pc.index_in(each, known).fill_null(-1)] for each in _stems(words)], axis=0)
 
@@ -156,7 +163,7 @@ def _distinct_stems(texts: pa.Array) -> pa.Array:
 
 
 def _fit(toxic: Sequence[str], clean: Sequence[str], suspicion: WordScores, training: Training) -> ToxicityModel:
-    """The machine for labelled sentences. Each toxic one is also learnt with a stray letter in every word."""
+    """The machine for labelled sentences. Each toxic one is also learnt with stray letters in every word."""
     if not toxic:
         return ToxicityModel(training.kernel, [], np.empty(0), -1.0)
     words = _choose_landmarks(toxic, clean, suspicion, training)
@@ -164,15 +171,17 @@ def _fit(toxic: Sequence[str], clean: Sequence[str], suspicion: WordScores, trai
     spread, axes = np.linalg.eigh(landmarks.matrix(words).astype(float))
     whitening = (axes[:, spread > 1e-4] / np.sqrt(spread[spread > 1e-4])).astype(np.float32)
 
-    examples, sizes = pa.array([*toxic, *_disguised(toxic), *clean, ""]), [len(toxic), len(toxic), len(clean) + 1]
+    weights = [1, *training.disguises]
+    examples = pa.array([*[each for strays in range(len(weights)) for each in _disguised(toxic, strays)], *clean, ""])
+    sizes = [len(toxic)] * len(weights) + [len(clean) + 1]
     features = np.ones((len(examples), whitening.shape[1] + 1), np.float32)
     for start in range(0, len(examples), _SENTENCES_PER_BLOCK):
         block = split_words(examples[start : start + _SENTENCES_PER_BLOCK])
         by_word = landmarks.matrix(block.distinct)
         sums = [by_word[codes].sum(axis=0) for codes in np.split(block.codes, block.offsets[1:-1])]
         features[start : start + _SENTENCES_PER_BLOCK, :-1] = np.array(sums) @ whitening
-    costs = training.cost * np.repeat([1, _DISGUISED_WEIGHT, 1], sizes)
-    plane = _squared_hinge(features, np.repeat([1.0, 1.0, -1.0], sizes), costs)
+    costs = training.cost * np.repeat([*weights, 1], sizes)
+    plane = _squared_hinge(features, np.repeat([1.0] * len(weights) + [-1.0], sizes), costs)
     return ToxicityModel(training.kernel, words.to_pylist(), whitening @ plane[:-1], float(plane[-1]))
 
 
@@ -192,11 +201,11 @@ def _choose_landmarks(
     return pa.concat_arrays([suspects, others.take(ranked[: len(suspects) // 3])])
 
 
-def _disguised(sentences: Sequence[str]) -> Iterator[str]:
+def _disguised(sentences: Sequence[str], strays: int) -> Iterator[str]:
     dice = np.random.default_rng(0)
     for words in map(str.split, sentences):
         cuts = dice.integers(1, [max(2, len(word)) for word in words])
-        yield " ".join(word[:cut] + _STRAY_LETTER + word[cut:] for word, cut in zip(words, cuts))
+        yield " ".join(word[:cut] + _STRAY_LETTER * strays + word[cut:] for word, cut in zip(words, cuts))
 
 
 def _squared_hinge(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
