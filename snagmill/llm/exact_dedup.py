@@ -49,10 +49,12 @@ class DigestIndex:
         Texts are equal if they are identical without blanks, so null, empty and blank texts form one
         group. A text from an earlier load keeps its row. Otherwise the row with the most code points
         stays, then the smallest id (null last); of repeated rows exactly one is ``kept``.
-        ``group_size`` counts the rows of this load. No rows give no rows; other columns are ignored.
+        ``group_size`` counts the rows of this load. Texts of any length count in full, no rows give
+        no rows, and other columns are ignored.
 
         ``load`` names the delivery. Admitting it again under that name, for instance after a
-        failure, adds nothing twice and gives the same answer.
+        failure, adds nothing twice and gives the same answer. Other rows under a used name are no replay:
+        their texts are known, so they go.
         """
         decided = self._decide(docs, load, id_column, text_column)
         return decided.select(F.col("key.id").alias(id_column), "keep_id", "group_size", "kept", "digest")
@@ -110,7 +112,8 @@ class DigestIndex:
             groups = materialize(rows.groupBy("digest").agg(F.expr(best), F.count("*").alias("group_size")))
             new = self.against(table, groups, "left_anti")
             new.select("digest", "best.key.id", F.lit(load)).write.insertInto(table)
-            stays = F.when(F.col("load") == load, F.col("best.serial")).alias("stays")
+            is_indexed = (F.col("load") == load) & F.expr("keep_id <=> best.key.id")
+            stays = F.when(is_indexed, F.col("best.serial")).alias("stays")
             indexed = self.against(table, groups, "inner").select("digest", "keep_id", "group_size", stays)
             decided = lookup(rows, indexed, ["digest"], "inner", hot_in=rows)
             return decided.selectExpr("key", "keep_id", "group_size", "serial <=> stays AS kept", "digest")

@@ -180,9 +180,12 @@ def near_duplicate_components(spark: SparkSession, data: str) -> DataFrame:
     return JaccardJoin(shingle_words=4, threshold=0.85).components(read_documents(spark, data))
 
 
-def exact_duplicates(spark: SparkSession, data: str, index: str | None = None) -> DataFrame:
-    """Admit all documents to a digest index, by default a new one, and report which of them stay."""
-    decided = DigestIndex(spark, index).admit(read_documents(spark, data), load=data)
+def exact_duplicates(spark: SparkSession, data: str, index: str | None = None, load: str | None = None) -> DataFrame:
+    """Admit all documents to a digest index, by default a new one, and report which of them stay.
+
+    ``load`` names the delivery, by default after its folder.
+    """
+    decided = DigestIndex(spark, index).admit(read_documents(spark, data), load or data)
     return decided.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 

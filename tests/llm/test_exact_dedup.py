@@ -1,4 +1,5 @@
 import hashlib
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -46,6 +47,18 @@ def test_later_loads_meet_the_stored_index_without_shuffling_it(spark, tmp_path)
         DigestIndex(spark, folder, buckets=4)
 
 
+def test_loads_under_one_name_equal_a_plain_dictionary(spark):
+    dice, index, keepers = random.Random(0), DigestIndex(spark, buckets=2), {}
+    for first_id in (100, 0):
+        rows = [(first_id + n, "".join(dice.choices("ab \n", k=dice.randrange(7)))) for n in range(60)]
+        bare = {doc: "".join(text.split()) for doc, text in rows}
+        for doc, _ in sorted(rows, key=lambda row: (-len(row[1]), row[0])):
+            keepers.setdefault(bare[doc], doc)
+        sizes = Counter(bare.values())
+        expected = Counter((doc, keepers[text], sizes[text], keepers[text] == doc) for doc, text in bare.items())
+        assert bag(index.admit(documents(spark, rows), "nightly"), *DECISION) == expected
+
+
 def test_a_compacted_index_has_a_sorted_file_per_bucket_and_decides_alike(spark, tmp_path):
     index, schema = DigestIndex(spark, str(tmp_path / "old"), buckets=2), "doc_id string, text string"
     for load in range(2):
