@@ -3,7 +3,9 @@
 1. Equal sets collapse into one class, so copies cost nothing further.
 2. Signatures that no link can escape (`Similarity.sign`) gather the classes into *blocks*, each within
    one size band. Tiling whole bands instead would take time quadratic in the corpus.
-3. Blocks are cut into *tiles* of bounded size. In a tile, bitmaps bound each pair's overlap before
+3. In a crowded block, the shingles that no other member has bound a set's overlap with all of them.
+   Sets that can't link by that bound leave, so texts that merely share a passage are never paired.
+4. Blocks are cut into *tiles* of bounded size. In a tile, bitmaps bound each pair's overlap before
    the sorted arrays are intersected (`Similarity.links`). Pairs that don't link never leave a task.
 """
 
@@ -29,6 +31,8 @@ from snagmill.operators.joins import first_per_key, lookup
 from snagmill.runtime import distil, materialize
 
 _COMMON_IN_BATCH = 3
+# A block's sizes are summarised in this many steps per doubling.
+_SIZE_STEPS = 64
 _PROFILE = """struct<digest: binary, size: bigint,
     bands: array<struct<tag: bigint, signatures: array<bigint>, blocks: array<bigint>>>>"""
 
@@ -123,11 +127,39 @@ class JaccardJoin:
     def _prepare(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each row's profile, and the members of all blocks with their texts, which are smaller than their sets."""
         texts = docs.select(row_key(self.id_column, self.text_column), F.col(self.text_column).alias("text"))
-        profile = text_function(partial(_profile, self.shingle_words, self._similarity, self._common(texts)), _PROFILE)
+        common = self._common(texts)
+        profile = text_function(partial(_profile, self.shingle_words, self._similarity, common), _PROFILE)
         profiles = materialize(texts.select("key", profile("text").alias("profile")).select("key", "profile.*"))
         members = distil(docs.sparkSession, lambda: self._members(profiles))
         with_texts = members.join(first_per_key(texts, ["key"], ["key"]).hint("merge"), "key")
-        return profiles, materialize(with_texts.drop("key"))
+        members = materialize(with_texts.drop("key").withColumn("serial", F.monotonically_increasing_id()))
+        if not (crowded := members.where("tiles > 1")).isEmpty():
+            hopeful = distil(docs.sparkSession, partial(self._hopeful, crowded, common))
+            members = members.where("tiles = 1").unionByName(hopeful)
+        return profiles, members.drop("serial")
+
+    def _hopeful(self, members: DataFrame, common: PerWorker) -> DataFrame:
+        """The members that may link within their block, with its ``tiles`` and ``pivot`` set anew.
+
+        A set's ``reach`` is the size of the largest partner for which its shared shingles would suffice.
+        Two sets can link only within each other's reach. The set with the most reach to spare is the pivot.
+        """
+        listed = partial(_uncommon, self.shingle_words, common)
+        shingles = members.select("block", "serial", "text").mapInArrow(listed, "shingle bigint, serial bigint")
+        holders = shingles.groupBy("shingle").agg(F.min("serial").alias("serial"), F.max("serial").alias("last"))
+        own = holders.where("serial = last").groupBy("serial").count()
+        top, bottom = self._similarity.threshold.as_integer_ratio()
+        reach = f"(size - nvl(count, 0)) * {top + bottom} div {top} - size AS reach"
+        sized = members.select("serial", "block", "digest", "size").join(own.hint("merge"), "serial", "left")
+        reaching = materialize(sized.selectExpr("serial", "block", "digest", "size", reach))
+
+        steps = reaching.groupBy("block", F.expr(f"int({_SIZE_STEPS} * log2(size))"))
+        extremes = steps.agg(F.expr("struct(min(size) AS size, max(reach) AS reach) AS step"))
+        fronts = extremes.groupBy("block").agg(F.collect_list("step").alias("front"))
+        partnered = "exists(front, step -> step.size <= reach AND size <= step.reach)"
+        hopeful = materialize(lookup(reaching, fronts, ["block"], "inner").where(partnered).drop("front"))
+        placed = self._in_tiles(hopeful, F.expr("min(struct(size - reach, digest)).digest"))
+        return members.select("serial", "text").join(placed.drop("reach").hint("merge"), "serial")
 
     def _common(self, texts: DataFrame) -> PerWorker:
         """The shingles that recur most within batches, each labelled after one of the sets that have it."""
@@ -150,9 +182,12 @@ class JaccardJoin:
         tagged = profiles.select("key", "digest", "size", F.explode("bands.tag").alias("tag"))
         classes = tagged.groupBy("tag", "digest", "size").agg(F.min("key").alias("key"))
         members = materialize(placed.join(classes, "tag").drop("tag"))
-        blocks = members.groupBy("block").agg(
-            self._tiles_needed("tiles"), F.min("digest").alias("pivot"), F.count("*").alias("n")
-        )
+        return self._in_tiles(members, F.min("digest"))
+
+    def _in_tiles(self, members: DataFrame, pivot: Column) -> DataFrame:
+        """The members of blocks that have several, with their block's ``tiles`` and ``pivot``."""
+        described = (self._tiles_needed("tiles"), pivot.alias("pivot"), F.count("*").alias("n"))
+        blocks = members.groupBy("block").agg(*described)
         return lookup(members, blocks.where("n > 1").drop("n"), ["block"], "inner")
 
     def _tiles_needed(self, name: str) -> Column:
@@ -163,7 +198,7 @@ class JaccardJoin:
         connect = partial(_connect, self.shingle_words, self._similarity)
         schema = "block bigint, digest binary, root binary, loose boolean"
         tile = F.expr("explode(IF(digest = pivot, sequence(0, tiles - 1), array(pmod(hash(digest), tiles))))")
-        tiles = members.withColumn("tile", tile).drop("size", "pivot")
+        tiles = members.withColumn("tile", tile).withColumn("pivot", F.expr("digest = pivot")).drop("size")
         return tiles.groupBy("block", "tile").applyInArrow(lambda rows: connect(rows), schema)
 
     def _across_tiles(self, probes: DataFrame, members: DataFrame, spanning: bool) -> DataFrame:
@@ -206,9 +241,21 @@ def _profile(width: int, similarity: Similarity, common: PerWorker, texts: pa.Ar
     return pa.StructArray.from_arrays([named, sets.sizes, bands], ["digest", "size", "bands"])
 
 
+def _uncommon(width: int, common: PerWorker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each member's shingles that are not known to be common, hashed together with its block."""
+    for batch in batches:
+        blocks, serials, done = to_numpy(batch["block"]), to_numpy(batch["serial"]), 0
+        for texts in text_batches(batch["text"]):
+            sets = Sets.of_texts(texts, width)
+            known = common.get()[0].find(sets.hashes)[0]
+            rows, hashes = np.delete(owners(sets.offsets), known) + done, np.delete(sets.hashes, known)
+            yield pa.record_batch([hashes.view(np.int64) ^ blocks[rows], serials[rows]], ["shingle", "serial"])
+            done += len(texts)
+
+
 def _connect(width: int, similarity: Similarity, tile: pa.Table) -> pa.Table:
     """Sorting puts the pivot first."""
-    tile, everyone = tile.sort_by("digest"), np.arange(tile.num_rows)
+    tile, everyone = tile.sort_by([("pivot", "descending"), ("digest", "ascending")]), np.arange(tile.num_rows)
     sets = Sets.of_texts(tile["text"].combine_chunks(), width)
     roots = unite(everyone, similarity.links(sets, everyone, everyone, spanning=True)[:2])
     found = {"root": tile["digest"].take(roots), "loose": (roots > 0) & (to_numpy(tile["tiles"]) > 1)}

@@ -88,6 +88,19 @@ def test_a_large_group_of_near_copies_stays_within_its_own_tiles(spark):
     assert len({row.root for row in inside}) == 1 and not any(row.loose for row in inside) and len(inside) < 3_200
 
 
+def test_texts_that_only_share_a_passage_reach_no_tile(spark):
+    dice, join = random.Random(0), JaccardJoin(4, 0.85, tile_sets=50)
+    passage = prose(dice, 200)
+    texts = [" ".join([*passage, *[str(dice.getrandbits(40)) for _ in range(20)]]) for _ in range(2_000)]
+    _, members = join._prepare(documents(spark, list(enumerate([*texts, texts[0] + " more"]))))
+    assert members.select("digest").distinct().count() == 2
+
+    # The bare passage links with all of them. As their pivot, it spares them any look beyond their own tile.
+    _, members = join._prepare(documents(spark, list(enumerate([*texts, " ".join(passage)]))))
+    inside = join._inside_tiles(members).collect()
+    assert len({row.digest for row in inside}) == 2_001 and not any(row.loose for row in inside)
+
+
 def test_odd_rows(spark):
     long = " ".join(map(str, range(200_000)))
     rows = [(1, None), (2, ""), (3, " \n"), (None, None), (4, "Two Wörds"), (5, "two\twörds"), (6, "two wÖrds")]
