@@ -118,6 +118,11 @@ def laid_out_for_fitting(rows: DataFrame, key: str, count: int) -> DataFrame:
     return laid_out(rows, key, max(math.ceil(count / 500_000), min(8, 1 + math.ceil(count / 2_000))))
 
 
+def driver_memory(spark: SparkSession) -> int:
+    """The bytes of heap that the driver may use, and in a local session its tasks as well."""
+    return spark._jvm.Runtime.getRuntime().maxMemory()
+
+
 def byte_setting(spark: SparkSession, name: str) -> int:
     """A size setting such as '10MB' in bytes."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
