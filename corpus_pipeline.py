@@ -3,6 +3,8 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the source tables, and
 all but the last return rows with the columns of ``docs``. Null and empty texts are not toxic, count
 as copies of each other, have no words to mix and pack as a lone end token. No rows give no rows.
+Texts of any length are judged and compared whole, and cut only by the packing. Repeated rows are copies,
+of which one stays; ties go to the smaller id. Extra columns play no part and end at the packing.
 """
 
 from __future__ import annotations
