@@ -15,8 +15,10 @@ from snagmill.llm.texts import code_points
 from snagmill.operators.arrays import SparseRows, ranges
 
 _WORD_START, _WORD_END = 1, 2
-_SUBSEQUENCES_PER_BLOCK = 1 << 16
+_SUBSEQUENCES_PER_BLOCK = 1 << 17
 _WORDS_PER_BLOCK = 512
+# For this many subsequences, those that most landmarks share, a matrix product is faster than their lists.
+_DENSE_NODES = 512
 
 
 class _Picks(NamedTuple):
@@ -102,7 +104,11 @@ class Landmarks:
         keys, weights = map(np.concatenate, zip(*entries))
         cells, merged = np.unique(keys, return_inverse=True)
         starts = np.searchsorted(cells >> 32, np.arange(nodes + 1))
-        self._holders = SparseRows(starts, cells & 0xFFFFFFFF, np.bincount(merged, weights))
+        # The leaves are renumbered so that those which most landmarks share come first.
+        order = np.append(0, 1 + np.argsort(-np.diff(starts[1:]), kind="stable"))
+        self._levels[-1] = np.int32(np.argsort(order))[self._levels[-1]]
+        self._holders = SparseRows(starts, cells & 0xFFFFFFFF, np.bincount(merged, weights)).take(order)
+        self._dense = np.float32(self._holders.take(np.arange(min(nodes, _DENSE_NODES))).dense(self.count))
 
     def _walk(self, spelt: np.ndarray) -> np.ndarray:
         """The node that each subsequence of each word leads to; in an unfinished trie, the edge that it needs next."""
@@ -118,16 +124,23 @@ class Landmarks:
     def blocks(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions of words and their kernel values with every landmark. Words left out have only zeros."""
         for rows, spelt in self.kernel.spell(words):
-            nodes = self._walk(spelt)
-            picks, columns = np.divmod(found := np.flatnonzero(nodes != 0), len(rows))
-            holders = self._holders.take(nodes.ravel()[found])
-            counts = np.diff(holders.offsets)
-            cells = (columns * self.count).repeat(counts) + holders.indices
-            products = self.kernel.gap_weights(len(spelt))[picks].repeat(counts) * holders.values
-            sums = np.bincount(cells, products, len(rows) * self.count).reshape(len(rows), self.count)
-            cosines = np.float32(sums) * np.float32(self.kernel.inverse_norms(spelt))[:, None]
+            cosines = self._products(self._walk(spelt), self.kernel.gap_weights(len(spelt)))
+            cosines *= np.float32(self.kernel.inverse_norms(spelt))[:, None]
             yield rows, math.prod([cosines] * (self.kernel.degree - 1), start=cosines)
 
+    def _products(self, nodes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Words times landmarks, for a column of subsequences per word and the weight of each row."""
+        words, width = nodes.shape[1], len(self._dense)
+        slots = np.minimum(nodes, width) + np.arange(words) * (width + 1)
+        features = np.bincount(slots.ravel(), weights.repeat(words), words * (width + 1)).reshape(words, -1)
+        products = np.float32(features[:, :width]) @ self._dense
+        picks = (rare := np.flatnonzero(nodes >= width)) // words
+        holders = self._holders.take(nodes.take(rare).astype(np.intp))
+        counts = np.diff(holders.offsets)
+        cells = ((rare - picks * words) * self.count).repeat(counts) + holders.indices
+        np.add.at(products.ravel(), cells, np.float32(weights[picks].repeat(counts) * holders.values))
+        return products
+
     def matrix(self, words: pa.Array) -> np.ndarray:
         """The kernel of every word with every landmark."""
         values = np.zeros((len(words), self.count), np.float32)

@@ -7,6 +7,7 @@ a sum of one number per word. A document is as toxic as its worst sentence, howe
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
@@ -44,7 +45,8 @@ class Training:
     ``max_documents`` bounds the labelled documents: half of each class, chosen by hash. In each of the
     ``rounds``, a document offers up to ``sentences_per_document`` of its worst sentences. The ``stems``
     that point most to the toxic class guide the first round and the choice of the ``landmarks``.
-    ``disguises`` weighs the copies of each toxic sentence with one, two, ... stray letters in every word.
+    ``disguises`` are the shares of toxic sentences that are also learnt with one, two, ... stray letters in
+    every word; larger ones catch more such insults, and flag more clean texts.
     """
 
     max_documents: int = 12_000
@@ -53,7 +55,7 @@ class Training:
     landmarks: int = 512
     rounds: int = 3
     cost: float = 6.0
-    disguises: Sequence[float] = (0.2, 0.2)
+    disguises: Sequence[float] = (0.03, 0.01)
     kernel: SubsequenceKernel = SubsequenceKernel()
 
 
@@ -163,7 +165,7 @@ def _distinct_stems(texts: pa.Array) -> pa.Array:
 
 
 def _fit(toxic: Sequence[str], clean: Sequence[str], suspicion: WordScores, training: Training) -> ToxicityModel:
-    """The machine for labelled sentences. Each toxic one is also learnt with stray letters in every word."""
+    """The machine for labelled sentences. Some toxic ones are also learnt with stray letters in every word."""
     if not toxic:
         return ToxicityModel(training.kernel, [], np.empty(0), -1.0)
     words = _choose_landmarks(toxic, clean, suspicion, training)
@@ -171,17 +173,16 @@ def _fit(toxic: Sequence[str], clean: Sequence[str], suspicion: WordScores, trai
     spread, axes = np.linalg.eigh(landmarks.matrix(words).astype(float))
     whitening = (axes[:, spread > 1e-4] / np.sqrt(spread[spread > 1e-4])).astype(np.float32)
 
-    weights = [1, *training.disguises]
-    examples = pa.array([*[each for strays in range(len(weights)) for each in _disguised(toxic, strays)], *clean, ""])
-    sizes = [len(toxic)] * len(weights) + [len(clean) + 1]
+    positive = [*toxic, *_disguised(toxic, training.disguises)]
+    examples = pa.array([*positive, *clean, ""])
     features = np.ones((len(examples), whitening.shape[1] + 1), np.float32)
     for start in range(0, len(examples), _SENTENCES_PER_BLOCK):
         block = split_words(examples[start : start + _SENTENCES_PER_BLOCK])
         by_word = landmarks.matrix(block.distinct)
         sums = [by_word[codes].sum(axis=0) for codes in np.split(block.codes, block.offsets[1:-1])]
         features[start : start + _SENTENCES_PER_BLOCK, :-1] = np.array(sums) @ whitening
-    costs = training.cost * np.repeat([*weights, 1], sizes)
-    plane = _squared_hinge(features, np.repeat([1.0] * len(weights) + [-1.0], sizes), costs)
+    signs = np.repeat([1.0, -1.0], [len(positive), len(clean) + 1])
+    plane = _squared_hinge(features, signs, np.full(len(signs), training.cost))
     return ToxicityModel(training.kernel, words.to_pylist(), whitening @ plane[:-1], float(plane[-1]))
 
 
@@ -201,11 +202,13 @@ def _choose_landmarks(
     return pa.concat_arrays([suspects, others.take(ranked[: len(suspects) // 3])])
 
 
-def _disguised(sentences: Sequence[str], strays: int) -> Iterator[str]:
+def _disguised(sentences: Sequence[str], shares: Sequence[float]) -> Iterator[str]:
     dice = np.random.default_rng(0)
-    for words in map(str.split, sentences):
-        cuts = dice.integers(1, [max(2, len(word)) for word in words])
-        yield " ".join(word[:cut] + _STRAY_LETTER * strays + word[cut:] for word, cut in zip(words, cuts))
+    for strays, share in enumerate(shares, 1):
+        for drawn in dice.permutation(len(sentences))[: math.ceil(share * len(sentences))]:
+            words = sentences[drawn].split()
+            cuts = dice.integers(1, [max(2, len(word)) for word in words])
+            yield " ".join(word[:cut] + _STRAY_LETTER * strays + word[cut:] for word, cut in zip(words, cuts))
 
 
 def _squared_hinge(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
