@@ -6,24 +6,32 @@ holds if a refresh or purge has meanwhile folded its parts into a rewritten tabl
 
 Finished parts are merged in tiers: 8 batches into one part, 8 of those into one, and so on. After n
 batches a table has about 7 log8(n) folders at most, and a row has been rewritten log8(n) times.
+Upserted rows are stored in the order of their key, so that a batch can skip the pages that it doesn't touch.
 """
 
 from __future__ import annotations
 
+import math
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from snagmill.operators.joins import first_per_key, lookup
-from snagmill.runtime import concurrently, scratch_scope
+from snagmill.runtime import concurrently, scratch_scope, stored_within
 from snagmill.sources.store import Store
 
 PARTS_PER_MERGE = 8
+# Up to so many touched keys are fetched and given to the scan in so many ranges; more make a single range.
+LISTED_KEYS, KEY_RANGES = 1_000, 64
+# A state of this size is read faster than the touched keys are found.
+SMALL_STATE_BYTES = 1 << 20
 
 _VERSION = "_batch"
 _WATCH_SECONDS = 10
@@ -83,7 +91,8 @@ class MicroBatch:
     def state(self, name: str, key: Sequence[str], touched: DataFrame, recent: str = "true") -> DataFrame | None:
         """The rows of an upserted table, before this batch, that agree with a row of ``touched``.
 
-        If the key holds a time, files that end before the earliest touched one are skipped by their statistics.
+        Files and pages are skipped by their statistics if they lack the touched values of the key's first column,
+        or if the key holds a time and they end before the earliest touched one.
         So are those without a ``recent`` row; that SQL condition must also hold for every later version of the row.
         """
         versions = self.earlier(name)
@@ -93,12 +102,14 @@ class MicroBatch:
         for column, kind in touched.dtypes:
             if kind in ("date", "timestamp"):
                 before = before.where(F.col(column) >= touched.select(F.min(column)).toArrow()[0][0].as_py())
+            elif column == key[0] and not stored_within(versions, SMALL_STATE_BYTES):
+                before = before.where(_among(touched, column))
         return _latest(before.join(touched, touched.columns, "left_semi"), key).drop(_VERSION)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Store new values for some keys. Only they are written."""
         self.tables[name] = key
-        self.append(name, rows.withColumn(_VERSION, F.lit(self.number).cast("bigint")))
+        self.append(name, rows.withColumn(_VERSION, F.lit(self.number).cast("bigint")).sortWithinPartitions(*key))
 
     def accumulate(self, name: str, delta: DataFrame, key: Sequence[str], totals: Sequence[str]) -> None:
         """Add partial totals to an upserted table; ``totals`` are the SQL aggregates that merge them."""
@@ -119,7 +130,17 @@ class MicroBatch:
 
 def _merged(key: Sequence[str], rows: DataFrame) -> DataFrame:
     """An upserted table keeps its newest rows; an appended one only gets files of a good size."""
-    return _latest(rows, key) if key else rows.hint("rebalance")
+    return _latest(rows, key).orderBy(*key) if key else rows.hint("rebalance")
+
+
+def _among(rows: DataFrame, column: str) -> Column:
+    """A condition on literals, which a scan can test, that holds for every value that ``rows`` have in ``column``."""
+    values = [value for (value,) in rows.select(column).dropna().distinct().take(LISTED_KEYS + 1)]
+    if len(values) > LISTED_KEYS:
+        return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+    # Parquet would take a long IN list as the one range from its least to its greatest value.
+    runs = batched(sorted(values), math.ceil(len(values) / KEY_RANGES) or 1)
+    return reduce(operator.or_, [F.col(column).between(run[0], run[-1]) for run in runs], F.lit(False))
 
 
 def _latest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
