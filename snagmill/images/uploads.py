@@ -11,60 +11,87 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from snagmill.functions import png
 from snagmill.functions.expressions import first_match
-from snagmill.live.submissions import IntakePolicy, parse_posts
-from snagmill.operators.joins import first_per_key
+from snagmill.live.submissions import IMAGE_URL, IntakePolicy, parse_posts
+from snagmill.operators.joins import first_per_key, lookup
+from snagmill.runtime import materialize
 
 MAX_SIDE = 1280
 MAX_PIXELS = 20_000_000
-BACKGROUND = (255, 255, 255)
-SANITIZED = "sanitized"
-SCHEMA = """request_id bigint, verdict string, original_width int, original_height int, width int, height int,
-    mime string, sha256 string, content binary"""
+BACKGROUND = (0x17, 0x15, 0x1F)
+ACCEPTED, INVALID = "accepted", "invalid"
 
+_CLEANED = """upload string, verdict string, width int, height int, new_width int, new_height int,
+    mime string, sha256 string, content binary"""
 _ORIENTATION_TAG = 0x0112
 
 
-def sanitize_uploads(requests: DataFrame, policy: IntakePolicy, background: Sequence[int] = BACKGROUND) -> DataFrame:
-    """One row per request with a picture: its clean PNG copy, or the verdict that refused it.
+def posted_images(requests: DataFrame) -> DataFrame:
+    """The image field of form posts as uploads. It is null for a body without one or that is no JSON object."""
+    return parse_posts(requests.select("request_id", "body")).selectExpr("request_id", "image_url AS image")
+
 
+def sanitize_uploads(uploads: DataFrame, policy: IntakePolicy, background: Sequence[int] = BACKGROUND) -> DataFrame:
+    """One row per request of (request_id, image as a data URL): a clean PNG copy, or why there is none.
+
+    The verdict is the first of 'absent', 'format', 'too_large' and 'invalid' that applies, else 'accepted'.
     The ``background`` colour shows through transparent pixels. A JPEG or WebP upload fails the job if
-    the executors lack Pillow, since a sound picture must not be refused for that.
+    the executors lack Pillow, since a sound picture must not be refused for that. A picture that was sent
+    many times is decoded once, and each task shuffles only one copy of it.
     """
-    uploads = parse_posts(requests.select("request_id", "body")).where("image_url IS NOT NULL")
-    refusal = first_match({"bad_data_url": "image IS NULL", "too_large": f"length(image) > {policy.max_image_bytes}"})
-    checked = uploads.withColumn("verdict", refusal).selectExpr(
-        "request_id", "verdict", "IF(verdict IS NULL, image, NULL) AS image"
+    refusals = {
+        "absent": "url IS NULL",
+        "format": "NOT well_formed",
+        "too_large": f"length(image) > {policy.max_image_bytes}",
+        INVALID: "image IS NULL",
+    }
+    decoded = uploads.select(
+        "request_id",
+        F.col("image").alias("url"),
+        F.col("image").rlike(IMAGE_URL).alias("well_formed"),
+        F.expr("try_to_binary(substring_index(image, ',', -1), 'base64') AS image"),
     )
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMA))
+    checked = decoded.withColumn("refusal", first_match(refusals)).selectExpr(
+        "request_id", "refusal", "IF(refusal IS NULL, image, NULL) AS image"
+    )
+    sent = materialize(checked.selectExpr("*", "nvl(refusal, sha2(image, 256)) AS upload"))
+    distinct = first_per_key(sent.where("refusal IS NULL"), ["upload"], ["request_id"])
+    cleaned = materialize(_sanitize_each(distinct.select("upload", "image"), background))
+    asked = first_per_key(sent.drop("image"), ["request_id"], ["refusal", "upload"])
+    return lookup(asked, cleaned, ["upload"], hot_in=sent).selectExpr(
+        "request_id", "nvl(refusal, verdict) AS verdict", *cleaned.drop("upload", "verdict").columns
+    )
+
+
+def _sanitize_each(pictures: DataFrame, background: Sequence[int]) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(_CLEANED))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [row if row["verdict"] else row | sanitize(row["image"], background) for row in batch.to_pylist()]
+            rows = [row | sanitize(row["image"], background) for row in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return first_per_key(checked, ["request_id"], ["verdict"]).mapInArrow(run, SCHEMA)
+    return pictures.mapInArrow(run, _CLEANED)
 
 
 def sanitize(data: bytes, background: Sequence[int] = BACKGROUND) -> dict[str, Any]:
     try:
         picture = _decode(data)
-    except png.TooManyPixels:
-        return {"verdict": "too_many_pixels"}
     except png.BrokenImage:
-        return {"verdict": "broken"}
+        return {"verdict": INVALID}
     pixels = _shrink(_upright(_opaque(picture, background), _orientation(picture.exif)))
     content = png.encode(pixels)
     return {
-        "verdict": SANITIZED,
-        "original_width": picture.pixels.shape[1],
-        "original_height": picture.pixels.shape[0],
-        "width": pixels.shape[1],
-        "height": pixels.shape[0],
+        "verdict": ACCEPTED,
+        "width": picture.pixels.shape[1],
+        "height": picture.pixels.shape[0],
+        "new_width": pixels.shape[1],
+        "new_height": pixels.shape[0],
         "mime": "image/png",
         "sha256": hashlib.sha256(content).hexdigest(),
         "content": content,
@@ -119,10 +146,11 @@ def _upright(pixels: np.ndarray, orientation: int) -> np.ndarray:
 
 
 def _shrink(pixels: np.ndarray) -> np.ndarray:
-    """Fit a picture inside `MAX_SIDE` by averaging boxes of pixels; never enlarge it."""
-    scale = MAX_SIDE / max(pixels.shape[:2])
-    if scale >= 1:
+    """Fit a picture inside `MAX_SIDE` by averaging boxes of pixels, rounding its sides half up; never enlarge it."""
+    longer = max(pixels.shape[:2])
+    if longer <= MAX_SIDE:
         return pixels
-    rows, columns = (np.linspace(0, size, max(1, round(size * scale)) + 1).astype(int) for size in pixels.shape[:2])
+    sides = [max(1, (2 * size * MAX_SIDE + longer) // (2 * longer)) for size in pixels.shape[:2]]
+    rows, columns = (np.arange(side + 1) * size // side for size, side in zip(pixels.shape, sides))
     sums = np.add.reduceat(np.add.reduceat(pixels, rows[:-1], 0, np.uint32), columns[:-1], 1)
     return (sums / np.outer(np.diff(rows), np.diff(columns))[..., None]).round().astype(np.uint8)

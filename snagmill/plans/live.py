@@ -93,11 +93,15 @@ def submission_incident_match(
 
 
 def upload_image_sanitizing(
-    spark: SparkSession, data: Data, output: str | None = None, policy: IntakePolicy = POLICY
+    spark: SparkSession, data: Data, output: str | None = None, policy: IntakePolicy = POLICY, from_posts: bool = False
 ) -> DataFrame:
-    """Store an upright, small copy without metadata of each uploaded picture, or why it was refused."""
-    cleaned = uploads.sanitize_uploads(Inputs.of(spark, data).table("submission_requests"), policy)
-    return Store(spark, output).write(CLEAN_UPLOADS, cleaned)
+    """Store an upright, small copy without metadata of each uploaded picture, or why it was refused.
+
+    The pictures are those of ``image_uploads``, or with ``from_posts`` those inside the form posts.
+    """
+    inputs = Inputs.of(spark, data)
+    sent = uploads.posted_images(inputs.table("submission_requests")) if from_posts else inputs.table("image_uploads")
+    return Store(spark, output).write(CLEAN_UPLOADS, uploads.sanitize_uploads(sent, policy))
 
 
 def live_fact_refresh(spark: SparkSession, data: Data, output: str | None = None, now: str = NOW) -> DataFrame:

@@ -37,6 +37,7 @@ SCHEMAS = {
         predicted_risk string, observed_at timestamp, loaded_at timestamp""",
     "refresh_queue": "complaint_id string, enqueued_at timestamp, processed_at timestamp",
     "evidence_images": "image_id bigint, label string, content binary",
+    "image_uploads": "request_id bigint, image string",
     "stop_words": "word string",
 }
 

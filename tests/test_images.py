@@ -2,10 +2,12 @@
 
 import base64
 import json
+import re
 import struct
 import sys
 import zlib
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -16,7 +18,7 @@ from snagmill.plans import images, live
 from snagmill.runtime import small_table
 from snagmill.sources.store import Store
 from tests import brute_force
-from tests.helpers import as_frame, at, deliver, read_rows
+from tests.helpers import as_frame, deliver, read_rows
 
 RANDOM = np.random.default_rng(11)
 FEATURE_SCHEMA = ", ".join(["image_id bigint", *[f"{name} double" for name in features.FEATURES]])
@@ -148,29 +150,63 @@ def test_uploads_are_turned_upright_and_lose_their_metadata(orientation):
     assert cleaned["content"] == png.encode(upright)
 
 
-def test_uploads_are_shrunk_flattened_or_refused(spark, tmp_path):
-    files = {
-        "sanitized": png_file(20, 2560, (b"\0" + b"\xff\xff\xff\0" * 2560) * 20, colour=6),
-        "broken": png.encode(noise(4, 4))[:-5],
-        "too_many_pixels": png_file(9000, 9000, b""),
-        "too_large": bytes(5_000_001),
+def data_url(data: bytes, kind: str = "png") -> str:
+    return f"data:image/{kind};base64," + base64.b64encode(data).decode()
+
+
+@pytest.mark.parametrize("from_posts", [False, True])
+def test_uploads_are_shrunk_flattened_or_refused(spark, tmp_path, from_posts):
+    verdicts = {
+        data_url(png_file(21, 2560, (b"\0" + b"\xff\xff\xff\0" * 2560) * 21, colour=6), "jpeg"): "accepted",
+        data_url(png.encode(noise(4, 4))[:-5]): "invalid",
+        data_url(png_file(9000, 9000, b"")): "invalid",
+        data_url(bytes(5_000_000)): "invalid",
+        "data:image/png;base64,A": "invalid",
+        data_url(bytes(5_000_001)): "too_large",
+        "https://photos.example/a.png": "format",
+        data_url(png.encode(noise(1, 1)), "gif"): "format",
+        None: "absent",
     }
-    urls = {verdict: "data:image/png;base64," + base64.b64encode(data).decode() for verdict, data in files.items()}
-    urls["bad_data_url"] = "https://photos.example/a.png"
-    bodies = [json.dumps({"image": url}) for url in urls.values()] + ['{"image": null}', "no json", None]
-    requests = [{"request_id": n, "received_at": at(n), "body": body} for n, body in enumerate(bodies)]
-    deliver(tmp_path, "submission_requests", requests + requests[:1])
-    cleaned = as_frame(live.upload_image_sanitizing(spark, tmp_path), "request_id")
-    assert list(cleaned.verdict) == list(urls)
+    rows = [{"request_id": n, "image": url, "body": json.dumps({"image": url})} for n, url in enumerate(verdicts)]
+    rows += [{"request_id": 20, "body": "no json"}, {"request_id": 21}]
+    deliver(tmp_path, "submission_requests" if from_posts else "image_uploads", rows + rows[:1])
+    cleaned = as_frame(live.upload_image_sanitizing(spark, tmp_path, from_posts=from_posts), "request_id")
+    assert list(cleaned.verdict) == [*verdicts.values(), "absent", "absent"]
+    assert list(cleaned.loc[0, ["width", "height", "new_width", "new_height"]]) == [2560, 21, 1280, 11]
     pixels = png.decode(cleaned.content[0]).pixels
-    assert pixels.shape == (10, 1280, 3) and (pixels == uploads.BACKGROUND).all()
-    assert cleaned.content[1:].isna().all()
+    assert pixels.shape == (11, 1280, 3) and (pixels == (23, 21, 31)).all()
+    assert cleaned[1:].drop(columns="verdict").isna().all(axis=None)
+
+
+def test_a_picture_that_is_sent_many_times_is_decoded_once(spark, tmp_path):
+    files = [png.encode(noise(3, 5)), png.encode(noise(4, 2)), b"not a picture"]
+    sent = [files[0]] * 60 + files[1:] * 3
+    deliver(tmp_path, "image_uploads", [{"request_id": n, "image": data_url(data)} for n, data in enumerate(sent)])
+    with mock.patch.object(uploads, "_sanitize_each", wraps=uploads._sanitize_each) as decoding:
+        cleaned = as_frame(live.upload_image_sanitizing(spark, tmp_path), "request_id")
+    assert decoding.call_args.args[0].count() == len(files)
+    assert list(cleaned.content) == [None if data == files[2] else data for data in sent]
+    assert cleaned.verdict.value_counts().to_dict() == {"accepted": 63, "invalid": 3}
+
+
+def test_the_table_of_uploads_gives_what_one_upload_at_a_time_does(spark, small):
+    def alone(url: str | None) -> dict:
+        if url is None or not re.fullmatch("data:image/(webp|jpeg|png);base64,[A-Za-z0-9+/=]+", url):
+            return {"verdict": "absent" if url is None else "format"}
+        data = base64.b64decode(url.partition(",")[2])
+        return {"verdict": "too_large"} if len(data) > 5_000_000 else uploads.sanitize(data)
+
+    expected = {row["request_id"]: alone(row["image"]) for row in read_rows(small, "image_uploads")}
+    cleaned = live.upload_image_sanitizing(spark, small).toArrow().to_pylist()
+    assert len(cleaned) == len(expected) and len({row["verdict"] for row in cleaned}) == 5
+    for row in cleaned:
+        assert row == dict.fromkeys(row) | {"request_id": row["request_id"]} | expected[row["request_id"]]
 
 
 def test_the_pixel_limit_holds_for_uploads_only():
     large = png.encode(np.zeros((3_000, 7_000, 3), np.uint8))
     assert png.decode(large).pixels.shape == (3_000, 7_000, 3)
-    assert uploads.sanitize(large) == {"verdict": "too_many_pixels"}
+    assert uploads.sanitize(large) == {"verdict": "invalid"}
 
 
 def test_a_missing_decoder_fails_the_job_instead_of_refusing_the_picture(monkeypatch):
