@@ -18,7 +18,7 @@ _WORD_START, _WORD_END = 1, 2
 _SUBSEQUENCES_PER_BLOCK = 1 << 17
 _WORDS_PER_BLOCK = 512
 # For this many subsequences, those that most landmarks share, a matrix product is faster than their lists.
-_DENSE_NODES = 512
+_DENSE_NODES = 256
 
 
 class _Picks(NamedTuple):
@@ -107,8 +107,12 @@ class Landmarks:
         # The leaves are renumbered so that those which most landmarks share come first.
         order = np.append(0, 1 + np.argsort(-np.diff(starts[1:]), kind="stable"))
         self._levels[-1] = np.int32(np.argsort(order))[self._levels[-1]]
-        self._holders = SparseRows(starts, cells & 0xFFFFFFFF, np.bincount(merged, weights)).take(order)
-        self._dense = np.float32(self._holders.take(np.arange(min(nodes, _DENSE_NODES))).dense(self.count))
+        holders = SparseRows(starts, cells & 0xFFFFFFFF, np.bincount(merged, weights)).take(order)
+        self._dense = np.float32(holders.take(np.arange(min(nodes, _DENSE_NODES))).dense(self.count))
+        # The other leaves' lists are stored across: every first landmark, then every second one, and so on.
+        offsets = holders.offsets[len(self._dense) :]
+        across = [offsets[:-1][np.diff(offsets) > nth] + nth for nth in range(np.diff(offsets).max(initial=0))]
+        self._diagonals = [(holders.indices[at], holders.values[at].astype(np.float32)) for at in across]
 
     def _walk(self, spelt: np.ndarray) -> np.ndarray:
         """The node that each subsequence of each word leads to; in an unfinished trie, the edge that it needs next."""
@@ -134,11 +138,14 @@ class Landmarks:
         slots = np.minimum(nodes, width) + np.arange(words) * (width + 1)
         features = np.bincount(slots.ravel(), weights.repeat(words), words * (width + 1)).reshape(words, -1)
         products = np.float32(features[:, :width]) @ self._dense
-        picks = (rare := np.flatnonzero(nodes >= width)) // words
-        holders = self._holders.take(nodes.take(rare).astype(np.intp))
-        counts = np.diff(holders.offsets)
-        cells = ((rare - picks * words) * self.count).repeat(counts) + holders.indices
-        np.add.at(products.ravel(), cells, np.float32(weights[picks].repeat(counts) * holders.values))
+        rare = np.flatnonzero(nodes >= width)
+        by_leaf = np.sort((nodes.take(rare) - width).astype(np.int64) << 32 | rare)
+        leaves, rare = by_leaf >> 32, by_leaf & 0xFFFFFFFF
+        picks = rare // words
+        rows, gaps = (rare - picks * words) * self.count, weights.astype(np.float32).take(picks)
+        for landmarks, values in self._diagonals:
+            held = leaves[: (end := leaves.searchsorted(len(landmarks)))]
+            np.add.at(products.ravel(), rows[:end] + landmarks.take(held), gaps[:end] * values.take(held))
         return products
 
     def matrix(self, words: pa.Array) -> np.ndarray:
