@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from snagmill.domain import PLACE
 from snagmill.live import views
 from snagmill.plans.inputs import Data, Inputs
-from snagmill.runtime import collect_summary, concurrently, small_table
+from snagmill.runtime import SUMMARY_ROWS, concurrently, small_table
 from snagmill.sources.csv_files import read_csv
-from snagmill.sources.store import Store
+from snagmill.sources.store import DOCUMENT, JSON_OPTIONS, Store, as_json
 from snagmill.warehouse import dashboards, named_marts, olap
 
 HEALTH_MART = "marts/health"
@@ -99,14 +99,27 @@ def olap_pivot(spark: SparkSession, data: Data, bands: Sequence[str] = TEACHING_
     return olap.pivot_counts(Inputs.of(spark, data).clean("facility", "time_band"), "facility", "time_band", columns)
 
 
-def dashboard_analytics(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Publish the health score, status counts, issue mix and busiest facilities as one document."""
-    rows = collect_summary(dashboards.figures(Inputs.of(spark, data).clean(*dashboards.INPUT_COLUMNS)))
-    document: dict[str, dict] = {}
-    for row in rows:
-        document.setdefault(row["section"], {})[row["name"]] = {"reports": row["reports"], "value": row["value"]}
-    Store(spark, output).write_document(DASHBOARD, document)
-    return small_table(spark, map(dict.values, rows), "section string, name string, reports bigint, value double")
+def dashboard_analytics(
+    spark: SparkSession, data: Data, output: str | None = None, max_inlined: int = SUMMARY_ROWS
+) -> DataFrame:
+    """Publish the health score, status counts, issue mix and busiest facilities as one document.
+
+    Statuses are free text. If they bring the figures above ``max_inlined``, the executors write them as
+    JSON lines, and the document's ``status_folder`` says where in the output those are.
+    """
+    figures, store = dashboards.figures(Inputs.of(spark, data).clean(*dashboards.INPUT_COLUMNS)), Store(spark, output)
+    rows, document = figures.take(max_inlined + 1), {}
+    with store.publishing(DASHBOARD) as folder:
+        if len(rows) > max_inlined:
+            figures.where("section = 'status'").drop("section").write.options(**JSON_OPTIONS).json(f"{folder}/status")
+            document["status_folder"] = f"{folder}/status".removeprefix(f"{store.root}/")
+            rows = figures.where("section != 'status'").collect()
+        else:
+            figures = small_table(spark, rows, "section string, name string, reports bigint, value double")
+        for section, name, reports, value in rows:
+            document.setdefault(section, {})[name] = {"reports": reports, "value": value}
+        store.files.write_text(f"{folder}/{DOCUMENT}", as_json(document))
+    return figures
 
 
 def hotspot_heatmap(spark: SparkSession, data: Data) -> DataFrame:
