@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +13,7 @@ from snagmill.functions.times import utc_date
 from snagmill.learning.tfidf import with_terms
 from snagmill.live.submissions import IntakePolicy
 from snagmill.preparation import cleaning, integration, screening
-from snagmill.runtime import collect_summary, materialize, spread
+from snagmill.runtime import collect_summary, concurrently, materialize, spread
 from snagmill.sources.tables import read_images, read_table, stream_table
 from snagmill.streaming.sinks import Pace
 
@@ -75,6 +77,14 @@ class Inputs:
             return self.stored_integrated.selectExpr(*columns)
         return cleaning.clean(self.screened(), columns, reused, stored=self.stored_screened is not None)
 
+    def clean_beside(self, measure: Callable[[DataFrame], Any], *columns: str) -> tuple[DataFrame, Any]:
+        """Clean columns, cheap to read again, and what ``measure`` finds in the others while occupancy is filled."""
+        if self.stored_integrated is not None:
+            reports = self.clean(*columns)
+            return reports, measure(reports)
+        reports = cleaning.unfilled(self.screened(), columns, reused=True, stored=self.stored_screened is not None)
+        return tuple(concurrently(self.spark, partial(cleaning.filled, reports, columns), partial(measure, reports)))
+
     def with_service_use(self, *columns: str) -> DataFrame:
         """Columns of the clean reports and their service figures, cheap to read again."""
         if self.stored_integrated is not None:

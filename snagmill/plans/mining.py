@@ -27,13 +27,13 @@ _COORDINATES = ("latitude", "longitude")
 
 
 def _baskets(spark: SparkSession, data: Data) -> itemsets.Baskets:
-    return itemsets.baskets(Inputs.of(spark, data).clean(*itemsets.INPUT_COLUMNS, reused=True))
+    return itemsets.baskets(*Inputs.of(spark, data).clean_beside(itemsets.training_period, *itemsets.INPUT_COLUMNS))
 
 
 def frequent_itemsets(spark: SparkSession, data: Data) -> DataFrame:
     """Combinations of up to three conditions that are frequent among the earlier 70% of the reports."""
     baskets = _baskets(spark, data)
-    return itemsets.describe(itemsets.count_subsets(baskets), baskets.training_rows)
+    return itemsets.describe(itemsets.frequent_subsets(baskets), baskets.training_rows)
 
 
 def recurring_report_patterns(

@@ -35,12 +35,24 @@ def clean(
     unless ``screened`` is ``stored`` already. ``reused`` asks for the same where the caller will read
     the result several times.
     """
-    fills = bool({"occupancy_pct", "occupancy_band"}.intersection(columns))
+    return filled(unfilled(screened, columns, reused, stored), columns)
+
+
+def unfilled(screened: DataFrame, columns: Sequence[str], reused: bool = False, stored: bool = False) -> DataFrame:
+    """The first half of `clean`: all the columns but for the occupancy are final."""
+    fills = _has_occupancy(columns)
     needed = sorted({*columns, "facility_type", "occupancy_pct"} - {"occupancy_band"}) if fills else columns
     reports = derive(accepted(screened)).selectExpr(*needed)
-    if (fills or reused) and not stored:
-        reports = materialize(reports)
-    return fill_occupancy(reports).selectExpr(*columns) if fills else reports
+    return materialize(reports) if (fills or reused) and not stored else reports
+
+
+def filled(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The second half of `clean`."""
+    return fill_occupancy(reports).selectExpr(*columns) if _has_occupancy(columns) else reports
+
+
+def _has_occupancy(columns: Sequence[str]) -> bool:
+    return not {"occupancy_pct", "occupancy_band"}.isdisjoint(columns)
 
 
 def derive(screened: DataFrame) -> DataFrame:
