@@ -103,6 +103,37 @@ def test_violations(result):
     ]
 
 
+def test_quality_report(result):
+    assert dict(result(preparation.data_quality_report)) == {
+        "raw_rows": 7,
+        "duplicates_removed": 1,
+        "rejected_rows": 3,
+        "clean_rows": 3,
+        "missing_before:facility": 2,
+        "missing_before:status": 1,
+        "missing_after": 0,
+        "unique_text_rate": 2 / 3,
+        "hierarchy_valid_rate": 1 / 3,
+        "weekday_consistency_rate": 1,
+    }
+
+
+def test_location_summary_leaves_out_repeats_and_rejects(spark, tmp_path):
+    changes = [
+        {"complaint_id": "A", "impact_rating": 1, "severity": "Critical", "resolution_hours": 9.0},
+        {"complaint_id": "A", "resolution_hours": 50.0},
+        {"complaint_id": "B", "facility": None},
+        {"complaint_id": "C", "facility": "hall", "resolution_hours": 4.0},
+        {"complaint_id": "D", "resolution_hours": None},
+    ]
+    deliver(tmp_path, "complaints_raw", [REPORT | change | {"arrival_no": n} for n, change in enumerate(changes)])
+    deliver(tmp_path, "facility_master", [MASTER])
+    assert sorted(marts.location_summary_mart(spark, tmp_path).collect()) == [
+        ("North", "A", "Hall", 2, 5.5, 2.0),
+        ("North", "A", "hall", 1, 4.0, 3.0),
+    ]
+
+
 def test_conformance(result):
     assert result(preparation.dimension_conformance) == [
         ("A", "Gym", "1", "Lobby", "never_reported", 0),

@@ -77,6 +77,14 @@ def test_candidate_rules(spark, folder):
     assert ("FacilityType=academic & Severity=Low", "Category=Water") in found
 
 
+def test_rule_agreement_counts_the_pruned_rules(spark, tmp_path):
+    # Each severity gives its category, alone or with any of six constant conditions, which pruning removes.
+    reports = [REPORT | (TAP, WIFI)[n % 2] | {"complaint_id": f"R{n:02}", "arrival_no": n} for n in range(100)]
+    deliver(tmp_path, "complaints_raw", reports)
+    deliver(tmp_path, "facility_master", [MASTER])
+    assert mining.rule_set_agreement(spark, tmp_path).collect() == [(2, 14, 2, 1 / 7, True)]
+
+
 def test_incident_match_breaks_ties_by_time_and_id_and_skips_what_expires_now(spark, folder):
     assert sorted(live.submission_incident_match(spark, folder).collect()) == [
         (0, 3, "L2", pytest.approx(0.75), "INC-L2"),
