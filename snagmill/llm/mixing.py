@@ -55,7 +55,8 @@ def mix_sources(
     by weight. Null is a source like any other, a source without a positive weight gives nothing, and
     repeated weights add up. Null and blank texts have size 0 and are drawn at their source's rate,
     which is 0 if the whole source has no words. Repeated rows and null ids are drawn like other rows,
-    no rows give no rows, and all columns are carried along whatever their names.
+    texts of any length count in full, no rows give no rows, and all columns are carried along whatever
+    their names.
 
     The result depends only on the rows, ``seed`` and ``salts``: the number of parts into which the
     documents of one source and size are split, so that no task has to order all of them. A part that

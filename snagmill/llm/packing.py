@@ -73,7 +73,8 @@ def place_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000) -
     A hash of each row deals the pieces into shards of about ``shard_pieces``, which are packed side by
     side. Every shard sees the corpus's mix of lengths, so sharding costs about half a sequence each.
     Pieces of equal length are taken in the order of that hash, which makes reruns agree. Repeated
-    rows are dealt out like different ones, however many there are, and no rows give no rows.
+    rows are dealt out like different ones, however many there are, and no rows give no rows. Columns
+    named ``sequence_id`` or ``offset`` are replaced, so placed pieces can be packed again; all others stay.
     """
     row = F.struct("*").alias("row")
     bare = pieces.drop("sequence_id", "offset")

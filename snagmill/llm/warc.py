@@ -72,6 +72,7 @@ def write_archives(
     payloads of at least ``min_revisit_bytes``, the page with the smallest id (null last) is the
     response and the others are revisits of it. A repeated row gives the same record again, and no
     rows give no files. Each record is a gzip member of level ``compression``, or plain with None.
+    Other columns are ignored, and a page of any length is written whole.
     A file appears under its final name only when complete, so a retried task replaces its own output.
     """
     spark = pages.sparkSession

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,20 @@ def lower_ascii(text: str | None) -> str:
     return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
 
 
+def signed(value: int) -> int:
+    """The low 64 bits as a signed integer."""
+    return (value + 2**63) % 2**64 - 2**63
+
+
+def xxhash64(*values: int | str, seed: int | None = None) -> int:
+    """Spark's function of that name on strings and 64-bit integers, after a 32-bit ``seed`` if there is one."""
+    parts = [each.encode() if isinstance(each, str) else (each % 2**64).to_bytes(8, "little") for each in values]
+    state = 42
+    for part in parts if seed is None else [seed.to_bytes(4, "little"), *parts]:
+        state = xxhash.xxh64_intdigest(part, state)
+    return signed(state)
+
+
 def prose(dice: random.Random, count: int) -> list[str]:
     return [
         "".join(dice.choices(SYLLABLES, k=dice.randint(1, 3))) + dice.choice([""] * 9 + ["."]) for _ in range(count)

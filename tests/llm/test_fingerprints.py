@@ -7,7 +7,29 @@ from pyspark.sql import functions as F
 from snagmill.llm.fingerprints import OnePermutationMinHash, fingerprint_documents, to_hex
 from snagmill.runtime import small_table
 from tests.helpers import final_plan
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, prose, signed, words_of, xxhash64
+
+
+def plain_fingerprint(text: str | None, scheme: OnePermutationMinHash) -> str:
+    words, minima, digits = list(map(xxhash64, words_of((text or "").lower()))), {}, ""
+    for at in range(max(1, len(words) - scheme.shingle_words + 1)):
+        shingle = xxhash64(*words[at : at + scheme.shingle_words], seed=scheme.seed)
+        place, value = divmod(shingle % (scheme.bins << 40), 1 << 40)
+        minima[place] = min(value, minima.get(place, value))
+    for place in range(scheme.bins):
+        turns = {donor: (signed(xxhash64(place * scheme.bins + donor) << 40), minima[donor]) for donor in minima}
+        value = minima.get(place, min(turns.values())[1])
+        digits += f"{xxhash64(place << 40 | value) % (1 << scheme.bits):0{scheme.bits}b}"
+    return f"{int(digits, 2):0{len(digits) // 4}x}"
+
+
+@pytest.mark.parametrize("scheme", [OnePermutationMinHash(), OnePermutationMinHash(96, 2, shingle_words=2, seed=7)])
+def test_bins_densification_and_packing_equal_a_plain_version(spark, scheme):
+    texts = [None, "Two WÖRDS", *[" ".join(prose(random.Random(size), size)) for size in (5, 6, 40, 2_000)]]
+    found = fingerprint_documents(documents(spark, list(enumerate(texts))), scheme).orderBy("doc_id")
+    assert [row[0] for row in found.select(to_hex("fingerprint")).collect()] == [
+        plain_fingerprint(text, scheme) for text in texts
+    ]
 
 
 @pytest.mark.parametrize("bits", [1, 4])

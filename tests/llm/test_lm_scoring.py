@@ -8,8 +8,8 @@ import pytest
 
 from snagmill.llm import queries
 from snagmill.llm.lm_scoring import Training, score_texts, train_language_model
-from snagmill.llm.maxent import Maxent
-from snagmill.llm.texts import split_words
+from snagmill.llm.maxent import BRANCHES, FEATURES, Maxent
+from snagmill.llm.texts import hash_strings, scramble, split_words
 from tests.llm.corpus import documents, lower_ascii, prose, words_of
 
 
@@ -97,6 +97,44 @@ def test_all_words_the_unknown_word_and_the_end_add_up_to_one(spark, phrases):
     assert sum(10 ** (row.score - end) for row, end in zip(found, [*ends, 0], strict=True)) == pytest.approx(1, 1e-5)
 
 
+def plain_score(text: str, maxent: Maxent, counts: dict[str, int]) -> float:
+    """One softmax after another, for each choice on the way to each token."""
+    listed, half, words = [*maxent.words.to_pylist(), None], len(maxent.weights) // 2, words_of(lower_ascii(text))
+
+    def mixed(value):
+        return int(scramble(np.array([value % 2**64], np.uint64))[0])
+
+    def name(part, word):
+        ending = sum(word.encode()[-back:][0] << 8 * back for back in (1, 2, 3))
+        return int(hash_strings(pa.array([word]))[0]) if part == "word" else mixed(ending)
+
+    leaves, score = {word: name("word", word) % maxent.hashed_leaves + 1 for word in counts.keys() - set(listed)}, 0.0
+    for at, word in enumerate([*words, None]):
+        contexts = [
+            mixed(number + sum(name(part, words[at - back]) * (2 * back + 1) for back in backs if back <= at))
+            for number, (part, backs) in enumerate(FEATURES)
+        ]
+        outcome, leaf = listed.index(word) if word in listed else len(listed), leaves.get(word, 0)
+        choices = [(choice, 0) for choice in maxent.paths[slice(*maxent.path_offsets[outcome : outcome + 2])]]
+        if word not in listed:
+            choices += [(first * BRANCHES + leaf // BRANCHES**up, half) for up, first in enumerate(maxent.levels)]
+        if leaf:
+            score += math.log10((counts[word] + 1) / sum(counts[each] + 1 for each in leaves if leaves[each] == leaf))
+        for choice, first_row in choices:
+            group, option = divmod(int(choice), BRANCHES)
+            rows = [first_row + (((context >> 32) * half >> 32) + group) % half for context in contexts]
+            odds = np.exp(maxent.log_priors[group] + maxent.weights[rows].sum(axis=0, dtype=float))
+            score += math.log10(odds[option] / odds.sum())
+    return score
+
+
+def test_scores_equal_a_plain_softmax_per_token(spark, phrases):
+    texts = ["", "The the open3ing close3ing", "close7ing é the unseen open7ing close8ing the"]
+    found = score_texts(documents(spark, list(enumerate(texts))), phrases).orderBy("doc_id").collect()
+    expected = [plain_score(text, phrases.maxent, dict(phrases.counts.collect())) for text in texts]
+    assert [row.score for row in found] == pytest.approx(expected, rel=1e-5)
+
+
 def test_no_rows(spark):
     model = train_language_model(documents(spark, []), Training(steps=1))
     row = score_texts(documents(spark, [(1, "two words")]), model).first()

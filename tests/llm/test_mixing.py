@@ -7,7 +7,7 @@ import pytest
 from snagmill.llm import mixing, queries
 from snagmill.runtime import small_table
 from tests.helpers import final_plan, read_rows
-from tests.llm.corpus import bag, documents, words_of
+from tests.llm.corpus import bag, documents, words_of, xxhash64
 
 SCHEMA = "doc_id bigint, text string, source string"
 
@@ -78,3 +78,17 @@ def test_the_tables_without_python(spark, small):
     for source, target in targets.items():
         check_draws([row for row in rows if docs[row.doc_id]["source"] == source], target)
     assert all(row.taken == row.size * row.copies for row in rows) and "Python" not in final_plan(result)
+
+
+def test_copies_equal_a_plain_prefix_sum(spark):
+    dice, weights, expected = random.Random(1), {"a": 3, "b": 2}, {}
+    rows = [(n, "w " * dice.randint(1, 6), dice.choice("aab")) for n in range(400)]
+    words = Counter(source for _, text, source in rows for _ in words_of(text))
+    for source, weight in weights.items():
+        rate, place = words.total() * weight / 5 / words[source], (xxhash64(source, seed=3) % 2**64 >> 11) / 2**53
+        tickets = [(len(words_of(text)), xxhash64(n, text, seed=3), n) for n, text, own in rows if own == source]
+        for *_, n in sorted((size, ticket % 7, ticket, n) for size, ticket, n in tickets):
+            expected[n], place = math.floor(place + rate) - math.floor(place), place + rate
+    shares = small_table(spark, weights.items(), "source string, weight int")
+    mix = mixing.mix_sources(documents(spark, rows, SCHEMA), shares, seed=3, salts=7)
+    assert dict(mix.plan.select("id", "copies").collect()) == expected

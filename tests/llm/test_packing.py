@@ -121,3 +121,10 @@ def test_the_tables(spark, tiny):
     plan = queries.packed_pieces(spark, tiny)
     assert bag(plan, "doc_id", "start", "ids_crc32") == expected
     assert bag(plan, "*") == bag(queries.packing_plan(queries.read_documents(spark, tiny).repartition(2)), "*")
+
+
+def test_earlier_places_are_replaced_and_other_columns_stay(spark):
+    pieces = spark.range(2).selectExpr("id + 3 AS length", "'old' AS sequence_id", "9 AS offset", "id AS serial")
+    placed = packing.place_pieces(pieces, 7)
+    assert placed.columns == ["length", "serial", "sequence_id", "offset"]
+    assert sorted(placed.collect()) == [(3, 0, 0, 4), (4, 1, 0, 0)]
