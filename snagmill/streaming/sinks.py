@@ -153,6 +153,11 @@ def seed_upserted(store: Store, name: str, rows: DataFrame) -> None:
         store.write(name, rows.withColumn(_VERSION, F.lit(-1).cast("bigint")))
 
 
+def replace_upserted(store: Store, name: str, rows: DataFrame, key: Sequence[str], batch: str) -> None:
+    """Replace an upserted table while its stream rests. Each row is the state after the micro-batch in ``batch``."""
+    store.write(name, rows.withColumnRenamed(batch, _VERSION).orderBy(*key))
+
+
 def read_upserted(store: Store, name: str, schema: str, key: Sequence[str]) -> DataFrame:
     """The newest row of each key."""
     return _latest(store.read(name, f"{schema}, {_VERSION} bigint"), key).drop(_VERSION)
