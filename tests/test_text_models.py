@@ -3,6 +3,8 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from snagmill.domain import CATEGORIES
 from snagmill.learning import evaluation, learners, naive_bayes
@@ -180,3 +182,11 @@ def test_confusion_matrix_includes_empty_cells(spark):
         "labels": ["a", "b", "c"],
         "matrix": [[0, 2, 0], [0, 0, 0], [0, 0, 1]],
     }
+
+
+@pytest.mark.parametrize("name", ["random_forest", "neural_network"])
+def test_learners_work_in_a_session_that_has_observed_metrics(spark, name):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    table = spark.range(60).selectExpr("id", "id % 2 AS label", "array(int(id % 2)) AS indices", "array(1D) AS weights")
+    predicted = learn_and_predict(name, Examples.of(table, "id", 60, 2, 2), table)
+    assert [row.prediction == row.label for row in predicted.collect()] == [True] * 60
