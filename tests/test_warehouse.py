@@ -85,3 +85,14 @@ def test_nothing_delivered_is_tallied_as_zero(spark, tiny, tmp_path):
         deliver(tmp_path, name, read_rows(tiny, name))
     inputs = Inputs.of(spark, tmp_path)
     assert inputs.tallied_service_use("complaint_id")[1] == inputs.with_screening().tally == (0, 0)
+
+
+def test_report_texts_are_shuffled_at_most_once_on_their_way_into_the_star(spark, tiny):
+    def shuffles_of_texts(plan) -> int:
+        own = plan.nodeName() == "Exchange" and "complaint_clean" in plan.output().toString()
+        return own + sum(shuffles_of_texts(plan.children().apply(at)) for at in range(plan.children().size()))
+
+    reports = Inputs(spark, tiny).with_service_use(*star.INPUT_COLUMNS)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        facts = star.build(reports)[star.FACT].rows
+        assert shuffles_of_texts(facts._jdf.queryExecution().executedPlan().initialPlan()) <= 1
