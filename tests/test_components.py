@@ -1,7 +1,10 @@
+import random
 from unittest import mock
 
+import pytest
+
 from snagmill.operators import graphs
-from snagmill.runtime import checkpoint, materialize
+from snagmill.runtime import checkpoint, materialize, small_table
 
 
 def test_edges_that_multiply_by_level_are_never_broadcast(spark):
@@ -11,3 +14,20 @@ def test_edges_that_multiply_by_level_are_never_broadcast(spark):
     assert labelled.selectExpr("count(*)", "count(DISTINCT labels)").first() == (301, 1)
     for table in [labelled, *[call.args[0] for call in stored.call_args_list]]:
         assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("last_edges", [40, 1_000])
+def test_all_levels_are_contracted_as_one_graph(spark, last_edges):
+    dice = random.Random(1)
+    links = [(dice.randrange(400), dice.randrange(400), dice.randrange(6)) for _ in range(500)]
+    table = small_table(spark, links, "source bigint, target bigint, level bigint").repartition(3)
+    with mock.patch.object(graphs, "checkpoint", side_effect=checkpoint) as stored:
+        found = dict(graphs.components_by_level(table, 6, last_edges).collect())
+    assert max(call.args[0].count() for call in stored.call_args_list) <= len(links)
+    assert found.keys() == {end for source, target, _ in links if source != target for end in (source, target)}
+    for level in range(6):
+        groups = {node: {node} for node in range(400)}
+        for source, target, _ in (link for link in links if link[2] <= level):
+            groups |= dict.fromkeys(joined := groups[source] | groups[target], joined)
+        for node, labels in found.items():
+            assert {other for other in found if found[other][level] == labels[level]} == groups[node]
