@@ -200,11 +200,7 @@ def _feature_counts(texts: DataFrame, maxent: Maxent) -> np.ndarray:
     shared = texts.sparkSession.sparkContext.broadcast(tuple(maxent))
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        model = Maxent(*shared.value)
-        total = np.zeros(2 * model.weights.size)
-        for words in _word_batches(batches):
-            total += model.feature_counts(words).ravel()
-        return total
+        return Maxent(*shared.value).summed_feature_counts(_word_batches(batches)).ravel()
 
     total = _summed(texts, count, 2 * maxent.weights.size)
     shared.destroy()

@@ -11,7 +11,7 @@ follow from their hash, so the same features predict them without a list of thei
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,9 @@ _UNUSED_OPTION = -60.0
 _MAX_WEIGHT = 6.0
 _TOKENS_PER_STEP = 2_048
 _ROWS_PER_UPDATE = 1 << 14
+# Single-precision counts are carried over once they hold about this many tokens.
+_MAX_PENDING_TOKENS = 1 << 22
+_CACHE_LINE = 64
 _NONE = np.empty(0, np.int64)
 
 
@@ -83,7 +86,7 @@ class Maxent(NamedTuple):
     def log10_probabilities(self, texts: Words, unknown_at: np.ndarray = _NONE) -> np.ndarray:
         """That of each token's outcome or leaf, ends included; then the unknown word's at the tokens ``unknown_at``."""
         per_token = [
-            np.add.reduceat(np.log10(chances[np.arange(len(options)), options], dtype=float), firsts)
+            np.add.reduceat(np.log10(chances.take(BRANCHES * np.arange(len(options)) + options), dtype=float), firsts)
             for _, options, chances, firsts in self._choices(texts, unknown_at)
         ]
         return np.concatenate(per_token)
@@ -95,15 +98,34 @@ class Maxent(NamedTuple):
 
     def feature_counts(self, texts: Words) -> np.ndarray:
         """The observed and the expected count of every weight; their difference is the likelihood's gradient."""
-        counts, width = np.zeros((2, self.weights.size), np.float32), BRANCHES // 2
+        return self.summed_feature_counts([texts])
+
+    def summed_feature_counts(self, batches: Iterable[Words]) -> np.ndarray:
+        """The sum of the batches' `feature_counts`.
+
+        Both counts of a row of weights are gathered in one cache line, and all batches use the same lines.
+        """
+        total, pending = np.zeros((2, *self.weights.shape)), 0
+        counts = _aligned_zeros(total.size).reshape(-1, 2, BRANCHES)
         # Seen as complex numbers, two options are added at a time.
-        expected = counts[1].view(np.complex64)
-        for rows, options, chances, _ in self._choices(texts):
-            every_pair, chances = np.tile(np.arange(width), len(options)), chances.ravel().view(np.complex64)
-            for feature_rows in rows:
-                np.add.at(counts[0], feature_rows * BRANCHES + options, np.float32(1))
-                np.add.at(expected, (feature_rows * width).repeat(width) + every_pair, chances)
-        return counts
+        observed, expected = counts.ravel(), counts.ravel()[BRANCHES:].view(np.complex64)
+        for texts in batches:
+            for rows, options, chances, _ in self._choices(texts):
+                pairs = np.ascontiguousarray(chances.view(np.complex64).T)
+                for feature_rows in rows:
+                    # Reading the lines first lets their cache misses overlap, which adding to them doesn't.
+                    places = feature_rows * BRANCHES
+                    expected.take(places)
+                    for pair, added in enumerate(pairs):
+                        np.add.at(expected[pair:], places, added)
+                    np.add.at(observed, 2 * places + options, np.float32(1))
+            pending += len(texts.codes) + len(texts.offsets)
+            if pending >= min(len(counts), _MAX_PENDING_TOKENS):
+                total += counts.transpose(1, 0, 2)
+                counts[:], pending = 0, 0
+        if pending:
+            total += counts.transpose(1, 0, 2)
+        return total.reshape(2, -1)
 
     def updated(self, counts: np.ndarray, rate: float, damping: float) -> Maxent:
         """One gradient step, scaled per weight by its curvature. ``damping`` holds back rarely seen weights."""
@@ -120,7 +142,7 @@ class Maxent(NamedTuple):
         end, unknown = len(self.words), len(self.words) + 2
         outcomes = np.append(np.insert(by_word[texts.codes], texts.offsets[1:], end), np.full(len(unknown_at), unknown))
         starts = self._starts(texts, hashes)
-        starts = np.hstack([starts, starts[:, unknown_at]])
+        starts = np.hstack([starts, starts[:, unknown_at]]).astype(np.min_scalar_type(len(self.weights)))
         depths, ones = np.diff(path_offsets), np.ones((BRANCHES, 1), np.float32)
         half, first_hashed = len(self.weights) // 2, self.levels.min(initial=len(self.log_priors))
         for at in range(0, len(outcomes), _TOKENS_PER_STEP):
@@ -128,9 +150,13 @@ class Maxent(NamedTuple):
             choices = paths[ranges(path_offsets[some], depths[some])]
             classes = choices // BRANCHES
             options = choices - classes * BRANCHES
-            rows = starts[:, at : at + _TOKENS_PER_STEP].repeat(depths[some], axis=1) + classes
+            rows = starts[:, at : at + _TOKENS_PER_STEP].repeat(depths[some], axis=1)
             # NumPy divides by a constant much faster than it takes the remainder.
-            rows -= (rows // half - (classes >= first_hashed)) * half
+            rows += (classes - classes // half * half).astype(rows.dtype)
+            # Unsigned, a row that needs no wrapping round only grows by it.
+            np.minimum(rows, rows - half, out=rows)
+            rows += (classes >= first_hashed) * rows.dtype.type(half)
+            rows = rows.astype(np.intp)
             chances = self.log_priors.take(classes, axis=0)
             for feature_rows in rows:
                 chances += self.weights.take(feature_rows, axis=0)
@@ -183,5 +209,11 @@ def hashed_leaf(hashes: np.ndarray, leaves: int) -> np.ndarray:
     return (hashes % np.uint64(leaves)).astype(np.int64) + 1 if leaves else np.zeros(len(hashes), np.int64)
 
 
+def _aligned_zeros(size: int) -> np.ndarray:
+    """Single-precision zeros that start on a cache line."""
+    spare = np.zeros(size + _CACHE_LINE, np.float32)
+    return spare[-spare.ctypes.data % _CACHE_LINE // spare.itemsize :][:size]
+
+
 def _log_shares(shares: np.ndarray) -> np.ndarray:
     return np.log(shares, np.full(shares.shape, _UNUSED_OPTION, np.float32), where=shares > 0)

@@ -146,3 +146,13 @@ def test_the_model_beats_word_counts_on_held_out_documents(spark, small):
     held_out = queries.language_model_scores(spark, small).where("held_out")
     score, base = held_out.selectExpr("sum(score)", "sum(base_score)").first()
     assert base < score < 0
+
+
+def test_counts_of_many_batches_are_gathered_in_one_table(maxent):
+    dice = random.Random(0)
+    texts = [" ".join(f"w{dice.randrange(90)}" for _ in range(length)) for length in (5, 0, 400, 30, 7)]
+    batches = [split_words(pa.array([text])) for text in texts]
+    observed, expected = maxent.summed_feature_counts(iter(batches))
+    whole = maxent.feature_counts(split_words(pa.array(texts)))
+    assert (observed == whole[0]).all() and expected == pytest.approx(whole[1], rel=1e-4)
+    assert not maxent.summed_feature_counts([]).any()
